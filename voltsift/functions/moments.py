@@ -1,7 +1,7 @@
-"""Pooling of two summaries of a channel into the summary of all their values.
+"""Spread and shape from plain sums of powers.
 
-The formulas are the pairwise updates of Chan, Golub and LeVeque (1979) and Pébay (2008). They work on central
-moments, so they stay accurate where sums of powers would cancel.
+Sums of raw powers cancel catastrophically. Taken around a pivot that lies within about one standard deviation of
+the mean they are accurate, and far cheaper than Spark's running moments. The formulas are written as SQL text.
 """
 
 from __future__ import annotations
@@ -9,41 +9,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a summary must hold so that it can be pooled with another.
+# What a summary must hold so that it can be pooled with others.
 POOLED_STATISTICS = ("avg", "max", "min", "skewness", "kurtosis", "count", "stddev")
 
 
-def _central_sums(side: str) -> tuple[str, str, str, str, str]:
-    """SQL for a summary's count, mean and sums of 2nd, 3rd and 4th powers of deviations; zeros if it is absent."""
-    n = f"double(coalesce({side}_count, 0))"
-    m2 = f"coalesce({side}_stddev * {side}_stddev * ({n} - 1), 0)"
-    m3 = f"coalesce({side}_skewness * {m2} * sqrt(try_divide({m2}, {n})), 0)"
-    m4 = f"coalesce(({side}_kurtosis + 3) * {m2} * try_divide({m2}, {n}), 0)"
-    return n, f"coalesce({side}_avg, 0)", m2, m3, m4
-
-
-def pooled_statistics(left: str, right: str) -> dict[str, Column]:
-    """Pool the columns ``<left>_<statistic>`` and ``<right>_<statistic>``. Either side may be all null."""
-    na, mean_a, a2, a3, a4 = _central_sums(left)
-    nb, mean_b, b2, b3, b4 = _central_sums(right)
-    n, gap = f"({na} + {nb})", f"({mean_b} - {mean_a})"
-    wa, wb = f"({na} / {n})", f"({nb} / {n})"
-    m2 = f"({a2} + {b2} + pow({gap}, 2) * {na} * {wb})"
-    m3 = f"({a3} + {b3} + pow({gap}, 3) * {na} * {wb} * ({wa} - {wb}) + 3 * {gap} * ({wa} * {b2} - {wb} * {a2}))"
-    m4 = (
-        f"({a4} + {b4} + pow({gap}, 4) * {na} * {wb} * (1 - 3 * {wa} * {wb})"
-        f" + 6 * pow({gap}, 2) * (pow({wa}, 2) * {b2} + pow({wb}, 2) * {a2})"
-        f" + 4 * {gap} * ({wa} * {b3} - {wb} * {a3}))"
-    )
-    highest, lowest = f"greatest({left}_max, {right}_max)", f"least({left}_min, {right}_min)"
-    varies = f"{lowest} != {highest}"
+def statistics_around(column: str, pivot: float) -> dict[str, Column]:
+    """Aggregates that describe a column's non-null values, given a finite pivot such as their median."""
+    deviation = f"(`{column}` - double('{pivot!r}'))"
+    sums = [f"sum({' * '.join([deviation] * power)})" for power in (1, 2, 3, 4)]
+    return _from_sums(f"count(`{column}`)", f"min(`{column}`)", f"max(`{column}`)", f"avg(`{column}`)", sums)
+
+
+def pooled_statistics(prefix: str, pooled_mean: str) -> dict[str, Column]:
+    """Aggregates that pool rows of ``<prefix>_<statistic>`` into the summary of all the values behind them.
+
+    Each row's central moments are moved to the column ``pooled_mean`` by the binomial theorem (Pébay, 2008).
+    """
+    gap = f"({prefix}_avg - {pooled_mean})"
+    m2 = f"if({prefix}_count > 1, pow({prefix}_stddev, 2) * (1 - 1 / {prefix}_count), 0)"
+    m3 = f"coalesce({prefix}_skewness * pow({m2}, 1.5), 0)"
+    m4 = f"coalesce(({prefix}_kurtosis + 3) * pow({m2}, 2), 0)"
+    moved = [
+        gap,
+        f"{m2} + pow({gap}, 2)",
+        f"{m3} + 3 * {gap} * {m2} + pow({gap}, 3)",
+        f"{m4} + 4 * {gap} * {m3} + 6 * pow({gap}, 2) * {m2} + pow({gap}, 4)",
+    ]
+    sums = [f"sum({prefix}_count * ({moment}))" for moment in moved]
+    return _from_sums(f"sum({prefix}_count)", f"min({prefix}_min)", f"max({prefix}_max)", f"max({pooled_mean})", sums)
+
+
+def _from_sums(n: str, lowest: str, highest: str, mean: str, sums: list[str]) -> dict[str, Column]:
+    a1, a2, a3, a4 = (f"({total} / {n})" for total in sums)
+    variance = f"({a2} - pow({a1}, 2))"
+    third = f"{a3} - 3 * {a1} * {a2} + 2 * pow({a1}, 3)"
+    fourth = f"{a4} - 4 * {a1} * {a3} + 6 * pow({a1}, 2) * {a2} - 3 * pow({a1}, 4)"
+    varies = f"({lowest} != {highest} OR isnan({highest}))"
     formulas = {
-        "avg": f"if({varies}, {wa} * {mean_a} + {wb} * {mean_b}, {lowest})",
+        "avg": mean,
         "max": highest,
         "min": lowest,
-        "skewness": f"if({varies}, try_divide(sqrt({n}) * {m3}, pow({m2}, 1.5)), null)",
-        "kurtosis": f"if({varies}, try_divide({n} * {m4}, pow({m2}, 2)) - 3, null)",
-        "count": f"bigint({n})",
-        "stddev": f"case when {varies} then sqrt({m2} / ({n} - 1)) when {n} > 1 then 0 end",
+        "skewness": f"if({varies}, try_divide({third}, pow({variance}, 1.5)), null)",
+        "kurtosis": f"if({varies}, try_divide({fourth}, pow({variance}, 2)) - 3, null)",
+        "count": n,
+        "stddev": f"if({n} > 1, if({varies}, sqrt({variance} * {n} / ({n} - 1)), 0), null)",
     }
     return {statistic: F.expr(formula) for statistic, formula in formulas.items()}

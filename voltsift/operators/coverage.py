@@ -11,9 +11,10 @@ from voltsift.functions.times import next_midnight, utc_day
 from voltsift.operators.daily import roll_up
 from voltsift.operators.fault_reports import drop_incomplete
 from voltsift.operators.intervals import join_containing, spread_over_lanes, unbounded_intervals
-from voltsift.operators.joins import as_lookup
+from voltsift.operators.joins import as_lookup, broadcast_if_small
 from voltsift.operators.labeling import fault_timeline
 from voltsift.schema import DAY_KEY, FAULT_REPORTS
+from voltsift.session import materialize
 
 
 def audit_reports(reports: DataFrame, readings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,10 +40,10 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
     Readings are never paired with reports. A report covers the tail of its first day and then whole days, so it
     adds one running total to some daily totals.
     """
-    faults = unbounded_intervals(reports.select(*FAULT_REPORTS).distinct())
+    faults = materialize(unbounded_intervals(reports.select(*FAULT_REPORTS).distinct()))
     after_first_day = spread_over_lanes(faults.withColumn("start_time", next_midnight("start_time")))
     days = roll_up(readings, {"first_time": F.min("t_utc")})
-    whole_days = join_containing(days, as_lookup(after_first_day), "last_time", "inner")
+    whole_days = join_containing(days, broadcast_if_small(after_first_day), "last_time", "inner")
     starting = faults.where(F.col("fault_start") < F.col("end_time"))
     first_days = starting.join(_day_tails(readings, starting).hint("merge"), ["eic", "fault_start"])
     return (
@@ -84,24 +85,32 @@ def fault_type_summary(reports: DataFrame, readings: DataFrame, catalog: DataFra
 def _day_tails(readings: DataFrame, reports: DataFrame) -> DataFrame:
     """For each distinct start of a point's reports: the totals of that day's readings from then on.
 
-    Only days on which a report starts are sorted, and only after readings at the same instant became one row.
+    The running total sees few rows. Readings before a day's first start are left out, those from its last start on
+    are summed beforehand, and so are those in between that share an instant.
     """
-    starts = reports.select("eic", utc_day("fault_start").alias("day"), F.col("fault_start").alias("instant"))
-    timed = readings.select("eic", utc_day("t_utc").alias("day"), F.col("t_utc").alias("instant"), "t_utc")
-    on_start_days = timed.join(as_lookup(starts.select(*DAY_KEY).distinct()), list(DAY_KEY), "left_semi")
+    starts = reports.select("eic", F.col("fault_start").alias("instant"))
+    start_days = starts.groupBy("eic", next_midnight("instant").alias("end_time")).agg(
+        F.min("instant").alias("start_time"), F.max("instant").alias("last_start")
+    )
+    in_a_tail = join_containing(readings, as_lookup(spread_over_lanes(start_days)), how="inner")
     instants = (
-        _stack(on_start_days, starts)
-        .groupBy(*DAY_KEY, "instant")
-        .agg(F.count("t_utc").alias("n"), F.max("t_utc").alias("t_utc"), F.bool_or(F.isnull("t_utc")).alias("is_start"))
+        _stack(in_a_tail.select("eic", "t_utc", F.least("t_utc", "last_start").alias("instant")), starts)
+        .groupBy("eic", "instant")
+        .agg(
+            F.count("t_utc").alias("n_samples"),
+            F.min("t_utc").alias("first_time"),
+            F.max("t_utc").alias("last_time"),
+            F.bool_or(F.isnull("t_utc")).alias("is_start"),
+        )
     )
-    from_here_on = Window.partitionBy(*DAY_KEY).orderBy(F.desc("instant"))
-    tails = instants.select(
+    from_here_on = Window.partitionBy("eic", "day").orderBy(F.desc("instant"))
+    tails = instants.withColumn("day", utc_day("instant")).select(
         "eic",
         F.col("instant").alias("fault_start"),
         "is_start",
-        F.sum("n").over(from_here_on).alias("n_samples"),
-        F.min("t_utc").over(from_here_on).alias("first_time"),
-        F.max("t_utc").over(from_here_on).alias("last_time"),
+        F.sum("n_samples").over(from_here_on).alias("n_samples"),
+        F.min("first_time").over(from_here_on).alias("first_time"),
+        F.max("last_time").over(from_here_on).alias("last_time"),
     )
     return tails.where(F.col("is_start") & (F.col("n_samples") > 0)).drop("is_start")
 

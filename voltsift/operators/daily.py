@@ -13,11 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.functions.moments import POOLED_STATISTICS, pooled_statistics
+from voltsift.functions.moments import pooled_statistics
 from voltsift.functions.statistics import channel_statistics, is_missing
 from voltsift.functions.times import MICROS_PER_DAY, micros_into_day, quotient, utc_day
 from voltsift.operators.cleaning import ChannelLimits, clean
-from voltsift.operators.joins import join_on_keys
 from voltsift.operators.labeling import label_days
 from voltsift.schema import CHANNELS, DAY_KEY, DAY_STATISTICS, READINGS_PER_DAY, statistic_columns
 
@@ -103,20 +102,20 @@ def meter_quality(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> Da
     )
 
 
-def pool_days(fresh: DataFrame, stored: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """The days of ``fresh`` as if rolled up together with the readings behind ``stored``.
+def pool_days(parts: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Merge the few roll-ups that each day has in ``parts``, as if their readings had been rolled up together.
 
-    Both sides need the ``POOLED_STATISTICS`` of each channel. ``was_stored`` tells which days both had.
+    They need the ``POOLED_STATISTICS`` of each channel. ``n_parts`` tells how many a day had.
     """
-    values = ["n_samples", *[f"{channel}_{name}" for channel in channels for name in POOLED_STATISTICS]]
-    earlier = stored.selectExpr(*DAY_KEY, *[f"{name} AS stored_{name}" for name in values])
-    return join_on_keys(fresh, earlier, DAY_KEY, "left").select(
-        *DAY_KEY,
-        (F.col("n_samples") + F.zeroifnull("stored_n_samples")).alias("n_samples"),
-        *[
-            value.alias(f"{channel}_{name}")
-            for channel in channels
-            for name, value in pooled_statistics(channel, f"stored_{channel}").items()
-        ],
-        F.isnotnull("stored_n_samples").alias("was_stored"),
-    )
+    same_day = f"OVER (PARTITION BY {', '.join(DAY_KEY)})"
+    means = {
+        f"{name}_mean": F.expr(f"try_divide(sum({name}_avg * {name}_count) {same_day}, sum({name}_count) {same_day})")
+        for name in channels
+    }
+    pooled = [
+        aggregate.alias(f"{channel}_{name}")
+        for channel in channels
+        for name, aggregate in pooled_statistics(channel, f"{channel}_mean").items()
+    ]
+    by_day = parts.withColumns(means).groupBy(*DAY_KEY)
+    return by_day.agg(F.sum("n_samples").alias("n_samples"), *pooled, F.count("*").alias("n_parts"))

@@ -1,9 +1,9 @@
 """Fault reports as half-open time intervals, and the join of readings to the intervals that contain them.
 
 Spark has no range join, and a join on the metering point alone would test each reading against every interval of
-its point. So days are dealt into a fixed number of *lanes* by their day number, and the join key is point and
-lane. A reading is in one lane. An interval is copied to the lanes of its days, which is never more than all lanes,
-be it years long or open-ended.
+its point. So the calendar is cut into blocks of a few days, which are dealt in turn into a fixed number of *lanes*,
+and the join key is point and lane. A reading is in one lane. An interval is copied to the lanes of its blocks, which
+is never more than all lanes, be it years long or open-ended.
 """
 
 from __future__ import annotations
@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, add_micros, day_number, next_midnight
+from voltsift.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, add_micros, next_midnight, quotient
 from voltsift.operators.fault_reports import drop_incomplete
-from voltsift.operators.joins import as_lookup
+from voltsift.operators.joins import broadcast_if_small
+from voltsift.session import materialize
 
-LANES = 32
+LANES = 16
+DAYS_PER_BLOCK = 4
 INTERVAL = ("eic", "start_time", "end_time", "fault_type")
 
 # Stands for an open end: close to the limit of a timestamp, with room left for calendar arithmetic.
@@ -41,19 +43,23 @@ def spread_over_lanes(intervals: DataFrame, start: Column | None = None, end: Co
     """One row per interval and ``lane`` that it touches between ``start`` and ``end``; none if that is empty."""
     start = F.col("start_time") if start is None else start
     end = F.col("end_time") if end is None else end
-    first_day, last_day = day_number(start), day_number(add_micros(end, -1))
-    days = F.sequence(first_day, F.least(last_day, first_day + LANES - 1))
-    return intervals.where(start < end).withColumn("lane", F.explode(days)).withColumn("lane", _lane(F.col("lane")))
+    first, last = _block(start), _block(add_micros(end, -1))
+    blocks = F.explode(F.sequence(first, F.least(last, first + LANES - 1)))
+    return intervals.where(start < end).withColumn("lane", blocks).withColumn("lane", _lane(F.col("lane")))
 
 
 def join_containing(points: DataFrame, laned: DataFrame, time_col: str = "t_utc", how: str = "left") -> DataFrame:
-    """Join each point in time to the rows of :func:`spread_over_lanes` that are its meter's and contain it."""
-    time = F.col(time_col)
+    """Join each point in time to the rows of :func:`spread_over_lanes` that are its meter's and contain it.
+
+    The join key is one 64-bit hash, for which Spark has a much faster hash table and sort. The meters themselves are
+    then compared by ``between``, since an equality would be drawn into the key.
+    """
+    time, meter = F.col(time_col), F.col("_interval_eic")
     contains = [
-        F.col("eic") == F.col("_interval_eic"),
-        _lane(day_number(time)) == F.col("lane"),
+        F.xxhash64("eic", _lane(_block(time))) == F.xxhash64(meter, "lane"),
         time >= F.col("start_time"),
         time < F.col("end_time"),
+        F.col("eic").between(meter, meter),
     ]
     return points.join(laned.withColumnRenamed("eic", "_interval_eic"), contains, how).drop("_interval_eic", "lane")
 
@@ -65,9 +71,9 @@ def interval_join(readings: DataFrame, reports: DataFrame) -> DataFrame:
     lanes, so reports from other years cost nothing.
     """
     earliest, latest = _observed_period(readings)
-    distinct = _close(reports, earliest, latest).groupBy(*INTERVAL).agg(F.count("*").alias("_copies"))
+    distinct = materialize(_close(reports, earliest, latest).groupBy(*INTERVAL).agg(F.count("*").alias("_copies")))
     laned = spread_over_lanes(distinct, F.greatest("start_time", earliest), F.least("end_time", latest))
-    pairs = join_containing(readings, as_lookup(laned))
+    pairs = join_containing(readings, broadcast_if_small(laned))
     return pairs.withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_copy")
 
 
@@ -92,5 +98,9 @@ def _instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
-def _lane(day: Column) -> Column:
-    return F.pmod(day, F.lit(LANES))
+def _block(time: Column) -> Column:
+    return quotient(F.unix_micros(time), DAYS_PER_BLOCK * MICROS_PER_DAY)
+
+
+def _lane(block: Column) -> Column:
+    return F.pmod(block, F.lit(LANES))

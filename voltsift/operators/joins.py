@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from voltsift.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.voltsift.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _WORD = 8
 

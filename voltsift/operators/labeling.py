@@ -7,29 +7,38 @@ self-join ever touches the readings, and a timeline that can be broadcast spares
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltsift.functions.labels import HEALTHY, no_faults, targets
 from voltsift.functions.times import day_number
-from voltsift.operators.intervals import INTERVAL, join_containing, spread_over_lanes, unbounded_intervals
-from voltsift.operators.joins import as_lookup
+from voltsift.operators.intervals import join_containing, spread_over_lanes, unbounded_intervals
+from voltsift.operators.joins import broadcast_if_small
 from voltsift.schema import TARGETS
+from voltsift.session import materialize
 
 
 def fault_timeline(reports: DataFrame) -> DataFrame:
-    """Per metering point and lane, the stretches during which one set of faults is active, ready to be joined."""
-    spans = spread_over_lanes(_disjoint_spans(reports))
-    lanes = spans.groupBy("eic", "lane").agg(F.collect_list(F.struct(*INTERVAL[1:])).alias("spans"))
-    cuts = F.sort_array(F.array_union("spans.start_time", "spans.end_time"))
-    stretches = F.expr(
-        """transform(cuts, (cut, place) -> struct(
-               cut AS start_time,
-               get(cuts, place + 1) AS end_time,
-               sort_array(filter(spans, s -> s.start_time <= cut AND cut < s.end_time).fault_type) AS fault_types))"""
+    """The labelled :func:`fault_stretches`, computed once and ready to be joined."""
+    stretches = materialize(fault_stretches(reports).withColumns(targets("fault_types")))
+    return broadcast_if_small(spread_over_lanes(stretches))
+
+
+def fault_stretches(reports: DataFrame) -> DataFrame:
+    """Per metering point, the disjoint intervals during each of which one non-empty set of ``fault_types`` is active.
+
+    The times at which any code switches are numbered as cuts, and stretch n runs from cut n to cut n + 1. Every
+    switch tells the two stretches beside it its time, and a switch on tells its code to all until the switch off.
+    """
+    switches = _switches(reports).withColumn("cut", F.dense_rank().over(Window.partitionBy("eic").orderBy("time")))
+    last_told = F.when(F.col("is_on"), F.lead("cut").over(_per_code().orderBy("time")) - 1).otherwise(F.col("cut"))
+    told = switches.withColumn("last", last_told).selectExpr("*", "explode(sequence(cut - 1, last)) AS stretch")
+    stretches = told.groupBy("eic", "stretch").agg(
+        F.expr("max(time) FILTER (WHERE cut = stretch) AS start_time"),
+        F.expr("max(time) FILTER (WHERE cut > stretch) AS end_time"),
+        F.expr("sort_array(collect_list(fault_type) FILTER (WHERE is_on AND cut <= stretch)) AS fault_types"),
     )
-    timeline = lanes.withColumn("cuts", cuts).select("eic", "lane", F.inline(stretches))
-    return as_lookup(timeline.where(F.size("fault_types") > 0).withColumns(targets("fault_types")))
+    return stretches.where(F.size("fault_types") > 0).drop("stretch")
 
 
 def label_readings(readings: DataFrame, timeline: DataFrame, time_col: str = "t_utc") -> DataFrame:
@@ -61,17 +70,23 @@ def add_late_faults(labelled_days: DataFrame, timeline: DataFrame) -> DataFrame:
     return relabelled.withColumns(targets("fault_types")).select(*labelled_days.columns)
 
 
-def _disjoint_spans(reports: DataFrame) -> DataFrame:
-    """Unite the overlapping and touching intervals of each metering point and code.
+def _switches(reports: DataFrame) -> DataFrame:
+    """The times at which a code comes on or goes off at a metering point, however its reports overlap or touch.
 
-    Intervals that start on the same day all reach its midnight, so a map-side aggregate unites them first. However
-    many reports a point has, at most one row per code and calendar day gets to the window.
+    Intervals that start on the same day all reach its midnight, so a map-side aggregate unites them first. Thus at
+    most one interval per code and calendar day reaches a point's windows, even if it has most of the reports.
     """
     intervals = unbounded_intervals(reports).where(F.col("start_time") < F.col("end_time"))
-    hull = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
-    by_first_day = intervals.groupBy("eic", "fault_type", day_number("start_time")).agg(*hull).repartition("eic")
-    in_order = Window.partitionBy("eic", "fault_type").orderBy("start_time")
-    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = by_first_day.withColumn("after_gap", F.col("start_time") > reached)
-    numbered = marked.withColumn("span", F.count_if("after_gap").over(in_order))
-    return numbered.groupBy("eic", "fault_type", "span").agg(*hull).select(*INTERVAL)
+    by_first_day = intervals.groupBy("eic", "fault_type", day_number("start_time")).agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")
+    )
+    edges = by_first_day.repartition("eic").selectExpr(
+        "eic", "fault_type", "stack(2, start_time, true, end_time, false) AS (time, is_on)"
+    )
+    so_far = _per_code().orderBy("time", F.desc("is_on")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = edges.withColumn("open", F.expr("sum(if(is_on, 1, -1))").over(so_far))
+    return counted.where("open = if(is_on, 1, 0)").drop("open")
+
+
+def _per_code() -> WindowSpec:
+    return Window.partitionBy("eic", "fault_type")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltsift.functions.moments import statistics_around
 from voltsift.functions.statistics import channel_statistics, is_missing, nan_to_null
 from voltsift.functions.times import utc_day
 from voltsift.operators.quantiles import Quantile, column_quantiles
@@ -44,7 +46,8 @@ def describe_channels(
     quartiles = column_quantiles(readings, channels, wanted)
 
     def description(channel: str) -> dict[str, Column]:
-        statistics = channel_statistics(channel)
+        median = quartiles[channel][1]
+        statistics = statistics_around(channel, median if median and math.isfinite(median) else 0.0)
         return {
             "n_missing": F.count_if(is_missing(channel)),
             "n_values": statistics["count"],

@@ -8,6 +8,7 @@ doubles at most four. Unlike a sketch, the answer does not depend on row order o
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
@@ -143,7 +144,8 @@ def _leading_bits(values: DataFrame, bits: int) -> Column:
     if bits >= _DOUBLE_BITS:
         return value
     # Veltkamp's splitting rounds a double to its leading bits. Scaling down first rules out overflow;
-    # infinities and NaN come out as NaN and are put back.
+    # infinities and NaN come out as NaN and are put back. The last factor refills the zeroed low bits,
+    # by which Spark's fast aggregation map places its keys.
     scaled = value * 2.0**-_DOUBLE_BITS
     spread = scaled * (2.0 ** (_DOUBLE_BITS - bits) + 1)
-    return F.nanvl(spread - (spread - scaled), value)
+    return F.nanvl((spread - (spread - scaled)) * math.pi, value)

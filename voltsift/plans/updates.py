@@ -14,12 +14,16 @@ from voltsift.operators.deliveries import truncate_times
 from voltsift.operators.joins import broadcast_if_small, join_on_keys
 from voltsift.operators.labeling import add_late_faults, fault_timeline, label_days
 from voltsift.schema import DATED_FAULT_REPORTS, DAY_KEY, TARGETS, statistic_columns
-from voltsift.session import materialize, run_together
+from voltsift.session import materialize, overridden, run_together
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder, Table
 
 LATE_FROM = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
+# A roll-up that can be pooled has just over 100 running values, which is where Spark would give up whole-stage
+# code generation and become several times slower.
+_WIDE_CODE_GENERATION = {"spark.sql.codegen.maxFields": "128"}
+
 
 def refresh_daily_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The table ``daily_statistics``, first built from the stored readings, after the delivery was merged into it.
@@ -30,7 +34,8 @@ def refresh_daily_statistics(spark: SparkSession, data_dir: str, output_dir: str
     readings, delivery = inputs.measurements(), truncate_times(inputs.raw_readings())
     table = OutputFolder(spark, output_dir).table("daily_statistics", DAY_KEY)
     first_days = daily.roll_up(mask_nan(readings), daily.statistics(names=POOLED_STATISTICS))
-    table.write_once(first_days.drop("last_time").withColumn("merge_action", F.lit("kept")))
+    with overridden(spark, _WIDE_CODE_GENERATION):
+        table.write_once(first_days.drop("last_time").withColumn("merge_action", F.lit("kept")))
     merge_delivery(table, delivery)
     complete = daily.is_complete().alias("is_complete")
     return table.read().select(*DAY_KEY, "n_samples", complete, *statistic_columns(), "merge_action")
@@ -67,12 +72,13 @@ def merge_delivery(table: Table, delivery: DataFrame) -> None:
     """
     checksummed = delivery.withColumn("checksum", F.xxhash64(*sorted(delivery.columns)).cast("decimal(20)"))
     aggregates = {**daily.statistics(names=POOLED_STATISTICS), "checksum": F.sum("checksum")}
-    fresh = materialize(daily.roll_up(mask_nan(checksummed), aggregates))
+    with overridden(table.spark, _WIDE_CODE_GENERATION):
+        fresh = materialize(daily.roll_up(mask_nan(checksummed), aggregates))
     n_rows, checksum = fresh.agg(F.sum("n_samples"), F.sum("checksum")).collect()[0]
     if not n_rows:
         return
     touched = join_on_keys(table.read(), broadcast_if_small(fresh.select(*DAY_KEY)), DAY_KEY, "left_semi")
-    pooled = daily.pool_days(fresh, touched)
-    action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    pooled = daily.pool_days(fresh.unionByName(touched, allowMissingColumns=True))
+    action = F.when(F.col("n_parts") > 1, "updated").otherwise("inserted")
     delivery_id = f"delivery-{n_rows}-{int(checksum) % 2**64:016x}"
-    table.upsert(pooled.withColumn("merge_action", action).drop("was_stored"), delivery_id)
+    table.upsert(pooled.withColumn("merge_action", action).drop("n_parts"), delivery_id)
