@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tests.awkward import write_awkward_tables
 from voltsift.operators.joins import BROADCAST_LIMIT_SETTING
 from voltsift.session import overridden, session_builder
 
@@ -40,6 +41,19 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_data() -> str:
+    """The smallest sample whose readings give enough days to judge a model by."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, spark):
     """Runs a test once as for a small fault log and once as for one too large to broadcast."""

@@ -28,6 +28,9 @@ from voltsift.session import shared_folder, small_frame
 # Every tree node and every task's histogram holds a count per class, so more than this cannot be learned.
 MAX_CLASSES = 10_000
 
+# Stands in for the infinite intercept of a fit to one class; doubles cannot tell the two apart as probabilities.
+_CERTAIN_LOG_ODDS = 40.0
+
 _FEWEST_ROWS_PER_TASK = 500
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -73,10 +76,8 @@ class Target:
         return cls("target_multiclass", classes.labels())
 
     def label(self) -> Column:
-        """The class index. Its metadata tells MLlib of all classes, also those that training happens to lack."""
-        index = F.array_position(F.lit(list(self.classes)), F.col(self.column).cast("string")) - 1
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
-        return index.cast("double").alias("label", metadata=nominal)
+        """A row's class index."""
+        return F.array_position(F.lit(list(self.classes)), F.col(self.column).cast("string")) - 1
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ class DayModel:
     def predict_fault(self, days: DataFrame) -> DataFrame:
         """Add ``skipped``, the ``probability`` of a fault and a 0 or 1 ``prediction``, for a model of any fault."""
         skipped = lacks_features(self.features)
-        chance = F.when(~skipped, vector_to_array(F.col("probability"))[1])
+        chance = F.when(~skipped, F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1)))
         scored = self.pipeline.transform(days).select(*days.columns, skipped.alias("skipped"), chance.alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
@@ -132,13 +133,16 @@ def training_set(days: DataFrame, target: Target, features: Sequence[str]) -> It
     spark = days.sparkSession
     shared_folder(spark)
     usable = days.where(~lacks_features(features))
-    size = usable.count()
+    size, last_class = usable.agg(F.count("*"), F.max(target.label())).collect()[0]
     if not size:
         raise ValueError("no training day has all features")
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _FEWEST_ROWS_PER_TASK))
     tasks = max(busy_cores, math.ceil(size / _MOST_ROWS_PER_TASK))
     placed = usable.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-    vectors = assembler(features).transform(placed).select(target.label(), "features").persist()
+    # Left to count the classes itself, MLlib makes another pass and refuses more than 100.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": last_class + 1}}
+    label = target.label().cast("double").alias("label", metadata=nominal)
+    vectors = assembler(features).transform(placed).select(label, "features").persist()
     try:
         vectors.count()
         yield TrainingSet(vectors, size, target, features)
@@ -162,7 +166,8 @@ def logistic_coefficients(days: DataFrame, features: Sequence[str]) -> DataFrame
     """The log-odds of a fault per unit of each feature, with the row count and mean log loss of the fit."""
     with training_set(days, Target.any_fault(), features) as training:
         fitted = training.fit(logistic_regression()).classifier
-    terms = [*zip(features, fitted.coefficients.toArray().tolist(), strict=True), ("intercept", fitted.intercept)]
+    intercept = math.copysign(_CERTAIN_LOG_ODDS, fitted.intercept) if math.isinf(fitted.intercept) else fitted.intercept
+    terms = [*zip(features, fitted.coefficients.toArray().tolist(), strict=True), ("intercept", intercept)]
     # Without a penalty, the optimiser's objective is the mean log loss itself.
     log_loss = fitted.summary.objectiveHistory[-1]
     rows = [(term, coefficient, training.size, log_loss) for term, coefficient in terms]

@@ -52,9 +52,8 @@ def upsert_changes(outputs: OutputFolder, name: str, keys: tuple[str, ...], tota
     disk unless the session names a state store of its own.
     """
     table = outputs.table(name, keys)
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch: table.upsert(finish(changed), f"batch-{batch}")
-    )
+    # A replayed batch upserts the same rows again. It must not be skipped, as only running it commits its state.
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _batch: table.upsert(finish(rows)))
     state_store = outputs.spark.conf.get(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
     _drain(outputs, {name: writer}, {_STATE_STORE_SETTING: state_store})
     return table.read() if table.exists() else _nothing(totals, finish)
