@@ -30,15 +30,14 @@ def write_awkward_tables(folder: Path) -> None:
     rng = random.Random(7)
     for _ in range(3):
         write_part(folder, "meter_readings", schema.MEASUREMENTS, _readings(rng, 2800))
-    raw = [(eic, device, t and t + rng.choice([0] * 9 + [999]), *rest) for eic, device, t, *rest in as_raw(_readings(rng, 4000))]
+    raw = as_raw(_readings(rng, 4000))
+    raw = [(eic, device, time and time + rng.choice([0] * 9 + [999]), *rest) for eic, device, time, *rest in raw]
     raw += [("NEW", None, 1, *[None] * 6)] * 144
     write_part(folder, "raw_readings", schema.RAW_READINGS, [row for row in raw if row[0] != "B"])
     write_part(folder, "fault_log", schema.DATED_FAULT_REPORTS, _reports(rng))
     write_part(folder, "fault_catalog", schema.FAULT_CATALOG, [(1, "b"), (1, "a"), (2, None), (None, "x"), (7, "é")])
-    sheet = [
-        (rng.choice([*_METERS, "", " "]), rng.choice(_TIME_CELLS), rng.choice(_TIME_CELLS), rng.choice(_CODE_CELLS), "x")
-        for _ in range(600)
-    ]
+    cells = [[*_METERS, "", " "], _TIME_CELLS, _TIME_CELLS, _CODE_CELLS]
+    sheet = [(*map(rng.choice, cells), "x") for _ in range(600)]
     write_part(folder, "fault_sheet", dict.fromkeys(["fault_type", "from", "to.", "eic", "status"], "string"), sheet)
     archive = {"eic": "string", "day": "date", "n_samples": "bigint", "target_binary": "int"}
     archive |= dict.fromkeys(schema.statistic_columns(), "double") | {"target_multiclass": "string"}

@@ -8,8 +8,10 @@ import pytest
 
 from tests.building import arrow_table, at, reading, write_part
 from tests.comparing import records
+from voltsift.operators.deliveries import convert_or_fail
 from voltsift.plans import ingest, labeling
 from voltsift.schema import CHANNELS, MEASUREMENTS, RAW_READINGS, SchemaError
+from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
 TIMES = [1_700_000_000_123_456_000, 1_700_000_000_123_456_999, -1_500, None]
@@ -61,6 +63,14 @@ def test_truncation_goes_toward_zero(spark, tmp_path):
     assert found == [(instant, 0), (instant, 999), (at("1969-12-31 23:59:59.999999"), -500), (None, None)]
 
 
+def test_strict_conversion_names_the_time_it_refuses(spark, tmp_path):
+    write_delivery(tmp_path)
+    raw = InputFolder(spark, str(tmp_path)).raw_readings()
+    assert records(convert_or_fail(raw.limit(1)))[0]["t_utc"] == at("2023-11-14 22:13:20.123456")
+    with pytest.raises(Exception, match=f"{TIMES[1]} ns is not a whole number"):
+        convert_or_fail(raw).collect()
+
+
 def test_copy_and_quarantine_share_out_the_delivery(spark, tmp_path):
     write_delivery(tmp_path)
     copy = ingest.prepare_readings_copy(spark, str(tmp_path), str(tmp_path / "out"))

@@ -32,6 +32,7 @@ STATEMENTS = {
     ingest.coerce_fault_sheet: ingest_sql.TYPED_FAULT_SHEET,
     labeling.time_bounds: labeling_sql.TIME_BOUNDS,
     labeling.resolve_intervals: labeling_sql.FAULT_INTERVALS,
+    labeling.fault_combination_periods: labeling_sql.COMBINATION_PERIODS,
     labeling.interval_join: labeling_sql.READINGS_WITH_INTERVALS,
     labeling.label_measurements: labeling_sql.LABELLED_READINGS,
     labeling.reading_class_distribution: labeling_sql.READINGS_PER_CLASS,

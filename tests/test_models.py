@@ -5,11 +5,11 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC
 from pyspark.sql import functions as F
 
 from tests.building import NAN, frame
-from tests.comparing import records, rows, run_sql
+from tests.comparing import assert_same_rows, records, rows, run_sql
 from voltsift.operators import models
 from voltsift.operators.comparison import Task, compare_classifiers, multiclass_task
 from voltsift.operators.features import numeric_features
@@ -125,6 +125,16 @@ def test_a_class_that_training_lacks_is_still_scored(spark):
     assert [day["prediction"] for day in records(model.predict_class(days))] == ["0", "0", "1", "1", "1", None, None]
 
 
+@pytest.mark.parametrize("label", ["0", "1"])
+def test_training_on_one_class_predicts_that_class(spark, label):
+    days = toy_days(spark, [(label, 0.0), (label, 1.0)] * 10)
+    training = models.TrainingSet.build(days, Target.any_fault(), ["x"])
+    for classifier in (models.logistic_regression(), models.random_forest(), GBTClassifier(maxIter=2)):
+        model = training.fit(classifier)
+        assert {day["prediction"] for day in records(model.predict_fault(days))} == {int(label)}
+        assert {day["prediction"] for day in records(model.predict_class(days))} == {label}
+
+
 def test_training_without_a_usable_day_fails_clearly(spark):
     with pytest.raises(ValueError, match="no training day"):
         models.fit_model(toy_days(spark, [("0", NAN)]), Target.any_fault(), ["x"], models.decision_tree())
@@ -191,6 +201,14 @@ def test_training_day_correlations_against_numpy(spark, small_data, tmp_path):
         assert pair["correlation"] == pytest.approx(matrix[names.index(pair["attribute_1"]), names.index(pair["attribute_2"])])
 
 
+def test_training_day_importance_is_what_the_study_selects_by(spark, tiny_data, tmp_path):
+    study.multiclass_fault_study(spark, tiny_data, str(tmp_path))
+    ranking = study.training_day_importance(spark, tiny_data)
+    assert dict(rows(ranking.where("selected").groupBy("task").count())) == dict.fromkeys(MODELS, 20)
+    stored = OutputFolder(spark, str(tmp_path)).table("importances").read()
+    assert_same_rows(rows(ranking.where("task = 'multiclass'")), rows(stored))
+
+
 def test_new_days_are_scored_by_the_stored_forest(spark, small_data, tmp_path):
     verdicts = records(jobs.score_new_days(spark, small_data, str(tmp_path)))
     expected = run_sql(daily_sql.FLAT_DAYS_PER_CLASS, small_data).to_pylist()

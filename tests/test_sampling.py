@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import reading, write_part
-from tests.comparing import records, rows
+from tests.comparing import assert_matches_sql, records, rows
 from voltsift.functions.draws import integer_draw
 from voltsift.operators import sampling
-from voltsift.plans import features, labeling
+from voltsift.plans import features, labeling, labeling_sql
 from voltsift.schema import FAULT_REPORTS, MEASUREMENTS
 from voltsift.session import overridden
 from voltsift.sources.tables import OutputFolder
@@ -35,6 +35,13 @@ def test_the_sample_does_not_depend_on_file_splits_or_join_strategy(spark, awkwa
         assert Counter(map(str, rows(labeling.stratified_sample(spark, awkward_data)))) == first
 
 
+def test_sample_sizes_are_those_of_the_sample(spark, awkward_data):
+    sizes = labeling.sample_class_distribution(spark, awkward_data)
+    assert_matches_sql(sizes.drop("n_sampled"), labeling_sql.READINGS_PER_CLASS, awkward_data)
+    drawn = labeling.stratified_sample(spark, awkward_data).groupBy("target_binary").count()
+    assert sorted(rows(sizes.groupBy("target_binary").sum("n_sampled"))) == sorted(rows(drawn))
+
+
 def test_exact_repeats_are_drawn_independently(spark, tmp_path):
     write_part(tmp_path, "meter_readings", MEASUREMENTS, [reading("A", "2024-01-01")] * 5000)
     write_part(tmp_path, "fault_log", FAULT_REPORTS, [])

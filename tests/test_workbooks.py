@@ -94,6 +94,14 @@ def test_files_that_give_nothing_are_listed(run):
     }
 
 
+def test_the_audit_has_one_row_per_file(spark, tmp_path):
+    sheet = sheet_xml([("A", None, None, 1), ("A", None, None, 2), (None, None, None, 1), ("A", "?", None, 1)])
+    files = {"used": workbook({FAULT_SHEET: sheet}), "blank": workbook({FAULT_SHEET: sheet_xml([])}), "lock": b"?"}
+    write_part(tmp_path, "fault_workbooks", WORKBOOKS, files.items())
+    found = rows(ingest.workbook_audit(spark, str(tmp_path)))
+    assert sorted(found) == [("blank", None, 0, 0, 0), ("lock", "unreadable_file", 0, 0, 0), ("used", None, 2, 1, 1)]
+
+
 def test_fault_type_lists(run):
     types = [(1, " Low & <slow> "), ("2.0", None), (" ", " "), ("x", "Unknown"), (None, 5), (1.9, "Again"), (None, None, "c")]
     found, table = run({"f": workbook({FAULT_TYPE_SHEET: sheet_xml(types)}), "g": b"?"}, ingest.ingest_fault_type_sheets)

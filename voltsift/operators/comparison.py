@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from voltsift.operators import models
 from voltsift.operators.evaluation import CELL, SCORES, confusion_counts, model_scores, rank_models
-from voltsift.operators.features import (
-    SELECTED_FEATURES,
-    importance_report,
-    lacks_features,
-    numeric_features,
-    rank_features,
-)
+from voltsift.operators.features import SELECTED_FEATURES, importance_report, lacks_features, numeric_features
 from voltsift.operators.models import Target, TrainingSet
 from voltsift.session import materialize, run_together, small_frame
 
@@ -61,6 +55,11 @@ def multiclass_task(days: DataFrame) -> Task:
     return Task("multiclass", Target.fault_combination(days), classifiers)
 
 
+def select_features(split: DataFrame, tasks: Sequence[Task], n_features: int = SELECTED_FEATURES) -> DataFrame:
+    """Per task, all features ranked by their importance on the ``is_train`` days, the first ones ``selected``."""
+    return _union(run_together(split.sparkSession, [partial(_ranking, split, task, n_features) for task in tasks]))
+
+
 def compare_classifiers(split: DataFrame, tasks: Sequence[Task], n_features: int = SELECTED_FEATURES) -> Comparison:
     """Per task, select features and fit every classifier on the ``is_train`` days, then rank them on the others."""
     results = run_together(split.sparkSession, [partial(_run_task, split, task, n_features) for task in tasks])
@@ -72,21 +71,25 @@ def winners_confusion(leaderboard: DataFrame) -> DataFrame:
     return leaderboard.where(F.col("rank") == 1).select("task", "model", F.inline("confusion"))
 
 
+def _ranking(split: DataFrame, task: Task, n_features: int) -> DataFrame:
+    importances = models.feature_importances(split.where("is_train"), task.target, numeric_features(split))
+    return importance_report(split.sparkSession, importances, n_features).select(F.lit(task.name).alias("task"), "*")
+
+
 def _run_task(split: DataFrame, task: Task, n_features: int) -> Comparison:
     spark = split.sparkSession
-    train, test = split.where("is_train"), split.where("NOT is_train")
-    importances = models.feature_importances(train, task.target, numeric_features(split))
-    selected = rank_features(importances)[:n_features]
-    with models.training_set(train, task.target, selected) as training:
-        entries = [partial(_test_confusion, training, test, *entry) for entry in task.classifiers.items()]
-        confusion = _union(run_together(spark, entries))
+    ranking = _ranking(split, task, n_features)
+    selected = [row.attribute for row in ranking.where("selected").collect()]
+    training, test = TrainingSet.build(split.where("is_train"), task.target, selected), split.where("NOT is_train")
+    entries = [partial(_test_confusion, training, test, *entry) for entry in task.classifiers.items()]
+    confusion = _union(run_together(spark, entries))
 
     is_train, skipped = F.col("is_train"), lacks_features(selected)
     sides = [is_train, ~is_train, is_train & skipped, ~is_train & skipped]
     n_train, n_test, *n_skipped = split.agg(*map(F.count_if, sides)).collect()[0]
     return Comparison(
         _leaderboard(task, confusion, n_train, n_test),
-        importance_report(spark, importances, n_features).select(F.lit(task.name).alias("task"), "*"),
+        ranking,
         small_frame(
             spark,
             [(task.name, n_train, n_test, *n_skipped)],

@@ -24,6 +24,12 @@ def truncate_times_showing_loss(raw: DataFrame) -> DataFrame:
     return truncate_times(raw.select(*raw.columns[:after_time], loss, *raw.columns[after_time:]))
 
 
+def convert_or_fail(raw: DataFrame) -> DataFrame:
+    """Every row, converted. The job fails at the first time that would lose digits."""
+    refusal = F.raise_error(F.format_string("%d ns is not a whole number of microseconds", "t_utc"))
+    return truncate_times(raw.withColumn("t_utc", F.when(_loses_digits(), refusal).otherwise(F.col("t_utc"))))
+
+
 def convert_lossless(raw: DataFrame) -> DataFrame:
     """The rows whose time is null or a whole number of microseconds, converted."""
     return truncate_times(raw.where(~_loses_digits()))

@@ -88,7 +88,8 @@ def best_model_confusion(confusion: DataFrame, contest: Sequence[str]) -> DataFr
     """The confusion cells of each contest's winner."""
     model = [*contest, "model"]
     winners = rank_models(model_scores(confusion, model), contest).where(F.col("rank") == 1)
-    return join_on_keys(confusion, winners.select(*model), model, "left_semi")
+    # A semi join would be pushed below the counting, where it scans and shuffles the predictions themselves.
+    return join_on_keys(confusion, winners.select(*model), model, "inner")
 
 
 def _judged(predictions: DataFrame) -> DataFrame:

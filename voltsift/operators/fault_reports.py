@@ -15,7 +15,7 @@ from voltsift.sources.xlsx import NUMBER, TEXT, sheet_rows
 FAULT_SHEET = "Evidencia poruch"
 FAULT_TYPE_SHEET = "Typy poruch"
 
-OK, INCOMPLETE, UNREADABLE = "ok", "incomplete", "unreadable"
+_STATUSES = OK, INCOMPLETE, UNREADABLE = "ok", "incomplete", "unreadable"
 ORIGINAL_TEXT = tuple(f"{name}_text" for name in FAULT_REPORTS)
 
 
@@ -51,13 +51,14 @@ def fault_type_sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 def type_workbook_reports(rows: DataFrame) -> DataFrame:
     """Type and judge :func:`fault_sheet_rows`, whose times and codes may be numbers or text."""
-    cells = [F.col("cells")[place] for place in range(len(FAULT_REPORTS))]
-    text = rows.where(F.isnotnull("sheet_row")).withColumns(
-        {name: cell["content"] for name, cell in zip(ORIGINAL_TEXT, cells, strict=True)}
-    )
-    _, start, end, code = cells
-    judged = _judge(text, _cell_time(start), _cell_time(end), _cell_code(code))
-    return judged.drop("problem", "counts_from_1904", "cells")
+    return _judge_cells(rows.where(F.isnotnull("sheet_row"))).drop("problem", "counts_from_1904", "cells")
+
+
+def audit_workbooks(rows: DataFrame) -> DataFrame:
+    """One row per file of :func:`fault_sheet_rows`, with its ``problem`` and its number of reports in each status."""
+    is_report = F.isnotnull("sheet_row")
+    counts = [F.count_if(is_report & (F.col("status") == name)).alias(f"n_{name}") for name in _STATUSES]
+    return _judge_cells(rows).groupBy("file_name").agg(F.max("problem").alias("problem"), *counts)
 
 
 def type_workbook_fault_types(rows: DataFrame) -> DataFrame:
@@ -81,6 +82,13 @@ def with_status(judged: DataFrame, status: str) -> DataFrame:
     return judged.where(F.col("status") == status).drop("status", *(ORIGINAL_TEXT if status == OK else FAULT_REPORTS))
 
 
+def _judge_cells(rows: DataFrame) -> DataFrame:
+    cells = [F.col("cells")[place] for place in range(len(FAULT_REPORTS))]
+    text = rows.withColumns({name: cell["content"] for name, cell in zip(ORIGINAL_TEXT, cells, strict=True)})
+    _, start, end, code = cells
+    return _judge(text, _cell_time(start), _cell_time(end), _cell_code(code))
+
+
 def _judge(text: DataFrame, start: Column, end: Column, code: Column) -> DataFrame:
     eic, start_text, end_text, code_text = (blank_to_null(F.col(name)) for name in ORIGINAL_TEXT)
     typed = text.withColumns({"eic": eic, "fault_start": start, "fault_end": end, "fault_type": code})

@@ -8,8 +8,6 @@ from itertools import product
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -72,28 +70,31 @@ def top_correlations(days: DataFrame, features: Sequence[str], k: int = TOP_CORR
     return first_rows(pairs, k, [strongest, F.asc("attribute_1"), F.asc("attribute_2")])
 
 
-def rank_features(importances: Mapping[str, float]) -> list[str]:
-    """Feature names from most to least important, ties by name."""
-    return sorted(importances, key=lambda name: (-importances[name], name))
-
-
 def importance_report(spark: SparkSession, importances: Mapping[str, float], k: int = SELECTED_FEATURES) -> DataFrame:
     """Each feature with its importance, its rank and whether it is among the first ``k``."""
-    rows = [(name, importances[name], rank, rank <= k) for rank, name in enumerate(rank_features(importances), 1)]
+    ranked = sorted(importances, key=lambda name: (-importances[name], name))
+    rows = [(name, importances[name], rank, rank <= k) for rank, name in enumerate(ranked, 1)]
     return small_frame(spark, rows, "attribute string, importance double, rank int, selected boolean")
 
 
 def _pearson(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """MLlib takes a tiny variance for none. So the extremes say what is constant, and the rest is scaled to 0..1."""
-    ranges = rows.selectExpr(*[f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in features]).collect()[0]
-    scaled = {
-        place: (F.col(features[place]) - low) / (high - low)
-        for place, (low, high) in enumerate(ranges)
-        if low is not None and 0 < high - low < math.inf
+    """One pass finds the means and the constant features, a second sums the products of deviations.
+
+    Both group by feature rather than aggregate hundreds of columns, which keeps them in generated code.
+    """
+    values = rows.select(F.posexplode(F.array(*features).cast("array<double>")))
+    deviations = {
+        place: f"(`{features[place]}` - {mean!r}D) / {high - low!r}D AS d{place}"
+        for place, low, mean, high in values.groupBy("pos").agg(F.min("col"), F.avg("col"), F.max("col")).collect()
+        if 0 < high - low < math.inf
     }
     matrix = np.full((len(features), len(features)), np.nan)
-    if len(scaled) > 1:
-        vectors = rows.select(array_to_vector(F.array(*scaled.values())).alias("features"))
-        matrix[np.ix_(list(scaled), list(scaled))] = Correlation.corr(vectors, "features").collect()[0][0].toArray()
+    if varying := sorted(deviations):
+        centred = rows.selectExpr(*[deviations[place] for place in varying])
+        products = centred.select("*", F.posexplode(F.array(*centred.columns))).groupBy("pos")
+        sums = products.agg(*[F.expr(f"sum(col * {other})") for other in centred.columns]).collect()
+        gram = np.array([row[1:] for row in sorted(sums)])
+        norms = np.sqrt(np.diag(gram))
+        matrix[np.ix_(varying, varying)] = (gram + gram.T) / 2 / np.outer(norms, norms)
     np.fill_diagonal(matrix, 1.0)
     return matrix.clip(-1.0, 1.0)

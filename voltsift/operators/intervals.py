@@ -34,6 +34,12 @@ def unbounded_intervals(reports: DataFrame) -> DataFrame:
     return _close(reports, _instant(-_FOREVER), _instant(_FOREVER))
 
 
+def with_open_ends(intervals: DataFrame) -> DataFrame:
+    """Show the open ends of :func:`unbounded_intervals` as null again."""
+    start, end = F.nullif("start_time", _instant(-_FOREVER)), F.nullif("end_time", _instant(_FOREVER))
+    return intervals.withColumns({"start_time": start, "end_time": end})
+
+
 def resolve_intervals(reports: DataFrame, readings: DataFrame) -> DataFrame:
     """One interval per complete report, open ends closed just around the times of ``readings``."""
     return _close(reports, *_observed_period(readings)).select(*INTERVAL)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -23,7 +22,7 @@ from voltsift.operators.classes import ClassList
 from voltsift.operators.features import assembler, lacks_features
 from voltsift.operators.sampling import SEED
 from voltsift.schema import DAY_KEY
-from voltsift.session import shared_folder, small_frame
+from voltsift.session import materialize, small_frame
 
 # Every tree node and every task's histogram holds a count per class, so more than this cannot be learned.
 MAX_CLASSES = 10_000
@@ -31,7 +30,10 @@ MAX_CLASSES = 10_000
 # Stands in for the infinite intercept of a fit to one class; doubles cannot tell the two apart as probabilities.
 _CERTAIN_LOG_ODDS = 40.0
 
-_FEWEST_ROWS_PER_TASK = 500
+# The fewest rows that are worth a task. A forest does much work per row and pass; other learners make many
+# short passes, in which a task's overhead counts for more.
+_FOREST_ROWS_PER_TASK = 1_000
+_OTHER_ROWS_PER_TASK = 6_500
 _MOST_ROWS_PER_TASK = 500_000
 
 
@@ -110,50 +112,44 @@ class DayModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached label and feature vectors that any number of classifiers can be fitted to, also at the same time."""
+    """Stored labels and feature vectors that any number of classifiers can be fitted to, also at the same time."""
 
     vectors: DataFrame
     size: int
     target: Target
     features: Sequence[str]
 
+    @classmethod
+    def build(cls, days: DataFrame, target: Target, features: Sequence[str]) -> TrainingSet:
+        """Take the rows of ``days`` that have all features.
+
+        MLlib draws its bootstrap samples by position, so rows are placed and ordered by key. Then a model depends
+        neither on the input's layout nor on which executors were lost along the way.
+        """
+        usable = days.where(~lacks_features(features))
+        size, last_class = usable.agg(F.count("*"), F.max(target.label())).collect()[0]
+        if not size:
+            raise ValueError("no training day has all features")
+        busy_cores = min(days.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _FOREST_ROWS_PER_TASK))
+        tasks = max(busy_cores, math.ceil(size / _MOST_ROWS_PER_TASK))
+        placed = usable.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+        # Left to count the classes itself, MLlib makes another pass and refuses more than 100.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": last_class + 1}}
+        label = target.label().cast("double").alias("label", metadata=nominal)
+        return cls(materialize(assembler(features).transform(placed).select(label, "features")), size, target, features)
+
     def fit(self, classifier: Estimator) -> DayModel:
         """Fit any MLlib classifier that keeps the default column names."""
+        vectors = self.vectors
+        if not isinstance(classifier, RandomForestClassifier):
+            vectors = vectors.coalesce(math.ceil(self.size / _OTHER_ROWS_PER_TASK))
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(self.target.classes))
-        return DayModel(PipelineModel([assembler(self.features), classifier.fit(self.vectors), decoder]))
-
-
-@contextmanager
-def training_set(days: DataFrame, target: Target, features: Sequence[str]) -> Iterator[TrainingSet]:
-    """The rows of ``days`` that have all features, cached while the block runs.
-
-    MLlib draws its bootstrap samples by position. Rows are therefore placed and ordered by key, so a model does not
-    depend on the input's layout, and a partition that is rebuilt after a lost executor comes back the same.
-    """
-    spark = days.sparkSession
-    shared_folder(spark)
-    usable = days.where(~lacks_features(features))
-    size, last_class = usable.agg(F.count("*"), F.max(target.label())).collect()[0]
-    if not size:
-        raise ValueError("no training day has all features")
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _FEWEST_ROWS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(size / _MOST_ROWS_PER_TASK))
-    placed = usable.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-    # Left to count the classes itself, MLlib makes another pass and refuses more than 100.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": last_class + 1}}
-    label = target.label().cast("double").alias("label", metadata=nominal)
-    vectors = assembler(features).transform(placed).select(label, "features").persist()
-    try:
-        vectors.count()
-        yield TrainingSet(vectors, size, target, features)
-    finally:
-        vectors.unpersist()
+        return DayModel(PipelineModel([assembler(self.features), classifier.fit(vectors), decoder]))
 
 
 def fit_model(days: DataFrame, target: Target, features: Sequence[str], classifier: Estimator) -> DayModel:
     """Fit one classifier to the rows that have all features."""
-    with training_set(days, target, features) as training:
-        return training.fit(classifier)
+    return TrainingSet.build(days, target, features).fit(classifier)
 
 
 def feature_importances(days: DataFrame, target: Target, features: Sequence[str]) -> dict[str, float]:
@@ -164,8 +160,8 @@ def feature_importances(days: DataFrame, target: Target, features: Sequence[str]
 
 def logistic_coefficients(days: DataFrame, features: Sequence[str]) -> DataFrame:
     """The log-odds of a fault per unit of each feature, with the row count and mean log loss of the fit."""
-    with training_set(days, Target.any_fault(), features) as training:
-        fitted = training.fit(logistic_regression()).classifier
+    training = TrainingSet.build(days, Target.any_fault(), features)
+    fitted = training.fit(logistic_regression()).classifier
     intercept = math.copysign(_CERTAIN_LOG_ODDS, fitted.intercept) if math.isinf(fitted.intercept) else fitted.intercept
     terms = [*zip(features, fitted.coefficients.toArray().tolist(), strict=True), ("intercept", intercept)]
     # Without a penalty, the optimiser's objective is the mean log loss itself.

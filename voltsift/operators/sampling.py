@@ -33,6 +33,11 @@ def stratified_sample(
     return frame.where(in_any_class & is_sampled(keys, _per_class(by, fractions), seed))
 
 
+def sample_sizes(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = TARGETS) -> DataFrame:
+    """Per class, its rows and how many of them the default sample keeps, without drawing the sample itself."""
+    return frame.groupBy(*by).agg(F.count("*").alias("n_readings"), F.count_if(is_sampled(keys)).alias("n_sampled"))
+
+
 def training_size(class_count: Column, train_fraction: float = TRAIN_FRACTION) -> Column:
     """How many rows of a class :func:`stratified_split` sends to training."""
     return F.floor(class_count * F.lit(Decimal(str(train_fraction)))).cast("bigint")

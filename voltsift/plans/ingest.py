@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from voltsift.operators import deliveries, fault_reports
 from voltsift.operators.fault_reports import OK, UNREADABLE
 from voltsift.schema import FAULT_REPORTS
-from voltsift.session import materialize, overridden, run_together
+from voltsift.session import materialize, run_together
 from voltsift.sources.inputs import InputFolder
-from voltsift.sources.tables import MICROSECOND_TIMES, OutputFolder
+from voltsift.sources.tables import OutputFolder
 
 
 def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +52,20 @@ def ingest_fault_type_sheets(spark: SparkSession, data_dir: str, output_dir: str
     return fault_reports.type_workbook_fault_types(rows)
 
 
+def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook, why it was rejected or how many of its reports are usable, to send back to its depot."""
+    return fault_reports.audit_workbooks(fault_reports.fault_sheet_rows(InputFolder(spark, data_dir).fault_workbooks()))
+
+
 def store_prepared_copy(raw: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Write ``prepared_readings`` and ``quarantined_readings``, each unless it is finished, and return the first."""
-    with overridden(outputs.spark, MICROSECOND_TIMES):
-        prepared, _ = run_together(
-            outputs.spark,
-            [
-                lambda: outputs.table("prepared_readings").write_once(deliveries.convert_lossless(raw)),
-                lambda: outputs.table("quarantined_readings").write_once(deliveries.lossy_rows(raw)),
-            ],
-        )
+    prepared, _ = run_together(
+        outputs.spark,
+        [
+            lambda: outputs.table("prepared_readings").write_once(deliveries.convert_lossless(raw)),
+            lambda: outputs.table("quarantined_readings").write_once(deliveries.lossy_rows(raw)),
+        ],
+    )
     return prepared
 
 

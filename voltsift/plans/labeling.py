@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltsift.operators import coverage, intervals, sampling
-from voltsift.operators.labeling import fault_timeline, label_readings
+from voltsift.operators.labeling import fault_stretches, fault_timeline, label_readings
 from voltsift.operators.profiling import class_distribution
 from voltsift.plans.ingest import store_prepared_copy, store_workbook_reports
 from voltsift.schema import MEASUREMENTS
@@ -25,6 +25,11 @@ def resolve_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.resolve_intervals(inputs.fault_log(), inputs.measurements())
 
 
+def fault_combination_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metering point, the disjoint periods under each combination of faults; an open end is null."""
+    return intervals.with_open_ends(fault_stretches(InputFolder(spark, data_dir).fault_log()))
+
+
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading paired with every fault interval that contains it, or once with nulls if none does."""
     inputs = InputFolder(spark, data_dir)
@@ -57,11 +62,18 @@ def label_raw_delivery(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stratified_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A repeatable tenth of the healthy and of the faulty readings. Writes ``sample`` and ``sample_classes``."""
     inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    sample = outputs.write("sample", sample_readings(inputs.measurements(), fault_timeline(inputs.fault_log())))
-    outputs.write("sample_classes", class_distribution(sample, "n_readings", ["target_binary"]))
+    fractions = dict.fromkeys((0, 1), sampling.SAMPLE_FRACTION)
+    drawn = sampling.stratified_sample(_identified_and_labelled(inputs), READING_IDENTITY, fractions)
+    sample = outputs.write("sample", drawn.select(*MEASUREMENTS, "target_binary"))
+    outputs.write("sample_classes", class_distribution(sample, "n_sampled", ["target_binary"]))
     return sample
 
 
+def sample_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fault combination's readings beside those in the sample, to see whether rare ones are represented."""
+    return sampling.sample_sizes(_identified_and_labelled(InputFolder(spark, data_dir)), READING_IDENTITY)
+
+
 def fault_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct report with its first defect, checked against the readings and the list of fault types."""
     inputs = InputFolder(spark, data_dir)
@@ -90,8 +102,6 @@ def ingest_delivery(inputs: InputFolder, outputs: OutputFolder) -> tuple[DataFra
     return prepared, timeline
 
 
-def sample_readings(stored_readings: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Draw from readings as scanned from their files, so that even exact repeats are drawn independently."""
-    labelled = label_readings(with_origin(stored_readings), timeline)
-    sample = sampling.stratified_sample(labelled, READING_IDENTITY, dict.fromkeys((0, 1), sampling.SAMPLE_FRACTION))
-    return sample.select(*MEASUREMENTS, "target_binary")
+def _identified_and_labelled(inputs: InputFolder) -> DataFrame:
+    """Labelled readings that a draw can tell apart even where they are exact repeats."""
+    return label_readings(with_origin(inputs.measurements()), fault_timeline(inputs.fault_log()))

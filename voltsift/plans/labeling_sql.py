@@ -5,15 +5,31 @@ from voltsift.plans.common_sql import CHANNEL_LIST, COVERS, NUMBERED_READINGS, l
 TIME_BOUNDS = "SELECT min(t_utc) AS min_time, max(t_utc) AS max_time FROM meter_readings"
 
 _COMPLETE_REPORTS = "(SELECT * FROM fault_log WHERE eic IS NOT NULL AND fault_type IS NOT NULL)"
+_END_OF_DAY = f"CAST({utc_date('fault_end')} + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'"
 
 FAULT_INTERVALS = f"""
 SELECT eic,
        coalesce(fault_start, (SELECT min(t_utc) FROM meter_readings)) AS start_time,
-       coalesce(CAST({utc_date("fault_end")} + 1 AS TIMESTAMP) AT TIME ZONE 'UTC',
-                (SELECT max(t_utc) + INTERVAL 1 SECOND FROM meter_readings)) AS end_time,
+       coalesce({_END_OF_DAY}, (SELECT max(t_utc) + INTERVAL 1 SECOND FROM meter_readings)) AS end_time,
        fault_type
 FROM {_COMPLETE_REPORTS}"""
 
+COMBINATION_PERIODS = f"""
+WITH spans AS (
+    SELECT eic, fault_type, coalesce(fault_start, '-infinity') AS since, coalesce({_END_OF_DAY}, 'infinity') AS until
+    FROM {_COMPLETE_REPORTS}
+), states AS (
+    SELECT c.eic, time, list_sort(list_distinct(list(fault_type))) AS fault_types
+    FROM (SELECT DISTINCT eic, unnest([since, until]) AS time FROM spans) c
+    LEFT JOIN spans s ON s.eic = c.eic AND since <= time AND time < until
+    GROUP BY ALL
+), changes AS (
+    FROM states QUALIFY fault_types IS DISTINCT FROM lag(fault_types) OVER (PARTITION BY eic ORDER BY time)
+)
+SELECT eic, nullif(time, '-infinity') AS start_time,
+       nullif(lead(time) OVER (PARTITION BY eic ORDER BY time), 'infinity') AS end_time, fault_types
+FROM changes QUALIFY len(fault_types) > 0"""
+
 READINGS_WITH_INTERVALS = f"""
 SELECT r.eic, t_utc, {CHANNEL_LIST}, start_time, end_time, fault_type
 FROM meter_readings r LEFT JOIN ({FAULT_INTERVALS}) i ON r.eic = i.eic AND start_time <= t_utc AND t_utc < end_time"""

@@ -9,18 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voltsift.operators import comparison
 from voltsift.operators.cleaning import fit_limits, limits_to_frame
-from voltsift.operators.comparison import Task, binary_task, compare_classifiers, multiclass_task, winners_confusion
+from voltsift.operators.comparison import Task, binary_task, multiclass_task
 from voltsift.operators.daily import daily_profiles
 from voltsift.operators.features import numeric_features, top_correlations
 from voltsift.operators.labeling import label_readings
 from voltsift.operators.profiling import class_distribution, describe_channels
-from voltsift.operators.sampling import stratified_split
+from voltsift.operators.sampling import sample_sizes, stratified_split
 from voltsift.plans.daily import store_daily_profiles
-from voltsift.plans.labeling import ingest_delivery, sample_readings
-from voltsift.session import run_together
-from voltsift.sources.inputs import InputFolder
+from voltsift.plans.labeling import ingest_delivery
+from voltsift.session import materialize, run_together
+from voltsift.sources.inputs import READING_IDENTITY, InputFolder, with_origin
 from voltsift.sources.tables import OutputFolder
 
 
@@ -36,9 +38,10 @@ def fault_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str |
     split = stratified_split(days)
 
     def write_reports() -> None:
+        sizes = materialize(sample_sizes(label_readings(with_origin(readings), timeline), READING_IDENTITY))
         outputs.write_all(
-            reading_classes=class_distribution(label_readings(readings, timeline), "n_readings"),
-            sample_classes=class_distribution(sample_readings(readings, timeline), "n_readings", ["target_binary"]),
+            reading_classes=sizes.drop("n_sampled"),
+            sample_classes=sizes.groupBy("target_binary").agg(F.sum("n_sampled").alias("n_sampled")),
             day_classes=class_distribution(days, "n_days"),
             channel_profile=describe_channels(readings),
             cleaning_limits=limits_to_frame(spark, limits),
@@ -71,6 +74,12 @@ def training_day_correlations(spark: SparkSession, data_dir: str, output_dir: st
     return _training_correlations(stratified_split(days))
 
 
+def training_day_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The feature ranking by which each of the two studies selects, without training their classifiers."""
+    days = store_daily_profiles(InputFolder(spark, data_dir), OutputFolder(spark, output_dir))
+    return comparison.select_features(stratified_split(days), [binary_task(), multiclass_task(days)])
+
+
 def compare_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tasks: Sequence[Task] | None = None
 ) -> DataFrame:
@@ -85,6 +94,6 @@ def _training_correlations(split: DataFrame) -> DataFrame:
 
 
 def _compare(split: DataFrame, tasks: Sequence[Task], outputs: OutputFolder) -> DataFrame:
-    leaderboard = outputs.write_all(**compare_classifiers(split, tasks)._asdict())["leaderboard"]
-    outputs.write("winner_confusion", winners_confusion(leaderboard))
+    leaderboard = outputs.write_all(**comparison.compare_classifiers(split, tasks)._asdict())["leaderboard"]
+    outputs.write("winner_confusion", comparison.winners_confusion(leaderboard))
     return leaderboard

@@ -77,8 +77,18 @@ def merge_delivery(table: Table, delivery: DataFrame) -> None:
     n_rows, checksum = fresh.agg(F.sum("n_samples"), F.sum("checksum")).collect()[0]
     if not n_rows:
         return
-    touched = join_on_keys(table.read(), broadcast_if_small(fresh.select(*DAY_KEY)), DAY_KEY, "left_semi")
-    pooled = daily.pool_days(fresh.unionByName(touched, allowMissingColumns=True))
+    pooled = daily.pool_days(fresh.unionByName(_touched_days(table.read(), fresh), allowMissingColumns=True))
     action = F.when(F.col("n_parts") > 1, "updated").otherwise("inserted")
     delivery_id = f"delivery-{n_rows}-{int(checksum) % 2**64:016x}"
     table.upsert(pooled.withColumn("merge_action", action).drop("n_parts"), delivery_id)
+
+
+def _touched_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored days that a delivery adds to.
+
+    Most of a delivery is newer than anything stored. Looking up only the rest usually allows a broadcast, so that
+    the stored table is not shuffled.
+    """
+    newest = stored.agg(F.max(F.unix_date("day"))).collect()[0][0]
+    late = fresh.where(F.isnull("day") | (F.unix_date("day") <= newest)).select(*DAY_KEY)
+    return join_on_keys(stored, broadcast_if_small(late), DAY_KEY, "left_semi")

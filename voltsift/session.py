@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,11 +21,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+_overrides_lock = threading.Lock()
+_replaced_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings. The library also runs on any other session."""
@@ -55,18 +58,26 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings that have no per-read or per-write option, then restore the caller's."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings that have no per-read or per-write option.
+
+    Blocks may overlap across threads; the last one to leave restores the caller's value.
+    """
+    with _overrides_lock:
         for key, value in settings.items():
+            _replaced_values.setdefault((spark, key), []).append(spark.conf.get(key, None))
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key in settings:
+                previous = _replaced_values[spark, key].pop()
+                if not _replaced_values[spark, key]:
+                    del _replaced_values[spark, key]
+                if previous is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, previous)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

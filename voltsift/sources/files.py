@@ -17,3 +17,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    return bool(matching_paths(spark, literal_pattern(path)))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from voltsift import schema
 from voltsift.session import overridden
-from voltsift.sources.files import literal_pattern, matching_paths
+from voltsift.sources.files import literal_pattern, matching_paths, path_exists
 
 # Tells any two readings apart after :func:`with_origin`, also where partition folders reuse file names.
 READING_IDENTITY = ("eic", "t_utc", "origin")
@@ -86,7 +86,7 @@ class InputFolder:
     def fault_workbooks(self) -> DataFrame:
         """The depots' spreadsheets: a folder ``fault_workbooks`` of xlsx files, or else a table of their bytes."""
         folder = posixpath.join(self.path, "fault_workbooks")
-        if matching_paths(self.spark, literal_pattern(folder)):
+        if path_exists(self.spark, folder):
             return read_workbook_files(self.spark, folder)
         return read_table(self.spark, self.location("fault_workbooks"), schema.WORKBOOKS)
 

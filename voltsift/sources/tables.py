@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltsift.operators.joins import join_on_keys
-from voltsift.session import run_together, shared_folder
+from voltsift.session import overridden, run_together, shared_folder
 from voltsift.sources.files import literal_pattern, matching_paths
 
 log = logging.getLogger(__name__)
@@ -104,7 +104,8 @@ class Table:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], change_id]))
         path = posixpath.join(self.path, name)
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        with overridden(self.spark, MICROSECOND_TIMES):
+            rows.write.options(**_WRITE_OPTIONS).parquet(path)
         log.info("wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(literal_pattern(path))
 

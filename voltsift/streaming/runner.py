@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltsift.schema import to_ddl
 from voltsift.session import overridden
-from voltsift.sources.files import literal_pattern
+from voltsift.sources.files import literal_pattern, path_exists
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import MICROSECOND_TIMES, OutputFolder
 
@@ -25,6 +25,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 def arriving(inputs: InputFolder, name: str, columns: Mapping[str, str]) -> DataFrame:
     """An input table as a stream of its files under a declared schema. A backlog is cut into bounded batches."""
+    if not path_exists(inputs.spark, inputs.location(name)):
+        raise FileNotFoundError(f"{inputs.location(name)} does not exist")
     folder, leaf = posixpath.split(inputs.location(name))
     batch_bytes = inputs.spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = inputs.spark.readStream.schema(to_ddl(columns)).option("maxBytesPerTrigger", batch_bytes)
