@@ -77,7 +77,8 @@ def _archived_day(rng: random.Random, number: int) -> tuple:
 
 
 def _verdict(rng: random.Random) -> tuple:
-    run, model, label = rng.choice([1] * 8 + list(range(2, 14))), rng.choice("abcŽ"), rng.choice([*_CLASSES, "9", None])
+    run, model = rng.choice([1] * 8 + list(range(2, 14))), rng.choice("abcŽ")
+    label = rng.choice([*_CLASSES, "9", None])
     prediction = "0" if model == "c" else rng.choice([label, label, *_CLASSES, None])
     return run, rng.choice(["binary", "multiclass"]), model, rng.choice(_METERS), None, label, prediction
 

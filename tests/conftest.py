@@ -10,6 +10,9 @@ from tests.awkward import write_awkward_tables
 from voltsift.operators.joins import BROADCAST_LIMIT_SETTING
 from voltsift.session import overridden, session_builder
 
+# Tests run many tiny queries, for which the optimising compiler costs more than it gains.
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.ui.showConsoleProgress", "false")

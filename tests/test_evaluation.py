@@ -51,4 +51,5 @@ def test_scores_agree_with_mllib(spark):
 def test_ties_go_to_the_correlation_and_then_to_the_name(spark):
     scores = [("t", "b", 0.5 + 1e-12, 0.1), ("t", "a", 0.5, 0.1), ("t", "c", 0.5, 0.2), ("t", "d", 0.6, 0.0)]
     table = frame(spark, {"task": "string", "model": "string", "f1": "double", "mcc": "double"}, scores)
-    assert dict(rows(evaluation.rank_models(table, ["task"]).select("model", "rank"))) == {"d": 1, "c": 2, "a": 3, "b": 4}
+    ranked = evaluation.rank_models(table, ["task"]).select("model", "rank")
+    assert dict(rows(ranked)) == {"d": 1, "c": 2, "a": 3, "b": 4}

@@ -33,7 +33,7 @@ def test_undefined_correlations_are_null_off_the_diagonal(spark, content):
 def test_pairs_with_a_constant_rank_last(spark):
     table = frame(spark, dict.fromkeys("zya", "double"), [(1, 3, 5), (2, 2, 5), (3, 1, 5)])
     found = rows(features.top_correlations(table, list("zya")))
-    assert [(first, second, rank) for first, second, _, _, rank in found] == [("z", "y", 1), ("y", "a", 2), ("z", "a", 3)]
+    assert [(*row[:2], row[-1]) for row in found] == [("z", "y", 1), ("y", "a", 2), ("z", "a", 3)]
     assert found[0][2:4] == pytest.approx((-1, 1))
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import arrow_table, at, reading, write_part
-from tests.comparing import records
+from tests.comparing import records, rows
 from voltsift.operators.deliveries import convert_or_fail
 from voltsift.plans import ingest, labeling
 from voltsift.schema import CHANNELS, MEASUREMENTS, RAW_READINGS, SchemaError
@@ -58,7 +58,7 @@ def test_parquet_nanosecond_timestamps_are_read_as_counts(spark, tmp_path):
 
 def test_truncation_goes_toward_zero(spark, tmp_path):
     write_delivery(tmp_path)
-    found = [(row["t_utc"], row["lost_nanos"]) for row in records(ingest.truncate_nanosecond_times(spark, str(tmp_path)))]
+    found = rows(ingest.truncate_nanosecond_times(spark, str(tmp_path)).select("t_utc", "lost_nanos"))
     instant = at("2023-11-14 22:13:20.123456")
     assert found == [(instant, 0), (instant, 999), (at("1969-12-31 23:59:59.999999"), -500), (None, None)]
 

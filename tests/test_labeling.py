@@ -6,11 +6,13 @@ from datetime import timedelta
 import pytest
 
 from tests.building import at, frame, reading, report
-from tests.comparing import assert_same_rows, rows
-from voltsift.operators import intervals
+from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from voltsift.operators import intervals, pairing, range_join
 from voltsift.operators.daily import roll_up
 from voltsift.operators.labeling import fault_stretches, fault_timeline, label_days, label_readings
+from voltsift.plans import labeling_sql
 from voltsift.schema import FAULT_REPORTS, MEASUREMENTS
+from voltsift.sources.inputs import InputFolder
 
 REPORTS = [
     report("A", "2024-01-02 08:00", "2024-01-03 00:00", 2),
@@ -62,7 +64,7 @@ def test_hand_worked_labels(spark, readings, either_join):
 
 def test_without_reports_everything_is_healthy(spark, readings):
     labelled = label_readings(readings, fault_timeline(frame(spark, FAULT_REPORTS, [])))
-    assert rows(labelled.select("fault_types", "target_binary", "target_multiclass")) == [([], 0, "0")] * readings.count()
+    assert rows(labelled.drop(*MEASUREMENTS)) == [([], 0, "0")] * readings.count()
 
 
 def test_open_ends_take_the_bounds_of_all_readings(spark, readings):
@@ -80,7 +82,14 @@ def test_open_ends_stay_null_when_no_reading_has_a_time(spark):
     untimed = frame(spark, MEASUREMENTS, [reading("D", None)])
     reports = frame(spark, FAULT_REPORTS, [report("D", None, None, 0)])
     assert rows(intervals.resolve_intervals(reports, untimed)) == [("D", None, None, 0)]
-    assert rows(intervals.interval_join(untimed, reports)) == [(*reading("D", None), None, None, None)]
+    assert rows(pairing.interval_join(untimed, reports)) == [(*reading("D", None), None, None, None)]
+
+
+@pytest.mark.parametrize("hot_above", [0, 15])
+def test_meters_with_very_many_reports_are_paired_like_any_other(spark, awkward_data, either_join, hot_above):
+    inputs = InputFolder(spark, awkward_data)
+    pairs = pairing.interval_join(inputs.measurements(), inputs.fault_log(), hot_above)
+    assert_matches_sql(pairs, labeling_sql.READINGS_WITH_INTERVALS, awkward_data)
 
 
 def test_any_number_of_overlapping_and_touching_reports_is_one_stretch(spark):
@@ -91,7 +100,8 @@ def test_any_number_of_overlapping_and_touching_reports_is_one_stretch(spark):
 
 def test_a_fault_over_millennia_fills_each_lane_once(spark):
     reports = frame(spark, FAULT_REPORTS, [report("A", "0001-01-01", "9998-12-31", 1)])
-    assert sorted(rows(fault_timeline(reports).select("lane"))) == [(lane,) for lane in range(intervals.LANES)]
+    keys = rows(fault_timeline(reports).rows.select("_key"))
+    assert len(keys) == len(set(keys)) == range_join.LANES
 
 
 @pytest.mark.parametrize("origin", ["1969-06-01", "2024-01-01"])
@@ -106,10 +116,13 @@ def test_readings_and_days_against_brute_force(spark, either_join, origin):
         start = time()
         end = start + timedelta(hours=6 * rng.choice([-5, -1, 0, 3, 4, 30, 250, 256, 300]))
         reports.append((rng.choice("AAB"), start, end, rng.randrange(12)))
+    reports += [("A", start := time(), start, 30) for _ in range(150)]
     reports += [("A", None, time(), 20), ("B", time(), None, 20)]
     points = [(rng.choice("AABC"), time()) for _ in range(3000)]
     readings = frame(spark, MEASUREMENTS, [reading(*point) for point in points])
-    timeline = fault_timeline(frame(spark, FAULT_REPORTS, reports))
+    log = frame(spark, FAULT_REPORTS, reports)
+    timeline = fault_timeline(log)
+    assert range_join.busiest_meters(fault_stretches(log)) == ["A"]
 
     expected = [(*point, covering_codes(reports, *point)) for point in points]
     assert sorted(rows(label_readings(readings, timeline).select("eic", "t_utc", "fault_types"))) == sorted(expected)

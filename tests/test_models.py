@@ -165,7 +165,8 @@ def test_all_six_classifiers_on_the_archive(spark, small_data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, task, least_mcc", [(study.binary_fault_study, "binary", 0.45), (study.multiclass_fault_study, "multiclass", 0.3)]
+    "job, task, least_mcc",
+    [(study.binary_fault_study, "binary", 0.45), (study.multiclass_fault_study, "multiclass", 0.3)],
 )
 def test_studies_from_stored_readings(spark, medium_data, tmp_path, job, task, least_mcc):
     board, outputs = records(job(spark, medium_data, str(tmp_path))), OutputFolder(spark, str(tmp_path))
@@ -182,7 +183,8 @@ def test_the_study_from_raw_inputs_writes_every_report(spark, medium_data, tmp_p
     for task in MODELS:
         check_leaderboard([entry for entry in board if entry["task"] == task], task, tables["daily_profiles"], 0.3)
     assert set(tables) == {
-        *("prepared_readings", "quarantined_readings", "workbook_fault_log", "quarantined_reports", "rejected_workbooks"),
+        *("prepared_readings", "quarantined_readings"),
+        *("workbook_fault_log", "quarantined_reports", "rejected_workbooks"),
         *("reading_classes", "sample_classes", "day_classes", "channel_profile", "cleaning_limits", "daily_profiles"),
         *("training_correlations", "importances", "split_sizes", "leaderboard", "winner_confusion"),
     }
@@ -198,7 +200,8 @@ def test_training_day_correlations_against_numpy(spark, small_data, tmp_path):
     strongest = np.sort(np.abs(matrix[np.triu_indices(len(names), 1)]))[::-1][:20]
     assert [pair["abs_correlation"] for pair in found] == pytest.approx(strongest)
     for pair in found:
-        assert pair["correlation"] == pytest.approx(matrix[names.index(pair["attribute_1"]), names.index(pair["attribute_2"])])
+        first, second = names.index(pair["attribute_1"]), names.index(pair["attribute_2"])
+        assert pair["correlation"] == pytest.approx(matrix[first, second])
 
 
 def test_training_day_importance_is_what_the_study_selects_by(spark, tiny_data, tmp_path):
@@ -212,7 +215,8 @@ def test_training_day_importance_is_what_the_study_selects_by(spark, tiny_data,
 def test_new_days_are_scored_by_the_stored_forest(spark, small_data, tmp_path):
     verdicts = records(jobs.score_new_days(spark, small_data, str(tmp_path)))
     expected = run_sql(daily_sql.FLAT_DAYS_PER_CLASS, small_data).to_pylist()
-    assert Counter(day["target_binary"] for day in verdicts) == {row["target_binary"]: row["n_days"] for row in expected}
+    class_sizes = {row["target_binary"]: row["n_days"] for row in expected}
+    assert Counter(day["target_binary"] for day in verdicts) == class_sizes
     scored = [(day["target_binary"], day["prediction"]) for day in verdicts if day["probability"] is not None]
     assert len(verdicts) - len(scored) == sum(row["n_skipped"] for row in expected)
     assert matthews(scored) >= 0.45

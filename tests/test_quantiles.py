@@ -58,13 +58,15 @@ def test_approximate_quantiles_are_observed_close_and_independent_of_layout(tabl
 
 def test_nan_can_count_as_the_largest_value(spark):
     values = frame(spark, {"x": "double", "y": "double"}, [(1.0, NAN), (2.0, None), (NAN, None), (NAN, None)])
-    found = column_quantiles(values, ["x", "y"], [Quantile(0.5), Quantile(0.5, with_nan=True), Quantile(0.75, with_nan=True)])
+    wanted = [Quantile(0.5), Quantile(0.5, with_nan=True), Quantile(0.75, with_nan=True)]
+    found = column_quantiles(values, ["x", "y"], wanted)
     assert str(found) == str({"x": [1.0, 2.0, NAN], "y": [None, NAN, NAN]})
 
 
 def test_integers_keep_all_64_bits_and_null_is_a_group(spark):
     groups = {"wide": [-(2**63), -1, 0, 2**63 - 1], None: [2**62 + step for step in range(100)]}
-    values = frame(spark, {"group": "string", "value": "bigint"}, [(g, v) for g, group in groups.items() for v in group])
+    pairs = [(name, value) for name, group in groups.items() for value in group]
+    values = frame(spark, {"group": "string", "value": "bigint"}, pairs)
     found = group_quantiles(values, [Quantile(share) for share in SHARES])
     assert found == {g: (len(group), [nth(group, share) for share in SHARES]) for g, group in groups.items()}
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import reading, write_part
+from tests.building import frame, reading, write_part
 from tests.comparing import assert_matches_sql, records, rows
 from voltsift.functions.draws import integer_draw
 from voltsift.operators import sampling
@@ -56,7 +56,8 @@ def test_classes_can_have_their_own_fractions(spark):
 
 @pytest.mark.parametrize("fraction, expected", [(0.8, [0, 3, 4, 8]), (0.7, [0, 2, 3, 7])])
 def test_split_sizes_are_exact_in_small_classes(spark, fraction, expected):
-    table = spark.range(20).selectExpr("id", "CASE WHEN id < 1 THEN NULL WHEN id < 5 THEN 1 ELSE int(id < 10) + 2 END AS c")
+    classes = [None] + ["a"] * 4 + ["b"] * 5 + ["c"] * 10
+    table = frame(spark, {"id": "bigint", "c": "string"}, enumerate(classes))
     split = sampling.stratified_split(table, ["id"], "c", fraction)
     sizes = split.groupBy("class_count").agg(F.count_if("is_train"), sampling.training_size(F.count("*"), fraction))
     assert sorted(map(tuple, sizes.collect())) == list(zip([1, 4, 5, 10], expected, expected))

@@ -94,7 +94,8 @@ def test_pooled_days_equal_one_roll_up_of_all_readings(spark):
     }
 
     def rolled(*sides):
-        readings = [r for eic, parts in halves.items() for s in sides for r in day_of_readings(eic, "2024-01-01", parts[s])]
+        values = {eic: [value for side in sides for value in parts[side]] for eic, parts in halves.items()}
+        readings = [row for eic in halves for row in day_of_readings(eic, "2024-01-01", values[eic])]
         aggregates = daily.statistics(["u1_norm"], POOLED_STATISTICS)
         return daily.roll_up(frame(spark, MEASUREMENTS, readings), aggregates).drop("last_time")
 
@@ -105,7 +106,8 @@ def test_pooled_days_equal_one_roll_up_of_all_readings(spark):
 def test_daily_profiles_describe_the_cleaned_readings(spark, awkward_data, tmp_path):
     days = build_daily_profiles(spark, awkward_data, str(tmp_path))
     labels = "eic, day, n_samples, target_binary, target_multiclass"
-    assert_matches_sql(days.select(labels.split(", ")), f"SELECT {labels} FROM ({daily_sql.EXACT_DAY_PROFILES})", awkward_data)
+    statement = f"SELECT {labels} FROM ({daily_sql.EXACT_DAY_PROFILES})"
+    assert_matches_sql(days.select(labels.split(", ")), statement, awkward_data)
     classes = OutputFolder(spark, str(tmp_path)).table("day_classes").read()
     assert_matches_sql(classes, daily_sql.COMPLETE_DAYS_PER_CLASS, awkward_data)
 

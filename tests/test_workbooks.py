@@ -103,8 +103,9 @@ def test_the_audit_has_one_row_per_file(spark, tmp_path):
 
 
 def test_fault_type_lists(run):
-    types = [(1, " Low & <slow> "), ("2.0", None), (" ", " "), ("x", "Unknown"), (None, 5), (1.9, "Again"), (None, None, "c")]
-    found, table = run({"f": workbook({FAULT_TYPE_SHEET: sheet_xml(types)}), "g": b"?"}, ingest.ingest_fault_type_sheets)
+    types = [(1, " Low & <slow> "), ("2.0", None), (" ", " "), ("x", "Unknown"), (None, 5), (1.9, "Again")]
+    files = {"f": workbook({FAULT_TYPE_SHEET: sheet_xml([*types, (None, None, "remark")])}), "g": b"?"}
+    found, table = run(files, ingest.ingest_fault_type_sheets)
     expected = [(2, 1, " Low & <slow> "), (3, 2, None), (5, None, "Unknown"), (6, None, None), (7, 1, "Again")]
     assert_same_rows(found, [("f", *row) for row in expected])
     assert table("files_without_types") == [("g", "unreadable_file")]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +26,20 @@ class ClassList:
         task has to hold all classes.
         """
         counts = days.groupBy(F.col(column).alias("label")).agg(F.count("*").alias("n_days")).dropna()
-        ordered = counts.orderBy(F.desc("n_days"), "label")
-        placed = materialize(ordered.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
-        parts = sorted(placed.groupBy("part").agg(F.min("id"), F.count("*")).collect())
-        starts = [0, *accumulate(size for _, _, size in parts)]
-        shifts = [start - first_id for start, (_, first_id, _) in zip(starts, parts)]
-        shift = F.map_from_arrays(F.lit([part for part, _, _ in parts]).cast("array<int>"), F.lit(shifts))[F.col("part")]
-        return cls(placed.select("label", "n_days", (F.col("id") + shift).cast("int").alias("label_index")), starts[-1])
+        places = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+        placed = materialize(counts.orderBy(F.desc("n_days"), "label").withColumns(places))
+        shifts, size = [0] * placed.rdd.getNumPartitions(), 0
+        for part, first_id, part_size in sorted(placed.groupBy("part").agg(F.min("id"), F.count("*")).collect()):
+            shifts[part] = size - first_id
+            size += part_size
+        index = F.col("id") + F.lit(shifts).cast("array<bigint>")[F.col("part")]
+        return cls(placed.select("label", "n_days", index.cast("int").alias("label_index")), size)
 
     def index(self, frame: DataFrame, column: str, output: str) -> DataFrame:
         """Add each row's class number. Unknown labels and null get ``size``, one past the last class."""
         known = broadcast_if_small(self.table.select(F.col("label").alias(column), F.col("label_index").alias(output)))
-        return frame.join(known, column, "left").select(*frame.columns, F.coalesce(output, F.lit(self.size)).alias(output))
+        index = F.coalesce(output, F.lit(self.size)).alias(output)
+        return frame.join(known, column, "left").select(*frame.columns, index)
 
     def labels(self) -> list[str]:
         """The labels in index order."""

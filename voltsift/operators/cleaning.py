@@ -43,7 +43,8 @@ def fit_limits(
     clipped median of the raw ones with NaN ranked last, and needs no pass of its own.
     """
     quartile_error, median_error = (0.0, 0.0) if exact else (QUARTILE_RANK_ERROR, MEDIAN_RANK_ERROR)
-    wanted = [Quantile(0.25, quartile_error), Quantile(0.75, quartile_error), Quantile(0.5, median_error, with_nan=True)]
+    quartiles = [Quantile(0.25, quartile_error), Quantile(0.75, quartile_error)]
+    wanted = [*quartiles, Quantile(0.5, median_error, with_nan=True)]
     limits = []
     for channel, (q1, q3, middle) in _usable_quantiles(readings, channels, wanted).items():
         lower, upper = q1 - fence_factor * (q3 - q1), q3 + fence_factor * (q3 - q1)
@@ -96,7 +97,8 @@ def cleaning_impact(readings: DataFrame, limits: Sequence[ChannelLimits], by: Se
 
 def limits_to_frame(spark: SparkSession, limits: Sequence[ChannelLimits]) -> DataFrame:
     """One row per channel, for reports and storage."""
-    return small_frame(spark, limits, "attribute string, q1 double, q3 double, lower double, upper double, median double")
+    columns = "attribute string, q1 double, q3 double, lower double, upper double, median double"
+    return small_frame(spark, limits, columns)
 
 
 def limits_from_frame(stored: DataFrame) -> list[ChannelLimits]:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from voltsift.operators import models
 from voltsift.operators.evaluation import CELL, SCORES, confusion_counts, model_scores, rank_models
 from voltsift.operators.features import SELECTED_FEATURES, importance_report, lacks_features, numeric_features
+from voltsift.operators.joins import stack
 from voltsift.operators.models import Target, TrainingSet
 from voltsift.session import materialize, run_together, small_frame
 
@@ -57,13 +58,13 @@ def multiclass_task(days: DataFrame) -> Task:
 
 def select_features(split: DataFrame, tasks: Sequence[Task], n_features: int = SELECTED_FEATURES) -> DataFrame:
     """Per task, all features ranked by their importance on the ``is_train`` days, the first ones ``selected``."""
-    return _union(run_together(split.sparkSession, [partial(_ranking, split, task, n_features) for task in tasks]))
+    return stack(*run_together(split.sparkSession, [partial(_ranking, split, task, n_features) for task in tasks]))
 
 
 def compare_classifiers(split: DataFrame, tasks: Sequence[Task], n_features: int = SELECTED_FEATURES) -> Comparison:
     """Per task, select features and fit every classifier on the ``is_train`` days, then rank them on the others."""
     results = run_together(split.sparkSession, [partial(_run_task, split, task, n_features) for task in tasks])
-    return Comparison(*map(_union, zip(*results, strict=True)))
+    return Comparison(*map(stack, *results))
 
 
 def winners_confusion(leaderboard: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _run_task(split: DataFrame, task: Task, n_features: int) -> Comparison:
     selected = [row.attribute for row in ranking.where("selected").collect()]
     training, test = TrainingSet.build(split.where("is_train"), task.target, selected), split.where("NOT is_train")
     entries = [partial(_test_confusion, training, test, *entry) for entry in task.classifiers.items()]
-    confusion = _union(run_together(spark, entries))
+    confusion = stack(*run_together(spark, entries))
 
     is_train, skipped = F.col("is_train"), lacks_features(selected)
     sides = [is_train, ~is_train, is_train & skipped, ~is_train & skipped]
@@ -120,7 +121,3 @@ def _leaderboard(task: Task, confusion: DataFrame, n_train: int, n_test: int) ->
     scores = model_scores(confusion, ["model"]).select("model", *SCORES)
     scored = tables.join(scores, "model", "left").select(*tables.columns, *SCORES).fillna(0.0, list(SCORES))
     return rank_models(scored, ["task"])
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltsift.functions.times import next_midnight, utc_day
 from voltsift.operators.daily import roll_up
 from voltsift.operators.fault_reports import drop_incomplete
-from voltsift.operators.intervals import join_containing, spread_over_lanes, unbounded_intervals
-from voltsift.operators.joins import as_lookup, broadcast_if_small
+from voltsift.operators.intervals import unbounded_intervals
+from voltsift.operators.joins import as_lookup, stack
 from voltsift.operators.labeling import fault_timeline
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import DAY_KEY, FAULT_REPORTS
 from voltsift.session import materialize
 
@@ -41,13 +40,13 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
     adds one running total to some daily totals.
     """
     faults = materialize(unbounded_intervals(reports.select(*FAULT_REPORTS).distinct()))
-    after_first_day = spread_over_lanes(faults.withColumn("start_time", next_midnight("start_time")))
+    after_first_day = IntervalLookup(faults.withColumn("start_time", next_midnight("start_time")))
     days = roll_up(readings, {"first_time": F.min("t_utc")})
-    whole_days = join_containing(days, broadcast_if_small(after_first_day), "last_time", "inner")
+    whole_days = after_first_day.join(days, "last_time", "inner")
     starting = faults.where(F.col("fault_start") < F.col("end_time"))
     first_days = starting.join(_day_tails(readings, starting).hint("merge"), ["eic", "fault_start"])
     return (
-        _stack(faults, first_days, whole_days)
+        stack(faults, first_days, whole_days)
         .groupBy(*FAULT_REPORTS)
         .agg(
             F.zeroifnull(F.sum("n_samples")).alias("n_readings"),
@@ -60,7 +59,7 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
 
 def fault_type_summary(reports: DataFrame, readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per fault type: its description, its reports, and the readings, days and metering points it covers."""
-    covered = join_containing(readings, fault_timeline(reports), how="inner")
+    covered = fault_timeline(reports).join(readings, how="inner")
     days = (
         covered.select("eic", utc_day("t_utc").alias("day"), F.explode("fault_types").alias("fault_type"))
         .groupBy("fault_type", *DAY_KEY)
@@ -70,7 +69,7 @@ def fault_type_summary(reports: DataFrame, readings: DataFrame, catalog: DataFra
     reported = drop_incomplete(reports).select("fault_type", F.lit(True).alias("is_report"))
     described = catalog.where(F.isnotnull("fault_type")).select("fault_type", "description")
     return (
-        _stack(described, reported, meters)
+        stack(described, reported, meters)
         .groupBy("fault_type")
         .agg(
             F.min("description").alias("description"),
@@ -92,9 +91,9 @@ def _day_tails(readings: DataFrame, reports: DataFrame) -> DataFrame:
     start_days = starts.groupBy("eic", next_midnight("instant").alias("end_time")).agg(
         F.min("instant").alias("start_time"), F.max("instant").alias("last_start")
     )
-    in_a_tail = join_containing(readings, as_lookup(spread_over_lanes(start_days)), how="inner")
+    in_a_tail = IntervalLookup(materialize(start_days)).join(readings, how="inner")
     instants = (
-        _stack(in_a_tail.select("eic", "t_utc", F.least("t_utc", "last_start").alias("instant")), starts)
+        stack(in_a_tail.select("eic", "t_utc", F.least("t_utc", "last_start").alias("instant")), starts)
         .groupBy("eic", "instant")
         .agg(
             F.count("t_utc").alias("n_samples"),
@@ -113,7 +112,3 @@ def _day_tails(readings: DataFrame, reports: DataFrame) -> DataFrame:
         F.max("last_time").over(from_here_on).alias("last_time"),
     )
     return tails.where(F.col("is_start") & (F.col("n_samples") > 0)).drop("is_start")
-
-
-def _stack(*frames: DataFrame) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

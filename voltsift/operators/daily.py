@@ -18,6 +18,7 @@ from voltsift.functions.statistics import channel_statistics, is_missing
 from voltsift.functions.times import MICROS_PER_DAY, micros_into_day, quotient, utc_day
 from voltsift.operators.cleaning import ChannelLimits, clean
 from voltsift.operators.labeling import label_days
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import CHANNELS, DAY_KEY, DAY_STATISTICS, READINGS_PER_DAY, statistic_columns
 
 _SLOTS_PER_WORD = 48
@@ -53,14 +54,16 @@ def has_flat_channel(channels: Sequence[str] = CHANNELS) -> Column:
     return reduce(operator.or_, [F.col(f"{channel}_min") == F.col(f"{channel}_max") for channel in channels])
 
 
-def day_features(readings: DataFrame, limits: Sequence[ChannelLimits], min_samples: int = READINGS_PER_DAY) -> DataFrame:
+def day_features(
+    readings: DataFrame, limits: Sequence[ChannelLimits], min_samples: int = READINGS_PER_DAY
+) -> DataFrame:
     """The statistics of the cleaned channels for each complete day of a table or a stream."""
     channels = [limit.attribute for limit in limits]
     return complete_days(roll_up(clean(readings, limits), statistics(channels)), min_samples)
 
 
 def daily_profiles(
-    readings: DataFrame, timeline: DataFrame, limits: Sequence[ChannelLimits], min_samples: int = READINGS_PER_DAY
+    readings: DataFrame, timeline: IntervalLookup, limits: Sequence[ChannelLimits], min_samples: int = READINGS_PER_DAY
 ) -> DataFrame:
     """The rows that models learn from: :func:`day_features` with both targets."""
     labelled = label_days(day_features(readings, limits, min_samples), timeline)

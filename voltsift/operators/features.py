@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -27,7 +26,8 @@ _RANKING_DECIMALS = 9
 
 def numeric_features(days: DataFrame, exclude: Sequence[str] = NOT_FEATURES) -> list[str]:
     """The numeric columns that are neither keys nor targets, in table order."""
-    return [field.name for field in days.schema if isinstance(field.dataType, NumericType) and field.name not in exclude]
+    numeric = [field.name for field in days.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in numeric if name not in exclude]
 
 
 def lacks_features(features: Sequence[str]) -> Column:
@@ -35,14 +35,9 @@ def lacks_features(features: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"isnull(`{name}`) OR isnan(`{name}`)" for name in features))
 
 
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    """Packs the features into the vector column ``features``. It drops no row; see :func:`lacks_features`."""
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-
-
 def assemble_features(days: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The rows that have all features, with the vector column ``features``."""
-    return assembler(features).transform(days.where(~lacks_features(features)))
+    """The rows that have all features, with their values packed into the array ``features``."""
+    return days.where(~lacks_features(features)).withColumn("features", F.array(*features).cast("array<double>"))
 
 
 def correlation_matrix(days: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -50,7 +45,7 @@ def correlation_matrix(days: DataFrame, features: Sequence[str]) -> DataFrame:
 
     It is 1 on the diagonal, and elsewhere null if either feature is constant.
     """
-    matrix = _pearson(days.where(~lacks_features(features)), features)
+    matrix = _pearson(assemble_features(days, features), features)
     cells = [
         (first, second, None if math.isnan(matrix[i, j]) else float(matrix[i, j]))
         for (i, first), (j, second) in product(enumerate(features), repeat=2)
@@ -82,9 +77,9 @@ def _pearson(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
 
     Both group by feature rather than aggregate hundreds of columns, which keeps them in generated code.
     """
-    values = rows.select(F.posexplode(F.array(*features).cast("array<double>")))
+    values = rows.select(F.posexplode("features"))
     deviations = {
-        place: f"(`{features[place]}` - {mean!r}D) / {high - low!r}D AS d{place}"
+        place: f"(`{features[place]}` - double('{mean!r}')) / double('{high - low!r}') AS d{place}"
         for place, low, mean, high in values.groupBy("pos").agg(F.min("col"), F.avg("col"), F.max("col")).collect()
         if 0 < high - low < math.inf
     }

@@ -1,23 +1,13 @@
-"""Fault reports as half-open time intervals, and the join of readings to the intervals that contain them.
-
-Spark has no range join, and a join on the metering point alone would test each reading against every interval of
-its point. So the calendar is cut into blocks of a few days, which are dealt in turn into a fixed number of *lanes*,
-and the join key is point and lane. A reading is in one lane. An interval is copied to the lanes of its blocks, which
-is never more than all lanes, be it years long or open-ended.
-"""
+"""Fault reports as half-open time intervals."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, add_micros, next_midnight, quotient
+from voltsift.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, next_midnight
 from voltsift.operators.fault_reports import drop_incomplete
-from voltsift.operators.joins import broadcast_if_small
-from voltsift.session import materialize
 
-LANES = 16
-DAYS_PER_BLOCK = 4
 INTERVAL = ("eic", "start_time", "end_time", "fault_type")
 
 # Stands for an open end: close to the limit of a timestamp, with room left for calendar arithmetic.
@@ -29,62 +19,11 @@ def time_bounds(readings: DataFrame) -> DataFrame:
     return readings.agg(F.min("t_utc").alias("min_time"), F.max("t_utc").alias("max_time"))
 
 
-def unbounded_intervals(reports: DataFrame) -> DataFrame:
-    """Add ``start_time`` and ``end_time`` to the complete reports; open ends reach past any reading."""
-    return _close(reports, _instant(-_FOREVER), _instant(_FOREVER))
-
-
-def with_open_ends(intervals: DataFrame) -> DataFrame:
-    """Show the open ends of :func:`unbounded_intervals` as null again."""
-    start, end = F.nullif("start_time", _instant(-_FOREVER)), F.nullif("end_time", _instant(_FOREVER))
-    return intervals.withColumns({"start_time": start, "end_time": end})
-
-
-def resolve_intervals(reports: DataFrame, readings: DataFrame) -> DataFrame:
-    """One interval per complete report, open ends closed just around the times of ``readings``."""
-    return _close(reports, *_observed_period(readings)).select(*INTERVAL)
-
-
-def spread_over_lanes(intervals: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:
-    """One row per interval and ``lane`` that it touches between ``start`` and ``end``; none if that is empty."""
-    start = F.col("start_time") if start is None else start
-    end = F.col("end_time") if end is None else end
-    first, last = _block(start), _block(add_micros(end, -1))
-    blocks = F.explode(F.sequence(first, F.least(last, first + LANES - 1)))
-    return intervals.where(start < end).withColumn("lane", blocks).withColumn("lane", _lane(F.col("lane")))
+def close_intervals(reports: DataFrame, open_start: Column, open_end: Column) -> DataFrame:
+    """Add ``start_time`` and ``end_time`` to the complete reports, with the given times for open ends.
 
-
-def join_containing(points: DataFrame, laned: DataFrame, time_col: str = "t_utc", how: str = "left") -> DataFrame:
-    """Join each point in time to the rows of :func:`spread_over_lanes` that are its meter's and contain it.
-
-    The join key is one 64-bit hash, for which Spark has a much faster hash table and sort. The meters themselves are
-    then compared by ``between``, since an equality would be drawn into the key.
+    A start keeps its time of day, whereas an end always includes the rest of its day.
     """
-    time, meter = F.col(time_col), F.col("_interval_eic")
-    contains = [
-        F.xxhash64("eic", _lane(_block(time))) == F.xxhash64(meter, "lane"),
-        time >= F.col("start_time"),
-        time < F.col("end_time"),
-        F.col("eic").between(meter, meter),
-    ]
-    return points.join(laned.withColumnRenamed("eic", "_interval_eic"), contains, how).drop("_interval_eic", "lane")
-
-
-def interval_join(readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """One row per reading and report that covers it; a reading without any appears once, with nulls.
-
-    Repeated reports travel as one row with a count, and only their part within the readings' period is given
-    lanes, so reports from other years cost nothing.
-    """
-    earliest, latest = _observed_period(readings)
-    distinct = materialize(_close(reports, earliest, latest).groupBy(*INTERVAL).agg(F.count("*").alias("_copies")))
-    laned = spread_over_lanes(distinct, F.greatest("start_time", earliest), F.least("end_time", latest))
-    pairs = join_containing(readings, broadcast_if_small(laned))
-    return pairs.withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_copy")
-
-
-def _close(reports: DataFrame, open_start: Column, open_end: Column) -> DataFrame:
-    """A start keeps its time of day, whereas an end always includes the rest of its day."""
     return drop_incomplete(reports).withColumns(
         {
             "start_time": F.coalesce("fault_start", open_start),
@@ -93,20 +32,28 @@ def _close(reports: DataFrame, open_start: Column, open_end: Column) -> DataFram
     )
 
 
-def _observed_period(readings: DataFrame) -> tuple[Column, Column]:
+def observed_period(readings: DataFrame) -> tuple[Column, Column]:
     """The first reading time and one second past the last, as literals."""
     bounds = time_bounds(readings).select(F.unix_micros("min_time"), F.unix_micros("max_time") + MICROS_PER_SECOND)
     earliest, latest = bounds.collect()[0]
     return _instant(earliest), _instant(latest)
 
 
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+def unbounded_intervals(reports: DataFrame) -> DataFrame:
+    """Intervals whose open ends reach past any reading, so that no pass over the readings is needed."""
+    return close_intervals(reports, _instant(-_FOREVER), _instant(_FOREVER))
 
 
-def _block(time: Column) -> Column:
-    return quotient(F.unix_micros(time), DAYS_PER_BLOCK * MICROS_PER_DAY)
+def with_open_ends(intervals: DataFrame) -> DataFrame:
+    """Show the open ends of :func:`unbounded_intervals` as null again."""
+    start, end = F.nullif("start_time", _instant(-_FOREVER)), F.nullif("end_time", _instant(_FOREVER))
+    return intervals.withColumns({"start_time": start, "end_time": end})
+
+
+def resolve_intervals(reports: DataFrame, readings: DataFrame) -> DataFrame:
+    """One interval per complete report, open ends closed just around the times of ``readings``."""
+    return close_intervals(reports, *observed_period(readings)).select(*INTERVAL)
 
 
-def _lane(block: Column) -> Column:
-    return F.pmod(block, F.lit(LANES))
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -1,12 +1,13 @@
-"""Join helpers: a broadcast that is earned by measurement, and equality under which nulls match."""
+"""Ways of combining frames: a broadcast that depends on measured size, a join in which nulls match, and a union."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from voltsift.session import materialize
 
@@ -29,7 +30,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     Anything larger is marked for a sort-merge join, whose hot keys adaptive execution splits. The choice is not
     left to Spark, which estimates from compressed file sizes and does not see rows multiply.
     """
-    size = stored.agg(F.sum(_row_bytes(stored.schema))).collect()[0][0] or 0
+    size = stored.agg(F.sum(_bytes(F.struct(*stored.columns), stored.schema))).collect()[0][0] or 0
     return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else stored.hint("merge")
 
 
@@ -45,12 +46,17 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """An upper bound on the in-memory size of a row of scalars, strings and arrays of numbers."""
-    size = F.lit(_WORD * (len(schema) + 1))
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(field.name) + _WORD)
-        elif isinstance(field.dataType, ArrayType):
-            size += F.zeroifnull(F.array_size(field.name) * (_WORD + 1) + 2 * _WORD)
-    return size
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """An upper bound on a value's size in memory, for any nesting of scalars, strings and arrays of numbers."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(2 * _WORD))
+    if isinstance(kind, StringType):
+        return F.zeroifnull(F.octet_length(value)) + 2 * _WORD
+    if isinstance(kind, ArrayType):
+        return F.zeroifnull(F.array_size(value)) * (_WORD + 1) + 3 * _WORD
+    return F.lit(_WORD)

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from voltsift.functions.labels import HEALTHY, no_faults, targets
 from voltsift.functions.times import day_number
-from voltsift.operators.intervals import join_containing, spread_over_lanes, unbounded_intervals
-from voltsift.operators.joins import broadcast_if_small
+from voltsift.operators.intervals import unbounded_intervals
+from voltsift.operators.range_join import IntervalLookup, busiest_meters
 from voltsift.schema import TARGETS
 from voltsift.session import materialize
 
 
-def fault_timeline(reports: DataFrame) -> DataFrame:
+def fault_timeline(reports: DataFrame) -> IntervalLookup:
     """The labelled :func:`fault_stretches`, computed once and ready to be joined."""
     stretches = materialize(fault_stretches(reports).withColumns(targets("fault_types")))
-    return broadcast_if_small(spread_over_lanes(stretches))
+    return IntervalLookup(stretches, busiest_meters(stretches))
 
 
 def fault_stretches(reports: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def fault_stretches(reports: DataFrame) -> DataFrame:
     return stretches.where(F.size("fault_types") > 0).drop("stretch")
 
 
-def label_readings(readings: DataFrame, timeline: DataFrame, time_col: str = "t_utc") -> DataFrame:
+def label_readings(readings: DataFrame, timeline: IntervalLookup, time_col: str = "t_utc") -> DataFrame:
     """Add ``fault_types`` and both targets to every row of a table or a stream."""
-    labelled = join_containing(readings, timeline, time_col).drop("start_time", "end_time")
+    labelled = timeline.join(readings, time_col).drop("start_time", "end_time")
     return labelled.withColumns(
         {
             "fault_types": F.coalesce("fault_types", no_faults()),
@@ -53,7 +53,7 @@ def label_readings(readings: DataFrame, timeline: DataFrame, time_col: str = "t_
     )
 
 
-def label_days(days: DataFrame, timeline: DataFrame) -> DataFrame:
+def label_days(days: DataFrame, timeline: IntervalLookup) -> DataFrame:
     """Label rolled-up days, which need ``last_time``, with every fault that covers any of their readings.
 
     Faults end only at midnight, so whatever covers one reading of a day covers its last one too.
@@ -61,12 +61,11 @@ def label_days(days: DataFrame, timeline: DataFrame) -> DataFrame:
     return label_readings(days, timeline, "last_time")
 
 
-def add_late_faults(labelled_days: DataFrame, timeline: DataFrame) -> DataFrame:
+def add_late_faults(labelled_days: DataFrame, timeline: IntervalLookup) -> DataFrame:
     """Only those labelled days to which ``timeline`` adds a code, with their new labels. No reading is needed."""
-    late = timeline.withColumnRenamed("fault_types", "_late_types").drop(*TARGETS)
-    hit = join_containing(labelled_days, late, "last_time", "inner")
-    changed = hit.where(F.size(F.array_except("_late_types", "fault_types")) > 0)
-    relabelled = changed.withColumn("fault_types", F.sort_array(F.array_union("fault_types", "_late_types")))
+    hit = timeline.join(labelled_days.withColumnRenamed("fault_types", "_known").drop(*TARGETS), "last_time", "inner")
+    changed = hit.where(F.size(F.array_except("fault_types", "_known")) > 0)
+    relabelled = changed.withColumn("fault_types", F.sort_array(F.array_union("fault_types", "_known")))
     return relabelled.withColumns(targets("fault_types")).select(*labelled_days.columns)
 
 

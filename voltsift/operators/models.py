@@ -13,13 +13,13 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IndexToString, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltsift.operators.classes import ClassList
-from voltsift.operators.features import assembler, lacks_features
+from voltsift.operators.features import assemble_features, lacks_features
 from voltsift.operators.sampling import SEED
 from voltsift.schema import DAY_KEY
 from voltsift.session import materialize, small_frame
@@ -96,19 +96,26 @@ class DayModel:
     def classifier(self) -> Model:
         return self.pipeline.stages[1]
 
+    @property
+    def classes(self) -> list[str]:
+        return self.pipeline.stages[2].getLabels()
+
     def predict_class(self, days: DataFrame) -> DataFrame:
         """Add ``skipped`` and the likeliest class as text in ``prediction``, which is null for skipped rows."""
-        skipped = lacks_features(self.features)
-        prediction = F.when(~skipped, F.col("predicted_class"))
-        return self.pipeline.transform(days).select(*days.columns, skipped.alias("skipped"), prediction.alias("prediction"))
+        return self._score(days, "prediction", F.col("predicted_class"))
 
     def predict_fault(self, days: DataFrame) -> DataFrame:
         """Add ``skipped``, the ``probability`` of a fault and a 0 or 1 ``prediction``, for a model of any fault."""
-        skipped = lacks_features(self.features)
-        chance = F.when(~skipped, F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1)))
-        scored = self.pipeline.transform(days).select(*days.columns, skipped.alias("skipped"), chance.alias("probability"))
+        chances = vector_to_array(F.col("probability"))
+        chance = chances[self.classes.index("1")] if "1" in self.classes else F.lit(0.0)
+        scored = self._score(days, "probability", chance)
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
+    def _score(self, days: DataFrame, name: str, output: Column) -> DataFrame:
+        skipped = lacks_features(self.features)
+        scored = self.pipeline.transform(days)
+        return scored.select(*days.columns, skipped.alias("skipped"), F.when(~skipped, output).alias(name))
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -126,25 +133,34 @@ class TrainingSet:
         MLlib draws its bootstrap samples by position, so rows are placed and ordered by key. Then a model depends
         neither on the input's layout nor on which executors were lost along the way.
         """
-        usable = days.where(~lacks_features(features))
-        size, last_class = usable.agg(F.count("*"), F.max(target.label())).collect()[0]
+        usable = assemble_features(days, features)
+        size, present = usable.agg(F.count("*"), F.collect_set(target.label())).collect()[0]
         if not size:
             raise ValueError("no training day has all features")
+        if min(present, default=-1) < 0:
+            raise ValueError(f"{target.column} has values outside its classes")
+        # A class without training rows could never be predicted, yet would widen every histogram and gradient.
+        target = Target(target.column, [target.classes[index] for index in sorted(present)])
+        # Left to count the classes itself, MLlib makes another pass and refuses more than 100.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(present)}}
+
         busy_cores = min(days.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _FOREST_ROWS_PER_TASK))
         tasks = max(busy_cores, math.ceil(size / _MOST_ROWS_PER_TASK))
         placed = usable.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-        # Left to count the classes itself, MLlib makes another pass and refuses more than 100.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": last_class + 1}}
-        label = target.label().cast("double").alias("label", metadata=nominal)
-        return cls(materialize(assembler(features).transform(placed).select(label, "features")), size, target, features)
+        vectors = placed.select(
+            target.label().cast("double").alias("label", metadata=nominal),
+            array_to_vector(F.col("features")).alias("features"),
+        )
+        return cls(materialize(vectors), size, target, features)
 
     def fit(self, classifier: Estimator) -> DayModel:
         """Fit any MLlib classifier that keeps the default column names."""
         vectors = self.vectors
         if not isinstance(classifier, RandomForestClassifier):
             vectors = vectors.coalesce(math.ceil(self.size / _OTHER_ROWS_PER_TASK))
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features", handleInvalid="keep")
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(self.target.classes))
-        return DayModel(PipelineModel([assembler(self.features), classifier.fit(vectors), decoder]))
+        return DayModel(PipelineModel([assembler, classifier.fit(vectors), decoder]))
 
 
 def fit_model(days: DataFrame, target: Target, features: Sequence[str], classifier: Estimator) -> DayModel:

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType
 MAX_GROUPS = 256
 
 _FIRST_BITS = 15
-_BITS_PER_PASS = 13
+_BITS_PER_PASS = 17
 _DOUBLE_BITS, _LONG_BITS = 53, 64
 
 
@@ -80,7 +80,8 @@ def group_quantiles(values: DataFrame, quantiles: Sequence[Quantile]) -> dict[Ha
                 unsettled[search] = bucket
         if not unsettled:
             return found
-        bits += _BITS_PER_PASS
+        few_values_left = max(bucket.n for bucket in unsettled.values()) <= 2**_BITS_PER_PASS
+        bits = _LONG_BITS if few_values_left else bits + _BITS_PER_PASS
         narrowed = _next_pass(values, unsettled, bits)
 
 

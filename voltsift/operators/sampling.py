@@ -23,7 +23,11 @@ def is_sampled(keys: Sequence[str], fraction: float | Column = SAMPLE_FRACTION,
 
 
 def stratified_sample(
-    frame: DataFrame, keys: Sequence[str], fractions: Mapping[Hashable, float], by: str = "target_binary", seed: int = SEED
+    frame: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[Hashable, float],
+    by: str = "target_binary",
+    seed: int = SEED,
 ) -> DataFrame:
     """Keep each row with the probability of its class; classes that are not named are left out.
 

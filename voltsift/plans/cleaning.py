@@ -11,6 +11,7 @@ from voltsift.operators import cleaning
 from voltsift.operators.cleaning import ChannelLimits, fit_limits, limits_from_frame, limits_to_frame
 from voltsift.operators.deliveries import truncate_times
 from voltsift.operators.labeling import fault_timeline, label_readings
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import CHANNELS
 from voltsift.session import run_together
 from voltsift.sources.inputs import InputFolder
@@ -81,7 +82,7 @@ def store_limits(limits: Sequence[ChannelLimits], outputs: OutputFolder) -> Data
 
 def timeline_and_limits(
     readings: DataFrame, reports: DataFrame, exact: bool = False
-) -> tuple[DataFrame, list[ChannelLimits]]:
+) -> tuple[IntervalLookup, list[ChannelLimits]]:
     """What labelling and cleaning each need beforehand, computed side by side."""
     timeline, limits = run_together(
         readings.sparkSession, [lambda: fault_timeline(reports), lambda: fit_limits(readings, exact=exact)]

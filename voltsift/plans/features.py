@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +32,7 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
     names = numeric_features(days)
     skipped = days.agg(F.count("*").alias("n_days"), F.count_if(features.lacks_features(names)).alias("n_skipped"))
     OutputFolder(spark, output_dir).write("skipped_days", skipped)
-    vectors = features.assemble_features(days, names)
-    return vectors.select(*DAY_KEY, *TARGETS, vector_to_array(F.col("features")).alias("features"))
+    return features.assemble_features(days, names).select(*DAY_KEY, *TARGETS, "features")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

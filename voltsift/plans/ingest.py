@@ -46,7 +46,7 @@ def ingest_fault_workbooks(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def ingest_fault_type_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The fault-type lists of all workbooks as one table. Files that give none are listed in ``files_without_types``."""
+    """The fault-type lists of all workbooks as one table. ``files_without_types`` lists the files that have none."""
     rows = materialize(fault_reports.fault_type_sheet_rows(InputFolder(spark, data_dir).fault_workbooks()))
     OutputFolder(spark, output_dir).write("files_without_types", fault_reports.rejected_files(rows))
     return fault_reports.type_workbook_fault_types(rows)

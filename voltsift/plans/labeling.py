@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltsift.operators import coverage, intervals, sampling
+from voltsift.operators import coverage, intervals, pairing, sampling
 from voltsift.operators.labeling import fault_stretches, fault_timeline, label_readings
 from voltsift.operators.profiling import class_distribution
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.plans.ingest import store_prepared_copy, store_workbook_reports
 from voltsift.schema import MEASUREMENTS
 from voltsift.session import run_together
@@ -33,7 +34,7 @@ def fault_combination_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading paired with every fault interval that contains it, or once with nulls if none does."""
     inputs = InputFolder(spark, data_dir)
-    return intervals.interval_join(inputs.measurements(), inputs.fault_log())
+    return pairing.interval_join(inputs.measurements(), inputs.fault_log())
 
 
 def label_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def fault_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.fault_type_summary(inputs.fault_log(), inputs.measurements(), inputs.fault_catalog())
 
 
-def ingest_delivery(inputs: InputFolder, outputs: OutputFolder) -> tuple[DataFrame, DataFrame]:
+def ingest_delivery(inputs: InputFolder, outputs: OutputFolder) -> tuple[DataFrame, IntervalLookup]:
     """Check both raw inputs, then store them side by side; gives the prepared readings and the fault timeline."""
     raw, workbooks = inputs.raw_readings(), inputs.fault_workbooks()
     prepared, timeline = run_together(

@@ -72,7 +72,8 @@ def score_new_days(spark: SparkSession, data_dir: str, output_dir: str | None =
         spark, [lambda: store.save(fit_fault_forest(archive)), lambda: store_daily_profiles(inputs, outputs)]
     )
     scored = store.load().predict_fault(days)
-    return outputs.write("day_verdicts", scored.select(*DAY_KEY, "n_samples", "target_binary", "probability", "prediction"))
+    verdicts = scored.select(*DAY_KEY, "n_samples", "target_binary", "probability", "prediction")
+    return outputs.write("day_verdicts", verdicts)
 
 
 def fit_fault_forest(days: DataFrame) -> DayModel:

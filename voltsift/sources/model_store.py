@@ -27,7 +27,8 @@ class ModelStore:
     def save(self, model: DayModel) -> None:
         folder = f"pipeline-{uuid.uuid4().hex}"
         model.pipeline.save(posixpath.join(self.path, folder))
-        self._current.write(small_frame(self.spark, [(folder, model.features)], "folder string, features array<string>"))
+        pointer = small_frame(self.spark, [(folder, model.features)], "folder string, features array<string>")
+        self._current.write(pointer)
 
     def load(self) -> DayModel:
         return DayModel(PipelineModel.load(posixpath.join(self.path, self._current.read().first().folder)))

@@ -12,13 +12,13 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltsift.operators.joins import join_on_keys
+from voltsift.operators.joins import join_on_keys, stack
 from voltsift.session import overridden, run_together, shared_folder
 from voltsift.sources.files import literal_pattern, matching_paths
 
@@ -93,8 +93,7 @@ class Table:
             return snapshot
         if not self.keys:
             raise ValueError(f"{self.path} has been upserted and must be opened with its keys")
-        layers = [patch.withColumn("_layer", F.lit(layer)) for layer, patch in enumerate(patches)]
-        changes = reduce(DataFrame.unionByName, layers)
+        changes = stack(*[patch.withColumn("_layer", F.lit(layer)) for layer, patch in enumerate(patches)])
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_layer"))
         newest = changes.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
         untouched = join_on_keys(snapshot, changes.select(*self.keys), self.keys, "left_anti")

@@ -31,9 +31,19 @@ _SHEET_ROWS = (
     "file_name string, problem string, counts_from_1904 boolean, sheet_row int,"
     " cells array<struct<kind: string, content: string>>"
 )
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _ROWS_PER_BATCH = 10_000
+_FILES_WORTH_A_TASK = 200
 
 
 def sheet_rows(workbooks: DataFrame, sheet: str, width: int) -> DataFrame:
@@ -55,7 +65,13 @@ def sheet_rows(workbooks: DataFrame, sheet: str, width: int) -> DataFrame:
                     rows = []
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return workbooks.select("file_name", "file_bytes").mapInArrow(unpack, schema)
+    return _spread(workbooks.select("file_name", "file_bytes")).mapInArrow(unpack, schema)
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """Spark sizes tasks by bytes, which leaves cores idle on files that are small but slow to unpack."""
+    tasks = min(files.sparkSession.sparkContext.defaultParallelism, files.count() // _FILES_WORTH_A_TASK)
+    return files.repartition(tasks, "file_name") if tasks > files.rdd.getNumPartitions() else files
 
 
 def _read_file(content: bytes, sheet: str, width: int) -> list[dict]:

@@ -33,7 +33,9 @@ def stream_daily_profiles(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_score_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_verdicts``, each complete day's chance of a fault; a day is scored again when late rows change it."""
     inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    limits, model = run_together(spark, [lambda: _frozen_limits(inputs, outputs), lambda: _frozen_model(inputs, outputs)])
+    limits, model = run_together(
+        spark, [lambda: _frozen_limits(inputs, outputs), lambda: _frozen_model(inputs, outputs)]
+    )
 
     def score(changed: DataFrame) -> DataFrame:
         return model.predict_fault(changed).select(*DAY_KEY, "n_samples", "skipped", "probability", "prediction")

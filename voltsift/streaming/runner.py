@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,10 +44,10 @@ def append_all(outputs: OutputFolder, **streams: DataFrame) -> dict[str, DataFra
         for name, stream in streams.items()
     }
     _drain(outputs, writers, MICROSECOND_TIMES)
-    return {name: outputs.spark.read.schema(rows.schema).parquet(outputs.location(name)) for name, rows in streams.items()}
+    return {name: outputs.spark.read.schema(streams[name].schema).parquet(outputs.location(name)) for name in streams}
 
 
-def upsert_changes(outputs: OutputFolder, name: str, keys: tuple[str, ...], totals: DataFrame, finish: Step) -> DataFrame:
+def upsert_changes(outputs: OutputFolder, name: str, keys: Sequence[str], totals: DataFrame, finish: Step) -> DataFrame:
     """After each batch, upsert ``finish`` of the aggregate rows that changed, and return the table at the end.
 
     No watermark is set, since a row must count however late it is. The state therefore only grows, and is kept on
