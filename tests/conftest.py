@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -58,6 +59,19 @@ def awkward_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts a function for the ``job`` parameter of each selected test in the module, and gives the futures.
+
+    On small inputs a job mostly waits for Spark's scheduler, so running a few at once saves much time.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests if "job" in test.callspec.params)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield lambda function: {job: pool.submit(function, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, spark):
     """Runs a test once as for a small fault log and once as for one too large to broadcast."""

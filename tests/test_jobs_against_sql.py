@@ -89,17 +89,18 @@ JOINING_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_sample_tables(spark, tiny_data, job):
-    assert_matches_sql(job(spark, tiny_data), STATEMENTS[job], tiny_data)
+@pytest.fixture(scope="module", params=["tiny_data", "awkward_data"])
+def comparisons(request, spark, run_ahead):
+    data_dir = request.getfixturevalue(request.param)
+    return run_ahead(lambda job: assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir))
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_data, job):
-    assert_matches_sql(job(spark, awkward_data), STATEMENTS[job], awkward_data)
+def test_a_job_equals_its_statement(comparisons, job):
+    comparisons[job].result()
 
 
-@pytest.mark.parametrize("job", JOINING_JOBS)
-def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, job):
+@pytest.mark.parametrize("joining_job", JOINING_JOBS)
+def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, joining_job):
     with overridden(spark, {BROADCAST_LIMIT_SETTING: "0"}):
-        assert_matches_sql(job(spark, awkward_data), STATEMENTS[job], awkward_data)
+        assert_matches_sql(joining_job(spark, awkward_data), STATEMENTS[joining_job], awkward_data)

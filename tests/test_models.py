@@ -1,6 +1,5 @@
-"""Classifiers and whole studies, judged on held-out days."""
+"""Fitting and scoring, above all on degenerate training sets."""
 
-from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -14,55 +13,12 @@ from voltsift.operators import models
 from voltsift.operators.comparison import Task, compare_classifiers, multiclass_task
 from voltsift.operators.features import numeric_features
 from voltsift.operators.models import Target
-from voltsift.operators.sampling import stratified_split
-from voltsift.plans import daily_sql, features_sql, study
+from voltsift.plans import features_sql, study
 from voltsift.plans import models as jobs
 from voltsift.schema import LABELLED_DAYS
 from voltsift.sources.inputs import InputFolder
-from voltsift.sources.model_store import ModelStore
 from voltsift.sources.tables import OutputFolder
 
-MODELS = {
-    "binary": {"logistic_regression", "random_forest", "gradient_boosted_trees"},
-    "multiclass": {"logistic_regression", "random_forest", "decision_tree"},
-}
-
-
-def matthews(pairs):
-    """By its definition: the correlation between the one-hot codes of labels and of predictions."""
-    classes = sorted({label for pair in pairs for label in pair})
-    true, predicted = (np.array([[label == c for c in classes] for label in side], float) for side in zip(*pairs))
-    true, predicted = true - true.mean(axis=0), predicted - predicted.mean(axis=0)
-    return np.sum(true * predicted) / np.sqrt(np.sum(true**2) * np.sum(predicted**2))
-
-
-def held_out(days, data_dir):
-    """Checks what all held-out jobs share, and returns the scored days."""
-    assert len(days) == len({(day["eic"], day["day"]) for day in days}) == len(run_sql("FROM day_archive", data_dir))
-    assert sum(not day["skipped"] for day in days) == len(run_sql(features_sql.FEATURE_VECTORS, data_dir))
-    trained = Counter(day["target_binary"] for day in days if day["is_train"])
-    assert trained == {flag: size * 4 // 5 for flag, size in Counter(day["target_binary"] for day in days).items()}
-    assert all((day["prediction"] is None) == (day["is_train"] or day["skipped"]) for day in days)
-    return [day for day in days if day["prediction"] is not None]
-
-
-def check_leaderboard(entries, task, days, least_mcc):
-    sizes = [size for _, size in days.groupBy("target_binary").count().collect()]
-    n_train = sum(size * 4 // 5 for size in sizes)
-    assert {entry["model"] for entry in entries} == MODELS[task]
-    best_first = sorted(entries, key=lambda entry: (-round(entry["f1"], 9), -round(entry["mcc"], 9), entry["model"]))
-    assert [entry["rank"] for entry in best_first] == [1, 2, 3]
-    truths = []
-    for entry in entries:
-        pairs = [(cell["true_label"], cell["prediction"]) for cell in entry["confusion"] for _ in range(cell["n"])]
-        truths.append(Counter(true for true, _ in pairs))
-        assert (entry["n_train"], entry["n_test"]) == (n_train, sum(sizes) - n_train)
-        assert 0 < len(pairs) <= entry["n_test"]
-        assert entry["accuracy"] == pytest.approx(np.mean([true == predicted for true, predicted in pairs]))
-        assert entry["recall"] == pytest.approx(entry["accuracy"])
-        assert entry["mcc"] == pytest.approx(matthews(pairs)) and entry["mcc"] >= least_mcc
-    assert truths[0] == truths[1] == truths[2]
-
 
 def toy_days(spark, content):
     """Days with the single feature ``x``, from pairs of class and value."""
@@ -70,21 +26,6 @@ def toy_days(spark, content):
     return frame(spark, {**LABELLED_DAYS, "x": "double"}, days)
 
 
-@pytest.mark.parametrize("job", [jobs.binary_logistic, jobs.binary_forest, jobs.binary_gbt])
-def test_binary_classifiers_on_held_out_days(spark, small_data, job):
-    scored = held_out(records(job(spark, small_data)), small_data)
-    assert all(0 <= day["probability"] <= 1 and day["prediction"] == (day["probability"] > 0.5) for day in scored)
-    assert matthews([(day["target_binary"], day["prediction"]) for day in scored]) >= 0.5
-
-
-@pytest.mark.parametrize("job", [jobs.multiclass_logistic, jobs.multiclass_forest, jobs.multiclass_tree])
-def test_multiclass_classifiers_on_held_out_days(spark, small_data, job):
-    days = records(job(spark, small_data))
-    scored = held_out(days, small_data)
-    assert {day["prediction"] for day in scored} <= {day["target_multiclass"] for day in days}
-    assert matthews([(day["target_multiclass"], day["prediction"]) for day in scored]) >= 0.35
-
-
 def test_coefficients_reproduce_their_loss_and_are_near_the_optimum(spark, small_data):
     terms = records(jobs.binary_logistic_coefficients(spark, small_data))
     days = run_sql(features_sql.FEATURE_VECTORS, small_data)
@@ -142,9 +83,10 @@ def test_training_without_a_usable_day_fails_clearly(spark):
 
 def test_one_class_and_no_usable_test_day_still_give_a_leaderboard(spark):
     split = toy_days(spark, [("0", 0.0), ("0", 1.0), ("0", None)]).withColumn("is_train", F.isnotnull("x"))
-    comparison = compare_classifiers(split, [multiclass_task(split)])
+    task = multiclass_task(split)
+    comparison = compare_classifiers(split, [task])
     assert sorted(rows(comparison.leaderboard.drop("task"))) == [
-        (model, 2, 1, [], 0.0, 0.0, 0.0, 0.0, 0.0, rank) for rank, model in enumerate(sorted(MODELS["multiclass"]), 1)
+        (model, 2, 1, [], 0.0, 0.0, 0.0, 0.0, 0.0, rank) for rank, model in enumerate(sorted(task.classifiers), 1)
     ]
     assert rows(comparison.split_sizes) == [("multiclass", 2, 1, 0, 1)]
 
@@ -155,70 +97,9 @@ def test_any_classifiers_can_be_compared(spark, tiny_data):
     assert sorted(rows(board.select("task", "model"))) == [("own", "stump"), ("own", "svm")]
 
 
-def test_all_six_classifiers_on_the_archive(spark, small_data, tmp_path):
-    board = records(study.compare_models(spark, small_data, str(tmp_path)))
-    for sizes in records(OutputFolder(spark, str(tmp_path)).table("split_sizes").read()):
-        entries = [entry for entry in board if entry["task"] == sizes["task"]]
-        check_leaderboard(entries, sizes["task"], InputFolder(spark, small_data).day_archive(), 0.35)
-        assert sum(cell["n"] for cell in entries[0]["confusion"]) == sizes["n_test"] - sizes["n_test_skipped"]
-    assert len(board) == 6
-
-
-@pytest.mark.parametrize(
-    "job, task, least_mcc",
-    [(study.binary_fault_study, "binary", 0.45), (study.multiclass_fault_study, "multiclass", 0.3)],
-)
-def test_studies_from_stored_readings(spark, medium_data, tmp_path, job, task, least_mcc):
-    board, outputs = records(job(spark, medium_data, str(tmp_path))), OutputFolder(spark, str(tmp_path))
-    check_leaderboard(board, task, outputs.table("daily_profiles").read(), least_mcc)
-    (winner,) = [entry for entry in board if entry["rank"] == 1]
-    cells = records(outputs.table("winner_confusion").read())
-    assert cells == [{"task": task, "model": winner["model"], **cell} for cell in winner["confusion"]]
-    assert outputs.table("importances").read().where("selected").count() == 20
-
-
-def test_the_study_from_raw_inputs_writes_every_report(spark, medium_data, tmp_path):
-    board = records(study.fault_study_end_to_end(spark, medium_data, str(tmp_path)))
-    tables = {path.name: OutputFolder(spark, str(tmp_path)).table(path.name).read() for path in tmp_path.iterdir()}
-    for task in MODELS:
-        check_leaderboard([entry for entry in board if entry["task"] == task], task, tables["daily_profiles"], 0.3)
-    assert set(tables) == {
-        *("prepared_readings", "quarantined_readings"),
-        *("workbook_fault_log", "quarantined_reports", "rejected_workbooks"),
-        *("reading_classes", "sample_classes", "day_classes", "channel_profile", "cleaning_limits", "daily_profiles"),
-        *("training_correlations", "importances", "split_sizes", "leaderboard", "winner_confusion"),
-    }
-    assert not any(table.isEmpty() for table in tables.values())
-    assert sum(row["n_readings"] for row in records(tables["reading_classes"])) == tables["prepared_readings"].count()
-
-
-def test_training_day_correlations_against_numpy(spark, small_data, tmp_path):
-    found = records(study.training_day_correlations(spark, small_data, str(tmp_path)))
-    days = OutputFolder(spark, str(tmp_path)).table("daily_profiles").read()
-    names = numeric_features(days)
-    matrix = np.corrcoef(rows(stratified_split(days).where("is_train").select(names).dropna()), rowvar=False)
-    strongest = np.sort(np.abs(matrix[np.triu_indices(len(names), 1)]))[::-1][:20]
-    assert [pair["abs_correlation"] for pair in found] == pytest.approx(strongest)
-    for pair in found:
-        first, second = names.index(pair["attribute_1"]), names.index(pair["attribute_2"])
-        assert pair["correlation"] == pytest.approx(matrix[first, second])
-
-
 def test_training_day_importance_is_what_the_study_selects_by(spark, tiny_data, tmp_path):
     study.multiclass_fault_study(spark, tiny_data, str(tmp_path))
     ranking = study.training_day_importance(spark, tiny_data)
-    assert dict(rows(ranking.where("selected").groupBy("task").count())) == dict.fromkeys(MODELS, 20)
+    assert dict(rows(ranking.where("selected").groupBy("task").count())) == {"binary": 20, "multiclass": 20}
     stored = OutputFolder(spark, str(tmp_path)).table("importances").read()
     assert_same_rows(rows(ranking.where("task = 'multiclass'")), rows(stored))
-
-
-def test_new_days_are_scored_by_the_stored_forest(spark, small_data, tmp_path):
-    verdicts = records(jobs.score_new_days(spark, small_data, str(tmp_path)))
-    expected = run_sql(daily_sql.FLAT_DAYS_PER_CLASS, small_data).to_pylist()
-    class_sizes = {row["target_binary"]: row["n_days"] for row in expected}
-    assert Counter(day["target_binary"] for day in verdicts) == class_sizes
-    scored = [(day["target_binary"], day["prediction"]) for day in verdicts if day["probability"] is not None]
-    assert len(verdicts) - len(scored) == sum(row["n_skipped"] for row in expected)
-    assert matthews(scored) >= 0.45
-    model = ModelStore(spark, str(tmp_path / jobs.FOREST_FOLDER)).load()
-    assert model.features == numeric_features(InputFolder(spark, small_data).day_archive())

@@ -33,10 +33,10 @@ def drop_incomplete(reports: DataFrame) -> DataFrame:
 
 
 def type_exported_reports(export: DataFrame) -> DataFrame:
-    """Type the first four columns of a text export and judge each row; the original text is kept beside it."""
+    """Type the first four columns of a text export and give each row a status, keeping the original text."""
     text = bind_columns(export, ORIGINAL_TEXT).select([F.col(name).cast("string") for name in ORIGINAL_TEXT])
     _, start, end, code = map(F.col, ORIGINAL_TEXT)
-    return _judge(text, time_from_text(start), time_from_text(end), code_from_text(code))
+    return _add_status(text, time_from_text(start), time_from_text(end), code_from_text(code))
 
 
 def fault_sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -50,15 +50,15 @@ def fault_type_sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 
 def type_workbook_reports(rows: DataFrame) -> DataFrame:
-    """Type and judge :func:`fault_sheet_rows`, whose times and codes may be numbers or text."""
-    return _judge_cells(rows.where(F.isnotnull("sheet_row"))).drop("problem", "counts_from_1904", "cells")
+    """Type and check :func:`fault_sheet_rows`, whose times and codes may be numbers or text."""
+    return _type_cells(rows.where(F.isnotnull("sheet_row"))).drop("problem", "counts_from_1904", "cells")
 
 
 def audit_workbooks(rows: DataFrame) -> DataFrame:
     """One row per file of :func:`fault_sheet_rows`, with its ``problem`` and its number of reports in each status."""
     is_report = F.isnotnull("sheet_row")
     counts = [F.count_if(is_report & (F.col("status") == name)).alias(f"n_{name}") for name in _STATUSES]
-    return _judge_cells(rows).groupBy("file_name").agg(F.max("problem").alias("problem"), *counts)
+    return _type_cells(rows).groupBy("file_name").agg(F.max("problem").alias("problem"), *counts)
 
 
 def type_workbook_fault_types(rows: DataFrame) -> DataFrame:
@@ -77,19 +77,19 @@ def rejected_files(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("problem")).select("file_name", "problem")
 
 
-def with_status(judged: DataFrame, status: str) -> DataFrame:
+def with_status(typed: DataFrame, status: str) -> DataFrame:
     """The typed columns of usable reports, or the original text of reports that were turned down."""
-    return judged.where(F.col("status") == status).drop("status", *(ORIGINAL_TEXT if status == OK else FAULT_REPORTS))
+    return typed.where(F.col("status") == status).drop("status", *(ORIGINAL_TEXT if status == OK else FAULT_REPORTS))
 
 
-def _judge_cells(rows: DataFrame) -> DataFrame:
+def _type_cells(rows: DataFrame) -> DataFrame:
     cells = [F.col("cells")[place] for place in range(len(FAULT_REPORTS))]
     text = rows.withColumns({name: cell["content"] for name, cell in zip(ORIGINAL_TEXT, cells, strict=True)})
     _, start, end, code = cells
-    return _judge(text, _cell_time(start), _cell_time(end), _cell_code(code))
+    return _add_status(text, _cell_time(start), _cell_time(end), _cell_code(code))
 
 
-def _judge(text: DataFrame, start: Column, end: Column, code: Column) -> DataFrame:
+def _add_status(text: DataFrame, start: Column, end: Column, code: Column) -> DataFrame:
     eic, start_text, end_text, code_text = (blank_to_null(F.col(name)) for name in ORIGINAL_TEXT)
     typed = text.withColumns({"eic": eic, "fault_start": start, "fault_end": end, "fault_type": code})
     misread = (

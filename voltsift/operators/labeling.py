@@ -18,10 +18,13 @@ from voltsift.schema import TARGETS
 from voltsift.session import materialize
 
 
-def fault_timeline(reports: DataFrame) -> IntervalLookup:
-    """The labelled :func:`fault_stretches`, computed once and ready to be joined."""
+def fault_timeline(reports: DataFrame, for_days: bool = False) -> IntervalLookup:
+    """The labelled :func:`fault_stretches`, computed once and ready to be joined.
+
+    ``for_days`` skips the search for busy meters, which pays off only when single readings are labelled.
+    """
     stretches = materialize(fault_stretches(reports).withColumns(targets("fault_types")))
-    return IntervalLookup(stretches, busiest_meters(stretches))
+    return IntervalLookup(stretches, () if for_days else busiest_meters(stretches))
 
 
 def fault_stretches(reports: DataFrame) -> DataFrame:

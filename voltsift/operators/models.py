@@ -28,13 +28,13 @@ from voltsift.session import materialize, small_frame
 MAX_CLASSES = 10_000
 
 # Stands in for the infinite intercept of a fit to one class; doubles cannot tell the two apart as probabilities.
-_CERTAIN_LOG_ODDS = 40.0
+_CERTAIN_LOG_ODDS = {("0",): -40.0, ("1",): 40.0}
 
 # The fewest rows that are worth a task. A forest does much work per row and pass; other learners make many
 # short passes, in which a task's overhead counts for more.
 _FOREST_ROWS_PER_TASK = 1_000
 _OTHER_ROWS_PER_TASK = 6_500
-_MOST_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 def logistic_regression(family: str = "binomial") -> LogisticRegression:
@@ -178,7 +178,7 @@ def logistic_coefficients(days: DataFrame, features: Sequence[str]) -> DataFrame
     """The log-odds of a fault per unit of each feature, with the row count and mean log loss of the fit."""
     training = TrainingSet.build(days, Target.any_fault(), features)
     fitted = training.fit(logistic_regression()).classifier
-    intercept = math.copysign(_CERTAIN_LOG_ODDS, fitted.intercept) if math.isinf(fitted.intercept) else fitted.intercept
+    intercept = _CERTAIN_LOG_ODDS.get(tuple(training.target.classes), fitted.intercept)
     terms = [*zip(features, fitted.coefficients.toArray().tolist(), strict=True), ("intercept", intercept)]
     # Without a penalty, the optimiser's objective is the mean log loss itself.
     log_loss = fitted.summary.objectiveHistory[-1]

@@ -11,7 +11,6 @@ from voltsift.operators import cleaning
 from voltsift.operators.cleaning import ChannelLimits, fit_limits, limits_from_frame, limits_to_frame
 from voltsift.operators.deliveries import truncate_times
 from voltsift.operators.labeling import fault_timeline, label_readings
-from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import CHANNELS
 from voltsift.session import run_together
 from voltsift.sources.inputs import InputFolder
@@ -69,8 +68,8 @@ def clean_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | Non
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many healthy and faulty values cleaning would change, since clipping may erase a fault's very signature."""
     inputs = InputFolder(spark, data_dir)
-    readings = inputs.measurements()
-    timeline, limits = timeline_and_limits(readings, inputs.fault_log(), exact=True)
+    readings, reports = inputs.measurements(), inputs.fault_log()
+    timeline, limits = run_together(spark, [lambda: fault_timeline(reports), lambda: fit_limits(readings, exact=True)])
     impact = cleaning.cleaning_impact(label_readings(readings, timeline), limits, ["target_binary"])
     return impact.select("attribute", *impact.drop("attribute").columns)
 
@@ -78,13 +77,3 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_limits(limits: Sequence[ChannelLimits], outputs: OutputFolder) -> DataFrame:
     """Write the quartiles, fences and medians that a job used."""
     return outputs.write(LIMITS_TABLE, limits_to_frame(outputs.spark, limits))
-
-
-def timeline_and_limits(
-    readings: DataFrame, reports: DataFrame, exact: bool = False
-) -> tuple[IntervalLookup, list[ChannelLimits]]:
-    """What labelling and cleaning each need beforehand, computed side by side."""
-    timeline, limits = run_together(
-        readings.sparkSession, [lambda: fault_timeline(reports), lambda: fit_limits(readings, exact=exact)]
-    )
-    return timeline, limits

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsift.operators import daily
-from voltsift.operators.cleaning import limits_to_frame, mask_nan
+from voltsift.operators.cleaning import ChannelLimits, fit_limits, limits_to_frame, mask_nan
 from voltsift.operators.fault_reports import drop_incomplete
 from voltsift.operators.labeling import fault_timeline, label_days
 from voltsift.operators.profiling import class_distribution
 from voltsift.operators.sampling import is_sampled, training_size
-from voltsift.plans.cleaning import timeline_and_limits
 from voltsift.schema import DAY_KEY, TARGETS
 from voltsift.sources.inputs import READING_IDENTITY, InputFolder, with_origin
 from voltsift.sources.tables import OutputFolder
@@ -53,9 +52,7 @@ def daily_profiles_exact(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def skipped_days_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many healthy and faulty complete days no model can use, because cleaning leaves a channel flat."""
-    inputs = InputFolder(spark, data_dir)
-    readings = inputs.measurements()
-    days = daily.daily_profiles(readings, *timeline_and_limits(readings, inputs.fault_log(), exact=True))
+    days, _ = _profiles_and_limits(InputFolder(spark, data_dir), exact=True)
     return days.groupBy("target_binary").agg(
         F.count("*").alias("n_days"), F.count_if(daily.has_flat_channel()).alias("n_skipped")
     )
@@ -68,7 +65,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily.roll_up(with_origin(inputs.measurements()), {"sampled": F.count_if(is_sampled(READING_IDENTITY))})
     n_days = F.count_if(daily.is_complete())
     classes = (
-        label_days(days, fault_timeline(reports))
+        label_days(days, fault_timeline(reports, for_days=True))
         .groupBy("target_binary")
         .agg(
             F.sum("n_samples").alias("n_measurements"),
@@ -86,14 +83,18 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_daily_profiles(inputs: InputFolder, outputs: OutputFolder, exact: bool = False) -> DataFrame:
     """Label, clean and roll up the stored readings; write the days and the limits, and return the days."""
-    readings = inputs.measurements()
-    timeline, limits = timeline_and_limits(readings, inputs.fault_log(), exact)
-    stored = outputs.write_all(
-        daily_profiles=daily.daily_profiles(readings, timeline, limits),
-        cleaning_limits=limits_to_frame(inputs.spark, limits),
-    )
+    days, limits = _profiles_and_limits(inputs, exact)
+    stored = outputs.write_all(daily_profiles=days, cleaning_limits=limits_to_frame(inputs.spark, limits))
     return stored["daily_profiles"]
 
 
+def _profiles_and_limits(inputs: InputFolder, exact: bool) -> tuple[DataFrame, list[ChannelLimits]]:
+    readings, reports = inputs.measurements(), inputs.fault_log()
+    timeline, limits = run_together(
+        inputs.spark, [lambda: fault_timeline(reports, for_days=True), lambda: fit_limits(readings, exact=exact)]
+    )
+    return daily.daily_profiles(readings, timeline, limits), limits
+
+
 def _labelled_days(inputs: InputFolder) -> DataFrame:
-    return label_days(daily.roll_up(inputs.measurements()), fault_timeline(inputs.fault_log()))
+    return label_days(daily.roll_up(inputs.measurements()), fault_timeline(inputs.fault_log(), for_days=True))

@@ -1,4 +1,4 @@
-"""Jobs that judge stored verdicts against confirmed labels. Unconfirmed and unscored days do not count."""
+"""Jobs that score stored verdicts against confirmed labels. Unconfirmed and unscored days do not count."""
 
 from __future__ import annotations
 

@@ -32,12 +32,12 @@ def coerce_fault_sheet(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes the usable rows to ``sheet_fault_log`` and the text of the unreadable ones to ``quarantined_sheet_rows``.
     """
-    judged = fault_reports.type_exported_reports(InputFolder(spark, data_dir).fault_sheet())
+    typed = fault_reports.type_exported_reports(InputFolder(spark, data_dir).fault_sheet())
     OutputFolder(spark, output_dir).write_all(
-        sheet_fault_log=fault_reports.with_status(judged, OK),
-        quarantined_sheet_rows=fault_reports.with_status(judged, UNREADABLE),
+        sheet_fault_log=fault_reports.with_status(typed, OK),
+        quarantined_sheet_rows=fault_reports.with_status(typed, UNREADABLE),
     )
-    return judged.select(*FAULT_REPORTS, "status")
+    return typed.select(*FAULT_REPORTS, "status")
 
 
 def ingest_fault_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,10 +72,10 @@ def store_prepared_copy(raw: DataFrame, outputs: OutputFolder) -> DataFrame:
 def store_workbook_reports(workbooks: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Write ``workbook_fault_log``, ``quarantined_reports`` and ``rejected_workbooks``, and return the first."""
     rows = materialize(fault_reports.fault_sheet_rows(workbooks))
-    judged = fault_reports.type_workbook_reports(rows)
+    typed = fault_reports.type_workbook_reports(rows)
     stored = outputs.write_all(
-        workbook_fault_log=fault_reports.with_status(judged, OK),
-        quarantined_reports=fault_reports.with_status(judged, UNREADABLE),
+        workbook_fault_log=fault_reports.with_status(typed, OK),
+        quarantined_reports=fault_reports.with_status(typed, UNREADABLE),
         rejected_workbooks=fault_reports.rejected_files(rows),
     )
     return stored["workbook_fault_log"]

@@ -56,10 +56,10 @@ def relabel_after_late_reports(
 
     def write_first_labels() -> None:
         if not table.exists():
-            days = label_days(daily.roll_up(readings), fault_timeline(reports.where(~is_late)))
+            days = label_days(daily.roll_up(readings), fault_timeline(reports.where(~is_late), for_days=True))
             table.write(days.withColumns(old_labels))
 
-    _, late = run_together(spark, [write_first_labels, lambda: fault_timeline(reports.where(is_late))])
+    _, late = run_together(spark, [write_first_labels, lambda: fault_timeline(reports.where(is_late), for_days=True)])
     table.upsert(add_late_faults(table.read(), late))
     changed = table.read().where("old_binary != target_binary OR old_multiclass != target_multiclass")
     return changed.select(*DAY_KEY, *old_labels, *TARGETS)

@@ -75,7 +75,7 @@ class Table:
     def upsert(self, rows: DataFrame, change_id: str = "") -> None:
         """Insert or replace ``rows``, one per key. A change whose id was applied before is skipped.
 
-        Only the given rows are written, until ``max_patches`` of them get folded into a new snapshot.
+        ``rows`` are computed once and stored as a patch. Beyond ``max_patches``, all are folded into a snapshot.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
@@ -83,10 +83,9 @@ class Table:
             log.info("%s already holds %s", self.path, change_id)
             return
         current = self._current()
+        self._add(rows, _PATCH if current else _SNAPSHOT, change_id)
         if len(current) > self.max_patches:
-            self._add(self._overlay(self.read(), [rows]), _SNAPSHOT, change_id)
-        else:
-            self._add(rows, _PATCH if current else _SNAPSHOT, change_id)
+            self.write(self.read())
 
     def _overlay(self, snapshot: DataFrame, patches: Sequence[DataFrame]) -> DataFrame:
         if not patches:
