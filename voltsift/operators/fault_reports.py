@@ -17,6 +17,7 @@ FAULT_TYPE_SHEET = "Typy poruch"
 
 _STATUSES = OK, INCOMPLETE, UNREADABLE = "ok", "incomplete", "unreadable"
 ORIGINAL_TEXT = tuple(f"{name}_text" for name in FAULT_REPORTS)
+_RAW_CELLS = ("counts_from_1904", "cells")
 
 
 def bind_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -50,15 +51,21 @@ def fault_type_sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 
 def type_workbook_reports(rows: DataFrame) -> DataFrame:
-    """Type and check :func:`fault_sheet_rows`, whose times and codes may be numbers or text."""
-    return _type_cells(rows.where(F.isnotnull("sheet_row"))).drop("problem", "counts_from_1904", "cells")
+    """Type and check :func:`fault_sheet_rows`, whose times and codes may be numbers or text.
+
+    The row that stands for a file itself passes through with its ``problem`` and without a status.
+    """
+    cells = [F.col("cells")[place] for place in range(len(FAULT_REPORTS))]
+    text = rows.withColumns({name: cell["content"] for name, cell in zip(ORIGINAL_TEXT, cells, strict=True)})
+    _, start, end, code = cells
+    typed = _add_status(text, _cell_time(start), _cell_time(end), _cell_code(code))
+    return typed.withColumn("status", F.when(F.isnotnull("sheet_row"), F.col("status"))).drop(*_RAW_CELLS)
 
 
-def audit_workbooks(rows: DataFrame) -> DataFrame:
-    """One row per file of :func:`fault_sheet_rows`, with its ``problem`` and its number of reports in each status."""
-    is_report = F.isnotnull("sheet_row")
-    counts = [F.count_if(is_report & (F.col("status") == name)).alias(f"n_{name}") for name in _STATUSES]
-    return _type_cells(rows).groupBy("file_name").agg(F.max("problem").alias("problem"), *counts)
+def audit_workbooks(typed: DataFrame) -> DataFrame:
+    """One row per file of :func:`type_workbook_reports`: its ``problem`` and its number of reports per status."""
+    counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _STATUSES]
+    return typed.groupBy("file_name").agg(F.max("problem").alias("problem"), *counts)
 
 
 def type_workbook_fault_types(rows: DataFrame) -> DataFrame:
@@ -77,16 +84,14 @@ def rejected_files(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("problem")).select("file_name", "problem")
 
 
-def with_status(typed: DataFrame, status: str) -> DataFrame:
-    """The typed columns of usable reports, or the original text of reports that were turned down."""
-    return typed.where(F.col("status") == status).drop("status", *(ORIGINAL_TEXT if status == OK else FAULT_REPORTS))
+def usable_reports(typed: DataFrame) -> DataFrame:
+    """The reports that are complete and readable, as a fault log."""
+    return typed.where(F.col("status") == OK).drop("status", "problem", *ORIGINAL_TEXT)
 
 
-def _type_cells(rows: DataFrame) -> DataFrame:
-    cells = [F.col("cells")[place] for place in range(len(FAULT_REPORTS))]
-    text = rows.withColumns({name: cell["content"] for name, cell in zip(ORIGINAL_TEXT, cells, strict=True)})
-    _, start, end, code = cells
-    return _add_status(text, _cell_time(start), _cell_time(end), _cell_code(code))
+def unreadable_reports(typed: DataFrame) -> DataFrame:
+    """The original text of the reports with a time or code that someone has to correct."""
+    return typed.where(F.col("status") == UNREADABLE).drop("status", "problem", *FAULT_REPORTS)
 
 
 def _add_status(text: DataFrame, start: Column, end: Column, code: Column) -> DataFrame:

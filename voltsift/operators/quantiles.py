@@ -22,7 +22,8 @@ from pyspark.sql.types import LongType
 
 MAX_GROUPS = 256
 
-_FIRST_BITS = 15
+# The first pass tells apart doubles of five digits. Integers here are hashes that fill every bucket, so they get fewer.
+_FIRST_DOUBLE_BITS, _FIRST_LONG_BITS = 15, 10
 _BITS_PER_PASS = 17
 _DOUBLE_BITS, _LONG_BITS = 53, 64
 
@@ -66,8 +67,8 @@ def column_quantiles(frame: DataFrame, columns: Sequence[str], quantiles: Sequen
 def group_quantiles(values: DataFrame, quantiles: Sequence[Quantile]) -> dict[Hashable, GroupQuantiles]:
     """The quantiles of the double or bigint column ``value`` for each of a few, arbitrarily large ``group``s."""
     values = values.where(F.isnotnull("value"))
-    bits = _FIRST_BITS
-    hits = _first_pass(values, quantiles)
+    bits = _FIRST_LONG_BITS if _are_integers(values) else _FIRST_DOUBLE_BITS
+    hits = _first_pass(values, quantiles, bits)
     found = {hit.group: GroupQuantiles(hit.size, [None] * len(quantiles)) for hit in hits}
     narrowed = {_Search(hit.group, hit.quantile, hit.rank, hit.slack): hit for hit in hits}
     while True:
@@ -85,10 +86,10 @@ def group_quantiles(values: DataFrame, quantiles: Sequence[Quantile]) -> dict[Ha
         narrowed = _next_pass(values, unsettled, bits)
 
 
-def _first_pass(values: DataFrame, quantiles: Sequence[Quantile]) -> list[Row]:
+def _first_pass(values: DataFrame, quantiles: Sequence[Quantile], bits: int) -> list[Row]:
     """For each group and quantile: the wanted rank and the coarse bucket that holds it."""
     whole_group = Window.partitionBy("group")
-    buckets = _histogram(values.withColumn("offset", F.lit(0)), _FIRST_BITS, ["group"]).withColumns(
+    buckets = _histogram(values.withColumn("offset", F.lit(0)), bits, ["group"]).withColumns(
         {
             "size": F.sum("n").over(whole_group),
             "numbers": F.sum(F.when(~F.isnan("low"), F.col("n"))).over(whole_group),
@@ -123,6 +124,10 @@ def _next_pass(values: DataFrame, searches: dict[_Search, Row], bits: int) -> di
     }
 
 
+def _are_integers(values: DataFrame) -> bool:
+    return isinstance(values.schema["value"].dataType, LongType)
+
+
 def _holds(rank: Column) -> Column:
     return (F.col("before") < rank) & (rank <= F.col("before") + F.col("n"))
 
@@ -140,7 +145,7 @@ def _histogram(values: DataFrame, bits: int, within: Sequence[str]) -> DataFrame
 def _leading_bits(values: DataFrame, bits: int) -> Column:
     """A bucket key that never decreases as the value grows."""
     value = F.col("value")
-    if isinstance(values.schema["value"].dataType, LongType):
+    if _are_integers(values):
         return F.shiftright(value, max(_LONG_BITS - bits, 0))
     if bits >= _DOUBLE_BITS:
         return value

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltsift.operators import deliveries, fault_reports
-from voltsift.operators.fault_reports import OK, UNREADABLE
 from voltsift.schema import FAULT_REPORTS
 from voltsift.session import materialize, run_together
 from voltsift.sources.inputs import InputFolder
@@ -34,8 +33,8 @@ def coerce_fault_sheet(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     typed = fault_reports.type_exported_reports(InputFolder(spark, data_dir).fault_sheet())
     OutputFolder(spark, output_dir).write_all(
-        sheet_fault_log=fault_reports.with_status(typed, OK),
-        quarantined_sheet_rows=fault_reports.with_status(typed, UNREADABLE),
+        sheet_fault_log=fault_reports.usable_reports(typed),
+        quarantined_sheet_rows=fault_reports.unreadable_reports(typed),
     )
     return typed.select(*FAULT_REPORTS, "status")
 
@@ -54,7 +53,8 @@ def ingest_fault_type_sheets(spark: SparkSession, data_dir: str, output_dir: str
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook, why it was rejected or how many of its reports are usable, to send back to its depot."""
-    return fault_reports.audit_workbooks(fault_reports.fault_sheet_rows(InputFolder(spark, data_dir).fault_workbooks()))
+    rows = fault_reports.fault_sheet_rows(InputFolder(spark, data_dir).fault_workbooks())
+    return fault_reports.audit_workbooks(fault_reports.type_workbook_reports(rows))
 
 
 def store_prepared_copy(raw: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -71,11 +71,10 @@ def store_prepared_copy(raw: DataFrame, outputs: OutputFolder) -> DataFrame:
 
 def store_workbook_reports(workbooks: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Write ``workbook_fault_log``, ``quarantined_reports`` and ``rejected_workbooks``, and return the first."""
-    rows = materialize(fault_reports.fault_sheet_rows(workbooks))
-    typed = fault_reports.type_workbook_reports(rows)
+    typed = materialize(fault_reports.type_workbook_reports(fault_reports.fault_sheet_rows(workbooks)))
     stored = outputs.write_all(
-        workbook_fault_log=fault_reports.with_status(typed, OK),
-        quarantined_reports=fault_reports.with_status(typed, UNREADABLE),
-        rejected_workbooks=fault_reports.rejected_files(rows),
+        workbook_fault_log=fault_reports.usable_reports(typed),
+        quarantined_reports=fault_reports.unreadable_reports(typed),
+        rejected_workbooks=fault_reports.rejected_files(typed),
     )
     return stored["workbook_fault_log"]
