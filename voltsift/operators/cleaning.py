@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsift.functions.statistics import nan_to_null
-from voltsift.operators.profiling import per_channel
+from voltsift.operators.profiling import describe_given_quartiles, per_channel, profile_quartiles
 from voltsift.operators.quantiles import Quantile, column_quantiles
 from voltsift.schema import CHANNELS
 from voltsift.session import small_frame
@@ -37,19 +37,16 @@ class ChannelLimits(NamedTuple):
 def fit_limits(
     readings: DataFrame, channels: Sequence[str] = CHANNELS, exact: bool = False, fence_factor: float = FENCE_FACTOR
 ) -> list[ChannelLimits]:
-    """Fit fences and medians for all channels together.
+    """Fit fences and medians for all channels together."""
+    found = _usable_quantiles(readings, channels, _limit_quantiles(exact))
+    return [_limits(channel, *values, fence_factor) for channel, values in found.items()]
 
-    Clipping keeps the values in order and sends NaN to the top. The median of the clipped values is therefore the
-    clipped median of the raw ones with NaN ranked last, and needs no pass of its own.
-    """
-    quartile_error, median_error = (0.0, 0.0) if exact else (QUARTILE_RANK_ERROR, MEDIAN_RANK_ERROR)
-    quartiles = [Quantile(0.25, quartile_error), Quantile(0.75, quartile_error)]
-    wanted = [*quartiles, Quantile(0.5, median_error, with_nan=True)]
-    limits = []
-    for channel, (q1, q3, middle) in _usable_quantiles(readings, channels, wanted).items():
-        lower, upper = q1 - fence_factor * (q3 - q1), q3 + fence_factor * (q3 - q1)
-        limits.append(ChannelLimits(channel, q1, q3, lower, upper, max(middle, lower) if middle <= upper else upper))
-    return limits
+
+def fit_limits_and_describe(readings: DataFrame) -> tuple[list[ChannelLimits], DataFrame]:
+    """The default limits and the description of the uncleaned channels, sharing the scan for their quantiles."""
+    found = _usable_quantiles(readings, CHANNELS, [*_limit_quantiles(exact=False), *profile_quartiles()])
+    limits = [_limits(channel, *values[:3], FENCE_FACTOR) for channel, values in found.items()]
+    return limits, describe_given_quartiles(readings, {channel: values[3:] for channel, values in found.items()})
 
 
 def fit_medians(readings: DataFrame, channels: Sequence[str] = CHANNELS, exact: bool = False) -> dict[str, float]:
@@ -106,6 +103,21 @@ def limits_from_frame(stored: DataFrame) -> list[ChannelLimits]:
     return [ChannelLimits(*row) for row in stored.select(*ChannelLimits._fields).collect()]
 
 
+def _limit_quantiles(exact: bool) -> list[Quantile]:
+    quartile_error, median_error = (0.0, 0.0) if exact else (QUARTILE_RANK_ERROR, MEDIAN_RANK_ERROR)
+    return [Quantile(0.25, quartile_error), Quantile(0.75, quartile_error), Quantile(0.5, median_error, with_nan=True)]
+
+
+def _limits(channel: str, q1: float, q3: float, middle: float, fence_factor: float) -> ChannelLimits:
+    """Limits from the raw quantiles.
+
+    Clipping keeps the values in order and sends NaN to the top. The median of the clipped values is therefore the
+    clipped median of the raw ones with NaN ranked last, and needs no pass of its own.
+    """
+    lower, upper = q1 - fence_factor * (q3 - q1), q3 + fence_factor * (q3 - q1)
+    return ChannelLimits(channel, q1, q3, lower, upper, max(middle, lower) if middle <= upper else upper)
+
+
 def _clipped(limit: ChannelLimits) -> Column:
     value = F.col(limit.attribute)
     return F.when(value < limit.lower, limit.lower).when(value > limit.upper, limit.upper).otherwise(value)

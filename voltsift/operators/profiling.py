@@ -42,8 +42,16 @@ def describe_channels(
     readings: DataFrame, channels: Sequence[str] = CHANNELS, rank_error: float = PROFILE_RANK_ERROR
 ) -> DataFrame:
     """Counts, moments, extremes and quartiles per channel. NaN is a value here, above every number."""
-    wanted = [Quantile(share, rank_error, with_nan=True) for share in _QUARTILES.values()]
-    quartiles = column_quantiles(readings, channels, wanted)
+    return describe_given_quartiles(readings, column_quantiles(readings, channels, profile_quartiles(rank_error)))
+
+
+def profile_quartiles(rank_error: float = PROFILE_RANK_ERROR) -> list[Quantile]:
+    """The three quantiles that a description shows."""
+    return [Quantile(share, rank_error, with_nan=True) for share in _QUARTILES.values()]
+
+
+def describe_given_quartiles(readings: DataFrame, quartiles: Mapping[str, Sequence[float | None]]) -> DataFrame:
+    """The rest of :func:`describe_channels`, for channels whose :func:`profile_quartiles` are already known."""
 
     def description(channel: str) -> dict[str, Column]:
         median = quartiles[channel][1]
@@ -60,7 +68,7 @@ def describe_channels(
             "kurtosis": statistics["kurtosis"],
         }
 
-    return per_channel(readings, description, channels)
+    return per_channel(readings, description, list(quartiles))
 
 
 def compare_channels(readings: DataFrame, by: Sequence[str], channels: Sequence[str] = CHANNELS) -> DataFrame:

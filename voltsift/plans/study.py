@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsift.operators import comparison
-from voltsift.operators.cleaning import fit_limits, limits_to_frame
+from voltsift.operators.cleaning import fit_limits_and_describe, limits_to_frame
 from voltsift.operators.comparison import Task, binary_task, multiclass_task
 from voltsift.operators.daily import daily_profiles
 from voltsift.operators.features import numeric_features, top_correlations
 from voltsift.operators.labeling import label_readings
-from voltsift.operators.profiling import class_distribution, describe_channels
+from voltsift.operators.profiling import class_distribution
 from voltsift.operators.sampling import sample_sizes, stratified_split
 from voltsift.plans.daily import store_daily_profiles
 from voltsift.plans.labeling import ingest_delivery
@@ -33,7 +33,7 @@ def fault_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str |
     """
     outputs = OutputFolder(spark, output_dir)
     readings, timeline = ingest_delivery(InputFolder(spark, data_dir), outputs)
-    limits = fit_limits(readings)
+    limits, profile = fit_limits_and_describe(readings)
     days = outputs.write("daily_profiles", daily_profiles(readings, timeline, limits))
     split = stratified_split(days)
 
@@ -43,7 +43,7 @@ def fault_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str |
             reading_classes=sizes.drop("n_sampled"),
             sample_classes=sizes.groupBy("target_binary").agg(F.sum("n_sampled").alias("n_sampled")),
             day_classes=class_distribution(days, "n_days"),
-            channel_profile=describe_channels(readings),
+            channel_profile=profile,
             cleaning_limits=limits_to_frame(spark, limits),
             training_correlations=_training_correlations(split),
         )
