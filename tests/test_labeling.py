@@ -67,6 +67,12 @@ def test_without_reports_everything_is_healthy(spark, readings):
     assert rows(labelled.drop(*MEASUREMENTS)) == [([], 0, "0")] * readings.count()
 
 
+def test_labelling_again_replaces_the_labels(spark, readings):
+    first, second = (fault_timeline(frame(spark, FAULT_REPORTS, reports)) for reports in (REPORTS, REPORTS[:1]))
+    again = label_readings(label_readings(readings, first), second)
+    assert_same_rows(rows(again), rows(label_readings(readings, second)))
+
+
 def test_open_ends_take_the_bounds_of_all_readings(spark, readings):
     found = rows(intervals.resolve_intervals(frame(spark, FAULT_REPORTS, REPORTS), readings))
     assert sorted(found) == [

@@ -30,13 +30,14 @@ def fault_timeline(reports: DataFrame, for_days: bool = False) -> IntervalLookup
 def fault_stretches(reports: DataFrame) -> DataFrame:
     """Per metering point, the disjoint intervals during each of which one non-empty set of ``fault_types`` is active.
 
-    The times at which any code switches are numbered as cuts, and stretch n runs from cut n to cut n + 1. Every
-    switch tells the two stretches beside it its time, and a switch on tells its code to all until the switch off.
+    The times at which any code switches on or off are numbered as cuts, and stretch n runs from cut n to cut n + 1.
+    Each switch is copied to the two stretches it bounds, and a switch on also to every stretch up to its switch off.
+    Grouping the copies then gives each stretch its ends and its codes, with work in proportion to the result.
     """
     switches = _switches(reports).withColumn("cut", F.dense_rank().over(Window.partitionBy("eic").orderBy("time")))
-    last_told = F.when(F.col("is_on"), F.lead("cut").over(_per_code().orderBy("time")) - 1).otherwise(F.col("cut"))
-    told = switches.withColumn("last", last_told).selectExpr("*", "explode(sequence(cut - 1, last)) AS stretch")
-    stretches = told.groupBy("eic", "stretch").agg(
+    last_copy = F.when(F.col("is_on"), F.lead("cut").over(_per_code().orderBy("time")) - 1).otherwise(F.col("cut"))
+    copies = switches.withColumn("last", last_copy).selectExpr("*", "explode(sequence(cut - 1, last)) AS stretch")
+    stretches = copies.groupBy("eic", "stretch").agg(
         F.expr("max(time) FILTER (WHERE cut = stretch) AS start_time"),
         F.expr("max(time) FILTER (WHERE cut > stretch) AS end_time"),
         F.expr("sort_array(collect_list(fault_type) FILTER (WHERE is_on AND cut <= stretch)) AS fault_types"),
@@ -45,8 +46,8 @@ def fault_stretches(reports: DataFrame) -> DataFrame:
 
 
 def label_readings(readings: DataFrame, timeline: IntervalLookup, time_col: str = "t_utc") -> DataFrame:
-    """Add ``fault_types`` and both targets to every row of a table or a stream."""
-    labelled = timeline.join(readings, time_col).drop("start_time", "end_time")
+    """Add ``fault_types`` and both targets to every row of a table or a stream, replacing earlier ones."""
+    labelled = timeline.join(readings.drop("fault_types", *TARGETS), time_col).drop("start_time", "end_time")
     return labelled.withColumns(
         {
             "fault_types": F.coalesce("fault_types", no_faults()),

@@ -17,6 +17,9 @@ from voltsift.sources.tables import MICROSECOND_TIMES, OutputFolder
 BATCH_SIZE_SETTING = "spark.voltsift.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+# By default Spark silently ignores a file that is dated over a week before the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,7 +32,7 @@ def arriving(inputs: InputFolder, name: str, columns: Mapping[str, str]) -> Data
         raise FileNotFoundError(f"{inputs.location(name)} does not exist")
     folder, leaf = posixpath.split(inputs.location(name))
     batch_bytes = inputs.spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = inputs.spark.readStream.schema(to_ddl(columns)).option("maxBytesPerTrigger", batch_bytes)
+    reader = inputs.spark.readStream.schema(to_ddl(columns)).options(maxBytesPerTrigger=batch_bytes, **_ANY_AGE)
     # A plain path would have to be a folder, whereas a glob also matches a single file.
     return reader.parquet(posixpath.join(literal_pattern(folder), f"{{{leaf}}}"))
 
