@@ -14,11 +14,21 @@ def literal_pattern(path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a Hadoop glob, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of exactly this name."""
     return bool(matching_paths(spark, literal_pattern(path)))
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same on every machine."""
+    file_system, parsed = _locate(spark, path)
+    return file_system.makeQualified(parsed).toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), parsed
