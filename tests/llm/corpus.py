@@ -31,7 +31,7 @@ ODD_TEXTS = [
     "!",
     "Two  words ",
     " leading and trailing  ",
-    "it's  they're\n\n new \n line \xa0 no-break   wide　 \x85 x \x1c y",
+    "it's  they're\n\n new \n line \xa0 no-break \u2003 wide\u3000 \x85 x \x1c y",
     "Žluťoučký KŮŇ 你好 世界 🙂 🙂🙂 \x00 nul",
     "before  <|endoftext|> after\n <|endoftext|><b>",
     "x" * 5000,

@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not unsettled.count():
             return edges
         lowest = broadcast_if_small(unsettled)
-        known = edges.join(lowest.toDF("node", "parent"), "node", "left").join(lowest.toDF("root", "next"), "root", "left")
+        known = edges.join(lowest.toDF("node", "parent"), "node", "left")
+        known = known.join(lowest.toDF("root", "next"), "root", "left")
         holder = F.when(F.col("parent") != F.col("root"), F.col("parent")).otherwise(F.col("node"))
         edges = _downward(known, holder, F.coalesce("next", "root"))
 

@@ -28,6 +28,12 @@ def long_id(column: str = "doc_id") -> Column:
     return F.col(column).cast("long").alias(column)
 
 
+def binary_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``label``, once for each id that has a 0 or a 1 in ``column``; 1 if it has both."""
+    given = labels.select(long_id(), F.col(column).cast("int").alias("label"))
+    return given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, with as many leading underscores as it takes to differ from every column of ``frame``."""
     taken = {column.lower() for column in frame.columns}

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltsift.llm.html_text import main_text
+from voltsift.llm.inner_products import quantize, top_inner_products
+from voltsift.llm.mixing import cyclic_weights, plan_mixture
+from voltsift.llm.nearest import nearest_neighbours
 from voltsift.llm.packing import pack_by_retrieval
+from voltsift.llm.quality import fit_quality
+from voltsift.llm.sharding import assign_shards, text_bytes
 from voltsift.llm.simhash import near_duplicate_groups
 from voltsift.llm.token_files import read_token_files, write_token_files
 from voltsift.llm.tokens import ID_TYPE, Encoder
+from voltsift.llm.toxicity import fit_toxicity
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
@@ -18,6 +25,15 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(InputFolder(spark, folder).location(table))
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels no classifier learns from, so that it can be judged there."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "labels").where(~held_out())
+
+
 def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -31,6 +47,37 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(pack_by_retrieval(read_input(spark, data_dir, "documents"), Encoder()))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 10 nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exact 5 largest products among all quantised embeddings for each one whose id is divisible by 50."""
+    quantized = read_input(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding")))
+    return top_inner_products(quantized, quantized.where("vec_id % 50 = 0"), k=5)
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a shard that holds at most 16 MiB of text."""
+    sharded = assign_shards(read_input(spark, data_dir, "documents").select("doc_id", "text"))
+    return sharded.withColumn("n_bytes", text_bytes()).drop("text")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document's text."""
+    documents = read_input(spark, data_dir, "documents")
+    return _verdicts(documents, fit_toxicity(documents, training_labels(spark, data_dir)).score())
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources at weights 1, 2, 3 in turn, and tell how many words the mix takes of every document."""
+    documents = read_input(spark, data_dir, "documents")
+    taken = plan_mixture(documents, cyclic_weights(documents)).taken()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id of its group of near duplicates."""
     groups = near_duplicate_groups(read_input(spark, data_dir, "documents"))
@@ -43,3 +90,20 @@ def export_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     write_token_files(read_input(spark, data_dir, "documents"), folder, Encoder())
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens")
     return read_token_files(spark, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-train a text and a metadata classifier on the labels that are not held out, and score every document."""
+    documents = read_input(spark, data_dir, "documents")
+    return _verdicts(documents, fit_quality(documents, training_labels(spark, data_dir)).score(documents))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    articles = read_input(spark, data_dir, "pages").select("page_id", "url", main_text().alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _verdicts(documents: DataFrame, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
