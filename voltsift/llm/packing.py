@@ -56,6 +56,7 @@ def pack_by_retrieval(
     statistics, topic_bytes = _count_corpus(texts.select("text"))
     topics = np.flatnonzero(topic_bytes)
     topic_offsets = offsets_of(topic_bytes[topics])
+    own_encoder = encoder.per_worker(documents.sparkSession)
 
     @F.arrow_udf("int")
     def shard_of(text: pa.Array, draw: pa.Array) -> pa.Array:
@@ -68,7 +69,7 @@ def pack_by_retrieval(
         if (shard := _in_id_order(batches)) is None:
             return
         text, doc_ids = shard["text"], shard["doc_id"]
-        ids, offsets = encoder.encode(text)
+        ids, offsets = own_encoder().encode(text)
         lengths, copies = np.diff(offsets), _copy_numbers(doc_ids)
         order, seeds = _fill_windows(InvertedIndex(text, statistics, query_terms), lengths.tolist(), copies, window)
         stream = np.concatenate([ids[offsets[row] : offsets[row + 1]] for row in order])

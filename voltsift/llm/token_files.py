@@ -33,7 +33,7 @@ from voltsift.session import materialize
 from voltsift.sources.files import qualified_path
 from voltsift.sources.tables import OutputFolder
 
-_TEXT_BYTES_AT_ONCE = 20 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _SMALLEST_FILE_TEXT_BYTES = 2**20
 _FILE_SCHEMA = "number long, file string, n_sequences long, n_documents long, n_tokens long"
 
@@ -55,10 +55,10 @@ def write_token_files(
     spark = documents.sparkSession
     folder = qualified_path(spark, folder)
     schema = _file_schema(sequence_length, pa.uint16() if encoder.largest_id < 2**16 else pa.uint32())
-    run = f"sequences-{uuid.uuid4().hex[:12]}"
+    run, own_encoder = f"sequences-{uuid.uuid4().hex[:12]}", encoder.per_worker(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = _sequence_batches(batches, encoder, schema, sequence_length * sequences_per_batch)
+        sequences = _sequence_batches(batches, own_encoder(), schema, sequence_length * sequences_per_batch)
         if (first := next(sequences, None)) is None:
             return
         task = TaskContext.get()

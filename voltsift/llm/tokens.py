@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from voltsift.llm.batches import cut_bytes, flat_bytes, offsets_of
+from voltsift.llm.batches import cut_bytes, flat_bytes, offsets_of, spans, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-_SPACE = 0x20
+_SPACE, _NEWLINE, _MARKS = ord(" "), ord("\n"), b".,"
 # The bytes with which a white-space character of Unicode can start in UTF-8.
 _WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_PHRASE = 128
-_TEXTS_PER_CALL = 32
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_BYTES_AT_ONCE = 2**17
+_WORDS_PER_PHRASE = 64
+_TEXTS_PER_CALL = 16
 
 
 class Encoder:
@@ -33,6 +37,7 @@ class Encoder:
         self.end_id = end_id
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
         self._tokenizer: Tokenizer | None = None
+        self._known: _KnownWords | None = None
         settings = json.loads(self._definition)
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         vocabulary = settings["model"]["vocab"]
@@ -45,10 +50,23 @@ class Encoder:
             self._starts_word = np.ones(256, bool)
             self._starts_word[[*_WHITE_SPACE_STARTS, *(token[0] for token in added.values())]] = False
 
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_tokenizer": None, "_known": None}
+
+    def per_worker(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """A function that gives all tasks of a Python worker the same encoder, so that it remembers their words."""
+        kept = spark.sparkContext.broadcast({})
+        return lambda: kept.value.setdefault("encoder", self)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets at which each text's start and the last one's end. Null is empty."""
-        ids, offsets = self._encode_each(texts) if self._token_sizes is None else self._encode_by_word(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        encode = self._encode_each if self._token_sizes is None else self._encode_by_word
+        parts, lengths = [np.empty(0, ID_TYPE)], np.empty(len(texts), np.int64)
+        for rows in text_slices(texts, _BYTES_AT_ONCE):
+            ids, offsets = encode(texts[rows])
+            parts.append(np.insert(ids, offsets[1:], self.end_id))
+            lengths[rows] = np.diff(offsets) + 1
+        return np.concatenate(parts), offsets_of(lengths)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
@@ -59,39 +77,84 @@ class Encoder:
             self._tokenizer.no_padding()
         parts, lengths = [np.empty(0, ID_TYPE)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].fill_null("").to_pylist()
+            some = [text or "" for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()]
             encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             parts.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
             lengths += map(len, encoded)
         return np.concatenate(parts), offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same ids several times faster: each distinct word of the batch goes through the tokenizer once."""
+        """The same ids many times faster: a word goes through the tokenizer only if it is not remembered."""
+        self._known = self._known or _KnownWords()
         data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == _SPACE)
+        cuts = self._cuts(data, offsets)
+        ids, first_ids = self._known.spell(data, cuts, self._encode_words)
+        return ids, first_ids[np.searchsorted(cuts, offsets)]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places that no token spans: the start of a word with its space, a line break, and a mark after a word."""
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._starts_word[data[1:][spaces]]
-        is_cut[offsets - 1] = False
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        first_words = np.searchsorted(cuts, offsets)
-        words = cut_bytes(data, cuts).dictionary_encode()
-
-        # Distinct words are encoded in phrases. A text's first word has no space before it, so it opens a phrase.
-        letters, word_offsets = flat_bytes(words.dictionary)
-        opening = words.indices.to_numpy()[first_words[first_words < len(words)]]
-        breaks = np.union1d(opening, [*range(0, len(word_offsets), _WORDS_PER_PHRASE), len(word_offsets) - 1])
-        ids, _ = self._encode_each(cut_bytes(letters, word_offsets[breaks]).cast(pa.large_string()))
-        first_ids = np.searchsorted(offsets_of(self._token_sizes[ids]), word_offsets)
+        gaps = np.flatnonzero((data[:-1] == _SPACE) | (data[:-1] == _NEWLINE))
+        gaps = gaps[self._starts_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        before_marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _MARKS]))
+        is_cut[gaps] = True
+        is_cut[gaps[data[gaps] == _NEWLINE] + 1] = True
+        is_cut[before_marks[_IS_ALPHANUMERIC[data[before_marks]]] + 1] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in phrases, which is cheaper than one by one. A word without its own space opens a phrase."""
+        data, offsets = flat_bytes(words)
+        starts = offsets[:-1]
+        spaced = (np.diff(offsets) > 1) & (data[starts] == _SPACE)
+        follows = spaced & self._starts_word[data.take(starts + 1, mode="clip")]
+        follows[::_WORDS_PER_PHRASE] = False
+        ids, _ = self._encode_each(cut_bytes(data, np.append(starts[~follows], len(data))).cast(pa.large_string()))
+        return ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets)
+
+
+class _KnownWords:
+    """The ids of recently seen words in a table of 128 MiB, where a new word replaces the one in its slot.
+
+    A slot holds a word's bytes, inverted so that padding is unlike any UTF-8, then its number of ids and the ids.
+    """
 
-        spelled = pa.LargeListArray.from_arrays(first_ids, ids).take(words.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[first_words]
+    _SLOT_BITS, _SLOT_WIDTH, _KEY_BYTES, _COUNT, _FIRST_ID = 21, 16, 24, 6, 7
+    _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
+    _SPREADS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+    def __init__(self) -> None:
+        self._slots = np.zeros((2**self._SLOT_BITS, self._SLOT_WIDTH), ID_TYPE)
+
+    def spell(
+        self, data: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between ``cuts`` and their offsets. Unknown words are given to ``encode``."""
+        sizes = np.minimum(np.diff(cuts), self._KEY_BYTES)
+        ahead = np.ndarray(len(data), f"V{self._KEY_BYTES}", np.pad(~data, (0, self._KEY_BYTES)), strides=1)
+        keys = ahead[cuts[:-1]].view(np.uint64).reshape(-1, 3) & self._KEY_MASKS.take(sizes, axis=0)
+        places = ((keys @ self._SPREADS) >> (64 - self._SLOT_BITS)).astype(np.intp)
+        found = self._slots.take(places, axis=0)
+        stored = found.view(np.uint64)
+        unknown = np.flatnonzero(np.logical_or.reduce([stored[:, part] != keys[:, part] for part in range(3)]))
+
+        new = cut_bytes(data, cuts).take(unknown).dictionary_encode()
+        (new_ids, new_offsets), which = encode(new.dictionary), new.indices.to_numpy()
+        pool = np.concatenate([found.ravel(), new_ids])
+        starts, counts = np.arange(self._FIRST_ID, found.size, self._SLOT_WIDTH), found[:, self._COUNT].astype(np.intp)
+        starts[unknown], counts[unknown] = found.size + new_offsets[which], np.diff(new_offsets)[which]
+
+        room = self._SLOT_WIDTH - self._FIRST_ID
+        fitting = unknown[(sizes[unknown] < self._KEY_BYTES) & (counts[unknown] <= room)]
+        ids = pool.take(starts[fitting, None] + np.arange(room), mode="clip")
+        self._slots[places[fitting]] = np.column_stack([keys[fitting].view(ID_TYPE), counts[fitting], ids])
+        return pool[spans(starts, counts)], offsets_of(counts)
 
 
 def _encodes_words_apart(settings: dict) -> bool:
-    """Whether tokens spell the text's bytes and never reach across the space before a word."""
-    splitter = settings["pre_tokenizer"] or {}
-    model = settings["model"]
+    """Whether tokens spell the text's bytes and stay within the words, marks and gaps of a byte-level splitter."""
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
@@ -100,7 +163,6 @@ def _encodes_words_apart(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any({_SPACE, _NEWLINE, *_MARKS}.intersection(token["content"].encode()) for token in added)
     )
