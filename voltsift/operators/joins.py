@@ -15,6 +15,7 @@ BROADCAST_LIMIT_SETTING = "spark.voltsift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
 _WORD = 8
+_FILTER_WORDS = 2**22
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,19 +25,47 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a frame that is cheap to scan again against the :func:`broadcast_limit`."""
+    size = stored.agg(F.sum(_bytes(F.struct(*stored.columns), stored.schema))).collect()[0][0] or 0
+    return size <= broadcast_limit(stored.sparkSession)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a frame that is cheap to scan again, and mark it for a broadcast join only if it is small.
+    """Mark a frame that is cheap to scan again for a broadcast join, but only if it is small.
 
     Anything larger is marked for a sort-merge join, whose hot keys adaptive execution splits. The choice is not
     left to Spark, which estimates from compressed file sizes and does not see rows multiply.
     """
-    size = stored.agg(F.sum(_bytes(F.struct(*stored.columns), stored.schema))).collect()[0][0] or 0
-    return F.broadcast(stored) if size <= broadcast_limit(stored.sparkSession) else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
-def as_lookup(frame: DataFrame) -> DataFrame:
+def as_lookup(frame: DataFrame, about_rows: int | None = None) -> DataFrame:
     """Compute the smaller side of a join once, then choose the join by its true size."""
-    return broadcast_if_small(materialize(frame))
+    return broadcast_if_small(materialize(frame, about_rows))
+
+
+class KeyFilter:
+    """A set of 64-bit hashes as a Bloom filter, which knows all its members and a few others.
+
+    Only its words in use are kept, and never more than ``_FILTER_WORDS``, so it can be broadcast whatever the set.
+    """
+
+    def __init__(self, frame: DataFrame, key: Column) -> None:
+        word, bits = self._locate(key)
+        self._words = F.broadcast(materialize(frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+
+    def mark(self, frame: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add ``name``, which is false only for rows whose ``key`` is not in the set."""
+        word, bits = self._locate(key)
+        joined = frame.join(self._words, word == F.col("_word"), "left")
+        return joined.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+    @staticmethod
+    def _locate(key: Column) -> tuple[Column, Column]:
+        places = [F.shiftrightunsigned(key, shift).cast("int") for shift in (40, 46, 52)]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+        return F.pmod(key, F.lit(_FILTER_WORDS)), reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -30,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_ROWS_PER_TASK = 40_000
+
 _overrides_lock = threading.Lock()
 _replaced_values: dict[tuple[SparkSession, str], list[str | None]] = {}
 
@@ -55,10 +57,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage, where it outlives any executor."""
+def materialize(frame: DataFrame, about_rows: int | None = None) -> DataFrame:
+    """Compute ``frame`` once into shared storage, where it outlives any executor.
+
+    Give the result of a shuffle its rough size in ``about_rows``. A small one is then kept in few partitions, also
+    where the session does not merge them itself, and its later scans do not each start hundreds of idle tasks.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return (frame if about_rows is None else frame.coalesce(about_rows // _ROWS_PER_TASK + 1)).checkpoint()
 
 
 @contextmanager
