@@ -1,18 +1,17 @@
-"""Distributed building blocks that several operators share: running totals, histograms and bounded samples."""
+"""Distributed building blocks that several operators share: typed inputs, histograms and bounded samples."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltsift.functions.draws import uniform_draw
-from voltsift.session import materialize, small_frame
+from voltsift.session import materialize
 
 _HISTOGRAM_BLOCKS = 32
 _TASKS_PER_MERGE = 256
@@ -31,7 +30,8 @@ def long_id(column: str = "doc_id") -> Column:
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label``, once for each id that has a 0 or a 1 in ``column``; 1 if it has both."""
     given = labels.select(long_id(), F.col(column).cast("int").alias("label"))
-    return given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    by_id = given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id")
+    return materialize(by_id.agg(F.max("label").alias("label")), labels.count())
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -42,21 +42,6 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_total_before(frame: DataFrame, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over all earlier rows in ``order``.
-
-    The rows are cut into ranges, and a row's total is that of the earlier ranges plus a window over its own. Only
-    one number per partition is collected. The result does not depend on where the ranges are cut.
-    """
-    ranged = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
-    earlier_ranges = zip(totals, accumulate(totals.values(), initial=0), strict=False)
-    offsets = small_frame(frame.sparkSession, earlier_ranges, "_range int, _offset long")
-    earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("_offset") + F.zeroifnull(F.sum(amount).over(earlier_rows))
-    return ranged.join(F.broadcast(offsets), "_range").withColumn(name, total).drop("_range", "_offset")
-
-
 def bounded_sample(stored: DataFrame, keys: Sequence[str], max_rows: int, seed: int) -> DataFrame:
     """A seeded sample of at most ``max_rows`` of a frame that is cheap to scan twice, the same on any partitioning."""
     draw = uniform_draw(keys, seed)

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltsift.functions.draws import integer_draw
-from voltsift.llm.frames import long_id, unused_name, with_total_before
+from voltsift.llm.frames import long_id, unused_name
 from voltsift.operators.joins import as_lookup, broadcast_if_small, join_on_keys
+from voltsift.operators.ordering import with_place, with_totals_before
 from voltsift.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,12 +63,14 @@ class Mixture:
     def taken(self) -> DataFrame:
         """``documents`` with ``taken``, the words that the mix takes of each, repeats counted."""
         totals = self.pieces.groupBy("position", "size").agg(F.sum("n_words").alias("taken"))
-        return self.documents.join(materialize(totals), ["position", "size"], "left").fillna(0, "taken")
+        stored = materialize(totals, self.documents.count())
+        return self.documents.join(stored, ["position", "size"], "left").fillna(0, "taken")
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """``source`` and ``weight``: the sources take the weights of ``cycle`` in turn, by code point and null last."""
-    ranked = with_total_before(documents.select("source").distinct(), [F.asc_nulls_last("source")], F.lit(1), "place")
+    sources = materialize(documents.select("source").distinct(), documents.count())
+    ranked = with_place(sources, [F.asc_nulls_last("source")], "place", first=0, about_rows=sources.count())
     return ranked.select("source", F.lit(list(map(float, cycle)))[F.col("place") % len(cycle)].alias("weight"))
 
 
@@ -81,11 +84,15 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, settings: Mixing = Mi
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
     sized = materialize(documents.select(long_id(), "source", size, _draw(settings).alias("draw")))
-    sources, total, n_sources = _targets(sized, weights, settings)
+    n_rows = sized.count()
+    sizes = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), n_rows)
+    n_sources = sizes.count()
+    sources, total = _targets(sizes, n_sources, weights, settings)
     block = int(max(1, min(settings.block_words, total // max(_FEWEST_BLOCKS, _FEWEST_BLOCKS_PER_SOURCE * n_sources))))
 
-    laid_out = with_total_before(sized, [F.asc_nulls_last("source"), "draw", "doc_id"], F.col("size"), "position")
-    placed = materialize(join_on_keys(laid_out, broadcast_if_small(sources), ["source"]))
+    ring_order = [F.asc_nulls_last("source"), "draw", "doc_id"]
+    laid_out = with_totals_before(sized, ring_order, {"position": F.col("size")}, n_rows)
+    placed = materialize(join_on_keys(laid_out, broadcast_if_small(sources), ["source"]), n_rows)
     seats = _select_blocks(_apportion(sources, total, n_sources, block, settings), block, settings)
     pieces = _cut(placed, block, settings.max_repeats).join(seats, ["source_start", "block"])
     columns = ("shard", "seat", "source", "doc_id", "position", "size", "first_word", "n_words")
@@ -101,7 +108,7 @@ def mix_documents(documents: DataFrame, weights: DataFrame, settings: Mixing = M
     taken = plan_mixture(documents, weights, settings).taken().where("size > 0").groupBy("doc_id", "draw")
     copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0")
     listed = unused_name(documents, "listed")
-    lookup, entry = as_lookup(copies.select(F.struct("*").alias(listed))), F.col(listed)
+    lookup, entry = as_lookup(copies.select(F.struct("*").alias(listed)), documents.count()), F.col(listed)
     chosen = documents.join(lookup, F.col("doc_id").eqNullSafe(entry["doc_id"]) & (_draw(settings) == entry["draw"]))
     return chosen.withColumn(listed, F.explode(F.sequence(F.lit(1), entry["copies"]))).drop(listed)
 
@@ -110,28 +117,28 @@ def _draw(settings: Mixing) -> Column:
     return integer_draw(["doc_id", "source", "text"], settings.seed)
 
 
-def _targets(sized: DataFrame, weights: DataFrame, settings: Mixing) -> tuple[DataFrame, float, int]:
-    """Per source its size, ``target`` and the words before it; then the sum of the targets and the number of sources.
+def _targets(sizes: DataFrame, n_sources: int, weights: DataFrame, settings: Mixing) -> tuple[DataFrame, float]:
+    """The sources' ``sizes`` with their ``target`` and the words before each, and the sum of the targets.
 
     The words per unit of weight are raised until the sources that reach their limit leave no more to share.
     """
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    positive = weights.where("weight > 0").groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
-    weighted = join_on_keys(sizes, positive, ["source"], "left").fillna(0.0, "weight")
-    in_order = [F.asc_nulls_last("source")]
-    sources = materialize(with_total_before(weighted, in_order, F.col("source_size"), "source_start"))
+    given = stack(sizes, weights.where("weight > 0").select("source", F.col("weight").cast("double")))
+    merged = given.groupBy("source").agg(*[F.max(name).alias(name) for name in ("source_size", "weight")])
+    weighted = materialize(merged.where("source_size IS NOT NULL").fillna(0.0, "weight"), n_sources)
+    words_before = {"source_start": F.col("source_size")}
+    sources = materialize(with_totals_before(weighted, [F.asc_nulls_last("source")], words_before, n_sources), n_sources)
 
     limit, weight = F.col("source_size") * settings.max_repeats, F.col("weight")
     rate, n_full = 0.0, None
     while True:
         full = (weight > 0) & (limit <= weight * rate)
-        sums = [F.col("source_size"), F.lit(1), full.cast("int"), F.when(full, limit), F.when(~full, weight)]
-        words, n_sources, now_full, given, open_weight = sources.agg(*[F.zeroifnull(F.sum(x)) for x in sums]).first()
+        sums = [F.col("source_size"), full.cast("int"), F.when(full, limit), F.when(~full, weight)]
+        words, now_full, given, open_weight = sources.agg(*[F.zeroifnull(F.sum(x)) for x in sums]).first()
         if now_full == n_full or not open_weight:
             break
         rate, n_full = max(rate, (settings.budget * words - given) / open_weight), now_full
     targets = sources.withColumn("target", F.least(weight * rate, limit.cast("double"))).drop("weight")
-    return targets, given + rate * open_weight, n_sources
+    return targets, given + rate * open_weight
 
 
 def _apportion(sources: DataFrame, total: float, n_sources: int, block: int, settings: Mixing) -> DataFrame:
@@ -141,11 +148,12 @@ def _apportion(sources: DataFrame, total: float, n_sources: int, block: int, set
     most_seats = F.floor(F.col("target") * ((n_seats + n_sources / 2) / max(total, 1)) + 1)
     supply = _ceiling(F.col("source_size") * settings.max_repeats, block)
     numbers = F.sequence(F.lit(0), F.least(most_seats, supply) - 1, F.lit(settings.blocks_per_shard))
-    runs = sources.where("target > 0").withColumn("first", F.explode(numbers)).repartition("source_start", "first")
+    runs = sources.where("target > 0").withColumn("first", F.explode(numbers))
+    runs = materialize(runs.repartition("source_start", "first"), n_seats)
     last = F.least(most_seats, supply, F.col("first") + settings.blocks_per_shard) - 1
     bids = runs.withColumn("number", F.explode(F.sequence("first", last))).drop("first")
     bids = bids.withColumn("quotient", F.col("target") / (2 * F.col("number") + 1))
-    ranked = with_total_before(bids, [F.desc("quotient"), "source_start"], F.lit(1), "seat")
+    ranked = with_place(bids, [F.desc("quotient"), "source_start"], "seat", first=0, about_rows=n_seats)
     return ranked.where(F.col("seat") < n_seats).withColumn("shard", _floor(F.col("seat"), settings.blocks_per_shard))
 
 

@@ -23,7 +23,7 @@ from voltsift.functions.draws import uniform_draw
 from voltsift.llm.batches import as_matrix
 from voltsift.llm.frames import binary_labels, bounded_sample, long_id
 from voltsift.llm.logistic import Linear, SparseMatrix, fit_logistic
-from voltsift.operators.joins import as_lookup
+from voltsift.operators.joins import broadcast_if_small
 from voltsift.session import materialize
 
 VIEWS = ("content", "metadata")
@@ -115,7 +115,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, settings: CoTraining =
     """
     metadata = metadata_features(documents, settings.metadata).alias("metadata")
     described = documents.select(long_id(), content_features().alias("content"), metadata)
-    stored = materialize(described.join(as_lookup(binary_labels(labels, "quality")), "doc_id", "left"))
+    stored = materialize(described.join(broadcast_if_small(binary_labels(labels, "quality")), "doc_id", "left"))
 
     def sample(rows: DataFrame, max_rows: int, seed: int) -> pa.Table:
         return bounded_sample(rows, ["doc_id", *VIEWS], max_rows, seed).toArrow()

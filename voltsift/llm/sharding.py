@@ -83,18 +83,18 @@ def _directory(sizes: DataFrame, max_bytes: int) -> list[DataFrame]:
     deeper = F.least(shared_bits + _bit_length(F.floor(F.col("bytes") / max_bytes)) + 1, F.lit(_ADDRESS_BITS))
     entry = F.coalesce("entry", _entry(depth=deeper)).alias("entry")
 
-    levels, pending = [], sizes.withColumns({"depth": F.lit(0), "new_bits": F.lit(1)})
+    n_rows, levels, pending = sizes.count(), [], sizes.withColumns({"depth": F.lit(0), "new_bits": F.lit(1)})
     while True:
         slotted = pending.withColumns(
             {"slot": _prefix(F.col("address"), F.col("depth")), "low": F.col("address"), "high": F.col("address")}
         )
-        slots = materialize(slotted.groupBy("slot", "new_bits").agg(*totals))
+        slots = materialize(slotted.groupBy("slot", "new_bits").agg(*totals), n_rows)
         prefixes = F.transform(F.sequence(F.lit(0), F.col("new_bits") - 1), lambda bits: _shorten(F.col("slot"), bits))
         lineage = slots.withColumn("bucket", F.explode(prefixes))
         buckets = lineage.groupBy("bucket").agg(*totals).where(settled)
         fitting = buckets.select("bucket", _entry(F.col("bucket"), F.col("bytes")).alias("entry"))
         shortest = lineage.join(fitting, "bucket").groupBy("slot").agg(F.min("entry").alias("entry"))
-        levels.append(materialize(slots.join(shortest, "slot", "left").select("slot", entry)))
+        levels.append(materialize(slots.join(shortest, "slot", "left").select("slot", entry), slots.count()))
         oversized = levels[-1].where("entry.shard IS NULL").select("slot", F.col("entry.depth").alias("next"))
         if not oversized.count():
             return levels

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsift.llm.batches import cut_bytes, text_slices
-from voltsift.llm.frames import long_id, whole_text, with_total_before
+from voltsift.llm.frames import long_id, whole_text
 from voltsift.llm.tokens import ID_TYPE, Encoder
+from voltsift.operators.ordering import with_totals_before
 from voltsift.session import materialize
 from voltsift.sources.files import qualified_path
 from voltsift.sources.tables import OutputFolder
@@ -80,8 +81,8 @@ def write_token_files(
     ordered = documents.select(long_id(), "text").repartitionByRange(n_files, "doc_id")
     texts = ordered.sortWithinPartitions("doc_id", "text").select("doc_id", whole_text())
     files = materialize(texts.mapInArrow(write, _FILE_SCHEMA))
-    manifest = with_total_before(files, ["number"], F.col("n_tokens"), "first_token")
-    return OutputFolder(spark, folder).write("manifest", manifest)
+    manifest = with_totals_before(files, ["number"], {"first_token": F.col("n_tokens")}, n_files)
+    return OutputFolder(spark, folder).write("manifest", materialize(manifest, n_files))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

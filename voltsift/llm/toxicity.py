@@ -113,8 +113,8 @@ def fit_toxicity(
     without any label 0.5. Other columns are ignored. The model does not depend on the partitioning.
     """
     texts = documents.select(long_id(), F.xxhash64("text").alias("content"), "text")
-    labelled = texts.drop("text").join(binary_labels(labels, "toxic"), "doc_id")
-    examples = materialize(labelled.groupBy("content", "label").agg(F.min("doc_id").alias("doc_id")))
+    labelled = texts.drop("text").join(broadcast_if_small(binary_labels(labels, "toxic")), "doc_id")
+    examples = materialize(labelled.groupBy("content", "label").agg(F.min("doc_id").alias("doc_id")), labels.count())
     sample = bounded_sample(examples, ["content", "label"], settings.max_training_rows, settings.seed)
 
     def texts_of(lookup: DataFrame) -> DataFrame:
