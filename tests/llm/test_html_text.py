@@ -20,11 +20,12 @@ STORY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 STORY_TEXT = f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 COMMENTS = "".join(f'<div><a href="/u">reader</a><p>{prose(number, 150)}</p></div>' for number in range(4))
+MARKUP = ["<a href>", *"<p> </p> </a> <li> <nav> </div> <![ <!-- &# <td> <div/> <h1> <article> <".split()]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<aside><p>{prose(5, 300)}</p></aside></main><form><p>{OTHER}</p></form><footer>{OTHER}</footer>",
-    "named": f'<div id="cookieNotice">{OTHER}</div><div class="post has-comments">{STORY}<span class="ad">{OTHER}</span>'
+    "named": f'<div id="cookieNotice">{OTHER}</div><div class="post has-comments">{STORY}<i class="ad">{OTHER}</i>'
     f'</div><section class="reader-comments">{COMMENTS}</section><div role="complementary">{OTHER}</div>',
     "unnamed": f"<div>{LINKS}</div><div>{OTHER}</div><div>{STORY}<div>{LINKS}</div></div><div>{OTHER}</div>",
     "wrapped in a form": f'<form><div class="layout-sidebar">{LINKS}<div>{STORY}</div><div>{OTHER}</div></div></form>',
@@ -63,7 +64,7 @@ def test_density_follows_its_formula():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(max_size=3) | st.sampled_from("<p> </p> <a href> </a> <li> <nav> </div> <![ <!-- &# <td> <div/> <".split())))
+@given(st.lists(st.text(max_size=3) | st.sampled_from(MARKUP)))
 def test_any_markup_gives_tidy_text(parts):
     assert all(block == " ".join(block.split()) for block in extract_article("".join(parts)).split("\n\n"))
 

@@ -48,7 +48,8 @@ def odd_corpus():
     """A hot source, a null one, two tiny ones and one without words, under names whose order depends on code points."""
     sources = ["hot", None, "hot", "Zebra", "\U0001f600", "hot", "～"]
     regular = [(1000 + number, prose(number, 100 + number), sources[number % 7]) for number in range(140)]
-    return [*[(*row, "hot") for row in odd_rows()], *regular, (2000, "few words", ""), (2001, "a", "é"), (2002, None, "b")]
+    tiny = [(2000, "few words", ""), (2001, "a", "é"), (2002, None, "b")]
+    return [*[(*row, "hot") for row in odd_rows()], *regular, *tiny]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,8 @@ def test_odd_sources_come_within_a_block_of_their_targets(mixture):
 
 def test_shard_quotas_are_those_of_the_highest_quotients(mixture):
     (sizes, targets), block = plain_targets(odd_corpus()), mixture.block_words
-    bids, won, expected = sorted((-target, *pair) for target, pair in zip(targets.values(), enumerate(targets))), Counter(), Counter()
+    bids = sorted((-target, place, source) for place, (source, target) in enumerate(targets.items()))
+    won, expected = Counter(), Counter()
     for seat in range(round(sizes.total() / block)):
         _, place, source = heapq.heappop(bids)
         won[source] += 1

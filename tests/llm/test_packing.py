@@ -35,7 +35,8 @@ def sequence_lengths(pieces):
 
 def index_of(texts, query_terms):
     found = count_terms(pa.array(texts))
-    statistics = CorpusStatistics.from_counts(np.bincount(found.terms, minlength=N_TERMS), len(texts), found.counts.sum())
+    frequencies = np.bincount(found.terms, minlength=N_TERMS)
+    statistics = CorpusStatistics.from_counts(frequencies, len(texts), found.counts.sum())
     return InvertedIndex(pa.array(texts), statistics, query_terms)
 
 

@@ -77,7 +77,8 @@ def test_the_nearest_job_reaches_its_recall(spark, medium_data):
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in expected)
     assert all(score == pytest.approx(math.dist(by_id[one], by_id[other]), rel=1e-12) for one, _, other, score in found)
     share = len({row[::2] for row in found} & {row[::2] for row in expected}) / len(expected)
-    frames = [small_frame(spark, listed, "query_id long, rank int, vec_id long, score double") for listed in (found, expected)]
+    columns = "query_id long, rank int, vec_id long, score double"
+    frames = [small_frame(spark, listed, columns) for listed in (found, expected)]
     assert recall(*frames) == pytest.approx(share) and share >= 0.9
 
 
@@ -106,7 +107,8 @@ def test_short_vectors_are_pruned_by_length_where_the_threshold_is_low():
 
 
 def test_vectors_whose_products_could_overflow_take_no_part(spark):
-    huge = small_frame(spark, [(1, [1e30]), (2, [1e9]), (3, [2.0**23]), (4, [-(2.0**23)])], "vec_id long, embedding array<float>")
+    listed = [(1, [1e30]), (2, [1e9]), (3, [2.0**23]), (4, [-(2.0**23)])]
+    huge = small_frame(spark, listed, "vec_id long, embedding array<float>")
     huge = huge.withColumn("embedding", quantize(F.col("embedding")))
     assert sorted(rows(top_inner_products(huge, huge))) == [(3, 1, 4, -(2**62)), (4, 1, 3, -(2**62))]
 

@@ -118,7 +118,7 @@ def _densest(nodes: list[Node]) -> Node:
 
 
 def _regions(nodes: list[Node], densest: Node, threshold: float) -> Iterator[Node]:
-    """The subtrees that make up the article: the element that declares it, or else the densest and what continues it."""
+    """The article's subtrees: the element that declares it, or else the densest one and what continues it."""
     if article := next((node for node in _path(densest) if node.tag == "article"), None):
         yield article
         return

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voltsift.functions.draws import integer_draw
 from voltsift.llm.frames import long_id, unused_name
-from voltsift.operators.joins import as_lookup, broadcast_if_small, join_on_keys
+from voltsift.operators.joins import as_lookup, broadcast_if_small, join_on_keys, stack
 from voltsift.operators.ordering import with_place, with_totals_before
 from voltsift.session import materialize
 
@@ -126,7 +126,8 @@ def _targets(sizes: DataFrame, n_sources: int, weights: DataFrame, settings: Mix
     merged = given.groupBy("source").agg(*[F.max(name).alias(name) for name in ("source_size", "weight")])
     weighted = materialize(merged.where("source_size IS NOT NULL").fillna(0.0, "weight"), n_sources)
     words_before = {"source_start": F.col("source_size")}
-    sources = materialize(with_totals_before(weighted, [F.asc_nulls_last("source")], words_before, n_sources), n_sources)
+    in_order = with_totals_before(weighted, [F.asc_nulls_last("source")], words_before, n_sources)
+    sources = materialize(in_order, n_sources)
 
     limit, weight = F.col("source_size") * settings.max_repeats, F.col("weight")
     rate, n_full = 0.0, None
