@@ -24,17 +24,21 @@ from voltsift.operators.sampling import SEED
 from voltsift.schema import DAY_KEY
 from voltsift.session import materialize, small_frame
 
-# Every tree node and every task's histogram holds a count per class, so more than this cannot be learned.
+# Every tree node and every task's histogram holds a count per class, so by default more than this are refused.
 MAX_CLASSES = 10_000
 
 # Stands in for the infinite intercept of a fit to one class; doubles cannot tell the two apart as probabilities.
 _CERTAIN_LOG_ODDS = {("0",): -40.0, ("1",): 40.0}
 
-# The fewest rows that are worth a task. A forest does much work per row and pass; other learners make many
-# short passes, in which a task's overhead counts for more.
-_FOREST_ROWS_PER_TASK = 1_000
-_OTHER_ROWS_PER_TASK = 6_500
+# Tasks grow as the square root of the rows over the first number, until each has the most rows. A forest does much
+# work per row and pass. Other learners make many short passes, and so need more rows to be worth a task.
+_ROWS_PER_SQUARED_TASK = 400
 _MOST_ROWS_PER_TASK = 1_000_000
+_OTHER_ROWS_PER_TASK = 6_500
+
+
+class NoTrainingRowsError(ValueError):
+    """No day has all the features that a model is to be fitted on."""
 
 
 def logistic_regression(family: str = "binomial") -> LogisticRegression:
@@ -70,11 +74,11 @@ class Target:
         return cls("target_binary", ("0", "1"))
 
     @classmethod
-    def fault_combination(cls, days: DataFrame) -> Target:
-        """Which faults a day has, out of the combinations that occur in ``days``."""
+    def fault_combination(cls, days: DataFrame, max_classes: int = MAX_CLASSES) -> Target:
+        """Which faults a day has, out of the combinations in ``days``. More than ``max_classes`` raise an error."""
         classes = ClassList.fit(days, "target_multiclass")
-        if classes.size > MAX_CLASSES:
-            raise ValueError(f"{classes.size} fault combinations are more than the {MAX_CLASSES} a model can hold")
+        if classes.size > max_classes:
+            raise ValueError(f"{classes.size} fault combinations are more than {max_classes}; raise max_classes")
         return cls("target_multiclass", classes.labels())
 
     def label(self) -> Column:
@@ -130,13 +134,14 @@ class TrainingSet:
     def build(cls, days: DataFrame, target: Target, features: Sequence[str]) -> TrainingSet:
         """Take the rows of ``days`` that have all features.
 
-        MLlib draws its bootstrap samples by position, so rows are placed and ordered by key. Then a model depends
-        neither on the input's layout nor on which executors were lost along the way.
+        MLlib draws its bootstrap samples by position, so rows are placed and ordered by key, in a number of
+        partitions that follows from the rows alone. Then a model depends neither on the input's layout, nor on the
+        cluster's size, nor on which executors were lost along the way.
         """
         usable = assemble_features(days, features)
         size, present = usable.agg(F.count("*"), F.collect_set(target.label())).collect()[0]
         if not size:
-            raise ValueError("no training day has all features")
+            raise NoTrainingRowsError("no training day has all features")
         if min(present, default=-1) < 0:
             raise ValueError(f"{target.column} has values outside its classes")
         # A class without training rows could never be predicted, yet would widen every histogram and gradient.
@@ -144,20 +149,19 @@ class TrainingSet:
         # Left to count the classes itself, MLlib makes another pass and refuses more than 100.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(present)}}
 
-        busy_cores = min(days.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _FOREST_ROWS_PER_TASK))
-        tasks = max(busy_cores, math.ceil(size / _MOST_ROWS_PER_TASK))
-        placed = usable.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-        vectors = placed.select(
+        vectors = usable.select(
+            *DAY_KEY,
             target.label().cast("double").alias("label", metadata=nominal),
             array_to_vector(F.col("features")).alias("features"),
         )
-        return cls(materialize(vectors), size, target, features)
+        return cls(_laid_out(vectors, _training_tasks(size)), size, target, features)
 
     def fit(self, classifier: Estimator) -> DayModel:
         """Fit any MLlib classifier that keeps the default column names."""
-        vectors = self.vectors
-        if not isinstance(classifier, RandomForestClassifier):
-            vectors = vectors.coalesce(math.ceil(self.size / _OTHER_ROWS_PER_TASK))
+        vectors, fewer_tasks = self.vectors, math.ceil(self.size / _OTHER_ROWS_PER_TASK)
+        if not isinstance(classifier, RandomForestClassifier) and fewer_tasks < _training_tasks(self.size):
+            # Coalescing would be cheaper, but it merges partitions by where they happen to be stored.
+            vectors = _laid_out(vectors, fewer_tasks)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features", handleInvalid="keep")
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(self.target.classes))
         return DayModel(PipelineModel([assembler, classifier.fit(vectors), decoder]))
@@ -184,3 +188,11 @@ def logistic_coefficients(days: DataFrame, features: Sequence[str]) -> DataFrame
     log_loss = fitted.summary.objectiveHistory[-1]
     rows = [(term, coefficient, training.size, log_loss) for term, coefficient in terms]
     return small_frame(days.sparkSession, rows, "term string, coefficient double, n_rows bigint, log_loss double")
+
+
+def _training_tasks(size: int) -> int:
+    return math.ceil(max(math.sqrt(size / _ROWS_PER_SQUARED_TASK), size / _MOST_ROWS_PER_TASK))
+
+
+def _laid_out(vectors: DataFrame, tasks: int) -> DataFrame:
+    return materialize(vectors.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY))

@@ -57,18 +57,23 @@ class _Search(NamedTuple):
 def column_quantiles(frame: DataFrame, columns: Sequence[str], quantiles: Sequence[Quantile]) -> dict[str, list]:
     """The quantiles of several numeric columns, all found in the same passes."""
     values = frame.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("group", "value"))
-    found = group_quantiles(values, quantiles)
+    found = group_quantiles(values, quantiles, max_groups=len(columns))
     return {
         column: found[group].values if group in found else [None] * len(quantiles)
         for group, column in enumerate(columns)
     }
 
 
-def group_quantiles(values: DataFrame, quantiles: Sequence[Quantile]) -> dict[Hashable, GroupQuantiles]:
-    """The quantiles of the double or bigint column ``value`` for each of a few, arbitrarily large ``group``s."""
+def group_quantiles(
+    values: DataFrame, quantiles: Sequence[Quantile], max_groups: int = MAX_GROUPS
+) -> dict[Hashable, GroupQuantiles]:
+    """The quantiles of the double or bigint column ``value`` for each of a few, arbitrarily large ``group``s.
+
+    The answer is collected, so more than ``max_groups`` groups are taken for a mistake and raise an error.
+    """
     values = values.where(F.isnotnull("value"))
     bits = _FIRST_LONG_BITS if _are_integers(values) else _FIRST_DOUBLE_BITS
-    hits = _first_pass(values, quantiles, bits)
+    hits = _first_pass(values, quantiles, bits, max_groups)
     found = {hit.group: GroupQuantiles(hit.size, [None] * len(quantiles)) for hit in hits}
     narrowed = {_Search(hit.group, hit.quantile, hit.rank, hit.slack): hit for hit in hits}
     while True:
@@ -86,7 +91,7 @@ def group_quantiles(values: DataFrame, quantiles: Sequence[Quantile]) -> dict[Ha
         narrowed = _next_pass(values, unsettled, bits)
 
 
-def _first_pass(values: DataFrame, quantiles: Sequence[Quantile], bits: int) -> list[Row]:
+def _first_pass(values: DataFrame, quantiles: Sequence[Quantile], bits: int, max_groups: int) -> list[Row]:
     """For each group and quantile: the wanted rank and the coarse bucket that holds it."""
     whole_group = Window.partitionBy("group")
     buckets = _histogram(values.withColumn("offset", F.lit(0)), bits, ["group"]).withColumns(
@@ -102,10 +107,10 @@ def _first_pass(values: DataFrame, quantiles: Sequence[Quantile], bits: int) ->
         slack = F.floor(counted * quantile.rank_error)
         wanted.append(F.struct(F.lit(index), F.when(counted > 0, rank), slack))
     hits = buckets.select("*", F.inline(F.array(*wanted)).alias("quantile", "rank", "slack"))
-    most = MAX_GROUPS * len(quantiles)
+    most = max_groups * len(quantiles)
     rows = hits.where(_holds(F.col("rank"))).take(most + 1)
     if len(rows) > most:
-        raise ValueError(f"quantiles can be found for at most {MAX_GROUPS} groups at once")
+        raise ValueError(f"quantiles can be found for at most {max_groups} groups at once; raise max_groups")
     return rows
 
 
