@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from voltsift.functions.times import SECONDS_PER_DAY
 
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?\z"
 _TIME_DEFAULTS = "0000-00-00 00:00:00Z"
+# The letters of a local date format, and the digits they stand for.
+_DATE_FIELDS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
 _DECIMAL_TEXT = r"\A([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 # Spreadsheet date numbers: those of 1970-01-01 in both systems, and that of the 29 February
@@ -24,9 +28,22 @@ def blank_to_null(text: Column) -> Column:
     return F.when(F.trim(text) != "", text)
 
 
-def time_from_text(text: Column) -> Column:
-    """``YYYY-MM-DD``, optionally followed by ``HH:MM`` or ``HH:MM:SS``, as a UTC time."""
-    trimmed = F.trim(text)
+def local_date_as_iso(text: Column, date_format: str) -> Column:
+    """Text that starts with a date in a format such as ``d.M.yyyy``, with that date as ``YYYY-MM-DD``; else null."""
+    parts = re.split("(y+|M+|d+)", date_format)
+    letters = [field[0] for field in parts[1::2] if field in _DATE_FIELDS]
+    if len(parts) != 7 or set(letters) != set("yMd"):
+        raise ValueError(f"{date_format!r} must hold yyyy, M or MM, and d or dd, once each")
+    date = "".join(f"({_DATE_FIELDS[part]})" if part in _DATE_FIELDS else re.escape(part) for part in parts)
+    pattern, trimmed = rf"(?s)\A{date}(.*)\z", F.trim(text)
+    year, month, day = (F.regexp_extract(trimmed, pattern, letters.index(letter) + 1) for letter in "yMd")
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    return F.when(trimmed.rlike(pattern), F.concat(iso, F.regexp_extract(trimmed, pattern, 4)))
+
+
+def time_from_text(text: Column, date_format: str | None = None) -> Column:
+    """``YYYY-MM-DD`` or a date in ``date_format``, optionally followed by ``HH:MM`` or ``HH:MM:SS``, as a UTC time."""
+    trimmed = F.coalesce(local_date_as_iso(text, date_format), F.trim(text)) if date_format else F.trim(text)
     completed = F.concat(trimmed, F.substr(F.lit(_TIME_DEFAULTS), F.length(trimmed) + 1))
     return F.when(trimmed.rlike(_TIME_TEXT), completed.try_cast("timestamp"))
 

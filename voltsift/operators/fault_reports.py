@@ -7,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.functions.parsing import blank_to_null, code_from_text, time_from_date_number, time_from_text
+from voltsift.functions.parsing import (
+    blank_to_null,
+    code_from_text,
+    local_date_as_iso,
+    time_from_date_number,
+    time_from_text,
+)
 from voltsift.schema import FAULT_REPORTS, SchemaError
 from voltsift.sources.xlsx import NUMBER, TEXT, sheet_rows
 
 # The names that depots give the sheet of reports and the sheet of fault types.
 FAULT_SHEET = "Evidencia poruch"
 FAULT_TYPE_SHEET = "Typy poruch"
+# How the depots write dates by hand, as in 14.3.2024.
+LOCAL_DATE_FORMAT = "d.M.yyyy"
 
 _STATUSES = OK, INCOMPLETE, UNREADABLE = "ok", "incomplete", "unreadable"
 ORIGINAL_TEXT = tuple(f"{name}_text" for name in FAULT_REPORTS)
@@ -33,11 +41,11 @@ def drop_incomplete(reports: DataFrame) -> DataFrame:
     return reports.where(F.isnotnull("eic") & F.isnotnull("fault_type"))
 
 
-def type_exported_reports(export: DataFrame) -> DataFrame:
+def type_exported_reports(export: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the first four columns of a text export and give each row a status, keeping the original text."""
     text = bind_columns(export, ORIGINAL_TEXT).select([F.col(name).cast("string") for name in ORIGINAL_TEXT])
     _, start, end, code = map(F.col, ORIGINAL_TEXT)
-    return _add_status(text, time_from_text(start), time_from_text(end), code_from_text(code))
+    return _add_status(text, time_from_text(start, date_format), time_from_text(end, date_format), code_from_text(code))
 
 
 def fault_sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -50,7 +58,7 @@ def fault_type_sheet_rows(workbooks: DataFrame) -> DataFrame:
     return sheet_rows(workbooks, FAULT_TYPE_SHEET, width=2)
 
 
-def type_workbook_reports(rows: DataFrame) -> DataFrame:
+def type_workbook_reports(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type and check :func:`fault_sheet_rows`, whose times and codes may be numbers or text.
 
     The row that stands for a file itself passes through with its ``problem`` and without a status.
@@ -58,7 +66,7 @@ def type_workbook_reports(rows: DataFrame) -> DataFrame:
     cells = [F.col("cells")[place] for place in range(len(FAULT_REPORTS))]
     text = rows.withColumns({name: cell["content"] for name, cell in zip(ORIGINAL_TEXT, cells, strict=True)})
     _, start, end, code = cells
-    typed = _add_status(text, _cell_time(start), _cell_time(end), _cell_code(code))
+    typed = _add_status(text, _cell_time(start, date_format), _cell_time(end, date_format), _cell_code(code))
     return typed.withColumn("status", F.when(F.isnotnull("sheet_row"), F.col("status"))).drop(*_RAW_CELLS)
 
 
@@ -94,6 +102,14 @@ def unreadable_reports(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("status") == UNREADABLE).drop("status", "problem", *FAULT_REPORTS)
 
 
+def report_register(typed: DataFrame, sources: Sequence[str], date_format: str) -> DataFrame:
+    """The distinct usable reports, with their rows from each ``source`` and those written with a local date."""
+    _, start, end, _ = (local_date_as_iso(F.col(name), date_format) for name in ORIGINAL_TEXT)
+    usable = typed.where(F.col("status") == OK).withColumn("is_local", start.isNotNull() | end.isNotNull())
+    counts = [F.count_if(F.col("source") == source).alias(f"n_{source}") for source in sources]
+    return usable.groupBy(*FAULT_REPORTS).agg(*counts, F.count_if("is_local").alias("n_local"))
+
+
 def _add_status(text: DataFrame, start: Column, end: Column, code: Column) -> DataFrame:
     eic, start_text, end_text, code_text = (blank_to_null(F.col(name)) for name in ORIGINAL_TEXT)
     typed = text.withColumns({"eic": eic, "fault_start": start, "fault_end": end, "fault_type": code})
@@ -106,9 +122,10 @@ def _add_status(text: DataFrame, start: Column, end: Column, code: Column) -> Da
     return typed.withColumn("status", status)
 
 
-def _cell_time(cell: Column) -> Column:
+def _cell_time(cell: Column, date_format: str | None) -> Column:
     from_number = time_from_date_number(cell["content"].try_cast("double"), F.col("counts_from_1904"))
-    return F.when(cell["kind"] == NUMBER, from_number).when(cell["kind"] == TEXT, time_from_text(cell["content"]))
+    from_text = time_from_text(cell["content"], date_format)
+    return F.when(cell["kind"] == NUMBER, from_number).when(cell["kind"] == TEXT, from_text)
 
 
 def _cell_code(cell: Column) -> Column:
