@@ -20,7 +20,21 @@ def test_a_job_stores_its_result_beside_its_own_tables(spark, tiny_data, tmp_pat
     result = cli.run_job(spark, "index_labels", tiny_data, str(tmp_path))
     outputs = OutputFolder(spark, str(tmp_path))
     assert rows(outputs.table("results/index_labels").read()) == rows(result)
-    assert outputs.table("class_list").exists()
+    classes = result.groupBy("target_multiclass", "target_multiclass_index").count()
+    listed = outputs.table("class_list").read().select("label", "label_index", "n_days")
+    assert sorted(rows(listed)) == sorted(rows(classes))
+
+
+@pytest.mark.parametrize("unit", ["reading", "sample", "daily"])
+def test_class_reports_are_in_class_order(spark, awkward_data, unit):
+    classes = [row[:2] for row in rows(cli.run_job(spark, f"{unit}_class_distribution", awkward_data))]
+    assert classes == sorted(classes) and len(classes) > 3
+
+
+def test_a_report_is_printed_whole_and_a_large_table_is_previewed(spark, capsys):
+    for size, shown in ((60, 60), (5000, 20)):
+        cli.show(spark.range(size).selectExpr("'cell' AS text"))
+        assert capsys.readouterr().out.count("cell") == shown
 
 
 def test_the_readme_names_every_job():

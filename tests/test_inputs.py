@@ -74,10 +74,11 @@ def test_strict_conversion_names_the_time_it_refuses(spark, tmp_path):
 def test_copy_and_quarantine_share_out_the_delivery(spark, tmp_path):
     write_delivery(tmp_path)
     copy = ingest.prepare_readings_copy(spark, str(tmp_path), str(tmp_path / "out"))
-    quarantine = OutputFolder(spark, str(tmp_path / "out")).table("quarantined_readings").read()
+    prepared, quarantine = ingest.read_converted_delivery(OutputFolder(spark, str(tmp_path / "out")))
+    assert rows(prepared) == rows(copy)
     assert [row["t_utc"] for row in records(copy)] == [at("2023-11-14 22:13:20.123456"), None]
-    assert [row["t_utc"] for row in records(quarantine)] == TIMES[1:3]
-    stored = pq.ParquetFile(next((tmp_path / "out" / "prepared_readings").rglob("*.parquet")))
+    assert rows(quarantine) == [("A", 1, time, *[1.0] * 6) for time in TIMES[1:3]]
+    stored = pq.ParquetFile(next(tmp_path.glob(f"out/{ingest.DELIVERY_TABLE}/*/lossy=false/*.parquet")))
     assert stored.schema_arrow.field("t_utc").type == pa.timestamp("us", "UTC")
     assert stored.metadata.row_group(0).column(0).compression == "SNAPPY"
 
@@ -92,7 +93,7 @@ def test_a_second_run_rewrites_nothing(spark, tmp_path):
 
 def test_an_unfinished_copy_is_not_reused(spark, tmp_path):
     write_delivery(tmp_path)
-    unfinished = tmp_path / "out" / "prepared_readings" / "00000001-snapshot-ffffffff"
+    unfinished = tmp_path / "out" / ingest.DELIVERY_TABLE / "00000001-snapshot-ffffffff"
     unfinished.mkdir(parents=True)
     pq.write_table(arrow_table(MEASUREMENTS, [reading("LEFT OVER", None)]), unfinished / "part-0.parquet")
     for _ in range(2):

@@ -9,6 +9,8 @@ from voltsift.plans import (
     cleaning_sql,
     daily,
     daily_sql,
+    diagnosis,
+    diagnosis_sql,
     evaluation,
     evaluation_sql,
     features,
@@ -29,6 +31,7 @@ STATEMENTS = {
     ingest.read_measurements: ingest_sql.READINGS_WITHOUT_DEVICE,
     ingest.truncate_nanosecond_times: ingest_sql.TRUNCATED_DELIVERY,
     ingest.prepare_readings_copy: ingest_sql.LOSSLESS_DELIVERY,
+    ingest.admit_raw_delivery: ingest_sql.DELIVERY_RECEIPT,
     ingest.coerce_fault_sheet: ingest_sql.TYPED_FAULT_SHEET,
     labeling.time_bounds: labeling_sql.TIME_BOUNDS,
     labeling.resolve_intervals: labeling_sql.FAULT_INTERVALS,
@@ -53,6 +56,7 @@ STATEMENTS = {
     daily.daily_statistics: daily_sql.DAY_STATISTICS,
     daily.daily_labels: daily_sql.DAY_LABELS,
     daily.daily_class_distribution: daily_sql.COMPLETE_DAYS_PER_CLASS,
+    daily.class_attrition_report: daily_sql.CLASS_ATTRITION,
     daily.daily_profiles_exact: daily_sql.EXACT_DAY_PROFILES,
     daily.skipped_days_by_class: daily_sql.FLAT_DAYS_PER_CLASS,
     updates.refresh_daily_statistics: updates_sql.MERGED_DAY_STATISTICS,
@@ -69,6 +73,7 @@ STATEMENTS = {
     evaluation.rank_models: evaluation_sql.MODEL_RANKS,
     evaluation.best_model_confusion: evaluation_sql.WINNERS_CONFUSION,
     evaluation.accuracy_by_meter: evaluation_sql.ACCURACY_PER_METER,
+    diagnosis.delivery_drift: diagnosis_sql.CHANNEL_DRIFT,
     readings.stream_prepare_readings: results_sql.DATED_DELIVERY,
     readings.stream_label_measurements: labeling_sql.LABELLED_READINGS,
     days.stream_daily_profiles: results_sql.DELIVERY_DAY_FEATURES,
@@ -81,7 +86,11 @@ JOINING_JOBS = [
     labeling.fault_log_audit,
     labeling.fault_coverage,
     labeling.fault_type_summary,
+    labeling.reading_class_distribution,
+    profiling.channel_profile_by_class,
+    cleaning.cleaning_impact,
     daily.daily_labels,
+    daily.class_attrition_report,
     updates.refresh_daily_statistics,
     updates.relabel_after_late_reports,
     features.index_labels,

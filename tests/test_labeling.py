@@ -1,15 +1,17 @@
 """Intervals and labels, by hand-worked cases and against a brute-force loop."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import at, frame, reading, report
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from voltsift.operators import intervals, pairing, range_join
 from voltsift.operators.daily import roll_up
-from voltsift.operators.labeling import fault_stretches, fault_timeline, label_days, label_readings
+from voltsift.operators.labeling import count_by_label, fault_stretches, fault_timeline, label_days, label_readings
 from voltsift.plans import labeling_sql
 from voltsift.schema import FAULT_REPORTS, MEASUREMENTS
 from voltsift.sources.inputs import InputFolder
@@ -106,7 +108,7 @@ def test_any_number_of_overlapping_and_touching_reports_is_one_stretch(spark):
 
 def test_a_fault_over_millennia_fills_each_lane_once(spark):
     reports = frame(spark, FAULT_REPORTS, [report("A", "0001-01-01", "9998-12-31", 1)])
-    keys = rows(fault_timeline(reports).rows.select("_key"))
+    keys = rows(fault_timeline(reports, for_days=True).rows.select("_key"))
     assert len(keys) == len(set(keys)) == range_join.LANES
 
 
@@ -128,7 +130,7 @@ def test_readings_and_days_against_brute_force(spark, either_join, origin):
     readings = frame(spark, MEASUREMENTS, [reading(*point) for point in points])
     log = frame(spark, FAULT_REPORTS, reports)
     timeline = fault_timeline(log)
-    assert range_join.busiest_meters(fault_stretches(log)) == ["A"]
+    assert timeline.rows.where("_meter = 'A'").select("_key").distinct().count() >= range_join.LANES
 
     expected = [(*point, covering_codes(reports, *point)) for point in points]
     assert sorted(rows(label_readings(readings, timeline).select("eic", "t_utc", "fault_types"))) == sorted(expected)
@@ -138,3 +140,25 @@ def test_readings_and_days_against_brute_force(spark, either_join, origin):
         by_day.setdefault((eic, instant.date()), set()).update(codes)
     days = label_days(roll_up(readings), timeline).select("eic", "day", "fault_types")
     assert sorted(rows(days)) == sorted((*key, sorted(codes)) for key, codes in by_day.items())
+
+    counted = rows(count_by_label(readings, timeline, {"n": F.count("*")}, ["eic", "fault_types"]))
+    assert {(eic, *codes): n for eic, codes, n in counted} == Counter((eic, *codes) for eic, _, codes in expected)
+
+
+def test_every_crowded_meter_gets_its_lanes_however_many_there_are(spark):
+    times = "timestamp_seconds(id div 1200 * 2 * 86400)"
+    reports = spark.range(1200 * 30).selectExpr("string(id % 1200)", times, times, "1L").toDF(*FAULT_REPORTS)
+    timeline = fault_timeline(reports.union(frame(spark, FAULT_REPORTS, [report("QUIET", None, None, 1)])))
+    lanes = timeline.rows.groupBy("_meter").agg(F.count_distinct("_key").alias("lanes"))
+    assert dict(rows(lanes.groupBy("lanes").count())) == {range_join.LANES: 1200, 1: 1}
+    two_days = "timestamp_seconds((40 + id div 1200) * 86400) AS t_utc"
+    readings = spark.range(2400).selectExpr("string(id % 1200) AS eic", two_days)
+    assert label_readings(readings, timeline).where("target_binary = 1").count() == 1200
+    pairs = pairing.interval_join(readings, reports, hot_above=0)
+    assert dict(rows(pairs.groupBy("fault_type").count())) == {1: 1200, None: 1200}
+
+
+def test_a_hundredfold_fault_log_is_still_broadcast(spark, medium_data):
+    reports = InputFolder(spark, medium_data).fault_log()
+    copies = reports.withColumn("copy", F.explode(F.sequence(F.lit(100), F.lit(199))))
+    assert fault_timeline(copies.withColumn("eic", F.concat("eic", "copy"))).is_broadcast

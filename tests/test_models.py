@@ -1,6 +1,10 @@
 """Fitting and scoring, above all on degenerate training sets."""
 
+import json
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,16 +13,33 @@ from pyspark.sql import functions as F
 
 from tests.building import NAN, frame
 from tests.comparing import assert_same_rows, records, rows, run_sql
+from tests.fit_with_cores import importances_and_predictions
 from voltsift.operators import models
-from voltsift.operators.comparison import Task, compare_classifiers, multiclass_task
+from voltsift.operators.comparison import Task, binary_task, compare_classifiers, multiclass_task
+from voltsift.operators.cross_validation import rank_suspects, score_out_of_fold
 from voltsift.operators.features import numeric_features
 from voltsift.operators.models import Target
-from voltsift.plans import features_sql, study
+from voltsift.plans import diagnosis, features, features_sql, study
 from voltsift.plans import models as jobs
 from voltsift.schema import LABELLED_DAYS
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
+LOGISTIC = {"maxIter": 50, "regParam": 0.0, "fitIntercept": True, "standardization": True}
+FOREST = {"numTrees": 100, "maxDepth": 8, "seed": 42, "impurity": "gini", "bootstrap": True}
+SETTINGS = {
+    jobs.binary_logistic: {**LOGISTIC, "family": "binomial"},
+    jobs.binary_forest: FOREST,
+    jobs.binary_gbt: {"maxIter": 50, "maxDepth": 5, "stepSize": 0.1, "seed": 42, "lossType": "logistic"},
+    jobs.multiclass_logistic: {**LOGISTIC, "family": "multinomial"},
+    jobs.multiclass_forest: FOREST,
+    jobs.multiclass_tree: {"maxDepth": 8, "seed": 42, "impurity": "gini"},
+    jobs.binary_logistic_coefficients: {**LOGISTIC, "family": "binomial"},
+    jobs.score_new_days: FOREST,
+    diagnosis.find_unreported_faults: FOREST,
+    features.binary_importance: {**FOREST, "numTrees": 80, "maxDepth": 5},
+}
+
 
 def toy_days(spark, content):
     """Days with the single feature ``x``, from pairs of class and value."""
@@ -60,6 +81,48 @@ def test_a_model_does_not_depend_on_the_layout_of_its_input(spark, small_data):
     assert first == pytest.approx(second)
 
 
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, medium_data):
+    cores = "2" if spark.sparkContext.defaultParallelism > 2 else "8"
+    command = [sys.executable, "-m", "tests.fit_with_cores", cores, medium_data]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE) as other_cluster:
+        here = importances_and_predictions(spark, medium_data)
+        there = json.loads(other_cluster.stdout.read().splitlines()[-1])
+    for (importances, predictions), (other_importances, other_predictions) in zip(here, there, strict=True):
+        assert importances == pytest.approx(other_importances, rel=1e-9) and predictions == other_predictions
+
+
+@pytest.mark.parametrize("job", SETTINGS)
+def test_each_job_asks_for_its_documented_model(spark, tiny_data, monkeypatch, job):
+    def refuse(_training, classifier):
+        raise InterruptedError({name: classifier.getOrDefault(name) for name in SETTINGS[job]})
+
+    monkeypatch.setattr(models.TrainingSet, "fit", refuse)
+    with pytest.raises(InterruptedError) as asked:
+        job(spark, tiny_data)
+    assert asked.value.args == (SETTINGS[job],)
+
+
+def test_the_studies_enter_the_same_six_models(spark):
+    tasks = binary_task(), multiclass_task(toy_days(spark, [("0", 0.0)]))
+    entrants = [classifier for task in tasks for classifier in task.classifiers.values()]
+    for classifier, expected in zip(entrants, list(SETTINGS.values())[:6], strict=True):
+        assert {name: classifier.getOrDefault(name) for name in expected} == expected
+
+
+def test_the_number_of_classes_can_be_raised(spark):
+    days = toy_days(spark, [("0", 0.0), ("1", 0.0), ("2", 0.0)])
+    with pytest.raises(ValueError, match="max_classes"):
+        multiclass_task(days, max_classes=2)
+    assert multiclass_task(days, max_classes=3).target.classes == ["0", "1", "2"]
+
+
+def test_a_point_without_other_usable_points_is_not_scored(spark):
+    days = toy_days(spark, [("1", 1.0), ("0", NAN)])
+    scored = rank_suspects(score_out_of_fold(days, models.decision_tree(), folds=2))
+    found = rows(scored.select("eic", "skipped", "probability", "inspection_rank"))
+    assert sorted(found) == [("M0", False, None, None), ("M1", True, None, None)]
+
+
 def test_a_class_that_training_lacks_is_still_scored(spark):
     days = toy_days(spark, [("0", 0.0), ("0", 0.1), ("1", 1.0), ("1", 1.1), ("1+2", 2.0), ("1", NAN), ("1", None)])
     model = models.fit_model(days.where("x < 2"), Target.fault_combination(days), ["x"], models.decision_tree())

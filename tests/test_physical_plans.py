@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, report
 from voltsift.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
-from voltsift.operators.labeling import fault_timeline, label_readings
+from voltsift.operators.labeling import fault_timeline, label_readings, label_subtotals
 from voltsift.operators.sampling import stratified_sample
 from voltsift.plans import cleaning, daily, evaluation, features, labeling, profiling
 from voltsift.schema import FAULT_REPORTS
 from voltsift.session import overridden
 
-# The most shuffles that each job's main pass may have; none of them moves readings.
+# The most shuffles that each job's main pass may have; none of them moves readings. Ordering a report is one.
 SHUFFLES = {
     labeling.label_measurements: 0,
     labeling.interval_join: 0,
-    labeling.reading_class_distribution: 1,
+    labeling.reading_class_distribution: 2,
     cleaning.clean_measurements: 0,
     cleaning.cleaning_impact: 1,
     profiling.first_readings: 0,
@@ -86,3 +86,13 @@ def test_a_hot_meter_is_split_when_the_timeline_cannot_be_broadcast(spark, hot_m
         labelled = label_readings(readings, fault_timeline(frame(spark, FAULT_REPORTS, [report("HOT", None, None, 1)])))
         assert len(labelled.toArrow()) == 60_000
     assert "SortMergeJoin(skew=true)" in plan_of(labelled)
+
+
+def test_only_the_readings_of_start_days_meet_a_timeline_that_cannot_be_broadcast(spark):
+    readings = spark.range(10 * 144).selectExpr("'A' AS eic", "timestamp_seconds(id * 600) AS t_utc")
+    reports = [report("A", "1970-01-03 12:00", "1970-01-05", 1), report("A", "1970-01-08", None, 2)]
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        parts = label_subtotals(readings, fault_timeline(frame(spark, FAULT_REPORTS, reports)), {"n": F.count("*")})
+        assert len(parts.toArrow()) == 9 + 144
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_count", plan_of(parts))
+    assert dict(parts.groupBy("target_multiclass").sum("n").collect()) == {"0": 648, "1": 360, "2": 432}

@@ -3,17 +3,20 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import frame, reading, write_part
+from tests.building import arrow_table, day_of_readings, frame, reading, write_part
 from tests.comparing import assert_matches_sql, records, rows
 from voltsift.functions.draws import integer_draw
 from voltsift.operators import sampling
 from voltsift.plans import features, labeling, labeling_sql
+from voltsift.plans.ingest import store_prepared_copy
 from voltsift.schema import FAULT_REPORTS, MEASUREMENTS
 from voltsift.session import overridden
+from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
 
@@ -48,6 +51,30 @@ def test_exact_repeats_are_drawn_independently(spark, tmp_path):
     assert 400 < labeling.stratified_sample(spark, str(tmp_path)).count() < 600
 
 
+def test_devices_in_partition_folders_are_drawn_independently(spark, tmp_path):
+    day = arrow_table(MEASUREMENTS, day_of_readings("POOL", "2024-01-01", [1.0] * 144))
+    for device in range(64):
+        folder = tmp_path / "meter_readings.parquet" / f"elektromer={device}"
+        folder.mkdir(parents=True)
+        pq.write_table(day, folder / "part-0.parquet")
+    write_part(tmp_path, "fault_log", FAULT_REPORTS, [])
+    kept = Counter(row["t_utc"] for row in records(labeling.stratified_sample(spark, str(tmp_path))))
+    assert max(kept.values()) < 20 and abs(kept.total() - 64 * 14.4) <= 2 * math.sqrt(64 * 144) + 5
+
+
+def test_every_copy_of_a_delivery_carries_the_same_sample(spark, awkward_data):
+    raw = InputFolder(spark, awkward_data).raw_readings()
+    first, second = (store_prepared_copy(raw, OutputFolder(spark)).where("in_sample") for _ in range(2))
+    assert Counter(map(str, rows(first))) == Counter(map(str, rows(second))) != Counter()
+
+
+def test_the_number_of_strata_can_be_raised(spark):
+    table = spark.range(15).selectExpr("id", "id % 3 AS class")
+    with pytest.raises(ValueError, match="max_groups"):
+        sampling.stratified_split(table, ["id"], "class", max_groups=2)
+    assert sampling.stratified_split(table, ["id"], "class", max_groups=3).where("is_train").count() == 12
+
+
 def test_classes_can_have_their_own_fractions(spark):
     table = spark.range(9000).selectExpr("id", "id % 3 AS class")
     kept = dict(sampling.stratified_sample(table, ["id"], {0: 0.1, 1: 1.0}, "class").groupBy("class").count().collect())

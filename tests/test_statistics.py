@@ -100,7 +100,7 @@ def test_pooled_days_equal_one_roll_up_of_all_readings(spark):
         return daily.roll_up(frame(spark, MEASUREMENTS, readings), aggregates).drop("last_time")
 
     pooled = daily.pool_days(rolled(0).union(rolled(1)), ["u1_norm"])
-    assert_same_rows(rows(pooled.drop("n_parts")), rows(rolled(0, 1)))
+    assert_same_rows(rows(pooled), rows(rolled(0, 1)))
 
 
 def test_daily_profiles_describe_the_cleaned_readings(spark, awkward_data, tmp_path):

@@ -7,11 +7,15 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
-from tests.comparing import records, rows, run_sql
+from tests.comparing import assert_same_rows, records, rows, run_sql
 from voltsift.cli import run_job
+from voltsift.operators.cleaning import fit_limits
+from voltsift.operators.daily import daily_profiles
 from voltsift.operators.features import numeric_features
+from voltsift.operators.labeling import fault_timeline
+from voltsift.operators.profiling import describe_channels
 from voltsift.operators.sampling import stratified_split
-from voltsift.plans import daily_sql, features_sql, study
+from voltsift.plans import daily_sql, diagnosis, features_sql, ingest, study
 from voltsift.plans import models as jobs
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.model_store import ModelStore
@@ -21,7 +25,12 @@ MODELS = {
     "binary": {"logistic_regression", "random_forest", "gradient_boosted_trees"},
     "multiclass": {"logistic_regression", "random_forest", "decision_tree"},
 }
-STUDIES_FROM_READINGS = (study.binary_fault_study, study.multiclass_fault_study, study.fault_study_end_to_end)
+STUDIES_FROM_READINGS = (
+    study.binary_fault_study,
+    study.multiclass_fault_study,
+    study.fault_study_end_to_end,
+    diagnosis.diagnose_new_delivery,
+)
 
 
 class Run(NamedTuple):
@@ -49,6 +58,14 @@ def matthews(pairs):
     return np.sum(true * predicted) / np.sqrt(np.sum(true**2) * np.sum(predicted**2))
 
 
+def weighted_precision_and_f1(pairs):
+    true, predicted = (Counter(side) for side in zip(*pairs))
+    right = Counter(label for label, verdict in pairs if label == verdict)
+    precision = sum(true[label] * n / predicted[label] for label, n in right.items())
+    f1 = sum(true[label] * 2 * n / (true[label] + predicted[label]) for label, n in right.items())
+    return precision / len(pairs), f1 / len(pairs)
+
+
 def held_out(days, data_dir):
     """Checks what all held-out jobs share, and returns the scored days."""
     assert len(days) == len({(day["eic"], day["day"]) for day in days}) == len(run_sql("FROM day_archive", data_dir))
@@ -73,6 +90,7 @@ def check_leaderboard(entries, task, days, least_mcc):
         assert 0 < len(pairs) <= entry["n_test"]
         assert entry["accuracy"] == pytest.approx(np.mean([true == predicted for true, predicted in pairs]))
         assert entry["recall"] == pytest.approx(entry["accuracy"])
+        assert (entry["precision"], entry["f1"]) == pytest.approx(weighted_precision_and_f1(pairs))
         assert entry["mcc"] == pytest.approx(matthews(pairs)) and entry["mcc"] >= least_mcc
     assert truths[0] == truths[1] == truths[2]
 
@@ -113,6 +131,9 @@ def test_studies_from_stored_readings(runs, job, task, least_mcc):
     cells = records(outputs.table("winner_confusion").read())
     assert cells == [{"task": task, "model": winner["model"], **cell} for cell in winner["confusion"]]
     assert outputs.table("importances").read().where("selected").count() == 20
+    sizes = Counter(str(day[f"target_{task}"]) for day in records(outputs.table("daily_profiles").read()))
+    numbered = enumerate(sorted(sizes, key=lambda label: (-sizes[label] * (task == "multiclass"), label)))
+    assert_same_rows(rows(outputs.table("class_list").read()), [(task, label, index) for index, label in numbered])
 
 
 @pytest.mark.parametrize("job", [study.fault_study_end_to_end])
@@ -122,13 +143,15 @@ def test_the_study_from_raw_inputs_writes_every_report(runs, job):
     for task in MODELS:
         check_leaderboard([entry for entry in board if entry["task"] == task], task, tables["daily_profiles"], 0.3)
     assert set(tables) == {
-        *("prepared_readings", "quarantined_readings"),
-        *("workbook_fault_log", "quarantined_reports", "rejected_workbooks"),
+        *("converted_delivery", "workbook_fault_log", "quarantined_reports", "rejected_workbooks"),
         *("reading_classes", "sample_classes", "day_classes", "channel_profile", "cleaning_limits", "daily_profiles"),
-        *("training_correlations", "importances", "split_sizes", "leaderboard", "winner_confusion"),
+        *("training_correlations", "importances", "class_list", "split_sizes", "leaderboard", "winner_confusion"),
     }
     assert not any(table.isEmpty() for table in tables.values())
-    assert sum(row["n_readings"] for row in records(tables["reading_classes"])) == tables["prepared_readings"].count()
+    prepared, _ = ingest.read_converted_delivery(outputs)
+    assert sum(row["n_readings"] for row in records(tables["reading_classes"])) == prepared.count()
+    assert sum(n for _, n in rows(tables["sample_classes"])) == pytest.approx(prepared.count() / 10, rel=0.03)
+    assert_same_rows(rows(tables["channel_profile"]), rows(describe_channels(prepared)))
 
 
 @pytest.mark.parametrize("job", [study.training_day_correlations])
@@ -155,3 +178,41 @@ def test_new_days_are_scored_by_the_stored_forest(spark, runs, small_data, job):
     assert matthews(scored) >= 0.45
     model = ModelStore(spark, outputs.location(jobs.FOREST_FOLDER)).load()
     assert model.features == numeric_features(InputFolder(spark, small_data).day_archive())
+    stored, rescored = outputs.table("day_verdicts").read(), model.predict_fault(outputs.table("daily_profiles").read())
+    assert_same_rows(rows(stored), rows(rescored.select(*verdicts[0])))
+
+
+@pytest.mark.parametrize("job", [diagnosis.diagnose_new_delivery])
+def test_the_delivery_is_judged_by_the_stored_winners(spark, runs, medium_data, job):
+    verdicts, outputs = runs[job].result()
+    (prepared, _), reports = ingest.read_converted_delivery(outputs), outputs.table("workbook_fault_log").read()
+    days = daily_profiles(prepared, fault_timeline(reports), fit_limits(InputFolder(spark, medium_data).measurements()))
+    winners = dict(rows(outputs.table("leaderboard").read().where("rank = 1").select("task", "model")))
+    scores = {entry["task"]: entry for entry in records(outputs.table("delivery_scores").read())}
+    for task, least_mcc in (("binary", 0.45), ("multiclass", 0.3)):
+        assert {day[f"{task}_model"] for day in verdicts} == {winners[task]}
+        scored = ModelStore(spark, outputs.location(f"winners/{task}")).load().predict_class(days)
+        expected = rows(scored.select("eic", "day", f"target_{task}", "prediction"))
+        found = [(day["eic"], day["day"], day[f"target_{task}"], day[f"{task}_prediction"]) for day in verdicts]
+        assert sorted(tuple(map(str, row)) for row in found) == sorted(tuple(map(str, row)) for row in expected)
+        pairs = [row[2:] for row in found if row[3] is not None]
+        assert scores[task]["f1"] == pytest.approx(weighted_precision_and_f1(pairs)[1])
+        assert scores[task]["mcc"] == pytest.approx(matthews(pairs)) and scores[task]["mcc"] >= least_mcc
+
+
+@pytest.mark.parametrize("job", [diagnosis.find_unreported_faults])
+def test_every_day_is_scored_out_of_its_fold(runs, small_data, job):
+    days, outputs = runs[job].result()
+    assert len(days) == len(run_sql("FROM day_archive", small_data))
+    points = Counter(fold for _, fold in {(day["eic"], day["fold"]) for day in days})
+    assert points.total() == len({day["eic"] for day in days}) and np.ptp([points[fold] for fold in range(1, 6)]) <= 1
+    assert all(day["skipped"] == (day["probability"] is None) for day in days)
+    scored = [day for day in days if not day["skipped"]]
+    suspects = [day for day in scored if day["probability"] > 0.5 and not day["target_binary"]]
+    suspects.sort(key=lambda day: (-day["probability"], day["eic"], day["day"]))
+    assert [day["inspection_rank"] for day in suspects] == list(range(1, len(suspects) + 1))
+    assert records(outputs.table("inspection_list").read().orderBy("inspection_rank")) == suspects != []
+    assert matthews([(day["target_binary"], day["probability"] > 0.5) for day in scored]) >= 0.5
+    for fold in records(outputs.table("fold_scores").read()):
+        own = [(day["target_binary"], day["probability"] > 0.5) for day in scored if day["fold"] == fold["fold"]]
+        assert (fold["f1"], fold["mcc"]) == pytest.approx((weighted_precision_and_f1(own)[1], matthews(own)))

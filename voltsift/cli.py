@@ -6,23 +6,39 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltsift.plans import cleaning, daily, evaluation, features, ingest, labeling, models, profiling, study, updates
+from voltsift.plans import (
+    cleaning,
+    daily,
+    diagnosis,
+    evaluation,
+    features,
+    ingest,
+    labeling,
+    models,
+    profiling,
+    study,
+    updates,
+)
 from voltsift.session import session_builder
 from voltsift.sources.tables import OutputFolder
 from voltsift.streaming import days, monitors, readings
 
-_BATCH_MODULES = (ingest, labeling, profiling, cleaning, daily, updates, features, models, evaluation, study)
-_STREAM_MODULES = (readings, days, monitors)
+_BATCH_MODULES = (ingest, labeling, profiling, cleaning, daily, updates, features, models, evaluation, study, diagnosis)
+_MODULES = (*_BATCH_MODULES, readings, days, monitors)
 
+# A result with up to the first number of rows is a report, and is printed whole. A larger one is previewed.
+_REPORT_ROWS, _PREVIEW_ROWS = 1000, 20
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in (*_BATCH_MODULES, *_STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -30,26 +46,40 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_job(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    modules: Sequence[ModuleType] = _MODULES,
+) -> DataFrame:
     """Run a job. With ``output_dir``, its own tables go there and its result to ``results/<name>``."""
-    job = jobs()[name]
+    job = jobs(modules)[name]
     stores_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir=output_dir) if stores_tables else job(spark, data_dir)
     return OutputFolder(spark, output_dir).write(f"results/{name}", result) if output_dir else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    summaries = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+def show(result: DataFrame, rows: int | None = None) -> None:
+    """Print the first ``rows``; by default all of a report, and a preview of anything larger."""
+    first = result.limit((_REPORT_ROWS if rows is None else rows) + 1).toArrow()
+    shown = rows if rows is not None else len(first) if len(first) <= _REPORT_ROWS else _PREVIEW_ROWS
+    result.sparkSession.createDataFrame(first, result.schema).show(shown, truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    offered = jobs(modules)
+    summaries = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in offered.items())
     parser = argparse.ArgumentParser(
         prog="voltsift", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs listed below")
+    parser.add_argument("job", choices=offered, metavar="job", help="one of the jobs listed below")
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("--output", metavar="DIR", help="folder for the result and the job's other tables")
-    parser.add_argument("--show", metavar="N", type=int, default=20, help="rows of the result to print (default 20)")
+    parser.add_argument("--show", metavar="N", type=int, help="rows to print (default: a whole report, or else 20)")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("voltsift").setLevel(logging.INFO)
-    result = run_job(session_builder().getOrCreate(), options.job, options.data_dir, options.output)
-    result.show(options.show, truncate=40)
+    spark = session_builder().getOrCreate()
+    show(run_job(spark, options.job, options.data_dir, options.output, modules), options.show)

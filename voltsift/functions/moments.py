@@ -6,18 +6,34 @@ the mean they are accurate, and far cheaper than Spark's running moments. The fo
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What a summary must hold so that it can be pooled with others.
 POOLED_STATISTICS = ("avg", "max", "min", "skewness", "kurtosis", "count", "stddev")
 
+_POWERS = (1, 2, 3, 4)
+
 
-def statistics_around(column: str, pivot: float) -> dict[str, Column]:
-    """Aggregates that describe a column's non-null values, given a finite pivot such as their median."""
+def power_sums(column: str, pivot: float) -> dict[str, Column]:
+    """Aggregates ``<column>_<name>`` of a column's non-null values, given a finite pivot such as their median."""
     deviation = f"(`{column}` - double('{pivot!r}'))"
-    sums = [f"sum({' * '.join([deviation] * power)})" for power in (1, 2, 3, 4)]
-    return _from_sums(f"count(`{column}`)", f"min(`{column}`)", f"max(`{column}`)", f"avg(`{column}`)", sums)
+    sums = {f"power{power}": F.expr(f"sum({' * '.join([deviation] * power)})") for power in _POWERS}
+    plain = {"count": F.count(column), "sum": F.sum(column), "min": F.min(column), "max": F.max(column)}
+    return {f"{column}_{name}": aggregate for name, aggregate in (plain | sums).items()}
+
+
+def summed_statistics(column: str) -> dict[str, Column]:
+    """Aggregates that describe a column from rows of its :func:`power_sums`, all taken around the same pivot."""
+    n, sums = f"sum(`{column}_count`)", [f"sum(`{column}_power{power}`)" for power in _POWERS]
+    return _from_sums(n, f"min(`{column}_min`)", f"max(`{column}_max`)", f"try_divide(sum(`{column}_sum`), {n})", sums)
+
+
+def merged_sums(names: Iterable[str]) -> list[Column]:
+    """Aggregates that merge rows of counts, sums and extremes, such as :func:`power_sums`, under the same names."""
+    return [{"min": F.min, "max": F.max}.get(name.rpartition("_")[2], F.sum)(name).alias(name) for name in names]
 
 
 def pooled_statistics(prefix: str, pooled_mean: str) -> dict[str, Column]:

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltsift.functions.statistics import nan_to_null
-from voltsift.operators.profiling import describe_given_quartiles, per_channel, profile_quartiles
+from voltsift.operators.labeling import label_subtotals
+from voltsift.operators.profiling import per_channel, profile_quartiles
 from voltsift.operators.quantiles import Quantile, column_quantiles
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import CHANNELS
 from voltsift.session import small_frame
 
@@ -42,11 +44,16 @@ def fit_limits(
     return [_limits(channel, *values, fence_factor) for channel, values in found.items()]
 
 
-def fit_limits_and_describe(readings: DataFrame) -> tuple[list[ChannelLimits], DataFrame]:
-    """The default limits and the description of the uncleaned channels, sharing the scan for their quantiles."""
+def fit_limits_and_quartiles(readings: DataFrame) -> tuple[list[ChannelLimits], dict[str, list]]:
+    """The default limits and the quartiles for a description of the uncleaned channels, from the same scan."""
     found = _usable_quantiles(readings, CHANNELS, [*_limit_quantiles(exact=False), *profile_quartiles()])
     limits = [_limits(channel, *values[:3], FENCE_FACTOR) for channel, values in found.items()]
-    return limits, describe_given_quartiles(readings, {channel: values[3:] for channel, values in found.items()})
+    return limits, {channel: values[3:] for channel, values in found.items()}
+
+
+def fences(q1: float, q3: float, fence_factor: float = FENCE_FACTOR) -> tuple[float, float]:
+    """The values beyond which a reading is an outlier."""
+    return q1 - fence_factor * (q3 - q1), q3 + fence_factor * (q3 - q1)
 
 
 def fit_medians(readings: DataFrame, channels: Sequence[str] = CHANNELS, exact: bool = False) -> dict[str, float]:
@@ -75,21 +82,16 @@ def clean(readings: DataFrame, limits: Sequence[ChannelLimits]) -> DataFrame:
     return readings.withColumns({limit.attribute: F.coalesce(_clipped(limit), F.lit(limit.median)) for limit in limits})
 
 
-def cleaning_impact(readings: DataFrame, limits: Sequence[ChannelLimits], by: Sequence[str] = ()) -> DataFrame:
-    """Count per channel and group what cleaning would fill, clip or keep."""
-    fences = {limit.attribute: limit for limit in limits}
+def cleaning_impact(readings: DataFrame, limits: Sequence[ChannelLimits], timeline: IntervalLookup) -> DataFrame:
+    """Count per channel what cleaning would fill, clip or keep, among healthy and among faulty readings."""
+    outcomes = {limit.attribute: _outcomes(limit) for limit in limits}
+    counts = {f"{channel}_{name}": count for channel, own in outcomes.items() for name, count in own.items()}
+    subtotals = label_subtotals(readings, timeline, counts, ["target_binary"])
 
-    def outcomes(channel: str) -> dict[str, Column]:
-        value, limit = F.col(channel), fences[channel]
-        return {
-            "n_null": F.count_if(value.isNull()),
-            "n_nan": F.count_if(value.isNaN()),
-            "n_below": F.count_if(value < limit.lower),
-            "n_above": F.count_if(nan_to_null(channel) > limit.upper),
-            "n_kept": F.count_if(value.between(limit.lower, limit.upper)),
-        }
+    def totals(channel: str) -> dict[str, Column]:
+        return {name: F.sum(f"{channel}_{name}") for name in outcomes[channel]}
 
-    return per_channel(readings, outcomes, list(fences), by)
+    return per_channel(subtotals, totals, list(outcomes), ["target_binary"])
 
 
 def limits_to_frame(spark: SparkSession, limits: Sequence[ChannelLimits]) -> DataFrame:
@@ -114,10 +116,21 @@ def _limits(channel: str, q1: float, q3: float, middle: float, fence_factor: flo
     Clipping keeps the values in order and sends NaN to the top. The median of the clipped values is therefore the
     clipped median of the raw ones with NaN ranked last, and needs no pass of its own.
     """
-    lower, upper = q1 - fence_factor * (q3 - q1), q3 + fence_factor * (q3 - q1)
+    lower, upper = fences(q1, q3, fence_factor)
     return ChannelLimits(channel, q1, q3, lower, upper, max(middle, lower) if middle <= upper else upper)
 
 
+def _outcomes(limit: ChannelLimits) -> dict[str, Column]:
+    value = F.col(limit.attribute)
+    return {
+        "n_null": F.count_if(value.isNull()),
+        "n_nan": F.count_if(value.isNaN()),
+        "n_below": F.count_if(value < limit.lower),
+        "n_above": F.count_if(nan_to_null(limit.attribute) > limit.upper),
+        "n_kept": F.count_if(value.between(limit.lower, limit.upper)),
+    }
+
+
 def _clipped(limit: ChannelLimits) -> Column:
     value = F.col(limit.attribute)
     return F.when(value < limit.lower, limit.lower).when(value > limit.upper, limit.upper).otherwise(value)

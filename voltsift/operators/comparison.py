@@ -15,7 +15,7 @@ from voltsift.operators import models
 from voltsift.operators.evaluation import CELL, SCORES, confusion_counts, model_scores, rank_models
 from voltsift.operators.features import SELECTED_FEATURES, importance_report, lacks_features, numeric_features
 from voltsift.operators.joins import stack
-from voltsift.operators.models import Target, TrainingSet
+from voltsift.operators.models import MAX_CLASSES, DayModel, Target, TrainingSet
 from voltsift.session import materialize, run_together, small_frame
 
 
@@ -29,11 +29,16 @@ class Task:
 
 
 class Comparison(NamedTuple):
-    """The tables that a comparison yields, each with a ``task`` column."""
+    """The tables that a comparison yields, each with a ``task`` column, and the fitted models by task and name."""
 
     leaderboard: DataFrame
     importances: DataFrame
     split_sizes: DataFrame
+    class_list: DataFrame
+    models: Mapping[tuple[str, str], DayModel]
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: table for name, table in self._asdict().items() if name != "models"}
 
 
 def binary_task() -> Task:
@@ -46,14 +51,14 @@ def binary_task() -> Task:
     return Task("binary", Target.any_fault(), classifiers)
 
 
-def multiclass_task(days: DataFrame) -> Task:
+def multiclass_task(days: DataFrame, max_classes: int = MAX_CLASSES) -> Task:
     """Three classifiers of a day's fault combination. The classes are numbered over all of ``days``."""
     classifiers = {
         "logistic_regression": models.logistic_regression("multinomial"),
         "random_forest": models.random_forest(),
         "decision_tree": models.decision_tree(),
     }
-    return Task("multiclass", Target.fault_combination(days), classifiers)
+    return Task("multiclass", Target.fault_combination(days, max_classes), classifiers)
 
 
 def select_features(split: DataFrame, tasks: Sequence[Task], n_features: int = SELECTED_FEATURES) -> DataFrame:
@@ -64,7 +69,8 @@ def select_features(split: DataFrame, tasks: Sequence[Task], n_features: int = S
 def compare_classifiers(split: DataFrame, tasks: Sequence[Task], n_features: int = SELECTED_FEATURES) -> Comparison:
     """Per task, select features and fit every classifier on the ``is_train`` days, then rank them on the others."""
     results = run_together(split.sparkSession, [partial(_run_task, split, task, n_features) for task in tasks])
-    return Comparison(*map(stack, *results))
+    tables = map(stack, *[result.tables().values() for result in results])
+    return Comparison(*tables, {entrant: model for result in results for entrant, model in result.models.items()})
 
 
 def winners_confusion(leaderboard: DataFrame) -> DataFrame:
@@ -82,27 +88,32 @@ def _run_task(split: DataFrame, task: Task, n_features: int) -> Comparison:
     ranking = _ranking(split, task, n_features)
     selected = [row.attribute for row in ranking.where("selected").collect()]
     training, test = TrainingSet.build(split.where("is_train"), task.target, selected), split.where("NOT is_train")
-    entries = [partial(_test_confusion, training, test, *entry) for entry in task.classifiers.items()]
-    confusion = stack(*run_together(spark, entries))
+    entries = [partial(_fit_and_test, training, test, *entry) for entry in task.classifiers.items()]
+    fitted, confusions = zip(*run_together(spark, entries), strict=True)
+    numbered = [(task.name, label, index) for index, label in enumerate(task.target.classes)]
 
     is_train, skipped = F.col("is_train"), lacks_features(selected)
     sides = [is_train, ~is_train, is_train & skipped, ~is_train & skipped]
     n_train, n_test, *n_skipped = split.agg(*map(F.count_if, sides)).collect()[0]
     return Comparison(
-        _leaderboard(task, confusion, n_train, n_test),
+        _leaderboard(task, stack(*confusions), n_train, n_test),
         ranking,
         small_frame(
             spark,
             [(task.name, n_train, n_test, *n_skipped)],
             "task string, n_train bigint, n_test bigint, n_train_skipped bigint, n_test_skipped bigint",
         ),
+        small_frame(spark, numbered, "task string, label string, label_index int").coalesce(1),
+        {(task.name, name): model for name, model in zip(task.classifiers, fitted, strict=True)},
     )
 
 
-def _test_confusion(training: TrainingSet, test: DataFrame, name: str, classifier: Estimator) -> DataFrame:
-    predictions = training.fit(classifier).predict_class(test)
-    judged = predictions.withColumn("true_label", F.col(training.target.column).cast("string"))
-    return materialize(confusion_counts(judged).withColumn("model", F.lit(name)))
+def _fit_and_test(
+    training: TrainingSet, test: DataFrame, name: str, classifier: Estimator
+) -> tuple[DayModel, DataFrame]:
+    model = training.fit(classifier)
+    judged = model.predict_class(test).withColumn("true_label", F.col(training.target.column).cast("string"))
+    return model, materialize(confusion_counts(judged).withColumn("model", F.lit(name)))
 
 
 def _leaderboard(task: Task, confusion: DataFrame, n_train: int, n_test: int) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltsift.functions.times import next_midnight, utc_day
+from voltsift.functions.times import add_micros, micros_into_day, next_midnight, utc_day
 from voltsift.operators.daily import roll_up
 from voltsift.operators.fault_reports import drop_incomplete
 from voltsift.operators.intervals import unbounded_intervals
 from voltsift.operators.joins import as_lookup, stack
-from voltsift.operators.labeling import fault_timeline
+from voltsift.operators.labeling import count_by_label, fault_timeline
 from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import DAY_KEY, FAULT_REPORTS
 from voltsift.session import materialize
@@ -40,10 +40,10 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
     adds one running total to some daily totals.
     """
     faults = materialize(unbounded_intervals(reports.select(*FAULT_REPORTS).distinct()))
-    after_first_day = IntervalLookup(faults.withColumn("start_time", next_midnight("start_time")))
+    from_midnight = IntervalLookup(faults.withColumn("start_time", next_midnight(add_micros("start_time", -1))))
     days = roll_up(readings, {"first_time": F.min("t_utc")})
-    whole_days = after_first_day.join(days, "last_time", "inner")
-    starting = faults.where(F.col("fault_start") < F.col("end_time"))
+    whole_days = from_midnight.join(days, "last_time", "inner")
+    starting = faults.where((F.col("fault_start") < F.col("end_time")) & (micros_into_day("fault_start") > 0))
     first_days = starting.join(_day_tails(readings, starting).hint("merge"), ["eic", "fault_start"])
     return (
         stack(faults, first_days, whole_days)
@@ -59,13 +59,10 @@ def report_coverage(reports: DataFrame, readings: DataFrame) -> DataFrame:
 
 def fault_type_summary(reports: DataFrame, readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per fault type: its description, its reports, and the readings, days and metering points it covers."""
-    covered = fault_timeline(reports).join(readings, how="inner")
-    days = (
-        covered.select("eic", utc_day("t_utc").alias("day"), F.explode("fault_types").alias("fault_type"))
-        .groupBy("fault_type", *DAY_KEY)
-        .count()
-    )
-    meters = days.groupBy("fault_type", "eic").agg(F.sum("count").alias("readings"), F.count("*").alias("days"))
+    labelled = count_by_label(readings, fault_timeline(reports), {"n": F.count("*")}, [*DAY_KEY, "fault_types"])
+    by_type = labelled.withColumn("fault_type", F.explode("fault_types"))
+    days = by_type.groupBy("fault_type", *DAY_KEY).agg(F.sum("n").alias("n"))
+    meters = days.groupBy("fault_type", "eic").agg(F.sum("n").alias("readings"), F.count("*").alias("days"))
     reported = drop_incomplete(reports).select("fault_type", F.lit(True).alias("is_report"))
     described = catalog.where(F.isnotnull("fault_type")).select("fault_type", "description")
     return (
@@ -91,7 +88,10 @@ def _day_tails(readings: DataFrame, reports: DataFrame) -> DataFrame:
     start_days = starts.groupBy("eic", next_midnight("instant").alias("end_time")).agg(
         F.min("instant").alias("start_time"), F.max("instant").alias("last_start")
     )
-    in_a_tail = IntervalLookup(materialize(start_days)).join(readings, how="inner")
+    lookup = IntervalLookup(materialize(start_days))
+    if not lookup.is_broadcast:
+        readings = lookup.mark_start_days(readings, "on_start_day").where("on_start_day")
+    in_a_tail = lookup.join(readings, how="inner")
     instants = (
         stack(in_a_tail.select("eic", "t_utc", F.least("t_utc", "last_start").alias("instant")), starts)
         .groupBy("eic", "instant")

@@ -13,20 +13,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.functions.moments import pooled_statistics
+from voltsift.functions.moments import merged_sums, pooled_statistics
 from voltsift.functions.statistics import channel_statistics, is_missing
 from voltsift.functions.times import MICROS_PER_DAY, micros_into_day, quotient, utc_day
 from voltsift.operators.cleaning import ChannelLimits, clean
-from voltsift.operators.labeling import label_days
+from voltsift.operators.joins import stack
+from voltsift.operators.labeling import label_days, label_subtotals
+from voltsift.operators.ordering import with_place
 from voltsift.operators.range_join import IntervalLookup
-from voltsift.schema import CHANNELS, DAY_KEY, DAY_STATISTICS, READINGS_PER_DAY, statistic_columns
+from voltsift.schema import CHANNELS, DAY_KEY, DAY_STATISTICS, READINGS_PER_DAY, TARGETS, statistic_columns
+from voltsift.session import materialize
 
 _SLOTS_PER_WORD = 48
 
 
-def roll_up(readings: DataFrame, aggregates: Mapping[str, Column] | None = None) -> DataFrame:
-    """Per point and day: ``n_samples``, the ``last_time`` that labelling needs, and the given aggregates."""
-    return readings.groupBy("eic", utc_day("t_utc").alias("day")).agg(
+def roll_up(readings: DataFrame, aggregates: Mapping[str, Column] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Per point, day and ``by``: ``n_samples``, the ``last_time`` that labelling needs, and the given aggregates."""
+    return readings.groupBy("eic", utc_day("t_utc").alias("day"), *by).agg(
         F.count("*").alias("n_samples"),
         F.max("t_utc").alias("last_time"),
         *[aggregate.alias(name) for name, aggregate in (aggregates or {}).items()],
@@ -57,7 +60,7 @@ def has_flat_channel(channels: Sequence[str] = CHANNELS) -> Column:
 def day_features(
     readings: DataFrame, limits: Sequence[ChannelLimits], min_samples: int = READINGS_PER_DAY
 ) -> DataFrame:
-    """The statistics of the cleaned channels for each complete day of a table or a stream."""
+    """The statistics of the cleaned channels for each complete day."""
     channels = [limit.attribute for limit in limits]
     return complete_days(roll_up(clean(readings, limits), statistics(channels)), min_samples)
 
@@ -71,6 +74,24 @@ def daily_profiles(
     return labelled.select(*DAY_KEY, "n_samples", "target_binary", *columns, "target_multiclass")
 
 
+def class_attrition(readings: DataFrame, timeline: IntervalLookup, limits: Sequence[ChannelLimits]) -> DataFrame:
+    """Per class, in order: its readings, its days, the complete ones, and those of these without a flat channel."""
+    channels = [limit.attribute for limit in limits]
+    totals = {"n_samples": F.count("*"), "time_max": F.max("t_utc"), **statistics(channels, ["min", "max"])}
+    parts = materialize(label_subtotals(clean(readings, limits), timeline, totals, [*DAY_KEY, *TARGETS]))
+    days = parts.groupBy(*DAY_KEY).agg(*merged_sums(totals)).withColumnRenamed("time_max", "last_time")
+    stages = {"complete": is_complete(), "usable": is_complete() & ~has_flat_channel(channels)}
+    staged = label_days(days, timeline).withColumns(stages).select(*TARGETS, *stages)
+    classes = stack(parts.select(*TARGETS, "n_samples"), staged).groupBy(*TARGETS).agg(
+        F.zeroifnull(F.sum("n_samples")).alias("n_readings"),
+        F.count("complete").alias("n_days"),
+        F.count_if("complete").alias("n_complete_days"),
+        F.count_if("usable").alias("n_usable_days"),
+    )
+    numbered = with_place(classes, TARGETS, "position")
+    return numbered.select(F.col("position").cast("int"), *classes.columns).orderBy("position")
+
+
 def day_completeness(readings: DataFrame) -> DataFrame:
     """Rows against occupied ten-minute slots per day. Slots are bits of three words, so no distinct count is needed."""
     slot = quotient(micros_into_day("t_utc"), MICROS_PER_DAY // READINGS_PER_DAY).cast("int")
@@ -105,10 +126,10 @@ def meter_quality(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> Da
     )
 
 
-def pool_days(parts: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+def pool_days(parts: DataFrame, channels: Sequence[str] = CHANNELS, others: Sequence[Column] = ()) -> DataFrame:
     """Merge the few roll-ups that each day has in ``parts``, as if their readings had been rolled up together.
 
-    They need the ``POOLED_STATISTICS`` of each channel. ``n_parts`` tells how many a day had.
+    They need the ``POOLED_STATISTICS`` of each channel. ``others`` are further aggregates.
     """
     same_day = f"OVER (PARTITION BY {', '.join(DAY_KEY)})"
     means = {
@@ -121,4 +142,4 @@ def pool_days(parts: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame
         for name, aggregate in pooled_statistics(channel, f"{channel}_mean").items()
     ]
     by_day = parts.withColumns(means).groupBy(*DAY_KEY)
-    return by_day.agg(F.sum("n_samples").alias("n_samples"), *pooled, F.count("*").alias("n_parts"))
+    return by_day.agg(F.sum("n_samples").alias("n_samples"), *pooled, *others)

@@ -38,3 +38,27 @@ def convert_lossless(raw: DataFrame) -> DataFrame:
 def lossy_rows(raw: DataFrame) -> DataFrame:
     """The rows that :func:`convert_lossless` leaves out, unchanged."""
     return raw.where(_loses_digits())
+
+
+def convert_and_flag(raw: DataFrame) -> DataFrame:
+    """Every row, converted, for storing in one pass. A ``lossy`` row has no time, and keeps its own in ``t_nanos``."""
+    flagged = raw.withColumns({"t_nanos": F.when(_loses_digits(), F.col("t_utc")), "lossy": _loses_digits()})
+    return truncate_times(flagged.withColumn("t_utc", F.when(~F.col("lossy"), F.col("t_utc"))))
+
+
+def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From the rows of :func:`convert_and_flag`, those of :func:`convert_lossless` and of :func:`lossy_rows`."""
+    is_lossy = F.col("lossy").cast("boolean")
+    lossless, lossy = flagged.where(~is_lossy), flagged.where(is_lossy).withColumn("t_utc", F.col("t_nanos"))
+    return lossless.drop("t_nanos", "lossy"), lossy.drop("t_nanos", "lossy")
+
+
+def loss_by_device(raw: DataFrame) -> DataFrame:
+    """Per point and device: its rows, those that would lose digits, and the first and last such time."""
+    lossy_time = F.when(_loses_digits(), F.col("t_utc"))
+    return raw.groupBy("eic", "elektromer").agg(
+        F.count("*").alias("n_rows"),
+        F.count(lossy_time).alias("n_lossy"),
+        F.min(lossy_time).alias("first_lossy_nanos"),
+        F.max(lossy_time).alias("last_lossy_nanos"),
+    )

@@ -7,13 +7,15 @@ self-join ever touches the readings, and a timeline that can be broadcast spares
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltsift.functions.labels import HEALTHY, no_faults, targets
-from voltsift.functions.times import day_number
+from voltsift.functions.times import day_number, utc_day
 from voltsift.operators.intervals import unbounded_intervals
-from voltsift.operators.range_join import IntervalLookup, busiest_meters
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import TARGETS
 from voltsift.session import materialize
 
@@ -21,10 +23,10 @@ from voltsift.session import materialize
 def fault_timeline(reports: DataFrame, for_days: bool = False) -> IntervalLookup:
     """The labelled :func:`fault_stretches`, computed once and ready to be joined.
 
-    ``for_days`` skips the search for busy meters, which pays off only when single readings are labelled.
+    ``for_days`` skips fitting each meter's lanes, which pays off only when single readings are labelled.
     """
     stretches = materialize(fault_stretches(reports).withColumns(targets("fault_types")))
-    return IntervalLookup(stretches, () if for_days else busiest_meters(stretches))
+    return IntervalLookup(stretches, fit_lanes=not for_days)
 
 
 def fault_stretches(reports: DataFrame) -> DataFrame:
@@ -65,6 +67,39 @@ def label_days(days: DataFrame, timeline: IntervalLookup) -> DataFrame:
     return label_readings(days, timeline, "last_time")
 
 
+def label_spells(readings: DataFrame, timeline: IntervalLookup, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Roll readings up into *spells* that have one label throughout, and label those.
+
+    A label changes within a day only where a fault starts during it. Any other day of a point is one spell, which
+    combines on the map side, so only the readings of start days are shuffled, as one spell per instant.
+    """
+    marked = timeline.mark_start_days(readings, "_changes")
+    instant = F.when(F.col("_changes"), F.col("t_utc")).alias("_instant")
+    spells = marked.groupBy("eic", utc_day("t_utc").alias("day"), instant)
+    totals = spells.agg(F.max("t_utc").alias("last_time"), *[value.alias(name) for name, value in aggregates.items()])
+    return label_days(totals.drop("_instant"), timeline)
+
+
+def count_by_label(
+    readings: DataFrame, timeline: IntervalLookup, counts: Mapping[str, Column], by: Sequence[str] = TARGETS
+) -> DataFrame:
+    """Counts or sums over the readings, grouped ``by`` any of their labels, ``eic`` and ``day``."""
+    return label_subtotals(readings, timeline, counts, by).groupBy(*by).agg(*[F.sum(n).alias(n) for n in counts])
+
+
+def label_subtotals(
+    readings: DataFrame, timeline: IntervalLookup, aggregates: Mapping[str, Column], by: Sequence[str] = TARGETS
+) -> DataFrame:
+    """Aggregates over disjoint parts of the readings that agree in ``by``, for the caller to pool.
+
+    A broadcast timeline labels the readings where they lie. A larger one meets only their :func:`label_spells`.
+    """
+    if not timeline.is_broadcast:
+        return label_spells(readings, timeline, aggregates).select(*by, *aggregates)
+    labelled = label_readings(readings.withColumn("day", utc_day("t_utc")), timeline)
+    return labelled.groupBy(*by).agg(*[value.alias(name) for name, value in aggregates.items()])
+
+
 def add_late_faults(labelled_days: DataFrame, timeline: IntervalLookup) -> DataFrame:
     """Only those labelled days to which ``timeline`` adds a code, with their new labels. No reading is needed."""
     hit = timeline.join(labelled_days.withColumnRenamed("fault_types", "_known").drop(*TARGETS), "last_time", "inner")

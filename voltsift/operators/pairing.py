@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltsift.operators.intervals import INTERVAL, close_intervals, observed_period
 from voltsift.operators.joins import stack
 from voltsift.operators.labeling import fault_timeline
-from voltsift.operators.range_join import IntervalLookup, busiest_meters
+from voltsift.operators.range_join import Crowding, IntervalLookup
 from voltsift.session import materialize
 
 HOT_METER_REPORTS = 2_000
@@ -24,14 +24,16 @@ def interval_join(readings: DataFrame, reports: DataFrame, hot_above: int = HOT_
     therefore take an inner join, which splits on both, and get their uncovered readings from the merged timeline.
     """
     intervals = materialize(_observed_intervals(readings, reports))
-    if hot_meters := busiest_meters(intervals, hot_above):
-        is_hot = F.coalesce(F.col("eic").isin(hot_meters), F.lit(False))
-        hot_readings = readings.where(is_hot)
-        spread = hot_readings.repartition(readings.sparkSession.sparkContext.defaultParallelism)
+    if hot_meters := Crowding(intervals, [hot_above]):
+
+        def only(frame: DataFrame, hot: bool) -> DataFrame:
+            return hot_meters.graded(frame).where(F.col("_grade") == int(hot)).drop("_grade")
+
+        spread = only(readings, hot=True).repartition(readings.sparkSession.sparkContext.defaultParallelism)
         pairs = stack(
-            IntervalLookup(intervals.where(~is_hot)).join(readings.where(~is_hot)),
-            IntervalLookup(intervals.where(is_hot)).join(spread, how="inner"),
-            fault_timeline(reports.where(is_hot)).join(hot_readings, how="left_anti"),
+            IntervalLookup(only(intervals, hot=False)).join(only(readings, hot=False)),
+            IntervalLookup(only(intervals, hot=True)).join(spread, how="inner"),
+            fault_timeline(only(reports, hot=True)).join(only(readings, hot=True), how="left_anti"),
         )
     else:
         pairs = IntervalLookup(intervals).join(readings)

@@ -8,15 +8,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltsift.functions.moments import statistics_around
+from voltsift.functions.moments import pooled_statistics, power_sums, summed_statistics
 from voltsift.functions.statistics import channel_statistics, is_missing, nan_to_null
 from voltsift.functions.times import utc_day
+from voltsift.operators.joins import as_lookup
+from voltsift.operators.labeling import label_readings, label_spells
 from voltsift.operators.quantiles import Quantile, column_quantiles
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.schema import CHANNELS, TARGETS
+from voltsift.session import materialize
 
 PROFILE_RANK_ERROR = 0.0001
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_SUMMARY = {"n_valid": "count", "mean": "avg", "stddev": "stddev", "min_value": "min", "max_value": "max"}
 
 
 def per_channel(
@@ -42,7 +47,9 @@ def describe_channels(
     readings: DataFrame, channels: Sequence[str] = CHANNELS, rank_error: float = PROFILE_RANK_ERROR
 ) -> DataFrame:
     """Counts, moments, extremes and quartiles per channel. NaN is a value here, above every number."""
-    return describe_given_quartiles(readings, column_quantiles(readings, channels, profile_quartiles(rank_error)))
+    quartiles = column_quantiles(readings, channels, profile_quartiles(rank_error))
+    sums = readings.agg(*[value.alias(name) for name, value in description_sums(quartiles).items()])
+    return describe_from_sums(sums, quartiles)
 
 
 def profile_quartiles(rank_error: float = PROFILE_RANK_ERROR) -> list[Quantile]:
@@ -50,14 +57,22 @@ def profile_quartiles(rank_error: float = PROFILE_RANK_ERROR) -> list[Quantile]:
     return [Quantile(share, rank_error, with_nan=True) for share in _QUARTILES.values()]
 
 
-def describe_given_quartiles(readings: DataFrame, quartiles: Mapping[str, Sequence[float | None]]) -> DataFrame:
-    """The rest of :func:`describe_channels`, for channels whose :func:`profile_quartiles` are already known."""
+def description_sums(quartiles: Mapping[str, Sequence[float | None]]) -> dict[str, Column]:
+    """What a description needs besides the channels' :func:`profile_quartiles`, as aggregates for any scan."""
+    sums = {}
+    for channel, (_, median, _) in quartiles.items():
+        sums |= power_sums(channel, median if median and math.isfinite(median) else 0.0)
+        sums[f"{channel}_missing"] = F.count_if(is_missing(channel))
+    return sums
+
+
+def describe_from_sums(sums: DataFrame, quartiles: Mapping[str, Sequence[float | None]]) -> DataFrame:
+    """:func:`describe_channels` from any number of rows of :func:`description_sums`."""
 
     def description(channel: str) -> dict[str, Column]:
-        median = quartiles[channel][1]
-        statistics = statistics_around(channel, median if median and math.isfinite(median) else 0.0)
+        statistics = summed_statistics(channel)
         return {
-            "n_missing": F.count_if(is_missing(channel)),
+            "n_missing": F.sum(f"{channel}_missing"),
             "n_values": statistics["count"],
             "mean": statistics["avg"],
             "stddev": statistics["stddev"],
@@ -68,26 +83,33 @@ def describe_given_quartiles(readings: DataFrame, quartiles: Mapping[str, Sequen
             "kurtosis": statistics["kurtosis"],
         }
 
-    return per_channel(readings, description, list(quartiles))
+    return per_channel(sums, description, list(quartiles))
 
 
 def compare_channels(readings: DataFrame, by: Sequence[str], channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Level and spread of each channel's valid values in each group."""
 
     def summary(channel: str) -> dict[str, Column]:
-        statistics = channel_statistics(nan_to_null(channel))
-        return {
-            "n_missing": F.count("*") - statistics["count"],
-            "n_valid": statistics["count"],
-            "mean": statistics["avg"],
-            "stddev": statistics["stddev"],
-            "min_value": statistics["min"],
-            "max_value": statistics["max"],
-        }
+        return _level_and_spread(F.count("*"), channel_statistics(nan_to_null(channel)))
 
     return per_channel(readings, summary, channels, by)
 
 
+def compare_classes(readings: DataFrame, timeline: IntervalLookup, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """:func:`compare_channels` by fault combination. A timeline too large to broadcast meets only rolled-up spells."""
+    if timeline.is_broadcast:
+        return compare_channels(label_readings(readings, timeline), TARGETS, channels)
+    parts = {f"{c}_{name}": channel_statistics(nan_to_null(c))[name] for c in channels for name in _SUMMARY.values()}
+    spells = materialize(label_spells(readings, timeline, {"n": F.count("*"), **parts}).select(*TARGETS, "n", *parts))
+    means = [F.expr(f"try_divide(sum({c}_avg * {c}_count), sum({c}_count)) AS {c}_mean") for c in channels]
+    centred = spells.join(as_lookup(spells.groupBy(*TARGETS).agg(*means)), list(TARGETS))
+
+    def summary(channel: str) -> dict[str, Column]:
+        return _level_and_spread(F.sum("n"), pooled_statistics(channel, f"{channel}_mean"))
+
+    return per_channel(centred, summary, channels, TARGETS)
+
+
 def missing_by_day(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Missing values and the range of the others per UTC day and channel, for a table or a stream."""
 
@@ -105,3 +127,7 @@ def missing_by_day(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> D
 def first_rows(frame: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows with their ``rank``. Each task keeps only its own first ``n``; nothing is fully sorted."""
     return frame.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def _level_and_spread(n_rows: Column, statistics: Mapping[str, Column]) -> dict[str, Column]:
+    return {"n_missing": n_rows - statistics["count"], **{shown: statistics[name] for shown, name in _SUMMARY.items()}}

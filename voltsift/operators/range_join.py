@@ -1,64 +1,109 @@
 """The join of points in time to the intervals of their metering point that contain them.
 
 Spark has no range join, and a join on the metering point alone would test each reading against every interval of
-its point. So the calendar is cut into blocks of a few days, which are dealt in turn into a fixed number of *lanes*,
-and the join key is point and lane. A reading is in one lane. An interval is copied to the lanes of its blocks, which
-is never more than all lanes, be it years long or open-ended.
+its point. So the calendar is cut into blocks of a few days, which are dealt in turn into the point's *lanes*, and the
+join key is point and lane. A reading is in one lane. An interval is copied to the lanes of its blocks, which is never
+more than all lanes, be it years long or open-ended.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltsift.functions.times import MICROS_PER_DAY, add_micros, quotient
-from voltsift.operators.joins import broadcast_if_small
+from voltsift.functions.times import MICROS_PER_DAY, add_micros, day_number, micros_into_day, quotient
+from voltsift.operators.joins import KeyFilter, as_lookup, fits_broadcast
 
 DAYS_PER_BLOCK = 2
 LANES = 16
-BUSY_LANES = 1024
 
-_INTERVALS_PER_LANE = 8
-_MOST_BUSY_METERS = 1000
+# The lanes of a point with more than so many intervals. A point with fewer has one, and its intervals are not copied.
+LANES_ABOVE = {24: LANES, 256: 1024}
+
+_MOST_INLINED_METERS = 1000
+
+
+class Crowding:
+    """Grades every metering point by how many of the ``thresholds`` its number of intervals exceeds.
+
+    A few crowded points are written into the plan. Any greater number is looked up by a join.
+    """
+
+    def __init__(self, intervals: DataFrame, thresholds: Sequence[int]) -> None:
+        grade = sum((F.count("*") > threshold).cast("int") for threshold in thresholds)
+        crowded = intervals.groupBy(F.col("eic").alias("_crowded")).agg(grade.alias("_grade")).where("_grade > 0")
+        self._listed = crowded.take(_MOST_INLINED_METERS + 1)
+        self._table = as_lookup(crowded) if len(self._listed) > _MOST_INLINED_METERS else None
+
+    def __bool__(self) -> bool:
+        return bool(self._listed)
+
+    def graded(self, frame: DataFrame) -> DataFrame:
+        """``frame`` with the ``_grade`` of each row's point."""
+        if self._table is not None:
+            looked_up = frame.join(self._table, F.col("eic") == F.col("_crowded"), "left")
+            return looked_up.drop("_crowded").fillna(0, "_grade")
+        cases = [
+            F.when(F.col("eic").isin([meter for meter, own in self._listed if own == grade]), grade)
+            for grade in {grade for _, grade in self._listed}
+        ]
+        return frame.withColumn("_grade", F.coalesce(*cases, F.lit(0)))
 
 
 class IntervalLookup:
     """Stored rows of ``eic``, ``start_time``, ``end_time`` and anything else, laid out for joining.
 
-    ``busy_meters`` get far more lanes than others. That only changes the speed, never the result.
+    Every point gets ``LANES`` lanes, or with ``fit_lanes`` as many as it needs. That costs a scan of the intervals,
+    and keeps them small enough to broadcast for much longer. It never changes the result.
     """
 
-    def __init__(self, stored: DataFrame, busy_meters: Sequence[str] = ()) -> None:
-        self._lanes = F.when(F.col("eic").isin(*busy_meters), BUSY_LANES).otherwise(LANES) if busy_meters else LANES
+    def __init__(self, stored: DataFrame, fit_lanes: bool = False) -> None:
+        self._stored = stored.where("start_time < end_time")
+        self._crowding = Crowding(self._stored, list(LANES_ABOVE)) if fit_lanes else None
         first, last = _block(F.col("start_time")), _block(add_micros("end_time", -1))
-        blocks = F.explode(F.sequence(first, F.least(last, first + self._lanes - 1)))
-        copies = stored.where("start_time < end_time").withColumn("_block", blocks)
-        keyed = copies.withColumn("_key", self._key(F.col("_block"))).drop("_block")
-        self.rows = broadcast_if_small(keyed.withColumnRenamed("eic", "_meter"))
+        blocks = F.explode(F.sequence(first, F.least(last, first + F.col("_lanes") - 1)))
+        copies = self._with_lanes(self._stored).withColumn("_block", blocks)
+        keyed = copies.withColumn("_key", _key(F.col("_block"))).drop("_block", "_lanes")
+        self.is_broadcast = fits_broadcast(keyed)
+        self.rows = keyed.withColumnRenamed("eic", "_meter").hint("broadcast" if self.is_broadcast else "merge")
 
     def join(self, points: DataFrame, time_col: str = "t_utc", how: str = "left") -> DataFrame:
         """``points`` with the columns of each interval that starts at or before their time and ends after it."""
         time, meter = F.col(time_col), F.col("_meter")
         contains = [
-            self._key(_block(time)) == F.col("_key"),
+            _key(_block(time)) == F.col("_key"),
             time >= F.col("start_time"),
             time < F.col("end_time"),
             # Guards against equal hashes. Written as an equality, it would be drawn into the join key.
             F.col("eic").between(meter, meter),
         ]
-        return points.join(self.rows, contains, how).drop("_meter", "_key")
+        return self._with_lanes(points).join(self.rows, contains, how).drop("_meter", "_key", "_lanes")
+
+    def mark_start_days(self, readings: DataFrame, name: str) -> DataFrame:
+        """Add ``name``, without a shuffle. It holds on every day during which an interval starts, and on few others."""
+        return self._start_days.mark(readings, _day_key("t_utc"), name)
+
+    @cached_property
+    def _start_days(self) -> KeyFilter:
+        return KeyFilter(self._stored.where(micros_into_day("start_time") > 0), _day_key("start_time"))
+
+    def _with_lanes(self, frame: DataFrame) -> DataFrame:
+        if self._crowding is None:
+            return frame.withColumn("_lanes", F.lit(LANES))
+        lanes = F.lit([1, *LANES_ABOVE.values()])[F.col("_grade")]
+        return self._crowding.graded(frame).withColumn("_lanes", lanes).drop("_grade")
+
 
-    def _key(self, block: Column) -> Column:
-        """Meter and lane as one 64-bit hash, for which Spark has a much faster hash table and sort."""
-        return F.xxhash64("eic", F.pmod(block, F.lit(self._lanes)))
+def _key(block: Column) -> Column:
+    """Meter and lane as one 64-bit hash, for which Spark has a much faster hash table and sort."""
+    return F.xxhash64("eic", F.pmod(block, F.col("_lanes")))
 
 
-def busiest_meters(intervals: DataFrame, above: int = LANES * _INTERVALS_PER_LANE) -> list[str]:
-    """The metering points with the most intervals; by default those for which the usual lanes would be crowded."""
-    crowded = intervals.groupBy("eic").count().where(F.col("count") > above)
-    return [row.eic for row in crowded.orderBy(F.desc("count"), "eic").take(_MOST_BUSY_METERS)]
+def _day_key(time: str) -> Column:
+    return F.xxhash64("eic", day_number(time))
 
 
 def _block(time: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltsift.functions.draws import integer_draw, uniform_draw
-from voltsift.operators.quantiles import Quantile, group_quantiles
+from voltsift.operators.quantiles import MAX_GROUPS, Quantile, group_quantiles
 from voltsift.schema import DAY_KEY, TARGETS
 
 SEED = 42
@@ -37,9 +37,9 @@ def stratified_sample(
     return frame.where(in_any_class & is_sampled(keys, _per_class(by, fractions), seed))
 
 
-def sample_sizes(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = TARGETS) -> DataFrame:
-    """Per class, its rows and how many of them the default sample keeps, without drawing the sample itself."""
-    return frame.groupBy(*by).agg(F.count("*").alias("n_readings"), F.count_if(is_sampled(keys)).alias("n_sampled"))
+def sample_sizes(sampled: Column) -> dict[str, Column]:
+    """Aggregates for a group's readings and those of them in the sample, without drawing the sample itself."""
+    return {"n_readings": F.count("*"), "n_sampled": F.count_if(sampled)}
 
 
 def training_size(class_count: Column, train_fraction: float = TRAIN_FRACTION) -> Column:
@@ -53,18 +53,19 @@ def stratified_split(
     by: str = "target_binary",
     train_fraction: float = TRAIN_FRACTION,
     seed: int = SEED,
+    max_groups: int = MAX_GROUPS,
 ) -> DataFrame:
     """Add ``class_count`` and ``is_train``, which holds for exactly ``floor(train_fraction * class_count)`` rows.
 
     Each row draws a 64-bit number from its ``keys``, which must be unique. The test set of a class is whatever lies
     at or below the matching quantile of its draws, so rows are neither ranked nor shuffled. ``frame`` is scanned a
-    few times and should be stored.
+    few times and should be stored. Each class adds a case to the plan, so more than ``max_groups`` raise an error.
     """
     if not 0 < train_fraction < 1:
         raise ValueError("train_fraction must lie strictly between 0 and 1")
     draw = integer_draw(keys, seed)
     test_share = Quantile(1 - Decimal(str(train_fraction)))
-    classes = group_quantiles(frame.select(F.col(by).alias("group"), draw.alias("value")), [test_share])
+    classes = group_quantiles(frame.select(F.col(by).alias("group"), draw.alias("value")), [test_share], max_groups)
     class_count = _per_class(by, {label: found.size for label, found in classes.items()})
     last_test_draw = _per_class(by, {label: found.values[0] for label, found in classes.items()})
     return frame.withColumns({"class_count": class_count.cast("bigint"), "is_train": draw > last_test_draw})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltsift.operators import cleaning
 from voltsift.operators.cleaning import ChannelLimits, fit_limits, limits_from_frame, limits_to_frame
 from voltsift.operators.deliveries import truncate_times
-from voltsift.operators.labeling import fault_timeline, label_readings
+from voltsift.operators.labeling import fault_timeline
 from voltsift.schema import CHANNELS
 from voltsift.session import run_together
 from voltsift.sources.inputs import InputFolder
@@ -70,7 +70,7 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     readings, reports = inputs.measurements(), inputs.fault_log()
     timeline, limits = run_together(spark, [lambda: fault_timeline(reports), lambda: fit_limits(readings, exact=True)])
-    impact = cleaning.cleaning_impact(label_readings(readings, timeline), limits, ["target_binary"])
+    impact = cleaning.cleaning_impact(readings, limits, timeline)
     return impact.select("attribute", *impact.drop("attribute").columns)
 
 

@@ -10,6 +10,7 @@ from voltsift.operators.cleaning import ChannelLimits, fit_limits, limits_to_fra
 from voltsift.operators.fault_reports import drop_incomplete
 from voltsift.operators.labeling import fault_timeline, label_days
 from voltsift.operators.profiling import class_distribution
+from voltsift.operators.range_join import IntervalLookup
 from voltsift.operators.sampling import is_sampled, training_size
 from voltsift.schema import DAY_KEY, TARGETS
 from voltsift.session import run_together
@@ -28,8 +29,15 @@ def daily_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many complete days each fault combination has."""
-    return class_distribution(daily.complete_days(_labelled_days(InputFolder(spark, data_dir))), "n_days")
+    """How many complete days each fault combination has, in class order."""
+    days = daily.complete_days(_labelled_days(InputFolder(spark, data_dir)))
+    return class_distribution(days, "n_days").orderBy(*TARGETS)
+
+
+def class_attrition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault combination in class order, from readings to usable days, to show where rare ones get lost."""
+    inputs = InputFolder(spark, data_dir)
+    return daily.class_attrition(*_readings_timeline_and_limits(inputs, exact=True, for_days=False))
 
 
 def build_daily_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,11 +98,18 @@ def store_daily_profiles(inputs: InputFolder, outputs: OutputFolder, exact: bool
 
 
 def _profiles_and_limits(inputs: InputFolder, exact: bool) -> tuple[DataFrame, list[ChannelLimits]]:
+    readings, timeline, limits = _readings_timeline_and_limits(inputs, exact, for_days=True)
+    return daily.daily_profiles(readings, timeline, limits), limits
+
+
+def _readings_timeline_and_limits(
+    inputs: InputFolder, exact: bool, for_days: bool
+) -> tuple[DataFrame, IntervalLookup, list[ChannelLimits]]:
     readings, reports = inputs.measurements(), inputs.fault_log()
     timeline, limits = run_together(
-        inputs.spark, [lambda: fault_timeline(reports, for_days=True), lambda: fit_limits(readings, exact=exact)]
+        inputs.spark, [lambda: fault_timeline(reports, for_days), lambda: fit_limits(readings, exact=exact)]
     )
-    return daily.daily_profiles(readings, timeline, limits), limits
+    return readings, timeline, limits
 
 
 def _labelled_days(inputs: InputFolder) -> DataFrame:

@@ -1,6 +1,14 @@
 """DuckDB statements of what the daily roll-ups return."""
 
-from voltsift.plans.common_sql import SAME_DAY, VALID_READINGS, cleaned, day_statistics, for_channels, labelled_days
+from voltsift.plans.common_sql import (
+    SAME_DAY,
+    VALID_READINGS,
+    cleaned,
+    day_statistics,
+    for_channels,
+    labelled_days,
+    labelled_readings,
+)
 from voltsift.schema import statistic_columns
 
 DAY_STATISTICS = f"SELECT * FROM {day_statistics(VALID_READINGS)}"
@@ -19,3 +27,14 @@ WHERE a.n_samples >= 144"""
 FLAT_DAYS_PER_CLASS = f"""
 SELECT target_binary, count(*) AS n_days, count(*) FILTER ({for_channels("{c}_skewness IS NULL", " OR ")}) AS n_skipped
 FROM ({EXACT_DAY_PROFILES}) GROUP BY target_binary"""
+
+CLASS_ATTRITION = f"""
+SELECT CAST(row_number() OVER (ORDER BY target_binary, target_multiclass) AS INTEGER) AS position,
+       target_binary, target_multiclass,
+       count(*) FILTER (stage = 'reading') AS n_readings, count(*) FILTER (stage = 'day') AS n_days,
+       count(*) FILTER (stage = 'complete') AS n_complete_days,
+       count(*) FILTER ({for_channels("{c}_skewness IS NOT NULL", " AND ")}) AS n_usable_days
+FROM (SELECT 'reading' AS stage, * FROM {labelled_readings()}
+      UNION ALL BY NAME SELECT 'day' AS stage, * FROM {labelled_days()}
+      UNION ALL BY NAME SELECT 'complete' AS stage, * FROM ({EXACT_DAY_PROFILES}))
+GROUP BY target_binary, target_multiclass"""

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltsift.operators import deliveries, fault_reports
-from voltsift.schema import FAULT_REPORTS
-from voltsift.session import materialize, run_together
-from voltsift.sources.inputs import InputFolder
+from voltsift.operators.fault_reports import LOCAL_DATE_FORMAT
+from voltsift.operators.joins import stack
+from voltsift.operators.sampling import is_sampled
+from voltsift.schema import FAULT_REPORTS, RAW_READINGS
+from voltsift.session import materialize
+from voltsift.sources.inputs import READING_IDENTITY, InputFolder, check_files, with_origin
 from voltsift.sources.tables import OutputFolder
 
+log = logging.getLogger(__name__)
+
+DELIVERY_TABLE = "converted_delivery"
+
+
+class DeliveryRefusedError(ValueError):
+    """A delivery has times that are not whole microseconds, so none of it was published."""
+
 
 def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings under a checked schema, without the device serial."""
@@ -23,15 +37,44 @@ def truncate_nanosecond_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_readings_copy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivery with microsecond timestamps, stored once; rows that would lose digits are quarantined."""
-    return store_prepared_copy(InputFolder(spark, data_dir).raw_readings(), OutputFolder(spark, output_dir))
+    raw = InputFolder(spark, data_dir).raw_readings()
+    return store_prepared_copy(raw, OutputFolder(spark, output_dir)).drop("in_sample")
 
 
-def coerce_fault_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def admit_raw_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raise_on_refusal: bool = False
+) -> DataFrame:
+    """Publish the delivery whole, or not at all if any time would lose digits; returns a receipt per device.
+
+    An admitted delivery is written once, to ``published_readings``. The receipt goes to ``delivery_receipt`` either
+    way. A refusal shows in its column ``admitted`` and is logged, or with ``raise_on_refusal`` ends the job.
+    """
+    inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
+    raw = inputs.raw_readings()
+    check_files(spark, raw.inputFiles(), RAW_READINGS)
+    devices = materialize(deliveries.loss_by_device(raw))
+    n_devices, n_lossy = devices.where("n_lossy > 0").agg(F.count("*"), F.sum("n_lossy")).first()
+    if admitted := not n_devices:
+        outputs.table("published_readings").write_once(deliveries.convert_or_fail(raw))
+    outcome = {"admitted": F.lit(admitted), "n_published": F.col("n_rows") * int(admitted)}
+    receipt = outputs.write("delivery_receipt", devices.withColumns(outcome))
+    if not admitted:
+        refusal = f"delivery refused: {n_lossy} times of {n_devices} devices would lose digits"
+        if raise_on_refusal:
+            raise DeliveryRefusedError(f"{refusal}; see {outputs.location('delivery_receipt')}")
+        log.warning(refusal)
+    return receipt
+
+
+def coerce_fault_sheet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Every row of the text export, typed and marked ``ok``, ``incomplete`` or ``unreadable``.
 
     Writes the usable rows to ``sheet_fault_log`` and the text of the unreadable ones to ``quarantined_sheet_rows``.
+    Dates are read as ``YYYY-MM-DD``, and also in a ``date_format`` such as ``d.M.yyyy`` if one is given.
     """
-    typed = fault_reports.type_exported_reports(InputFolder(spark, data_dir).fault_sheet())
+    typed = fault_reports.type_exported_reports(InputFolder(spark, data_dir).fault_sheet(), date_format)
     OutputFolder(spark, output_dir).write_all(
         sheet_fault_log=fault_reports.usable_reports(typed),
         quarantined_sheet_rows=fault_reports.unreadable_reports(typed),
@@ -57,16 +100,44 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fault_reports.audit_workbooks(fault_reports.type_workbook_reports(rows))
 
 
-def store_prepared_copy(raw: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Write ``prepared_readings`` and ``quarantined_readings``, each unless it is finished, and return the first."""
-    prepared, _ = run_together(
-        outputs.spark,
-        [
-            lambda: outputs.table("prepared_readings").write_once(deliveries.convert_lossless(raw)),
-            lambda: outputs.table("quarantined_readings").write_once(deliveries.lossy_rows(raw)),
-        ],
+def consolidate_fault_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_format: str = LOCAL_DATE_FORMAT
+) -> DataFrame:
+    """One register of the distinct reports in the fault log, the text export and the workbooks, with their counts.
+
+    Text may give its dates in ``date_format`` too. Writes ``fault_register``, which can serve as a fault log,
+    ``unreadable_reports`` with their source and original text, and ``rejected_workbooks``.
+    """
+    inputs = InputFolder(spark, data_dir)
+    logged, export, workbooks = inputs.fault_log(), inputs.fault_sheet(), inputs.fault_workbooks()
+    sources = {
+        "log": fault_reports.drop_incomplete(logged).withColumn("status", F.lit(fault_reports.OK)),
+        "sheet": fault_reports.type_exported_reports(export, date_format),
+        "workbook": fault_reports.type_workbook_reports(fault_reports.fault_sheet_rows(workbooks), date_format),
+    }
+    typed = materialize(stack(*[rows.withColumn("source", F.lit(name)) for name, rows in sources.items()]))
+    stored = OutputFolder(spark, output_dir).write_all(
+        fault_register=fault_reports.report_register(typed, list(sources), date_format),
+        unreadable_reports=fault_reports.unreadable_reports(typed),
+        rejected_workbooks=fault_reports.rejected_files(typed),
     )
-    return prepared
+    return stored["fault_register"]
+
+
+def store_prepared_copy(raw: DataFrame, outputs: OutputFolder) -> DataFrame:
+    """Write ``converted_delivery`` unless it is finished, and return its prepared readings.
+
+    One scan fills both its folders: ``lossy=false`` is the copy and ``lossy=true`` the quarantine. The sample is
+    drawn on the way, into ``in_sample``, while each row's place in the delivered files is still known.
+    """
+    drawn = with_origin(raw).withColumn("in_sample", is_sampled(READING_IDENTITY)).drop("origin")
+    stored = outputs.table(DELIVERY_TABLE).write_once(deliveries.convert_and_flag(drawn), folders_by=["lossy"])
+    return deliveries.split_flagged(stored)[0]
+
+
+def read_converted_delivery(outputs: OutputFolder) -> tuple[DataFrame, DataFrame]:
+    """The prepared readings that a job has stored, and the quarantined ones as they were delivered."""
+    return deliveries.split_flagged(outputs.table(DELIVERY_TABLE).read().drop("in_sample"))
 
 
 def store_workbook_reports(workbooks: DataFrame, outputs: OutputFolder) -> DataFrame:

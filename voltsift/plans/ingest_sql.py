@@ -12,6 +12,13 @@ LOSSLESS_DELIVERY = f"""
 SELECT eic, elektromer, {MICROSECOND_TIME} AS t_utc, {CHANNEL_LIST}
 FROM (SELECT * FROM raw_readings WHERE t_utc IS NULL OR t_utc % 1000 = 0)"""
 
+DELIVERY_RECEIPT = """
+SELECT *, max(n_lossy) OVER () = 0 AS admitted, CASE WHEN admitted THEN n_rows ELSE 0 END AS n_published
+FROM (SELECT eic, elektromer, count(*) AS n_rows, count(*) FILTER (t_utc % 1000 <> 0) AS n_lossy,
+             min(t_utc) FILTER (t_utc % 1000 <> 0) AS first_lossy_nanos,
+             max(t_utc) FILTER (t_utc % 1000 <> 0) AS last_lossy_nanos
+      FROM raw_readings GROUP BY eic, elektromer)"""
+
 _TIME = r"'\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?'"
 _LAYOUTS = "['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']"
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltsift.operators import coverage, intervals, pairing, sampling
-from voltsift.operators.labeling import fault_stretches, fault_timeline, label_readings
+from voltsift.operators.labeling import count_by_label, fault_stretches, fault_timeline, label_readings
 from voltsift.operators.profiling import class_distribution
 from voltsift.operators.range_join import IntervalLookup
 from voltsift.plans.ingest import store_prepared_copy, store_workbook_reports
-from voltsift.schema import MEASUREMENTS
+from voltsift.schema import MEASUREMENTS, TARGETS
 from voltsift.session import run_together
 from voltsift.sources.inputs import READING_IDENTITY, InputFolder, with_origin
 from voltsift.sources.tables import OutputFolder
@@ -44,8 +45,9 @@ def label_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings each fault combination has."""
-    return class_distribution(label_measurements(spark, data_dir), "n_readings")
+    """How many readings each fault combination has, in class order."""
+    inputs = InputFolder(spark, data_dir)
+    return _reading_classes(inputs.measurements(), fault_timeline(inputs.fault_log()))
 
 
 def label_raw_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,16 +57,16 @@ def label_raw_delivery(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     outputs = OutputFolder(spark, output_dir)
     prepared, timeline = ingest_delivery(InputFolder(spark, data_dir), outputs)
-    labelled = label_readings(prepared.drop("elektromer"), timeline)
-    outputs.write("reading_classes", class_distribution(labelled, "n_readings"))
-    return labelled
+    outputs.write("reading_classes", _reading_classes(prepared, timeline))
+    return label_readings(prepared.drop("elektromer", "in_sample"), timeline)
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A repeatable tenth of the healthy and of the faulty readings. Writes ``sample`` and ``sample_classes``."""
     inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
     fractions = dict.fromkeys((0, 1), sampling.SAMPLE_FRACTION)
-    drawn = sampling.stratified_sample(_identified_and_labelled(inputs), READING_IDENTITY, fractions)
+    labelled = label_readings(with_origin(inputs.measurements()), fault_timeline(inputs.fault_log()))
+    drawn = sampling.stratified_sample(labelled, READING_IDENTITY, fractions)
     sample = outputs.write("sample", drawn.select(*MEASUREMENTS, "target_binary"))
     outputs.write("sample_classes", class_distribution(sample, "n_sampled", ["target_binary"]))
     return sample
@@ -72,7 +74,9 @@ def stratified_sample(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sample_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fault combination's readings beside those in the sample, to see whether rare ones are represented."""
-    return sampling.sample_sizes(_identified_and_labelled(InputFolder(spark, data_dir)), READING_IDENTITY)
+    inputs, sizes = InputFolder(spark, data_dir), sampling.sample_sizes(sampling.is_sampled(READING_IDENTITY))
+    readings, timeline = with_origin(inputs.measurements()), fault_timeline(inputs.fault_log())
+    return count_by_label(readings, timeline, sizes).orderBy(*TARGETS)
 
 
 def fault_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,5 @@ def ingest_delivery(inputs: InputFolder, outputs: OutputFolder) -> tuple[DataFra
     return prepared, timeline
 
 
-def _identified_and_labelled(inputs: InputFolder) -> DataFrame:
-    """Labelled readings that a draw can tell apart even where they are exact repeats."""
-    return label_readings(with_origin(inputs.measurements()), fault_timeline(inputs.fault_log()))
+def _reading_classes(readings: DataFrame, timeline: IntervalLookup) -> DataFrame:
+    return count_by_label(readings, timeline, {"n_readings": F.count("*")}).orderBy(*TARGETS)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from voltsift.operators import daily, profiling
 from voltsift.operators.cleaning import mask_nan
-from voltsift.plans.labeling import label_measurements
-from voltsift.schema import CHANNELS, MEASUREMENTS, TARGETS
+from voltsift.operators.labeling import fault_timeline
+from voltsift.schema import CHANNELS, MEASUREMENTS
 from voltsift.sources.inputs import InputFolder
 
 
@@ -31,7 +31,8 @@ def describe_valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's level and spread in healthy readings and under each fault combination."""
-    return profiling.compare_channels(label_measurements(spark, data_dir), TARGETS)
+    inputs = InputFolder(spark, data_dir)
+    return profiling.compare_classes(inputs.measurements(), fault_timeline(inputs.fault_log()))
 
 
 def meter_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

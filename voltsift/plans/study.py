@@ -1,7 +1,7 @@
 """The fault study: from readings and reports to a ranking of classifiers.
 
-Every comparison writes ``leaderboard``, ``winner_confusion``, ``importances`` and ``split_sizes``; the last one also
-counts the days that were skipped for lack of a selected feature.
+Every comparison writes ``leaderboard``, ``winner_confusion``, ``importances``, ``class_list`` and ``split_sizes``.
+The classes are numbered over all days. The sizes also count the days that were skipped for lack of a selected feature.
 """
 
 from __future__ import annotations
@@ -11,18 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltsift.functions.moments import merged_sums
 from voltsift.operators import comparison
-from voltsift.operators.cleaning import fit_limits_and_describe, limits_to_frame
-from voltsift.operators.comparison import Task, binary_task, multiclass_task
+from voltsift.operators.cleaning import fit_limits_and_quartiles, limits_to_frame
+from voltsift.operators.comparison import Comparison, Task, binary_task, multiclass_task
 from voltsift.operators.daily import daily_profiles
 from voltsift.operators.features import numeric_features, top_correlations
-from voltsift.operators.labeling import label_readings
-from voltsift.operators.profiling import class_distribution
+from voltsift.operators.labeling import label_subtotals
+from voltsift.operators.profiling import class_distribution, describe_from_sums, description_sums
 from voltsift.operators.sampling import sample_sizes, stratified_split
 from voltsift.plans.daily import store_daily_profiles
 from voltsift.plans.labeling import ingest_delivery
+from voltsift.schema import TARGETS
 from voltsift.session import materialize, run_together
-from voltsift.sources.inputs import READING_IDENTITY, InputFolder, with_origin
+from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
 
@@ -30,20 +32,22 @@ def fault_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str |
     """The binary and the multiclass leaderboard, from a raw delivery and the depots' workbooks.
 
     Every intermediate table and report is written too. A restart reuses the prepared copy if that was finished.
+    The readings are scanned for the copy, the quantiles, the days, and once for all reports together.
     """
     outputs = OutputFolder(spark, output_dir)
     readings, timeline = ingest_delivery(InputFolder(spark, data_dir), outputs)
-    limits, profile = fit_limits_and_describe(readings)
+    limits, quartiles = fit_limits_and_quartiles(readings)
     days = outputs.write("daily_profiles", daily_profiles(readings, timeline, limits))
     split = stratified_split(days)
 
     def write_reports() -> None:
-        sizes = materialize(sample_sizes(label_readings(with_origin(readings), timeline), READING_IDENTITY))
+        totals = sample_sizes(F.col("in_sample")) | description_sums(quartiles)
+        classes = materialize(label_subtotals(readings, timeline, totals).groupBy(*TARGETS).agg(*merged_sums(totals)))
         outputs.write_all(
-            reading_classes=sizes.drop("n_sampled"),
-            sample_classes=sizes.groupBy("target_binary").agg(F.sum("n_sampled").alias("n_sampled")),
+            reading_classes=classes.select(*TARGETS, "n_readings"),
+            sample_classes=classes.groupBy("target_binary").agg(F.sum("n_sampled").alias("n_sampled")),
             day_classes=class_distribution(days, "n_days"),
-            channel_profile=profile,
+            channel_profile=describe_from_sums(classes, quartiles),
             cleaning_limits=limits_to_frame(spark, limits),
             training_correlations=_training_correlations(split),
         )
@@ -89,11 +93,16 @@ def compare_models(
     return _compare(stratified_split(days), tasks, OutputFolder(spark, output_dir))
 
 
+def store_comparison(result: Comparison, outputs: OutputFolder) -> DataFrame:
+    """Write a comparison's tables and return the leaderboard."""
+    leaderboard = outputs.write_all(**result.tables())["leaderboard"]
+    outputs.write("winner_confusion", comparison.winners_confusion(leaderboard))
+    return leaderboard
+
+
 def _training_correlations(split: DataFrame) -> DataFrame:
     return top_correlations(split.where("is_train"), numeric_features(split))
 
 
 def _compare(split: DataFrame, tasks: Sequence[Task], outputs: OutputFolder) -> DataFrame:
-    leaderboard = outputs.write_all(**comparison.compare_classifiers(split, tasks)._asdict())["leaderboard"]
-    outputs.write("winner_confusion", comparison.winners_confusion(leaderboard))
-    return leaderboard
+    return store_comparison(comparison.compare_classifiers(split, tasks), outputs)

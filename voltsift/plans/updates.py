@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltsift.functions.draws import integer_draw
 from voltsift.functions.moments import POOLED_STATISTICS
 from voltsift.operators import daily
 from voltsift.operators.cleaning import mask_nan
 from voltsift.operators.deliveries import truncate_times
-from voltsift.operators.joins import broadcast_if_small, join_on_keys
+from voltsift.operators.joins import broadcast_if_small, join_on_keys, stack
 from voltsift.operators.labeling import add_late_faults, fault_timeline, label_days
-from voltsift.schema import DATED_FAULT_REPORTS, DAY_KEY, TARGETS, statistic_columns
+from voltsift.schema import DATED_FAULT_REPORTS, DAY_KEY, RAW_READINGS, TARGETS, statistic_columns
 from voltsift.session import materialize, overridden, run_together
-from voltsift.sources.inputs import InputFolder
+from voltsift.sources.inputs import InputFolder, check_files
+from voltsift.sources.ledger import Content, Ledger, file_version
 from voltsift.sources.tables import OutputFolder, Table
 
 LATE_FROM = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 # A roll-up that can be pooled has just over 100 running values, which is where Spark would give up whole-stage
 # code generation and become several times slower.
-_WIDE_CODE_GENERATION = {"spark.sql.codegen.maxFields": "128"}
+WIDE_CODE_GENERATION = {"spark.sql.codegen.maxFields": "128"}
 
 
 def refresh_daily_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The table ``daily_statistics``, first built from the stored readings, after the delivery was merged into it.
 
-    ``merge_action`` says whether a day was ``kept`` as first built, or ``inserted`` or ``updated`` by a delivery.
+    The delivery's folder may grow between calls: only its new files are read, and resent rows are not counted again.
+    ``merge_action`` is ``kept`` for a day of the stored readings alone, ``inserted`` for one of deliveries alone,
+    and ``updated`` for one of both.
     """
     inputs = InputFolder(spark, data_dir)
-    readings, delivery = inputs.measurements(), truncate_times(inputs.raw_readings())
     table = OutputFolder(spark, output_dir).table("daily_statistics", DAY_KEY)
+    readings, raw, ledger = inputs.measurements(), inputs.raw_readings(), Ledger(table)
+    check_files(spark, ledger.new_paths(raw.inputFiles()), RAW_READINGS)
     first_days = daily.roll_up(mask_nan(readings), daily.statistics(names=POOLED_STATISTICS))
-    with overridden(spark, _WIDE_CODE_GENERATION):
+    with overridden(spark, WIDE_CODE_GENERATION):
         table.write_once(first_days.drop("last_time").withColumn("merge_action", F.lit("kept")))
-    merge_delivery(table, delivery)
+    _merge_new_files(table, ledger, raw)
     complete = daily.is_complete().alias("is_complete")
     return table.read().select(*DAY_KEY, "n_samples", complete, *statistic_columns(), "merge_action")
 
@@ -65,22 +71,25 @@ def relabel_after_late_reports(
     return changed.select(*DAY_KEY, *old_labels, *TARGETS)
 
 
-def merge_delivery(table: Table, delivery: DataFrame) -> None:
-    """Pool a delivery's days with the stored ones and upsert them.
+def merge_days(table: Table, fresh: DataFrame, change_id: str, others: Sequence[Column] = ()) -> None:
+    """Pool stored roll-ups of new readings with the table's days and upsert them, once per ``change_id``."""
+    touched = _touched_days(table.read(near=fresh), fresh)
+    table.upsert(daily.pool_days(stack(fresh, touched), others=others), change_id)
 
-    A delivery is known by a checksum of its rows, so it counts once under whatever name or order it comes again.
-    """
-    checksummed = delivery.withColumn("checksum", F.xxhash64(*sorted(delivery.columns)).cast("decimal(20)"))
+
+def _merge_new_files(table: Table, ledger: Ledger, raw: DataFrame) -> None:
+    """One scan of the unknown files gives both their days and the checksums by which the ledger knows their rows."""
+    known = ledger.known_files(raw.inputFiles())
+    marks = {"file": file_version(), "checksum": integer_draw(list(RAW_READINGS), seed=0).cast("decimal(20)")}
+    unknown = truncate_times(raw.where(~file_version().isin(list(known))).withColumns(marks))
     aggregates = {**daily.statistics(names=POOLED_STATISTICS), "checksum": F.sum("checksum")}
-    with overridden(table.spark, _WIDE_CODE_GENERATION):
-        fresh = materialize(daily.roll_up(mask_nan(checksummed), aggregates))
-    n_rows, checksum = fresh.agg(F.sum("n_samples"), F.sum("checksum")).collect()[0]
-    if not n_rows:
-        return
-    pooled = daily.pool_days(fresh.unionByName(_touched_days(table.read(), fresh), allowMissingColumns=True))
-    action = F.when(F.col("n_parts") > 1, "updated").otherwise("inserted")
-    delivery_id = f"delivery-{n_rows}-{int(checksum) % 2**64:016x}"
-    table.upsert(pooled.withColumn("merge_action", action).drop("n_parts"), delivery_id)
+    with overridden(table.spark, WIDE_CODE_GENERATION):
+        fresh = materialize(daily.roll_up(mask_nan(unknown), aggregates, by=["file"]))
+    sums = fresh.groupBy("file").sum("n_samples", "checksum").collect()
+    files, change_id = ledger.enter({file: Content(n, int(checksum)) for file, n, checksum in sums}, known.values())
+    if files:
+        action = F.when(F.max("merge_action").isin("kept", "updated"), "updated").otherwise("inserted")
+        merge_days(table, fresh.where(F.col("file").isin(files)), change_id, [action.alias("merge_action")])
 
 
 def _touched_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:

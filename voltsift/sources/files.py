@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_FOOTERS_AT_ONCE = 32
+
 
 def literal_pattern(path: str) -> str:
     """``path`` with the characters escaped that Hadoop would read as a glob."""
@@ -23,12 +29,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(matching_paths(spark, literal_pattern(path)))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, parsed = _locate(spark, path)
+    return file_system.getFileStatus(parsed).isDirectory()
+
+
+def one_file_per_schema(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """The path of one Parquet file for each distinct schema among them. Only their footers are read."""
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    reader, input_file, as_path = parquet.ParquetFileReader, parquet.util.HadoopInputFile, _path_class(spark)
+
+    def schema_of(path: str) -> str:
+        with closing(reader.open(input_file.fromPath(as_path(path), settings))) as opened:
+            return opened.getFileMetaData().getSchema().toString()
+
+    paths = list(map(unquote, uris))
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return list(dict(zip(pool.map(schema_of, paths), paths, strict=True)).values())
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and from the root, so that it means the same on every machine."""
     file_system, parsed = _locate(spark, path)
     return file_system.makeQualified(parsed).toString()
 
 
+def _path_class(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(spark: SparkSession, path: str):
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    parsed = _path_class(spark)(path)
     return parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), parsed

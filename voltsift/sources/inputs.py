@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from voltsift import schema
 from voltsift.session import overridden
-from voltsift.sources.files import literal_pattern, matching_paths, path_exists
+from voltsift.sources.files import literal_pattern, matching_paths, one_file_per_schema, path_exists
 
 # Tells any two readings apart after :func:`with_origin`, also where partition folders reuse file names.
 READING_IDENTITY = ("eic", "t_utc", "origin")
@@ -36,8 +37,31 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_origin(scanned: DataFrame) -> DataFrame:
-    """Add ``origin``, a row's file and position in it, which does not change with how the file is split."""
-    return scanned.withColumn("origin", F.struct("_metadata.file_name", "_metadata.row_index"))
+    """Add ``origin``: a row's file, by its path within the table, and its position in that file.
+
+    It changes neither with how the file is split nor with where the table is kept.
+    """
+    folders = next(iter(scanned.inputFiles()), "").split("/")[-2::-1]
+    depth = len(list(takewhile(lambda folder: "=" in folder, folders)))
+    file = F.substring_index("_metadata.file_path", "/", -depth - 1) if depth else F.col("_metadata.file_name")
+    return scanned.withColumn("origin", F.struct(file.alias("file"), "_metadata.row_index"))
+
+
+def table_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> list[str]:
+    """The URIs of a table's data files, of which there may be none."""
+    return spark.read.schema(schema.to_ddl(columns)).parquet(literal_pattern(path)).inputFiles()
+
+
+def check_files(spark: SparkSession, uris: Sequence[str], required: Mapping[str, str]) -> None:
+    """Check the columns in each file, but for those that its partition folders supply.
+
+    Spark itself looks at one file of a table. In the others it would read a missing column as null, and
+    microseconds as if they were nanoseconds.
+    """
+    for path in one_file_per_schema(spark, uris):
+        with overridden(spark, _NANOS_AS_COUNTS):
+            found = spark.read.parquet(literal_pattern(path)).schema
+        schema.require_columns(found, {name: kind for name, kind in required.items() if f"/{name}=" not in path}, path)
 
 
 def read_raw_readings(spark: SparkSession, path: str) -> DataFrame:

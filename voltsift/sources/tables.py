@@ -3,6 +3,9 @@
 Every write goes to a new numbered subfolder and counts only once Spark has put ``_SUCCESS`` there. Nothing is
 renamed, overwritten or deleted, so readers never see half a table, on object stores as on HDFS. A table has one
 writer at a time.
+
+A table that has ``day`` among its keys is kept in one folder per month, so that an upsert costs only the months it
+touches, both when it is read and when it is folded in.
 """
 
 from __future__ import annotations
@@ -10,13 +13,16 @@ from __future__ import annotations
 import logging
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltsift.operators.joins import join_on_keys, stack
 from voltsift.session import overridden, run_together, shared_folder
@@ -27,8 +33,13 @@ log = logging.getLogger(__name__)
 # Spark's default Parquet timestamp is a legacy type without statistics, so time filters could not skip any data.
 MICROSECOND_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_SNAPSHOT, _PATCH = "snapshot", "patch"
+# Lets a task keep one file open per folder, instead of sorting its rows by folder first.
+_UNSORTED_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+# A snapshot replaces the table, a fold the periods that it holds, and a patch the rows whose keys it holds.
+_SNAPSHOT, _FOLD, _PATCH = "snapshot", "fold", "patch"
 _WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_PERIOD, _COLUMNS = "period", "_columns"
 
 
 class _Version(NamedTuple):
@@ -36,11 +47,12 @@ class _Version(NamedTuple):
     number: int
     kind: str
     change_id: str
+    periods: list[str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``keys`` are needed only for :meth:`upsert`; null is a key value like any other."""
+    """A stored table. ``keys`` are needed only where there are upserts; null is a key value like any other."""
 
     spark: SparkSession
     path: str
@@ -51,74 +63,123 @@ class Table:
         """Whether any write has finished."""
         return bool(self._versions())
 
+    def applied_changes(self) -> set[str]:
+        """The ids of all finished upserts."""
+        return {version.change_id for version in self._versions()} - {""}
+
     def has_applied(self, change_id: str) -> bool:
         """Whether an upsert under this id has finished."""
-        return any(version.change_id == change_id for version in self._versions())
+        return change_id in self.applied_changes()
 
-    def read(self) -> DataFrame:
-        """The latest snapshot, with the rows of later upserts in place of those they replace."""
-        current = self._current()
-        if not current:
-            raise FileNotFoundError(f"{self.path} holds no finished table")
-        snapshot = self.spark.read.parquet(literal_pattern(current[0].path))
-        reader = self.spark.read.schema(snapshot.schema)
-        return self._overlay(snapshot, [reader.parquet(literal_pattern(patch.path)) for patch in current[1:]])
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those of the months in which that frame has a day."""
+        versions = self._versions()
+        layers = _layers(versions)
+        if near is not None and "" not in layers:
+            wanted = {f"{_PERIOD}={month}" for month, in near.select(_month()).distinct().collect()}
+            layers = {period: paths for period, paths in layers.items() if period in wanted}
+        return self._overlay(layers.values(), self._schema(versions))
+
+    def read_change(self, change_id: str) -> DataFrame:
+        """The rows that the finished upsert with this id wrote."""
+        versions = self._versions()
+        (own,) = [version for version in versions if version.change_id == change_id]
+        return self._scan([posixpath.join(own.path, period) for period in own.periods], self._schema(versions))
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's content and return it as read back."""
-        return self._add(rows, _SNAPSHOT)
+    def write(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table's content and return it as read back. ``folders_by`` is for tables without keys."""
+        path = self._add(rows, _SNAPSHOT, folders_by=folders_by)
+        return self.read() if self._is_monthly else self._scan([path], rows.schema)
 
-    def write_once(self, rows: DataFrame) -> DataFrame:
+    def write_once(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Return the finished table if there is one, without computing ``rows``; otherwise write them."""
-        return self.read() if self.exists() else self.write(rows)
+        return self.read() if self.exists() else self.write(rows, folders_by)
 
     def upsert(self, rows: DataFrame, change_id: str = "") -> None:
         """Insert or replace ``rows``, one per key. A change whose id was applied before is skipped.
 
-        ``rows`` are computed once and stored as a patch. Beyond ``max_patches``, all are folded into a snapshot.
+        ``rows`` are computed once and stored as a patch. A period with more than ``max_patches`` is then rewritten.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
         if change_id and self.has_applied(change_id):
             log.info("%s already holds %s", self.path, change_id)
             return
-        current = self._current()
-        self._add(rows, _PATCH if current else _SNAPSHOT, change_id)
-        if len(current) > self.max_patches:
-            self.write(self.read())
-
-    def _overlay(self, snapshot: DataFrame, patches: Sequence[DataFrame]) -> DataFrame:
-        if not patches:
-            return snapshot
+        self._add(rows, _PATCH if self.exists() else _SNAPSHOT, change_id)
+        versions = self._versions()
+        if crowded := [paths for paths in _layers(versions).values() if len(paths) > self.max_patches + 1]:
+            self._add(self._overlay(crowded, self._schema(versions)), _FOLD if self._is_monthly else _SNAPSHOT)
+
+    @property
+    def _is_monthly(self) -> bool:
+        return "day" in self.keys
+
+    def _overlay(self, layers: Collection[list[str]], schema: StructType) -> DataFrame:
+        """Each period's first folder under its later ones. A period that has no others takes no part in the join."""
+        settled = self._scan([first for first, *later in layers if not later], schema)
+        if not (patched := [paths for paths in layers if len(paths) > 1]):
+            return settled
         if not self.keys:
             raise ValueError(f"{self.path} has been upserted and must be opened with its keys")
+        base, *patches = [self._scan(list(filter(None, paths)), schema) for paths in zip_longest(*patched)]
         changes = stack(*[patch.withColumn("_layer", F.lit(layer)) for layer, patch in enumerate(patches)])
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_layer"))
         newest = changes.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
-        untouched = join_on_keys(snapshot, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.drop("_layer", "_place"))
+        untouched = join_on_keys(base, changes.select(*self.keys), self.keys, "left_anti")
+        return stack(settled, untouched, newest.drop("_layer", "_place"))
 
-    def _add(self, rows: DataFrame, kind: str, change_id: str = "") -> DataFrame:
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+
+    def _schema(self, versions: Sequence[_Version]) -> StructType:
+        if not versions:
+            raise FileNotFoundError(f"{self.path} holds no finished table")
+        path = [version.path for version in versions if version.kind == _SNAPSHOT][-1]
+        listed = posixpath.join(path, _COLUMNS)
+        files = matching_paths(self.spark, f"{literal_pattern(listed)}/*.parquet")
+        return self.spark.read.parquet(literal_pattern(files[0] if files else path)).schema
+
+    def _add(self, rows: DataFrame, kind: str, change_id: str = "", folders_by: Sequence[str] = ()) -> str:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], change_id]))
         path = posixpath.join(self.path, name)
-        with overridden(self.spark, MICROSECOND_TIMES):
-            rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        with overridden(self.spark, MICROSECOND_TIMES | _UNSORTED_FOLDERS):
+            if kind == _SNAPSHOT and (folders_by or self._is_monthly):
+                # Without rows there would be no folder, and no file to learn the columns from.
+                rows.limit(0).write.parquet(posixpath.join(path, _COLUMNS))
+            if self._is_monthly:
+                rows, folders_by = rows.withColumn(_PERIOD, _month()), [_PERIOD]
+            rows.write.options(**_WRITE_OPTIONS).mode("append").partitionBy(*folders_by).parquet(path)
         log.info("wrote %s", path)
-        return self.spark.read.schema(rows.schema).parquet(literal_pattern(path))
+        return path
 
     def _versions(self) -> list[_Version]:
+        content = defaultdict(list)
+        for path in matching_paths(self.spark, f"{literal_pattern(self.path)}/[0-9]*-*-*/{{_SUCCESS,{_PERIOD}=*}}"):
+            content[posixpath.dirname(path)].append(posixpath.basename(path))
+        by_period = self._is_monthly or any(len(names) > 1 for names in content.values())
         versions = []
-        for marker in matching_paths(self.spark, f"{literal_pattern(self.path)}/[0-9]*-*-*/_SUCCESS"):
-            path = posixpath.dirname(marker)
-            number, kind, _attempt, *change_id = posixpath.basename(path).split("-", 3)
-            versions.append(_Version(path, int(number), kind, "".join(change_id)))
+        for path, (first, *periods) in content.items():
+            if first == "_SUCCESS":
+                number, kind, _attempt, *change_id = posixpath.basename(path).split("-", 3)
+                versions.append(_Version(path, int(number), kind, "".join(change_id), periods if by_period else [""]))
         return versions
 
-    def _current(self) -> list[_Version]:
-        versions = self._versions()
-        snapshots = [place for place, version in enumerate(versions) if version.kind == _SNAPSHOT]
-        return versions[snapshots[-1] :] if snapshots else []
+
+def _layers(versions: Sequence[_Version]) -> dict[str, list[str]]:
+    """The folders that make up each period, oldest first. A table without months is the one period ``""``."""
+    layers: dict[str, list[str]] = {}
+    for version in versions:
+        if version.kind == _SNAPSHOT:
+            layers.clear()
+        for period in version.periods:
+            below = layers.get(period, []) if version.kind == _PATCH else []
+            layers[period] = [*below, posixpath.join(version.path, period)]
+    return layers
+
+
+def _month() -> Column:
+    return F.zeroifnull(F.year("day") * 100 + F.month("day"))
 
 
 class OutputFolder:

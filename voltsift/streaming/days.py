@@ -2,37 +2,43 @@
 
 Limits and model are fitted and stored by the first call. Later calls load them, so that the readings of a day are
 all cleaned and judged alike, whenever they come.
+
+A row must count however late it is, so no watermark could ever release a day from Spark's state store. These streams
+therefore keep no state. Each batch is rolled up and pooled into the table ``<name>_totals`` under the batch's id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltsift.operators.cleaning import ChannelLimits, fit_limits, limits_from_frame
-from voltsift.operators.daily import day_features
+from voltsift.functions.moments import POOLED_STATISTICS
+from voltsift.operators.cleaning import ChannelLimits, clean, fit_limits, limits_from_frame
+from voltsift.operators.daily import complete_days, roll_up, statistics
 from voltsift.operators.deliveries import truncate_times
 from voltsift.operators.models import DayModel
 from voltsift.plans.cleaning import LIMITS_TABLE, store_limits
 from voltsift.plans.models import FOREST_FOLDER, fit_fault_forest
+from voltsift.plans.updates import WIDE_CODE_GENERATION, merge_days
 from voltsift.schema import DAY_KEY, RAW_READINGS, statistic_columns
-from voltsift.session import run_together
+from voltsift.session import materialize, overridden, run_together
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.model_store import ModelStore
 from voltsift.sources.tables import OutputFolder
-from voltsift.streaming.runner import arriving, upsert_changes
+from voltsift.streaming.runner import Step, arriving, for_each_batch, no_rows
 
 
 def stream_daily_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_profiles``, the features of each complete day, cleaned with the limits of the stored readings."""
     inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
-    days = _arriving_days(inputs, _frozen_limits(inputs, outputs))
-    columns = [*DAY_KEY, "n_samples", *statistic_columns()]
-    return upsert_changes(outputs, "live_profiles", DAY_KEY, days, lambda changed: changed.select(*columns))
+    raw = arriving(inputs, outputs, "raw_readings", RAW_READINGS)
+    limits, columns = _frozen_limits(inputs, outputs), [*DAY_KEY, "n_samples", *statistic_columns()]
+    return _keep_days(outputs, "live_profiles", raw, limits, lambda changed: changed.select(*columns))
 
 
 def stream_score_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_verdicts``, each complete day's chance of a fault; a day is scored again when late rows change it."""
     inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
+    raw = arriving(inputs, outputs, "raw_readings", RAW_READINGS)
     limits, model = run_together(
         spark, [lambda: _frozen_limits(inputs, outputs), lambda: _frozen_model(inputs, outputs)]
     )
@@ -40,11 +46,31 @@ def stream_score_days(spark: SparkSession, data_dir: str, output_dir: str | None
     def score(changed: DataFrame) -> DataFrame:
         return model.predict_fault(changed).select(*DAY_KEY, "n_samples", "skipped", "probability", "prediction")
 
-    return upsert_changes(outputs, "live_verdicts", DAY_KEY, _arriving_days(inputs, limits), score)
+    return _keep_days(outputs, "live_verdicts", raw, limits, score)
+
+
+def _keep_days(
+    outputs: OutputFolder, name: str, raw: DataFrame, limits: list[ChannelLimits], finish: Step
+) -> DataFrame:
+    """After each batch, upsert ``finish`` of the complete days that it changed, and return the table at the end."""
+
+    def days_of(rows: DataFrame) -> DataFrame:
+        return roll_up(clean(truncate_times(rows), limits), statistics(names=POOLED_STATISTICS)).drop("last_time")
 
+    def apply(rows: DataFrame, change_id: str) -> None:
+        # A batch has a session of its own, and only that one's settings count for it.
+        tables = OutputFolder(rows.sparkSession, outputs.path)
+        totals = tables.table(f"{name}_totals", DAY_KEY)
+        with overridden(rows.sparkSession, WIDE_CODE_GENERATION):
+            if not totals.exists():
+                totals.upsert(days_of(rows), change_id)
+            elif not totals.has_applied(change_id):
+                merge_days(totals, materialize(days_of(rows)), change_id)
+        tables.table(name, DAY_KEY).upsert(finish(complete_days(totals.read_change(change_id))), change_id)
 
-def _arriving_days(inputs: InputFolder, limits: list[ChannelLimits]) -> DataFrame:
-    return day_features(truncate_times(arriving(inputs, "raw_readings", RAW_READINGS)), limits)
+    for_each_batch(outputs, name, raw, apply)
+    table = outputs.table(name, DAY_KEY)
+    return table.read() if table.exists() else finish(days_of(no_rows(raw)))
 
 
 def _frozen_limits(inputs: InputFolder, outputs: OutputFolder) -> list[ChannelLimits]:

@@ -14,16 +14,17 @@ from voltsift.streaming.runner import arriving, publish_totals
 
 def stream_missing_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``missing_profile``: missing values and value range per day and channel. The state is one row per day."""
-    readings = arriving(InputFolder(spark, data_dir), "meter_readings", MEASUREMENTS)
-    return publish_totals(OutputFolder(spark, output_dir), "missing_profile", missing_by_day(readings))
+    outputs = OutputFolder(spark, output_dir)
+    readings = arriving(InputFolder(spark, data_dir), outputs, "meter_readings", MEASUREMENTS)
+    return publish_totals(outputs, "missing_profile", missing_by_day(readings))
 
 
 def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``model_metrics``: each model's scores over all verdicts so far. The state is the confusion tables."""
-    model = ("task", "model")
-    confusion = confusion_counts(arriving(InputFolder(spark, data_dir), "scored_days", SCORED_DAYS), model)
+    outputs, model = OutputFolder(spark, output_dir), ("task", "model")
+    confusion = confusion_counts(arriving(InputFolder(spark, data_dir), outputs, "scored_days", SCORED_DAYS), model)
 
     def scores(cells: DataFrame) -> DataFrame:
         return model_scores(cells, model).select(*model, "n_scored", "accuracy", "f1", "mcc")
 
-    return publish_totals(OutputFolder(spark, output_dir), "model_metrics", confusion, scores)
+    return publish_totals(outputs, "model_metrics", confusion, scores)

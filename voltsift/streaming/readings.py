@@ -18,14 +18,15 @@ def stream_prepare_readings(spark: SparkSession, data_dir: str, output_dir: str
 
     Rows that would lose digits go unchanged to ``arrived_quarantine``.
     """
-    raw = arriving(InputFolder(spark, data_dir), "raw_readings", RAW_READINGS)
+    outputs = OutputFolder(spark, output_dir)
+    raw = arriving(InputFolder(spark, data_dir), outputs, "raw_readings", RAW_READINGS)
     prepared = convert_lossless(raw).select("eic", "elektromer", "t_utc", utc_day("t_utc").alias("day"), *CHANNELS)
-    tables = append_all(OutputFolder(spark, output_dir), arrived_readings=prepared, arrived_quarantine=lossy_rows(raw))
-    return tables["arrived_readings"]
+    return append_all(outputs, arrived_readings=prepared, arrived_quarantine=lossy_rows(raw))["arrived_readings"]
 
 
 def stream_label_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving readings to ``labelled_readings``, labelled by the fault log as it is when the call starts."""
-    inputs = InputFolder(spark, data_dir)
-    labelled = label_readings(arriving(inputs, "meter_readings", MEASUREMENTS), fault_timeline(inputs.fault_log()))
-    return append_all(OutputFolder(spark, output_dir), labelled_readings=labelled)["labelled_readings"]
+    inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
+    reports = inputs.fault_log()
+    labelled = label_readings(arriving(inputs, outputs, "meter_readings", MEASUREMENTS), fault_timeline(reports))
+    return append_all(outputs, labelled_readings=labelled)["labelled_readings"]

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltsift.schema import to_ddl
-from voltsift.session import overridden
-from voltsift.sources.files import literal_pattern, path_exists
-from voltsift.sources.inputs import InputFolder
-from voltsift.sources.tables import MICROSECOND_TIMES, OutputFolder
+from voltsift.session import overridden, small_frame
+from voltsift.sources.files import is_directory, literal_pattern, path_exists
+from voltsift.sources.inputs import InputFolder, check_files, table_files
+from voltsift.sources.tables import MICROSECOND_TIMES, OutputFolder, Table
 
 BATCH_SIZE_SETTING = "spark.voltsift.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -20,21 +20,28 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 # By default Spark silently ignores a file that is dated over a week before the newest one it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 Step = Callable[[DataFrame], DataFrame]
 
 
-def arriving(inputs: InputFolder, name: str, columns: Mapping[str, str]) -> DataFrame:
-    """An input table as a stream of its files under a declared schema. A backlog is cut into bounded batches."""
-    if not path_exists(inputs.spark, inputs.location(name)):
-        raise FileNotFoundError(f"{inputs.location(name)} does not exist")
-    folder, leaf = posixpath.split(inputs.location(name))
-    batch_bytes = inputs.spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = inputs.spark.readStream.schema(to_ddl(columns)).options(maxBytesPerTrigger=batch_bytes, **_ANY_AGE)
-    # A plain path would have to be a folder, whereas a glob also matches a single file.
-    return reader.parquet(posixpath.join(literal_pattern(folder), f"{{{leaf}}}"))
+def arriving(inputs: InputFolder, outputs: OutputFolder, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """An input table as a stream of its files under a declared schema. A backlog is cut into bounded batches.
+
+    The table is a file, a folder or a partitioned folder. Every file that has arrived since the last call is first
+    checked for the ``columns``, so that a wrong one stops the job before anything is written.
+    """
+    spark, path = inputs.spark, inputs.location(name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    if is_directory(spark, path):
+        _check_new_files(path, columns, outputs.table(f"checked_files/{name}"))
+        pattern = literal_pattern(path)
+    else:
+        check_files(spark, table_files(spark, path, columns), columns)
+        # A plain path would have to be a folder, whereas a glob also matches a single file.
+        pattern = posixpath.join(literal_pattern(posixpath.dirname(path)), f"{{{posixpath.basename(path)}}}")
+    batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.schema(to_ddl(columns)).options(maxBytesPerTrigger=batch_bytes, **_ANY_AGE)
+    return reader.parquet(pattern).select(*columns)
 
 
 def append_all(outputs: OutputFolder, **streams: DataFrame) -> dict[str, DataFrame]:
@@ -50,18 +57,11 @@ def append_all(outputs: OutputFolder, **streams: DataFrame) -> dict[str, DataFra
     return {name: outputs.spark.read.schema(streams[name].schema).parquet(outputs.location(name)) for name in streams}
 
 
-def upsert_changes(outputs: OutputFolder, name: str, keys: Sequence[str], totals: DataFrame, finish: Step) -> DataFrame:
-    """After each batch, upsert ``finish`` of the aggregate rows that changed, and return the table at the end.
-
-    No watermark is set, since a row must count however late it is. The state therefore only grows, and is kept on
-    disk unless the session names a state store of its own.
-    """
-    table = outputs.table(name, keys)
-    # A replayed batch upserts the same rows again. It must not be skipped, as only running it commits its state.
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _batch: table.upsert(finish(rows)))
-    state_store = outputs.spark.conf.get(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    _drain(outputs, {name: writer}, {_STATE_STORE_SETTING: state_store})
-    return table.read() if table.exists() else _nothing(totals, finish)
+def for_each_batch(
+    outputs: OutputFolder, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]
+) -> None:
+    """Call ``apply`` with the rows of each batch and an id, which is the same when a stopped batch is replayed."""
+    _drain(outputs, {name: stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))}, {})
 
 
 def publish_totals(outputs: OutputFolder, name: str, totals: DataFrame, finish: Step = lambda rows: rows) -> DataFrame:
@@ -69,7 +69,12 @@ def publish_totals(outputs: OutputFolder, name: str, totals: DataFrame, finish:
     table = outputs.table(name)
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _batch: table.write(finish(rows)))
     _drain(outputs, {name: writer}, {})
-    return table.read() if table.exists() else _nothing(totals, finish)
+    return table.read() if table.exists() else finish(no_rows(totals))
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """A stream's content before any file has arrived."""
+    return stream.sparkSession.createDataFrame([], stream.schema)
 
 
 def _drain(outputs: OutputFolder, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str]) -> None:
@@ -87,6 +92,9 @@ def _drain(outputs: OutputFolder, writers: Mapping[str, DataStreamWriter], setti
             query.stop()
 
 
-def _nothing(totals: DataFrame, finish: Step) -> DataFrame:
-    """The result before any file has arrived."""
-    return finish(totals.sparkSession.createDataFrame([], totals.schema))
+def _check_new_files(path: str, columns: Mapping[str, str], checked: Table) -> None:
+    """Check the files that ``checked`` does not list yet, and then list them."""
+    files = set(table_files(checked.spark, path, columns))
+    if new := files - {row.file for row in (checked.read().collect() if checked.exists() else ())}:
+        check_files(checked.spark, sorted(new), columns)
+        checked.write(small_frame(checked.spark, zip(files), "file string").coalesce(1))
