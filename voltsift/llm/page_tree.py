@@ -144,5 +144,6 @@ class _BlockParser(HTMLParser):
             names = _DESCRIBING_CLASS.sub("", f"{given.get('class', '')} {given.get('id', '')}")
             signs |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
             signs |= {given.get("role")} & _FURNITURE_ROLES
-        # An article's own header holds its title.
-        return bool(signs - {"header"} if self._open["article"] else signs)
+        # A header within the content holds its title, and is not the site's banner.
+        in_content = any(self._open[name] for name in ("article", "main", "section"))
+        return bool(signs - {"header"} if in_content else signs)
