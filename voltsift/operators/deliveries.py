@@ -30,16 +30,6 @@ def convert_or_fail(raw: DataFrame) -> DataFrame:
     return truncate_times(raw.withColumn("t_utc", F.when(_loses_digits(), refusal).otherwise(F.col("t_utc"))))
 
 
-def convert_lossless(raw: DataFrame) -> DataFrame:
-    """The rows whose time is null or a whole number of microseconds, converted."""
-    return truncate_times(raw.where(~_loses_digits()))
-
-
-def lossy_rows(raw: DataFrame) -> DataFrame:
-    """The rows that :func:`convert_lossless` leaves out, unchanged."""
-    return raw.where(_loses_digits())
-
-
 def convert_and_flag(raw: DataFrame) -> DataFrame:
     """Every row, converted, for storing in one pass. A ``lossy`` row has no time, and keeps its own in ``t_nanos``."""
     flagged = raw.withColumns({"t_nanos": F.when(_loses_digits(), F.col("t_utc")), "lossy": _loses_digits()})
@@ -47,7 +37,8 @@ def convert_and_flag(raw: DataFrame) -> DataFrame:
 
 
 def split_flagged(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From the rows of :func:`convert_and_flag`, those of :func:`convert_lossless` and of :func:`lossy_rows`."""
+    """From the rows of :func:`convert_and_flag`: the converted ones, and the lossy ones as they were delivered."""
+    # Read without a schema, the flag comes from a folder's name and is text.
     is_lossy = F.col("lossy").cast("boolean")
     lossless, lossy = flagged.where(~is_lossy), flagged.where(is_lossy).withColumn("t_utc", F.col("t_nanos"))
     return lossless.drop("t_nanos", "lossy"), lossy.drop("t_nanos", "lossy")

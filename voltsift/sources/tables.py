@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 MICROSECOND_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # Lets a task keep one file open per folder, instead of sorting its rows by folder first.
-_UNSORTED_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+UNSORTED_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 # A snapshot replaces the table, a fold the periods that it holds, and a patch the rows whose keys it holds.
 _SNAPSHOT, _FOLD, _PATCH = "snapshot", "fold", "patch"
@@ -143,7 +143,7 @@ class Table:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], change_id]))
         path = posixpath.join(self.path, name)
-        with overridden(self.spark, MICROSECOND_TIMES | _UNSORTED_FOLDERS):
+        with overridden(self.spark, MICROSECOND_TIMES | UNSORTED_FOLDERS):
             if kind == _SNAPSHOT and (folders_by or self._is_monthly):
                 # Without rows there would be no folder, and no file to learn the columns from.
                 rows.limit(0).write.parquet(posixpath.join(path, _COLUMNS))

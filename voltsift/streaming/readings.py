@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltsift.functions.times import utc_day
-from voltsift.operators.deliveries import convert_lossless, lossy_rows
+from voltsift.operators.deliveries import convert_and_flag, split_flagged
 from voltsift.operators.labeling import fault_timeline, label_readings
 from voltsift.schema import CHANNELS, MEASUREMENTS, RAW_READINGS
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
-from voltsift.streaming.runner import append_all, arriving
+from voltsift.streaming.runner import append, arriving
 
 
 def stream_prepare_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving deliveries to ``arrived_readings`` with microsecond times and their UTC day.
 
-    Rows that would lose digits go unchanged to ``arrived_quarantine``.
+    The same scan puts rows that would lose digits into the table's quarantine, the folder ``lossy=true``. They are
+    not returned.
     """
     outputs = OutputFolder(spark, output_dir)
     raw = arriving(InputFolder(spark, data_dir), outputs, "raw_readings", RAW_READINGS)
-    prepared = convert_lossless(raw).select("eic", "elektromer", "t_utc", utc_day("t_utc").alias("day"), *CHANNELS)
-    return append_all(outputs, arrived_readings=prepared, arrived_quarantine=lossy_rows(raw))["arrived_readings"]
+    flagged = convert_and_flag(raw).withColumn("day", utc_day("t_utc"))
+    prepared, _ = split_flagged(append(outputs, "arrived_readings", flagged, folders_by=["lossy"]))
+    return prepared.select("eic", "elektromer", "t_utc", "day", *CHANNELS)
 
 
 def stream_label_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,4 +31,4 @@ def stream_label_measurements(spark: SparkSession, data_dir: str, output_dir: st
     inputs, outputs = InputFolder(spark, data_dir), OutputFolder(spark, output_dir)
     reports = inputs.fault_log()
     labelled = label_readings(arriving(inputs, outputs, "meter_readings", MEASUREMENTS), fault_timeline(reports))
-    return append_all(outputs, labelled_readings=labelled)["labelled_readings"]
+    return append(outputs, "labelled_readings", labelled)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from voltsift.schema import to_ddl
 from voltsift.session import overridden, small_frame
 from voltsift.sources.files import is_directory, literal_pattern, path_exists
 from voltsift.sources.inputs import InputFolder, check_files, table_files
-from voltsift.sources.tables import MICROSECOND_TIMES, OutputFolder, Table
+from voltsift.sources.tables import MICROSECOND_TIMES, UNSORTED_FOLDERS, OutputFolder, Table
 
 BATCH_SIZE_SETTING = "spark.voltsift.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -44,31 +44,29 @@ def arriving(inputs: InputFolder, outputs: OutputFolder, name: str, columns: Map
     return reader.parquet(pattern).select(*columns)
 
 
-def append_all(outputs: OutputFolder, **streams: DataFrame) -> dict[str, DataFrame]:
-    """Append each stream to the Parquet table of its name and return the tables.
+def append(outputs: OutputFolder, name: str, stream: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
+    """Append a stream to a Parquet table and return the table.
 
     Spark's file sink logs the files of each finished batch, and readers see only those.
     """
-    writers = {
-        name: stream.writeStream.format("parquet").option("path", outputs.location(name))
-        for name, stream in streams.items()
-    }
-    _drain(outputs, writers, MICROSECOND_TIMES)
-    return {name: outputs.spark.read.schema(streams[name].schema).parquet(outputs.location(name)) for name in streams}
+    writer = stream.writeStream.format("parquet").partitionBy(*folders_by).option("path", outputs.location(name))
+    with overridden(outputs.spark, MICROSECOND_TIMES | UNSORTED_FOLDERS):
+        _drain(outputs, name, writer)
+    return outputs.spark.read.schema(stream.schema).parquet(outputs.location(name))
 
 
 def for_each_batch(
     outputs: OutputFolder, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]
 ) -> None:
     """Call ``apply`` with the rows of each batch and an id, which is the same when a stopped batch is replayed."""
-    _drain(outputs, {name: stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))}, {})
+    _drain(outputs, name, stream.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}")))
 
 
 def publish_totals(outputs: OutputFolder, name: str, totals: DataFrame, finish: Step = lambda rows: rows) -> DataFrame:
     """After each batch, replace a table with ``finish`` of a small running aggregate, and return it at the end."""
     table = outputs.table(name)
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _batch: table.write(finish(rows)))
-    _drain(outputs, {name: writer}, {})
+    _drain(outputs, name, writer)
     return table.read() if table.exists() else finish(no_rows(totals))
 
 
@@ -77,19 +75,14 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema)
 
 
-def _drain(outputs: OutputFolder, writers: Mapping[str, DataStreamWriter], settings: Mapping[str, str]) -> None:
-    """Run the writers side by side until they have processed what has arrived."""
-    queries: list[StreamingQuery] = []
+def _drain(outputs: OutputFolder, name: str, writer: DataStreamWriter) -> None:
+    """Run a writer until it has processed what has arrived."""
+    checkpoint = outputs.location(f"checkpoints/{name}")
+    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start()
     try:
-        with overridden(outputs.spark, settings):
-            for name, writer in writers.items():
-                checkpoint = outputs.location(f"checkpoints/{name}")
-                queries.append(writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _check_new_files(path: str, columns: Mapping[str, str], checked: Table) -> None:
