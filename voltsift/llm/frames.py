@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from voltsift.session import materialize
 
 _HISTOGRAM_BLOCKS = 32
 _TASKS_PER_MERGE = 256
-_BLOCK_SCHEMA = "block int, slots array<int>, amounts array<long>"
+_BLOCK_SCHEMA = "block long, kind string, counters binary"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -54,17 +53,19 @@ def histogram(
 ) -> np.ndarray:
     """Add up the (slots, amounts) that ``entries`` finds in each batch of ``frame`` into ``size`` counters.
 
-    Each task fills its own counters and sends those in use, cut into blocks. Blocks are merged in two steps, so no
-    task receives the counters of all others, and what is collected is bounded by ``size``.
+    Each task fills its own counters and sends them compressed, cut into blocks. Blocks are merged in two steps, so
+    no task receives the counters of all others, and what is collected is bounded by ``size``.
     """
     width = -(-size // _HISTOGRAM_BLOCKS)
 
     def packed(block: int, counters: np.ndarray) -> pa.RecordBatch:
-        slots = np.flatnonzero(counters).astype(np.int32)
-        return pa.record_batch({"block": pa.array([block], pa.int32()), "slots": [slots], "amounts": [counters[slots]]})
+        narrow = counters.astype(np.min_scalar_type(-counters.max() - 1))
+        content = pa.compress(narrow, "zstd", asbytes=True)
+        return pa.record_batch({"block": [block], "kind": [narrow.dtype.str], "counters": [content]})
 
-    def add(counters: np.ndarray, blocks: pa.RecordBatch | pa.Table) -> None:
-        np.add.at(counters, pc.list_flatten(blocks["slots"]).to_numpy(), pc.list_flatten(blocks["amounts"]).to_numpy())
+    def unpacked(row: dict) -> np.ndarray:
+        kind = np.dtype(row["kind"])
+        return np.frombuffer(pa.decompress(row["counters"], width * kind.itemsize, "zstd"), kind)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_HISTOGRAM_BLOCKS * width, np.int64)
@@ -76,14 +77,14 @@ def histogram(
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(width, np.int64)
         for batch in batches:
-            add(counters, batch)
+            for row in batch.to_pylist():
+                counters += unpacked(row)
         yield packed(key[0].as_py(), counters)
 
     team = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
     by_task = frame.mapInArrow(count, _BLOCK_SCHEMA).withColumn("team", team)
     by_team = by_task.groupBy("block", "team").applyInArrow(merge, _BLOCK_SCHEMA)
-    merged = by_team.groupBy("block").applyInArrow(merge, _BLOCK_SCHEMA).toArrow()
     total = np.zeros((_HISTOGRAM_BLOCKS, width), np.int64)
-    for row, block in enumerate(merged["block"].to_pylist()):
-        add(total[block], merged.slice(row, 1))
+    for row in by_team.groupBy("block").applyInArrow(merge, _BLOCK_SCHEMA).collect():
+        total[row.block] = unpacked(row.asDict())
     return total.ravel()[:size]

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 _MEMORY, _MAX_STEPS, _TOLERANCE = 10, 200, 1e-6
 # The width over which the corner of the absolute-value penalty is rounded.
 _CORNER = 1e-3
+_ROWS_AT_ONCE = 512
 
 
 class Linear(NamedTuple):
@@ -21,19 +23,33 @@ class Linear(NamedTuple):
 
 
 class SparseMatrix:
-    """Rows of (column, value) entries, which can be multiplied with a vector from either side."""
+    """A table's lists of ``features`` and their ``values`` (or ones), to be multiplied with a vector from either side.
+
+    It works on the table's own memory, a block of rows at a time.
+    """
 
     __array_ufunc__ = None
 
-    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> None:
-        self._rows, self._columns = rows.astype(np.intp), columns.astype(np.intp)
-        self._values, self.shape = values, shape
+    def __init__(self, rows: pa.Table, width: int) -> None:
+        self.shape, self._blocks = (len(rows), width), []
+        for block in rows.to_batches(_ROWS_AT_ONCE):
+            values = block["values"].flatten().to_numpy() if "values" in rows.column_names else 1.0
+            features = block["features"]
+            self._blocks.append((features.value_lengths().to_numpy(), features.flatten().to_numpy(), values))
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self._values * vector[self._columns], self.shape[0])
+        sums = [np.empty(0)]
+        for lengths, features, values in self._blocks:
+            terms = np.append(values * vector.take(features), 0)
+            sums.append(np.add.reduceat(terms, np.cumsum(lengths) - lengths) * (lengths > 0))
+        return np.concatenate(sums)
 
     def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, self._values * vector[self._rows], self.shape[1])
+        sums = np.zeros(self.shape[1])
+        for lengths, features, values in self._blocks:
+            own, vector = np.split(vector, [len(lengths)])
+            sums += np.bincount(features, values * np.repeat(own, lengths), len(sums))
+        return sums
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

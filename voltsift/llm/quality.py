@@ -168,9 +168,9 @@ def _fit_views(known: pa.Table, received: dict[str, pa.Table], settings: CoTrain
         parts = [part.select([view, "label"]) for part in (own, received[view])]
         rows = pa.concat_tables(parts, promote_options="permissive")
         importance = np.repeat([1.0, settings.pseudo_weight], [len(own), len(received[view])])
-        linear = _fit_view(_matrix(rows, view, settings), rows["label"].to_numpy(), importance)
+        linear = _fit_view(_matrix(rows, view), rows["label"].to_numpy(), importance)
         if good and bad:
-            raw = _matrix(held, view, settings) @ linear.weights
+            raw = _matrix(held, view) @ linear.weights
             (scale,), shift = fit_logistic((raw - raw.mean())[:, None], softened, _CALIBRATION_RIDGE)
             linear = Linear(scale * linear.weights, float(shift - scale * raw.mean()))
         fitted[view] = linear
@@ -179,12 +179,10 @@ def _fit_views(known: pa.Table, received: dict[str, pa.Table], settings: CoTrain
     return QualityModel(**fitted, prior=prior, metadata_columns=settings.metadata, exchanged=history)
 
 
-def _matrix(rows: pa.Table, view: str, settings: CoTraining) -> np.ndarray | SparseMatrix:
+def _matrix(rows: pa.Table, view: str) -> np.ndarray | SparseMatrix:
     if view == "content":
         return as_matrix(rows[view], _N_CONTENT_FEATURES).astype(float)
-    slots = as_matrix(rows[view], len(settings.metadata))
-    owners = np.repeat(np.arange(len(rows)), slots.shape[1])
-    return SparseMatrix(owners, slots.ravel(), np.ones(slots.size), (len(rows), _METADATA_SLOTS))
+    return SparseMatrix(pa.table({"features": rows[view]}), _METADATA_SLOTS)
 
 
 def _fit_view(features: np.ndarray | SparseMatrix, labels: np.ndarray, importance: np.ndarray) -> Linear:

@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,8 @@ from voltsift.llm.logistic import Linear, SparseMatrix, fit_logistic, sigmoid
 from voltsift.operators.joins import as_lookup, broadcast_if_small
 from voltsift.session import materialize
 
-_CHARACTERS_AT_ONCE = 2**15
+_CHARACTERS_AT_ONCE = _SLOTS_AT_ONCE = 2**15
+_SAMPLE_PARTITIONS = 8
 _SPREAD = np.uint32(0x9E3779B1)
 _SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # In a text of this many characters, one occurrence gives an n-gram half its full strength. The occurrences needed
@@ -63,19 +62,13 @@ def ngram_slots(text: str, settings: ToxicitySettings) -> Iterator[np.ndarray]:
         yield np.concatenate(own) >> (32 - settings.hash_bits)
 
 
-@dataclass(frozen=True)
 class ScaledNgrams:
     """The chosen n-grams, as ascending hash slots, and their log-count ratios."""
 
-    settings: ToxicitySettings
-    slots: np.ndarray
-    ratios: np.ndarray
-
-    @cached_property
-    def _is_chosen(self) -> np.ndarray:
-        chosen = np.zeros(2**self.settings.hash_bits, bool)
-        chosen[self.slots] = True
-        return chosen
+    def __init__(self, settings: ToxicitySettings, slots: np.ndarray, ratios: np.ndarray) -> None:
+        self.settings, self.slots, self.ratios = settings, slots, ratios
+        self._is_chosen = np.zeros(2**settings.hash_bits, bool)
+        self._is_chosen[slots] = True
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """A text's features and their values. Counts saturate, the more slowly the longer the text."""
@@ -108,9 +101,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Null ids and labels other than 0 and 1 teach nothing, and an id with both labels is toxic. Copies of a text count
-    once per label, so that no large group outweighs the rest. With one class, every text scores as that class, and
-    without any label 0.5. Other columns are ignored. The model does not depend on the partitioning.
+    Null ids and labels other than 0 and 1 teach nothing, and an id with both labels is toxic. Of a text's copies only
+    the rows with the smallest id count per label, so that no large group outweighs the rest. With one class, every
+    text scores as that class, and without any label or document 0.5. Other columns are ignored. The model does not
+    depend on the partitioning.
     """
     texts = documents.select(long_id(), F.xxhash64("text").alias("content"), "text")
     labelled = texts.drop("text").join(broadcast_if_small(binary_labels(labels, "toxic")), "doc_id")
@@ -130,8 +124,10 @@ def fit_toxicity(
     vectors = texts_of(as_lookup(sample)).mapInArrow(
         vectorize, "content long, label int, features array<int>, values array<float>"
     )
-    training = vectors.dropDuplicates(["content", "label"]).toArrow()
-    return ToxicityModel(ngrams, _fit_weights(training, len(ngrams.slots), settings))
+    distinct = vectors.repartition(_SAMPLE_PARTITIONS, "content").dropDuplicates(["content", "label"])
+    training = distinct.sortWithinPartitions("content", "label").toArrow()
+    matrix, targets = SparseMatrix(training, len(ngrams.slots)), training["label"].to_numpy()
+    return ToxicityModel(ngrams, fit_logistic(matrix, targets, settings.ridge, settings.lasso))
 
 
 def _count_ngrams(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
@@ -153,21 +149,17 @@ def _count_ngrams(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np.n
 
 def _choose_ngrams(counts: np.ndarray, class_sizes: np.ndarray, settings: ToxicitySettings) -> ScaledNgrams:
     """The slots whose presence depends most on the class, with the log ratio of their smoothed shares."""
-    slots = np.flatnonzero((counts.sum(axis=0) > 1) & class_sizes.all()).astype(np.uint32)
-    present, shares = counts[:, slots], (class_sizes / max(class_sizes.sum(), 1))[:, None]
-    evidence = np.zeros(len(slots))
-    for cells in (present, class_sizes[:, None] - present):
-        for cell, share in zip(cells, shares, strict=True):
-            evidence += 2 * cell * np.log(np.maximum(cell, 1) / (share * np.maximum(cells.sum(axis=0), 1)))
+    if not class_sizes.all():
+        return ScaledNgrams(settings, np.empty(0, np.uint32), np.empty(0))
+    shares = (class_sizes / class_sizes.sum())[:, None]
+    evidence = np.zeros(counts.shape[1], np.float32)
+    for start in range(0, len(evidence), _SLOTS_AT_ONCE):
+        repeated = start + np.flatnonzero(counts[:, start : start + _SLOTS_AT_ONCE].sum(axis=0) > 1)
+        present = counts.take(repeated, axis=1)
+        for cells in (present, class_sizes[:, None] - present):
+            expected = shares * np.maximum(cells.sum(axis=0), 1)
+            evidence[repeated] += 2 * np.sum(cells * np.log(np.maximum(cells, 1) / expected), axis=0)
     telling = np.flatnonzero(evidence >= settings.min_evidence)
     chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: settings.max_features]])
-    clean, toxic = np.log(present[:, chosen] / shares + _PRIOR_DOCUMENTS)
-    return ScaledNgrams(settings, slots[chosen], toxic - clean)
-
-
-def _fit_weights(training: pa.Table, n_features: int, settings: ToxicitySettings) -> Linear:
-    training = training.sort_by([("content", "ascending"), ("label", "ascending")])
-    rows = pc.list_parent_indices(training["features"]).to_numpy()
-    features, values = (pc.list_flatten(training[column]).to_numpy() for column in ("features", "values"))
-    matrix = SparseMatrix(rows, features, values, (len(training), n_features))
-    return fit_logistic(matrix, training["label"].to_numpy(), settings.ridge, settings.lasso)
+    clean, toxic = np.log(counts[:, chosen] / shares + _PRIOR_DOCUMENTS)
+    return ScaledNgrams(settings, chosen.astype(np.uint32), toxic - clean)
