@@ -16,7 +16,7 @@ from voltsift.llm.jobs import export_tokens
 from voltsift.llm.token_files import SequenceFile, read_token_files, write_token_files
 from voltsift.llm.tokens import Encoder
 
-FRAGMENTS = st.sampled_from([*" \n\t\0\xa0\u2003.,'aÉ", "  ", "\n\n", "'s", "the", "42", "<|endoftext|>", "x" * 11])
+FRAGMENTS = st.sampled_from([*" \n\t\0\xa0\u2003.,'aÉà×", "  ", "\n\n", "'s", "the", "42", "<|endoftext|>", "x" * 11])
 
 
 def split_ids(encoder, texts):

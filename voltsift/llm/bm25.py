@@ -30,6 +30,12 @@ class TermCounts(NamedTuple):
     terms: np.ndarray
     counts: np.ndarray
 
+    def smallest(self, n_texts: int) -> np.ndarray:
+        """The :func:`smallest_terms` of the texts that were counted."""
+        firsts, smallest = np.flatnonzero(np.diff(self.rows, prepend=-1)), np.full(n_texts, N_TERMS - 1)
+        smallest[self.rows[firsts]] = self.terms[firsts]
+        return smallest
+
 
 class CorpusStatistics(NamedTuple):
     """What BM25 needs to know about the whole corpus, so that all shards score alike."""
@@ -53,6 +59,14 @@ def count_terms(texts: pa.Array) -> TermCounts:
     return TermCounts(*np.concatenate(parts, axis=1))
 
 
+def smallest_terms(texts: pa.Array) -> np.ndarray:
+    """Each text's smallest term, or the largest of all if it has none."""
+    smallest = np.full(len(texts), N_TERMS - 1)
+    for some in text_slices(texts, _BYTES_AT_ONCE):
+        np.minimum.at(smallest[some], *_words(texts[some]))
+    return smallest
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's row and term. A word is hashed by its length and its first and last eight bytes."""
     data, offsets = flat_bytes(pc.ascii_lower(pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8)))
@@ -74,15 +88,18 @@ class InvertedIndex:
         rows, terms, counts = count_terms(texts)
         self._size, self._query_terms = len(texts), query_terms
         damping = K1 * (1 - B + B * np.bincount(rows, counts, len(texts)) / statistics.mean_length)
-        frequencies = np.bincount(terms, minlength=N_TERMS)
-        is_shared = frequencies > 1
-        shared = is_shared[terms]
-        rows, self._terms, counts = rows[shared], terms[shared], counts[shared].astype(np.float32)
-        self._weights = statistics.idf[self._terms] * counts * (K1 + 1) / (counts + damping.astype(np.float32)[rows])
-        self._text_offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).tolist()
-
-        by_term = np.sort(self._terms.astype(np.int64) << 32 | np.arange(len(rows))) & 0xFFFFFFFF
-        self._posting_offsets = offsets_of(frequencies * is_shared)
+        frequencies = np.bincount(terms, minlength=N_TERMS).astype(np.int32)
+        frequencies[frequencies == 1] = 0
+        shared = frequencies[terms] > 0
+        rows, terms, counts = rows[shared], terms[shared], counts[shared].astype(np.float32)
+        self._terms, self._text_offsets = terms, np.searchsorted(rows, np.arange(len(texts) + 1, dtype=np.int32))
+        self._weights = statistics.idf[terms] * counts * (K1 + 1) / (counts + damping.astype(np.float32)[rows])
+
+        by_term = terms.astype(np.int64) << 32
+        by_term |= np.arange(len(rows), dtype=np.int32)
+        by_term.sort()
+        by_term &= 0xFFFFFFFF
+        self._posting_offsets = np.insert(np.cumsum(frequencies, dtype=np.int32), 0, 0)
         self._posting_rows, self._posting_weights = rows[by_term], self._weights[by_term]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:

@@ -9,7 +9,7 @@ from voltsift.operators.joins import broadcast_if_small
 from voltsift.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, about_rows: int | None = None) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node that is not a root itself.
 
     ``links`` has two columns of nodes. Every node looks up to its lowest neighbour. In each step it skips ahead to
@@ -17,21 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     each time (Liu and Tarjan, 2019). A hub only meets partial aggregates and joins that Spark can split, and each
     step is checkpointed.
     """
-    edges = _downward(links, *map(F.col, links.columns))
+    edges = materialize(_downward(links, *map(F.col, links.columns)), about_rows)
+    n_edges = edges.count()
     while True:
         ends = F.array(F.struct("node", "root"), F.struct(F.col("root").alias("node"), F.lit(None).alias("root")))
         nodes = edges.select(F.inline(ends)).groupBy("node")
         summary = nodes.agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
-        unsettled = materialize(summary.where("lowest IS NOT NULL AND degree > 1").drop("degree"))
-        if not unsettled.count():
+        unsettled = materialize(summary.where("lowest IS NOT NULL AND degree > 1").drop("degree"), n_edges)
+        if unsettled.isEmpty():
             return edges
         lowest = broadcast_if_small(unsettled)
         known = edges.join(lowest.toDF("node", "parent"), "node", "left")
         known = known.join(lowest.toDF("root", "next"), "root", "left")
         holder = F.when(F.col("parent") != F.col("root"), F.col("parent")).otherwise(F.col("node"))
-        edges = _downward(known, holder, F.coalesce("next", "root"))
+        edges = materialize(_downward(known, holder, F.coalesce("next", "root")), n_edges)
 
 
 def _downward(frame: DataFrame, one: Column, other: Column) -> DataFrame:
     edges = frame.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return materialize(edges.where("node != root").distinct())
+    return edges.where("node != root").distinct()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voltsift.functions.draws import uniform_draw
 from voltsift.llm.batches import cut_bytes, offsets_of, text_slices
-from voltsift.llm.bm25 import N_TERMS, CorpusStatistics, InvertedIndex, TermCounts, count_terms
+from voltsift.llm.bm25 import N_TERMS, CorpusStatistics, InvertedIndex, count_terms, smallest_terms
 from voltsift.llm.frames import histogram, long_id, whole_text
 from voltsift.llm.tokens import ID_TYPE, Encoder
 
@@ -60,8 +60,7 @@ def pack_by_retrieval(
 
     @F.arrow_udf("int")
     def shard_of(text: pa.Array, draw: pa.Array) -> pa.Array:
-        found = [_topics(count_terms(text[rows]), len(text[rows])) for rows in text_slices(text, _BYTES_AT_ONCE)]
-        place = np.searchsorted(topics, np.concatenate(found))
+        place = np.searchsorted(topics, smallest_terms(text))
         position = topic_offsets[place] + draw.to_numpy() * (topic_offsets[place + 1] - topic_offsets[place])
         return pa.array((position // shard_bytes).astype(np.int32))
 
@@ -95,8 +94,13 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
 
 def _in_id_order(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch | None:
     """A shard's rows in an order that does not depend on how they arrived."""
-    received = list(batches)
-    return pa.concat_batches(received).sort_by([("doc_id", "ascending"), ("text", "ascending")]) if received else None
+    if not (received := list(batches)):
+        return None
+    shard = pa.concat_batches(received).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    # Arrow would otherwise keep several times the shard's size in reserve while NumPy builds the index.
+    received.clear()
+    pa.default_memory_pool().release_unused()
+    return shard
 
 
 def _count_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
@@ -107,21 +111,13 @@ def _count_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
             text = batch["text"][rows]
             found = count_terms(text)
             yield found.terms, 1
-            yield N_TERMS + _topics(found, len(text)), pc.binary_length(text).to_numpy().astype(np.int64) + _ROW_BYTES
+            yield N_TERMS + found.smallest(len(text)), pc.binary_length(text).to_numpy().astype(np.int64) + _ROW_BYTES
             yield 2 * N_TERMS + np.arange(2), np.array([len(text), found.counts.sum()])
 
     frequencies, topic_bytes, totals = np.split(histogram(texts, 2 * N_TERMS + 2, entries), [N_TERMS, 2 * N_TERMS])
     return CorpusStatistics.from_counts(frequencies, *totals.tolist()), topic_bytes
 
 
-def _topics(found: TermCounts, n_texts: int) -> np.ndarray:
-    """Each text's smallest term, or zero if it has none."""
-    firsts = np.flatnonzero(np.diff(found.rows, prepend=-1))
-    topics = np.zeros(n_texts, np.int64)
-    topics[found.rows[firsts]] = found.terms[firsts]
-    return topics
-
-
 def _copy_numbers(sorted_ids: pa.Array) -> np.ndarray:
     """How many earlier rows have the same id."""
     runs = sorted_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()

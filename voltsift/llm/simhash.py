@@ -83,7 +83,7 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group, that with the smallest id, with all its columns; also if that row is repeated."""
     counted = _with_leaders(documents, settings).groupBy("row", (F.col("row") == F.col("leader")).alias("leads"))
-    contested = materialize(counted.count().where("NOT leads OR count > 1"))
+    contested = materialize(counted.count().where("NOT leads OR count > 1"), documents.count())
     listed = unused_name(documents, "row")
 
     def matching(rows: DataFrame, how: str) -> DataFrame:
@@ -133,11 +133,14 @@ def _row() -> Column:
 def _with_leaders(documents: DataFrame, settings: SimHash) -> DataFrame:
     """``row``, ``fingerprint`` and ``leader``, the first row of its group."""
     rows = materialize(documents.select(_row().alias("row"), fingerprint(F.col("text"), settings).alias("fingerprint")))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("copies")))
-    stars = connected_components(fingerprint_links(distinct.select("fingerprint"), settings))
-    roots = stars.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root").distinct()
-    shared = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
-    members = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = as_lookup(members.groupBy("root").agg(F.min("first").alias("leader")))
-    by_fingerprint = as_lookup(members.join(leaders, "root").select("fingerprint", "leader"))
+    n_rows = rows.count()
+    copies = rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    distinct = materialize(copies, n_rows)
+    stars = connected_components(fingerprint_links(distinct.select("fingerprint"), settings), n_rows)
+    roots = stars.select(F.explode(F.array("node", "root")).alias("fingerprint"), "root")
+    shared = distinct.join(roots.groupBy("fingerprint").agg(F.min("root").alias("root")), "fingerprint", "left")
+    shared = shared.where("root IS NOT NULL OR copies > 1").withColumn("root", F.coalesce("root", "fingerprint"))
+    members = materialize(shared, n_rows)
+    leaders = as_lookup(members.groupBy("root").agg(F.min("first").alias("leader")), n_rows)
+    by_fingerprint = as_lookup(members.join(leaders, "root").select("fingerprint", "leader"), n_rows)
     return rows.join(by_fingerprint, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "row"))

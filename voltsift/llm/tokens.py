@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from voltsift.llm.batches import cut_bytes, flat_bytes, offsets_of, spans, text_slices
 
@@ -22,7 +25,10 @@ _SPACE, _NEWLINE, _MARKS = ord(" "), ord("\n"), b".,"
 # The bytes with which a white-space character of Unicode can start in UTF-8.
 _WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
-_BYTES_AT_ONCE = 2**17
+# A space and Latin letters, which the splitter leaves whole; and a space after such a letter, as tokens spell it.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
+_SPACE_AFTER_LETTER = re.compile("([A-Za-z]|^[^Ġ]|[Ã-É].)Ġ")
+_BYTES_AT_ONCE = 2**18
 _WORDS_PER_PHRASE = 64
 _TEXTS_PER_CALL = 16
 
@@ -68,16 +74,18 @@ class Encoder:
             lengths[rows] = np.diff(offsets) + 1
         return np.concatenate(parts), offsets_of(lengths)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: pa.Array, split: bool = True) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
             # Spark already runs one task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        parts, lengths = [np.empty(0, ID_TYPE)], []
+        if self._token_sizes is not None:
+            self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=split)
+        parts, lengths, strings = [np.empty(0, ID_TYPE)], [], texts.fill_null("").to_numpy(zero_copy_only=False)
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text or "" for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()]
+            some = strings[start : start + _TEXTS_PER_CALL].tolist()
             encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             parts.append(np.fromiter(chain.from_iterable(encoded), ID_TYPE))
             lengths += map(len, encoded)
@@ -104,23 +112,33 @@ class Encoder:
         return np.flatnonzero(is_cut)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's ids. Plain words are spared the splitter, which takes a third of the tokenizer's time."""
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        encoded = self._encode_phrases(words.take(plain), False), self._encode_phrases(words.take(others), True)
+        lists = pa.concat_arrays([pa.LargeListArray.from_arrays(offsets, ids) for ids, offsets in encoded])
+        in_order = lists.take(np.argsort(np.concatenate([plain, others]), kind="stable"))
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()
+
+    def _encode_phrases(self, words: pa.Array, split: bool) -> tuple[np.ndarray, np.ndarray]:
         """Encode words in phrases, which is cheaper than one by one. A word without its own space opens a phrase."""
         data, offsets = flat_bytes(words)
         starts = offsets[:-1]
         spaced = (np.diff(offsets) > 1) & (data[starts] == _SPACE)
         follows = spaced & self._starts_word[data.take(starts + 1, mode="clip")]
         follows[::_WORDS_PER_PHRASE] = False
-        ids, _ = self._encode_each(cut_bytes(data, np.append(starts[~follows], len(data))).cast(pa.large_string()))
+        phrases = cut_bytes(data, np.append(starts[~follows], len(data))).cast(pa.large_string())
+        ids, _ = self._encode_each(phrases, split)
         return ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets)
 
 
 class _KnownWords:
-    """The ids of recently seen words in a table of 128 MiB, where a new word replaces the one in its slot.
+    """The ids of recently seen words in a table of 64 MiB, where a new word replaces the one in its slot.
 
     A slot holds a word's bytes, inverted so that padding is unlike any UTF-8, then its number of ids and the ids.
     """
 
-    _SLOT_BITS, _SLOT_WIDTH, _KEY_BYTES, _COUNT, _FIRST_ID = 21, 16, 24, 6, 7
+    _SLOT_BITS, _SLOT_WIDTH, _KEY_BYTES, _COUNT, _FIRST_ID = 20, 16, 24, 6, 7
     _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
     _SPREADS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -161,7 +179,8 @@ def _encodes_words_apart(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
         and model.get("type") == "BPE"
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and not any(map(_SPACE_AFTER_LETTER.search, model["vocab"]))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any({_SPACE, _NEWLINE, *_MARKS}.intersection(token["content"].encode()) for token in added)
