@@ -16,12 +16,18 @@ from voltsift.llm.page_tree import parse_blocks
 from voltsift.session import small_frame
 
 ONE, TWO, THREE, OTHER = prose(1, 60), prose(2, 45), prose(3, 30), prose(4, 12)
-STORY = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+BODY = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 STORY_TEXT = f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 COMMENTS = "".join(f'<div><a href="/u">reader</a><p>{prose(number, 150)}</p></div>' for number in range(4))
 MARKUP = ["<a href>", *"<p> </p> </a> <li> <nav> </div> <![ <!-- &# <td> <div/> <h1> <article> <".split()]
 
+
+def posts(count, n_words, template):
+    return "".join(template.format(prose(20 + number, n_words)) for number in range(count))
+
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<aside><p>{prose(5, 300)}</p></aside></main><form><p>{OTHER}</p></form><footer>{OTHER}</footer>",
@@ -37,6 +43,23 @@ LAYOUTS = {
     "unnamed comments beside an article": f"{LINKS}<article>{STORY}</article><div>{COMMENTS}</div>",
     "hidden parts": f'<title>{OTHER}</title><script>let end = "</p>";</script><style>p {{}}</style><div>{STORY}'
     f'<!-- {OTHER} --><p hidden>{OTHER}</p><div style="display: none">{OTHER}</div><button>Go</button></div>',
+    "comments nested as articles": f"{LINKS}<article>{STORY}<section><h2>3 thoughts</h2>"
+    + posts(3, 40, "<article><footer>reader</footer><p>{}</p></article>"),
+    "comments as articles beside": f"{LINKS}<div>{STORY}</div><div>" + posts(4, 300, "<article><p>{}</p></article>"),
+    "short unnamed thread": f"{LINKS}<div>{STORY}</div><div>{COMMENTS}</div>",
+    "unnamed thread inside": f"{LINKS}<article>{STORY}<div>{COMMENTS}</div></article>",
+    "long unnamed thread": f"{LINKS}<div>{STORY}</div><div>" + posts(60, 120, "<div><b>reader</b><p>{}</p></div>"),
+    "teasers": f"{LINKS}<div>{STORY}</div><div>" + posts(4, 30, "<div><h3><a href>More</a></h3><p>{}</p></div>"),
+    "joined names": f'<article>{STORY}<div class="sharebar">{OTHER}</div><div aria-label="Advertisement">{OTHER}</div>'
+    f'<ol class="commentlist"><li>{OTHER}</ol></article>',
+    "lesser title in a form": f"<form>{LINKS}<div><h2>Title</h2>{BODY}</div></form>",
+    "lesser title in a layout": f'<div class="layout-sidebar">{LINKS}<div><h2>Title</h2>{BODY}</div></div>',
+    "layout outweighed by comments": f'<div class="content-sidebar-wrap"><article>{STORY}</article></div>'
+    f'<div id="comments">{COMMENTS}</div>',
+    "header of a post": f'<header>{LINKS}</header><div class="post"><header><h1>Title</h1></header>{BODY}</div>',
+    "header named after its post": f'<div><div class="post-header"><h1>Title</h1></div><div>{BODY}</div></div>',
+    "site header in a wrapper": f"<div><header><h1>Site</h1></header>{LINKS}<div><h2>Title</h2>{BODY}</div></div>",
+    "site header behind the menu": f"{LINKS}<div><header><h1>Site</h1></header><div>{STORY}</div></div>",
 }
 
 
@@ -45,6 +68,21 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert extract_article(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "part",
+    ["<section><h2>Step</h2><p>{}</p></section>", "<li><a href>Step</a><p>{}</p></li>", "<div>Step<p>{}</p></div>"],
+)
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_an_articles_own_repeated_parts_are_no_thread(box, part):
+    found = extract_article(f"{LINKS}<{box}>{STORY}<div>{posts(3, 40, part)}</div></{box}>")
+    assert found == STORY_TEXT + posts(3, 40, "\n\nStep\n\n{}")
+
+
+def test_furniture_with_headings_does_not_stand_in_for_a_missing_article():
+    boxes = f'<div class="sidebar"><h2>About</h2><p>{ONE}</p></div><form><h2>Join</h2><p>{TWO}</p></form>'
+    assert extract_article(f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article></article>{boxes}") == ""
+
+
 def test_blocks_references_and_white_space():
     page = (
         f'<article><p> A&amp;B &lt;p&gt;&#269;&nbsp;\n wo<b>r</b>d <i>and</i> <a href="/">link</a><br>next<p><b>{ONE}'

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voltsift.llm.frames import whole_text
+from voltsift.llm.furniture import settle_furniture
 from voltsift.llm.page_tree import HEADINGS, Node, parse_blocks
 
 # Elements that are a part of an article, never the whole.
@@ -44,7 +45,7 @@ def extract_article(html: str) -> str:
     nodes = parse_blocks(html)
     measure_densities(nodes)
     densest = _densest(nodes)
-    threshold = min(node.density for node in _path(densest))
+    threshold = min(node.density for node in densest.path())
     kept = set(_regions(nodes, densest, threshold))
     for node in nodes:
         is_link_list = node.density < threshold and node.link_tags > 1 and node.link_chars > 0.7 * node.chars
@@ -64,10 +65,9 @@ def measure_densities(nodes: list[Node]) -> None:
         parent.tags += node.tags + bool(node.tag)
         parent.link_tags += node.link_tags
         parent.titled |= node.titled or node.tag in ("h1", "main")
-    for node in nodes[1:]:
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        wraps_page = node.titled and 2 * node.chars > body.chars and node.tag != "header"
-        node.furniture = node.parent.furniture or (node.furniture and not wraps_page)
+        if node.chars:
+            parent.opening = node.opening or node
+    settle_furniture(nodes)
     for node in reversed(nodes[1:]):
         node.link_chars = node.chars if node.furniture else node.link_chars
         node.parent.link_chars += node.link_chars
@@ -90,12 +90,6 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(surplus, max(math.log(links + math.e), 2))
 
 
-def _path(node: Node | None) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
-
-
 def _densest(nodes: list[Node]) -> Node:
     """The element with the largest density sum, looked for first where the main heading is.
 
@@ -119,14 +113,14 @@ def _densest(nodes: list[Node]) -> Node:
 
 def _regions(nodes: list[Node], densest: Node, threshold: float) -> Iterator[Node]:
     """The article's subtrees: the element that declares it, or else the densest one and what continues it."""
-    if article := next((node for node in _path(densest) if node.tag == "article"), None):
+    if article := next((node for node in densest.path() if node.tag == "article"), None):
         yield article
         return
-    region = next(node for node in _path(densest) if node.tag not in _PARTS)
+    region = next(node for node in densest.path() if node.tag not in _PARTS)
     yield region
     for node in nodes:
         if node.parent is region.parent and node is not region and not node.furniture:
-            is_title = node.tag in HEADINGS and node.place < region.place and not node.link_chars
+            is_title = node.place < region.place and (node.is_header or (node.tag in HEADINGS and not node.link_chars))
             is_alike = (node.tag, node.look) == (region.tag, region.look) and node.tags > node.link_tags
             continues = is_alike and node.density_sum >= _CONTENDING_SHARE * region.density_sum
             is_paragraph = node.tag in _PARTS and node.parent.tag != "body"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,10 +35,14 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright disqus footer header masthead menu modal nav navigation newsletter notice "
+    "pagination popup promo related replies reply respond responses share sharing sidebar signup social sponsor "
+    "sponsored subscribe".split()
 )
+# Endings that are joined to such a word without a separator, as in "commentlist" or "navbar".
+_BOX_ENDING = re.compile(r"(?:area|bar|block|box|list|slot|unit|wrap|wrapper)$")
+_CONTENT_HEADER = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-social" says something about an element, not what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,8 +54,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Node:
     """A block element, or a run of text and inline markup between block boundaries, which has no tag.
 
-    ``place`` is its number in page order, ``look`` its class, and ``titled`` whether it holds a main heading or
-    region. The counts start as the node's own.
+    ``place`` is its number in page order, ``look`` its class, ``titled`` whether it holds a main heading or
+    region, and ``opening`` its first run of text. The counts start as the node's own.
     """
 
     tag: str
@@ -58,7 +63,9 @@ class Node:
     place: int
     look: str = ""
     furniture: bool = False
+    is_header: bool = False
     titled: bool = False
+    opening: Node | None = None
     parts: list[str] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -67,6 +74,13 @@ class Node:
     density: float = 0.0
     density_sum: float = 0.0
 
+    def path(self) -> Iterator[Node]:
+        """This node and its ancestors, up to the body."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
 
 def parse_blocks(html: str) -> list[Node]:
     """The page's nodes in page order, the body first. Any input parses, and nothing recurses on the depth."""
@@ -101,7 +115,9 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(self._block.tag)
         if tag in _VOID:
             return self.handle_data(" ") if tag == "br" else None
-        furniture = self._is_furniture(tag, given)
+        signs = _furniture_signs(tag, given)
+        is_header = signs == {"header"}
+        furniture = bool(signs) and not (is_header and self._heads_content(given))
         hides = tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         # Inline markup inside a paragraph is part of its text, whatever it is called.
         hides |= furniture and not is_block and self._block.tag not in ("p", "pre", "li", *HEADINGS)
@@ -111,6 +127,7 @@ class _BlockParser(HTMLParser):
         if is_block:
             self._block = self._add(tag)
             self._block.look, self._block.furniture = given.get("class", ""), furniture
+            self._block.is_header = is_header
         elif tag == "a" and not self._hiding:
             self._run = self._run or self._add("")
             self._run.tags += 1
@@ -138,12 +155,17 @@ class _BlockParser(HTMLParser):
         self.nodes.append(Node(tag, self._block, len(self.nodes)))
         return self.nodes[-1]
 
-    def _is_furniture(self, tag: str, given: dict[str, str]) -> bool:
-        signs = {tag} & _FURNITURE_TAGS
-        if given and tag not in HEADINGS:
-            names = _DESCRIBING_CLASS.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-            signs |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-            signs |= {given.get("role")} & _FURNITURE_ROLES
-        # A header within the content holds its title, and is not the site's banner.
+    def _heads_content(self, given: dict[str, str]) -> bool:
+        """Whether a header that opens here holds the content's title, and is not the site's banner."""
         in_content = any(self._open[name] for name in ("article", "main", "section"))
-        return bool(signs - {"header"} if in_content else signs)
+        return in_content or bool(_CONTENT_HEADER.search(given.get("class", "")))
+
+
+def _furniture_signs(tag: str, given: dict[str, str]) -> set[str]:
+    signs = {tag} & _FURNITURE_TAGS
+    if given and tag not in HEADINGS:
+        names = _DESCRIBING_CLASS.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+        words = [word.lower() for word in (*_NAME_WORD.findall(names), given.get("aria-label", ""))]
+        signs |= _FURNITURE_WORDS.intersection([*words, *(_BOX_ENDING.sub("", word) for word in words)])
+        signs |= {given.get("role")} & _FURNITURE_ROLES
+    return signs
