@@ -1,8 +1,8 @@
 """A toxicity classifier: character n-grams, scaled by naive Bayes log-count ratios, in a linear model.
 
-The method is that of Wang and Manning (2012). The ratios come from all labelled texts, counted on the executors. The
-n-grams that tell the classes apart become features, and a logistic regression on a bounded sample weighs them. Scoring
-is one pass over the whole texts, without a shuffle.
+The method is that of Wang and Manning (2012). The ratios come from all labelled texts, counted on the executors, with
+each group of near copies counted once. All n-grams that tell the classes apart become features, and a logistic
+regression on a bounded sample weighs them. Scoring is one pass over the whole texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,13 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltsift.llm.components import connected_components
 from voltsift.llm.frames import binary_labels, bounded_sample, histogram, long_id, whole_text
-from voltsift.llm.logistic import Linear, SparseMatrix, fit_logistic, sigmoid
+from voltsift.llm.logistic import Linear, fit_logistic, sigmoid
+from voltsift.llm.simhash import fingerprint, fingerprint_links
 from voltsift.operators.joins import as_lookup, broadcast_if_small
 from voltsift.session import materialize
 
 _CHARACTERS_AT_ONCE = _SLOTS_AT_ONCE = 2**15
-_SAMPLE_PARTITIONS = 8
+_SAMPLE_PARTITIONS = 32
+_TEXTS_AT_ONCE = 64
+_PAGE = 2**16
+_RUN_COLUMNS = {"strengths": "double", "pages": "int", "lengths": "int", "places": "short"}
 _SPREAD = np.uint32(0x9E3779B1)
 _SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # In a text of this many characters, one occurrence gives an n-gram half its full strength. The occurrences needed
@@ -32,7 +37,7 @@ _PRIOR_DOCUMENTS = 1.0
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``min_evidence`` is the G statistic that an n-gram needs to become one of the ``max_features`` features.
+    """``min_evidence`` is the G statistic that an n-gram needs to become a feature. ``hash_bits`` bounds their number.
 
     ``max_training_rows`` bounds the sample of labelled texts on which the weights are fitted.
     """
@@ -41,7 +46,6 @@ class ToxicitySettings:
     longest: int = 8
     hash_bits: int = 22
     min_evidence: float = 12.0
-    max_features: int = 16_384
     max_training_rows: int = 20_000
     ridge: float = 1.0
     lasso: float = 0.1
@@ -71,12 +75,63 @@ class ScaledNgrams:
         self._is_chosen[slots] = True
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """A text's features and their values. Counts saturate, the more slowly the longer the text."""
+        """A text's features and their values."""
+        features, strengths = self._strengths(text)
+        return features, self.ratios[features] * strengths
+
+    def runs(self, text: str) -> tuple[np.ndarray, ...]:
+        """The same in about two bytes a feature: runs of features that share their strength and their page.
+
+        Each run has a strength, a page and a length, and each feature its place on the page.
+        """
+        features, strengths = self._strengths(text)
+        order = np.argsort(strengths, kind="stable")
+        strengths, (pages, places) = strengths[order], np.divmod(features[order], _PAGE)
+        starts = np.flatnonzero((np.diff(strengths, prepend=-1) != 0) | (np.diff(pages, prepend=-1) != 0))
+        lengths = np.diff(starts, append=len(order)).astype(np.int32)
+        return strengths[starts], pages[starts], lengths, places.astype(np.uint16).view(np.int16)
+
+    def _strengths(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """A text's features and their counts, which saturate, the more slowly the longer the text."""
         found = np.concatenate([slots[self._is_chosen.take(slots)] for slots in ngram_slots(text, self.settings)])
         slots, counts = np.unique(found, return_counts=True)
         features = np.searchsorted(self.slots, slots).astype(np.int32)
-        strength = counts / (counts + (len(text) / _REFERENCE_LENGTH) ** _LENGTH_POWER)
-        return features, (self.ratios[features] * strength).astype(np.float32)
+        return features, counts / (counts + (len(text) / _REFERENCE_LENGTH) ** _LENGTH_POWER)
+
+
+class RunMatrix:
+    """The feature values of a table of :meth:`ScaledNgrams.runs`, to be multiplied with a vector from either side.
+
+    It works on the table's own memory, and spells out the features of a few texts at a time.
+    """
+
+    __array_ufunc__ = None
+
+    def __init__(self, rows: pa.Table, ratios: np.ndarray) -> None:
+        self.shape, self._ratios, self._blocks = (len(rows), len(ratios)), ratios, []
+        first = 0
+        for block in rows.to_batches(_TEXTS_AT_ONCE):
+            owners = first + np.repeat(np.arange(len(block)), block["lengths"].value_lengths().to_numpy())
+            self._blocks.append((owners, *[block[name].flatten().to_numpy() for name in _RUN_COLUMNS]))
+            first += len(block)
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        scaled, sums = self._ratios * vector, np.zeros(self.shape[0])
+        for owners, strengths, lengths, features in self._runs():
+            np.add.at(sums, owners, strengths * np.add.reduceat(scaled.take(features), np.cumsum(lengths) - lengths))
+        return sums
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.shape[1])
+        for owners, strengths, lengths, features in self._runs():
+            np.add.at(sums, features, np.repeat(strengths * vector[owners], lengths))
+        return self._ratios * sums
+
+    def _runs(self) -> Iterator[tuple[np.ndarray, ...]]:
+        for owners, strengths, pages, lengths, places in self._blocks:
+            features = np.repeat(pages.astype(np.intp) * _PAGE, lengths)
+            features += places.view(np.uint16)
+            yield owners, strengths, lengths, features
 
 
 @dataclass(frozen=True)
@@ -101,35 +156,48 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Null ids and labels other than 0 and 1 teach nothing, and an id with both labels is toxic. Of a text's copies only
-    the rows with the smallest id count per label, so that no large group outweighs the rest. With one class, every
-    text scores as that class, and without any label or document 0.5. Other columns are ignored. The model does not
-    depend on the partitioning.
+    Null ids and labels other than 0 and 1 teach nothing, and an id with both labels is toxic. Of a group of copies and
+    near copies, as SimHash links them, one row with the smallest id counts per label, so that no large group outweighs
+    the rest. With one class, every text scores as that class, and without any label or document 0.5. Other columns are
+    ignored. The model does not depend on the partitioning.
     """
     texts = documents.select(long_id(), F.xxhash64("text").alias("content"), "text")
-    labelled = texts.drop("text").join(broadcast_if_small(binary_labels(labels, "toxic")), "doc_id")
-    examples = materialize(labelled.groupBy("content", "label").agg(F.min("doc_id").alias("doc_id")), labels.count())
+    examples = _first_of_groups(texts.join(broadcast_if_small(binary_labels(labels, "toxic")), "doc_id"))
     sample = bounded_sample(examples, ["content", "label"], settings.max_training_rows, settings.seed)
 
     def texts_of(lookup: DataFrame) -> DataFrame:
         return texts.join(lookup, ["doc_id", "content"]).select("content", "label", whole_text())
 
-    ngrams = _choose_ngrams(*_count_ngrams(texts_of(broadcast_if_small(examples)), settings), settings)
+    counted, repeated = texts_of(broadcast_if_small(examples.where("repeats = 1"))), examples.where("repeats > 1")
+    if not repeated.isEmpty():
+        counted = counted.union(texts_of(broadcast_if_small(repeated)).distinct())
+    ngrams = _choose_ngrams(*_count_ngrams(counted, settings), settings)
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, values = zip(*[ngrams.of(text.as_py()) for text in batch["text"]], strict=True)
-            yield batch.drop_columns("text").append_column("features", features).append_column("values", values)
+            runs = map(pa.array, zip(*[ngrams.runs(text.as_py()) for text in batch["text"]], strict=True))
+            yield pa.record_batch([batch["content"], batch["label"], *runs], ["content", "label", *_RUN_COLUMNS])
 
-    vectors = texts_of(as_lookup(sample)).mapInArrow(
-        vectorize, "content long, label int, features array<int>, values array<float>"
-    )
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _RUN_COLUMNS.items())
+    vectors = texts_of(as_lookup(sample)).mapInArrow(vectorize, f"content long, label int, {lists}")
     distinct = vectors.repartition(_SAMPLE_PARTITIONS, "content").dropDuplicates(["content", "label"])
     training = distinct.sortWithinPartitions("content", "label").toArrow()
-    matrix, targets = SparseMatrix(training, len(ngrams.slots)), training["label"].to_numpy()
+    matrix, targets = RunMatrix(training, ngrams.ratios), training["label"].to_numpy()
     return ToxicityModel(ngrams, fit_logistic(matrix, targets, settings.ridge, settings.lasso))
 
 
+def _first_of_groups(labelled: DataFrame) -> DataFrame:
+    """Per group of near copies and ``label``, the first row's ``doc_id`` and ``content``, and its ``repeats``."""
+    rows = materialize(labelled.withColumn("fingerprint", fingerprint(F.col("text"))).drop("text"))
+    n_rows = rows.count()
+    distinct = materialize(rows.select("fingerprint").distinct(), n_rows)
+    roots = connected_components(fingerprint_links(distinct), n_rows).toDF("fingerprint", "root")
+    linked = rows.groupBy(rows.columns).count().join(broadcast_if_small(roots), "fingerprint", "left")
+    groups = linked.groupBy(F.coalesce("root", "fingerprint"), "label")
+    firsts = groups.agg(F.min(F.struct("doc_id", "content", F.col("count").alias("repeats"))).alias("first"))
+    return materialize(firsts.select("label", "first.*"), n_rows)
+
+
 def _count_ngrams(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
     """Per class, the number of texts that hold each slot, and the number of texts."""
     n_slots = 2**settings.hash_bits
@@ -148,7 +216,7 @@ def _count_ngrams(labelled: DataFrame, settings: ToxicitySettings) -> tuple[np.n
 
 
 def _choose_ngrams(counts: np.ndarray, class_sizes: np.ndarray, settings: ToxicitySettings) -> ScaledNgrams:
-    """The slots whose presence depends most on the class, with the log ratio of their smoothed shares."""
+    """All slots whose presence depends on the class, with the log ratio of their smoothed shares."""
     if not class_sizes.all():
         return ScaledNgrams(settings, np.empty(0, np.uint32), np.empty(0))
     shares = (class_sizes / class_sizes.sum())[:, None]
@@ -159,7 +227,6 @@ def _choose_ngrams(counts: np.ndarray, class_sizes: np.ndarray, settings: Toxici
         for cells in (present, class_sizes[:, None] - present):
             expected = shares * np.maximum(cells.sum(axis=0), 1)
             evidence[repeated] += 2 * np.sum(cells * np.log(np.maximum(cells, 1) / expected), axis=0)
-    telling = np.flatnonzero(evidence >= settings.min_evidence)
-    chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: settings.max_features]])
+    chosen = np.flatnonzero(evidence >= settings.min_evidence)
     clean, toxic = np.log(counts[:, chosen] / shares + _PRIOR_DOCUMENTS)
     return ScaledNgrams(settings, chosen.astype(np.uint32), toxic - clean)
