@@ -78,6 +78,13 @@ def test_an_articles_own_repeated_parts_are_no_thread(box, part):
     assert found == STORY_TEXT + posts(3, 40, "\n\nStep\n\n{}")
 
 
+@pytest.mark.parametrize(("heading", "summary"), [("h1", OTHER), ("h2", OTHER), ("h1", THREE)])
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_teaser_with_a_main_heading_does_not_displace_the_story(order, heading, summary):
+    blocks = [f"<div><{heading}>Title</{heading}>{BODY}</div>", f"<article><h1>More</h1><p>{summary}</p></article>"]
+    assert extract_article(LINKS + "".join(blocks[::order])) == STORY_TEXT
+
+
 def test_furniture_with_headings_does_not_stand_in_for_a_missing_article():
     boxes = f'<div class="sidebar"><h2>About</h2><p>{ONE}</p></div><form><h2>Join</h2><p>{TWO}</p></form>'
     assert extract_article(f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article></article>{boxes}") == ""

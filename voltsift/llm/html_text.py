@@ -94,7 +94,8 @@ def _densest(nodes: list[Node]) -> Node:
     """The element with the largest density sum, looked for first where the main heading is.
 
     Otherwise the comments under a short article could outweigh it. A heading outside an ``article`` may be the
-    site's, and an ``article`` without one a teaser, so these win only if they are not far behind.
+    site's, and an ``article`` a teaser even if it has one, so these win only if they are not far behind. An
+    ``article`` with a main heading comes first, on equal terms with the blocks beside it that have their own.
     """
     elements = [node for node in nodes if node.tag and not node.furniture]
 
@@ -104,11 +105,15 @@ def _densest(nodes: list[Node]) -> Node:
                 roots.add(node)
         return max((node for node in elements if node in roots), key=lambda node: node.density_sum, default=None)
 
-    if declared := best_within({node for node in elements if node.tag == "article" and node.titled}):
-        return declared
     likely = {node.parent if node.tag == "h1" else node for node in elements if node.tag in ("h1", "article")}
-    overall, headed = best_within({nodes[0]}), best_within(likely)
-    return headed if headed and headed.density_sum >= _CONTENDING_SHARE * overall.density_sum else overall
+    declared = {node for node in likely if node.tag == "article" and node.titled}
+    if around := {outer for node in declared for outer in node.path()}:
+        declared |= {node for node in likely - around if node.titled}
+    overall = best_within({nodes[0]})
+    for headed in map(best_within, (declared, likely)):
+        if headed and headed.density_sum >= _CONTENDING_SHARE * overall.density_sum:
+            return headed
+    return overall
 
 
 def _regions(nodes: list[Node], densest: Node, threshold: float) -> Iterator[Node]:
