@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import records, rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
@@ -108,6 +109,21 @@ def test_whole_rows_are_repeated_or_left_out(spark):
     assert max(Counter(row for row in mixed if row[3] == "large").values()) == 1
 
 
+def test_targets_under_half_a_full_block_are_still_met(spark):
+    large = spark.range(1800).select(F.col("id").alias("doc_id"), F.lit("a " * 10_000).alias("text"))
+    small = documents(spark, [(2000, prose(0, 100), "tiny"), (2001, prose(1, 5000), "slight")])
+    frame = large.withColumn("source", F.lit("large")).union(small.select("doc_id", "text", "source"))
+    weights = small_frame(spark, [("large", 1.0), ("tiny", 1.0), ("slight", 1e-6)], "source string, weight double")
+    plan = plan_mixture(frame, weights)
+    assert plan.block_words == 1024
+    taken = dict(rows(plan.taken().where("source != 'large'").select("source", "taken")))
+    assert taken == {"tiny": 300, "slight": 19}
+    seats = sorted(seat for seat, in rows(plan.seats.select("seat")))
+    assert seats == list(range(len(seats)))
+    mixed = dict(rows(mix_documents(frame, weights).groupBy("source").count()))
+    assert (mixed["tiny"], mixed["slight"]) == (3, 1)
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None, "a"), (2, " ", None)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, corpus):
     frame = documents(spark, corpus)

@@ -4,6 +4,7 @@
 2. Each source's documents are laid on a ring in seeded order, and up to ``max_repeats`` laps are cut into blocks.
 3. A source bids ``target / (2n + 1)`` for its block number n, and the highest bids win the seats of the mix. Seats
    fill the shards in that order, so each shard has whole quotas and every run of first shards is in proportion.
+   A source whose target is too small to win a seat gets one behind the others, with a block cut to that target.
 4. A seat takes one of its source's blocks, chosen by the seed. No lap is begun before the one before is used up.
 
 Only ids and sizes are shuffled, ordered by ranges of a hash, so a hot source is spread like any other. Nothing is
@@ -95,6 +96,8 @@ def plan_mixture(documents: DataFrame, weights: DataFrame, settings: Mixing = Mi
     placed = materialize(join_on_keys(laid_out, broadcast_if_small(sources), ["source"]), n_rows)
     seats = _select_blocks(_apportion(sources, total, n_sources, block, settings), block, settings)
     pieces = _cut(placed, block, settings.max_repeats).join(seats, ["source_start", "block"])
+    room = F.col("seat_words") - F.col("offset")
+    pieces = pieces.where(room > 0).withColumn("n_words", F.least("n_words", room))
     columns = ("shard", "seat", "source", "doc_id", "position", "size", "first_word", "n_words")
     return Mixture(placed.drop("source_start"), seats.select("seat", "shard", "source"), pieces.select(*columns), block)
 
@@ -103,10 +106,14 @@ def mix_documents(documents: DataFrame, weights: DataFrame, settings: Mixing = M
     """The rows of ``documents``, each as often as the mix takes it.
 
     Texts stay whole: the few documents per source that the mix takes in part are rounded to the nearest number of
-    copies. See :func:`plan_mixture` for odd rows.
+    copies, but every source in the mix keeps at least one. See :func:`plan_mixture` for odd rows.
     """
-    taken = plan_mixture(documents, weights, settings).taken().where("size > 0").groupBy("doc_id", "draw")
-    copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0")
+    taken = plan_mixture(documents, weights, settings).taken().where("size > 0").groupBy("source", "doc_id", "draw")
+    shares = taken.agg((F.sum("taken") / F.sum("size")).alias("share")).where("share > 0")
+    shares = materialize(shares, documents.count())
+    fullest = shares.groupBy("source").agg(F.max(F.struct("share", "doc_id", "draw")).alias("row")).select("row.*")
+    kept = shares.drop("source").where("share >= 0.5").unionByName(fullest.where("share < 0.5"))
+    copies = kept.select("doc_id", "draw", F.greatest(F.round("share").cast("int"), F.lit(1)).alias("copies"))
     listed = unused_name(documents, "listed")
     lookup, entry = as_lookup(copies.select(F.struct("*").alias(listed)), documents.count()), F.col(listed)
     chosen = documents.join(lookup, F.col("doc_id").eqNullSafe(entry["doc_id"]) & (_draw(settings) == entry["draw"]))
@@ -143,7 +150,7 @@ def _targets(sizes: DataFrame, n_sources: int, weights: DataFrame, settings: Mix
 
 
 def _apportion(sources: DataFrame, total: float, n_sources: int, block: int, settings: Mixing) -> DataFrame:
-    """The winning bids, each with its ``seat``, ``shard`` and ``number`` among those of its source."""
+    """The seated bids, each with its ``seat``, ``seat_words``, ``shard`` and ``number`` among those of its source."""
     n_seats = round(total / block)
     # Rounding costs a source at most half a seat, so no bid wins that would lose in a house larger by that much.
     most_seats = F.floor(F.col("target") * ((n_seats + n_sources / 2) / max(total, 1)) + 1)
@@ -154,8 +161,14 @@ def _apportion(sources: DataFrame, total: float, n_sources: int, block: int, set
     last = F.least(most_seats, supply, F.col("first") + settings.blocks_per_shard) - 1
     bids = runs.withColumn("number", F.explode(F.sequence("first", last))).drop("first")
     bids = bids.withColumn("quotient", F.col("target") / (2 * F.col("number") + 1))
-    ranked = with_place(bids, [F.desc("quotient"), "source_start"], "seat", first=0, about_rows=n_seats)
-    return ranked.where(F.col("seat") < n_seats).withColumn("shard", _floor(F.col("seat"), settings.blocks_per_shard))
+    order, wins = [F.desc("quotient"), "source_start"], F.col("seat") < n_seats
+    ranked = with_place(bids, order, "seat", first=0, about_rows=n_seats)
+    seats = ranked.where(wins).withColumn("seat_words", F.lit(block))
+    unseated = materialize(ranked.where(~wins & (F.col("number") == 0)).drop("seat"), n_sources)
+    if n_unseated := unseated.count():
+        added = with_place(unseated, order, "seat", first=n_seats, about_rows=n_unseated)
+        seats = seats.unionByName(added.withColumn("seat_words", F.least(F.ceil("target"), F.lit(block))))
+    return seats.withColumn("shard", _floor(F.col("seat"), settings.blocks_per_shard))
 
 
 def _select_blocks(seats: DataFrame, block: int, settings: Mixing) -> DataFrame:
@@ -169,14 +182,15 @@ def _select_blocks(seats: DataFrame, block: int, settings: Mixing) -> DataFrame:
 
 
 def _cut(placed: DataFrame, block: int, laps: int) -> DataFrame:
-    """Every document on every lap, cut where blocks end."""
+    """Every document on every lap, cut where blocks end. ``offset`` is a piece's place in its block."""
     lapped = placed.where("size > 0 AND target > 0").withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(laps - 1))))
     start = F.col("lap") * F.col("source_size") + F.col("position") - F.col("source_start")
     stop = start + F.col("size")
     touched = lapped.withColumn("block", F.explode(F.sequence(_floor(start, block), _floor(stop - 1, block))))
     begin, end = F.greatest(start, F.col("block") * block), F.least(stop, (F.col("block") + 1) * block)
     extent = ((begin - start).alias("first_word"), (end - begin).alias("n_words"))
-    return touched.select("source_start", "block", "doc_id", "position", "size", *extent)
+    offset = (begin % block).alias("offset")
+    return touched.select("source_start", "block", offset, "doc_id", "position", "size", *extent)
 
 
 def _floor(dividend: Column, divisor: Column | int) -> Column:
