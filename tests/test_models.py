@@ -3,12 +3,13 @@
 import json
 import subprocess
 import sys
+import threading
 from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.building import NAN, frame
@@ -22,6 +23,7 @@ from voltsift.operators.models import Target
 from voltsift.plans import diagnosis, features, features_sql, study
 from voltsift.plans import models as jobs
 from voltsift.schema import LABELLED_DAYS
+from voltsift.session import Allowance, overridden
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
@@ -123,6 +125,38 @@ def test_a_point_without_other_usable_points_is_not_scored(spark):
     assert sorted(found) == [("M0", False, None, None), ("M1", True, None, None)]
 
 
+def test_forests_that_outgrow_their_cache_take_turns_and_score_the_same(spark, monkeypatch):
+    days = toy_days(spark, [(str(number % 2), number % 2 + number / 20) for number in range(40)])
+    fit, met = RandomForestClassifier.fit, []
+
+    def fit_after_waiting_for_the_other(forest, vectors):
+        try:
+            meeting.wait()
+            met.append(True)
+        except threading.BrokenBarrierError:
+            met.append(False)
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_after_waiting_for_the_other)
+    meeting = threading.Barrier(2, timeout=60)
+    together = rows(score_out_of_fold(days, models.random_forest(trees=3), folds=2))
+    meeting = threading.Barrier(2, timeout=3)
+    with overridden(spark, {"spark.voltsift.forestCacheBytesPerCore": "1"}):
+        in_turn = rows(score_out_of_fold(days, models.random_forest(trees=3), folds=2))
+    assert met == [True, True, False, False]
+    assert len(in_turn) == 40 and sorted(in_turn) == sorted(together)
+
+
+def test_a_failed_step_returns_its_allowance():
+    allowance = Allowance()
+    with pytest.raises(InterruptedError), allowance.take(2, limit=1):
+        raise InterruptedError
+    following = threading.Thread(target=allowance.take(2, limit=1).__enter__, daemon=True)
+    following.start()
+    following.join(timeout=10)
+    assert not following.is_alive()
+
+
 def test_a_class_that_training_lacks_is_still_scored(spark):
     days = toy_days(spark, [("0", 0.0), ("0", 0.1), ("1", 1.0), ("1", 1.1), ("1+2", 2.0), ("1", NAN), ("1", None)])
     model = models.fit_model(days.where("x < 2"), Target.fault_combination(days), ["x"], models.decision_tree())

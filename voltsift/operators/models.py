@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -22,11 +23,15 @@ from voltsift.operators.classes import ClassList
 from voltsift.operators.features import assemble_features, lacks_features
 from voltsift.operators.sampling import SEED
 from voltsift.schema import DAY_KEY
-from voltsift.session import materialize, small_frame
+from voltsift.session import Allowance, materialize, small_frame
 
 # Every tree node and every task's histogram holds a count per class, so by default more than this are refused.
 MAX_CLASSES = 10_000
 
+# A forest that caches more than the default per core has enough tasks to keep the cluster busy by itself.
+FOREST_CACHE_SETTING = "spark.voltsift.forestCacheBytesPerCore"
+DEFAULT_FOREST_CACHE = 128 * 2**20
+
 # Stands in for the infinite intercept of a fit to one class; doubles cannot tell the two apart as probabilities.
 _CERTAIN_LOG_ODDS = {("0",): -40.0, ("1",): 40.0}
 
@@ -36,6 +41,8 @@ _ROWS_PER_SQUARED_TASK = 400
 _MOST_ROWS_PER_TASK = 1_000_000
 _OTHER_ROWS_PER_TASK = 6_500
 
+_forest_cache = Allowance()
+
 
 class NoTrainingRowsError(ValueError):
     """No day has all the features that a model is to be fitted on."""
@@ -164,7 +171,18 @@ class TrainingSet:
             vectors = _laid_out(vectors, fewer_tasks)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features", handleInvalid="keep")
         decoder = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(self.target.classes))
-        return DayModel(PipelineModel([assembler, classifier.fit(vectors), decoder]))
+        with self._room_for(classifier):
+            return DayModel(PipelineModel([assembler, classifier.fit(vectors), decoder]))
+
+    def _room_for(self, classifier: Estimator) -> AbstractContextManager:
+        """Large forests take turns: side by side they would push each other's cached rows to disk on every pass."""
+        if not isinstance(classifier, RandomForestClassifier):
+            return nullcontext()
+        # A row is cached with its binned features and, per tree, a bootstrap count and its node on three levels.
+        integers = len(self.features) + classifier.getNumTrees() * (4 if classifier.getCacheNodeIds() else 1)
+        spark = self.vectors.sparkSession
+        per_core = int(spark.conf.get(FOREST_CACHE_SETTING, str(DEFAULT_FOREST_CACHE)))
+        return _forest_cache.take(self.size * integers * 4, per_core * spark.sparkContext.defaultParallelism)
 
 
 def fit_model(days: DataFrame, target: Target, features: Sequence[str], classifier: Estimator) -> DayModel:

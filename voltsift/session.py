@@ -101,6 +101,27 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
         return [future.result() for future in [pool.submit(step) for step in inheriting]]
 
 
+class Allowance:
+    """A resource that concurrent steps share, such as the executors' memory."""
+
+    def __init__(self) -> None:
+        self._returned = threading.Condition()
+        self._taken = 0
+
+    @contextmanager
+    def take(self, amount: int, limit: int) -> Iterator[None]:
+        """Wait until ``amount`` fits within ``limit`` beside what others hold. A larger one waits to be alone."""
+        with self._returned:
+            self._returned.wait_for(lambda: not self._taken or self._taken + amount <= limit)
+            self._taken += amount
+        try:
+            yield
+        finally:
+            with self._returned:
+                self._taken -= amount
+                self._returned.notify_all()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Fitted values, such as fences or importances, as a frame that needs no Python worker."""
     schema = StructType.fromDDL(ddl)
