@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.building import NAN, frame
 from tests.comparing import assert_same_rows, records, rows, run_sql
 from tests.fit_with_cores import importances_and_predictions
+from tests.test_physical_plans import plan_of
 from voltsift.operators import models
 from voltsift.operators.comparison import Task, binary_task, compare_classifiers, multiclass_task
 from voltsift.operators.cross_validation import rank_suspects, score_out_of_fold
@@ -23,7 +24,7 @@ from voltsift.operators.models import Target
 from voltsift.plans import diagnosis, features, features_sql, study
 from voltsift.plans import models as jobs
 from voltsift.schema import LABELLED_DAYS
-from voltsift.session import Allowance, overridden
+from voltsift.session import Allowance, materialize, overridden
 from voltsift.sources.inputs import InputFolder
 from voltsift.sources.tables import OutputFolder
 
@@ -188,6 +189,30 @@ def test_one_class_and_no_usable_test_day_still_give_a_leaderboard(spark):
     assert rows(comparison.split_sizes) == [("multiclass", 2, 1, 0, 1)]
 
 
+def test_a_comparison_runs_each_model_once_per_test_day(spark, monkeypatch):
+    plans = []
+
+    def recorded(result):
+        plans.append(plan_of(result))
+        return materialize(result)
+
+    monkeypatch.setattr("voltsift.operators.comparison.materialize", recorded)
+    days = toy_days(spark, [("0", 0.0), ("1", 1.0), ("0", 0.1), ("1", 0.9), ("1", NAN)])
+    split = materialize(days.withColumn("is_train", F.col("x").isin(0.0, 1.0)))
+    board = compare_classifiers(split, [Task("own", Target.any_fault(), {"tree": models.decision_tree()})]).leaderboard
+    assert sorted(rows(board.select(F.inline("confusion")))) == [("0", "0", 1), ("1", "1", 1)]
+    model_steps = [step for plan in plans for step in plan.splitlines() if "UDF(" in step]
+    assert model_steps and not any("Filter" in step for step in model_steps)
+
+
+def test_a_shallow_forest_is_the_same_without_cached_nodes(spark):
+    days = toy_days(spark, [(str(number % 3 % 2), float(number)) for number in range(60)])
+    training, forest = models.TrainingSet.build(days, Target.any_fault(), ["x"]), models.random_forest(4, depth=5)
+    assert not forest.getCacheNodeIds() and models.random_forest().getCacheNodeIds()
+    walked, cached = (training.fit(each).predict_fault(days) for each in (forest, forest.copy().setCacheNodeIds(True)))
+    assert sorted(rows(walked)) == sorted(rows(cached))
+
+
 def test_any_classifiers_can_be_compared(spark, tiny_data):
     entrants = {"stump": DecisionTreeClassifier(maxDepth=1), "svm": LinearSVC(maxIter=5)}
     board = study.compare_models(spark, tiny_data, tasks=[Task("own", Target.any_fault(), entrants)])

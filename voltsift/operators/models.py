@@ -41,6 +41,9 @@ _ROWS_PER_SQUARED_TASK = 400
 _MOST_ROWS_PER_TASK = 1_000_000
 _OTHER_ROWS_PER_TASK = 6_500
 
+# Up to this depth, walking a row down each tree is as fast as caching its nodes, and needs far less memory.
+_SHALLOW_DEPTH = 5
+
 _forest_cache = Allowance()
 
 
@@ -55,7 +58,7 @@ def logistic_regression(family: str = "binomial") -> LogisticRegression:
 
 def random_forest(trees: int = 100, depth: int = 8) -> RandomForestClassifier:
     """Bootstrapped Gini trees."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED, cacheNodeIds=True)
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED, cacheNodeIds=depth > _SHALLOW_DEPTH)
 
 
 def gradient_boosted_trees() -> GBTClassifier:
